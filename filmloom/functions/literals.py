@@ -1,0 +1,11 @@
+"""Constant arrays and maps."""
+
+import json
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant(value: list | tuple | dict, type_name: str) -> Column:
+    """A list, or a dict with text keys, as one literal instead of one expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), type_name)
