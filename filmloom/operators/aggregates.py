@@ -66,4 +66,4 @@ def pivot_wide(
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`stored` with each row of `changes` in place of the row that has its key, or added."""
-    return stored.join(changes.select(*keys), list(keys), "left_anti").unionByName(changes)
+    return changes.unionByName(stored.join(changes.select(*keys), list(keys), "left_anti"))
