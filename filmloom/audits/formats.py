@@ -125,3 +125,6 @@ def format_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _film_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_per_film(free_texts(film_records(read_records(spark, data_dir))))
+
+
+QUERIES = (non_string_values, unmatched_texts, format_coverage, format_drift)

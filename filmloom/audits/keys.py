@@ -68,3 +68,6 @@ def key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("upload_count") / F.col("upload_rows")).alias("upload_share"),
         drift.alias("drift"),
     )
+
+
+QUERIES = (profile_infobox_keys, key_drift)

@@ -47,7 +47,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             typed_rows=catalog.is_non_adult() & catalog.is_typable(),
         ),
         count_rows(
-            queries.match_sources(spark, data_dir),
+            queries.match_sources(spark, data_dir, ["release_date"]),
             matched_rows=F.lit(True),
             without_date_conflicts=~movies.has_date_conflict().eqNullSafe(True),
         ),
@@ -58,7 +58,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films of each source that find no partner in the other, and why."""
-    films = queries.clean_infoboxes(spark, data_dir)
+    films = infoboxes.clean_infoboxes(read_records(spark, data_dir), ["title"])
     raw_rows = read_table(spark, data_dir, "film_catalog")
     rows = catalog.clean_catalog(raw_rows)
 
@@ -89,7 +89,7 @@ def unmatched_films(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films with several rows in the result, and by how much a sum of their ratings overcounts."""
     listings = (
-        queries.match_sources(spark, data_dir, prune=False)
+        queries.match_sources(spark, data_dir, fields=())
         .groupBy("imdb_id", F.col("id").alias("movie_id"))
         .agg(F.count("*").alias("rows"))
     )
@@ -134,7 +134,7 @@ def cut_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated films that are not in the movies table, with the ratings and users lost, and why."""
-    matched = queries.match_sources(spark, data_dir, prune=False)
+    matched = queries.match_sources(spark, data_dir, fields=())
     listed = (
         read_catalog(spark, data_dir)
         .select("id", F.lit(False).alias("matched"))
@@ -195,3 +195,13 @@ def _id_overlap(films: DataFrame, key: str, uploads: DataFrame, source: str) ->
         .groupBy(F.lit(source).alias("source_name"), "upload_no")
         .agg(F.count("turn").alias("sent_ids"), F.count_if(F.col("turn") == 0).alias("new_ids"))
     )
+
+
+QUERIES = (
+    stage_row_counts,
+    unmatched_films,
+    repeated_films,
+    cut_id_collisions,
+    orphan_ratings,
+    replace_loss_check,
+)

@@ -15,7 +15,6 @@ from filmloom.plans.queries import match_sources, read_catalog, read_records
 PAIR_KEYS = ("row_no", "record_no", "imdb_id")
 TITLES = movies.COMPETING_FIELDS["title"]
 DATES = movies.COMPETING_FIELDS["release_date"]
-PREVIEW = (*PAIR_KEYS, *TITLES, *(name for pair in movies.AMOUNTS.values() for name in pair), *DATES)
 
 BIN_WIDTHS = {"runtime": 10.0, "budget": 10e6, "revenue": 50e6}
 
@@ -25,12 +24,12 @@ BOX_OFFICE_BOUND = 1e9
 
 def head_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five pairs in source order."""
-    return head_rows(match_sources(spark, data_dir).select(*PREVIEW), ["record_no", "row_no"])
+    return head_rows(_previews(spark, data_dir), ["record_no", "row_no"])
 
 
 def sample_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five random pairs for a spot check, the same in every run."""
-    return sample_rows(match_sources(spark, data_dir).select(*PREVIEW), "row_no")
+    return sample_rows(_previews(spark, data_dir), "row_no")
 
 
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,20 +40,20 @@ def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs whose titles are not exactly the same, or are absent."""
-    pairs = filter_disagreements(match_sources(spark, data_dir), *TITLES)
+    pairs = filter_disagreements(match_sources(spark, data_dir, ["title"]), *TITLES)
     return pairs.select("row_no", "imdb_id", *TITLES)
 
 
 def blank_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs that would end up without a title, with the titles that could stand in."""
-    pairs = filter_blank(match_sources(spark, data_dir), "title_kaggle")
+    pairs = filter_blank(match_sources(spark, data_dir, ["title"]), "title_kaggle")
     return pairs.select("row_no", "imdb_id", "id", "title_wiki", "original_title")
 
 
 def date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """False matches in which a recent infobox links to a much older catalogue film."""
-    pairs = match_sources(spark, data_dir).where(movies.has_date_conflict())
-    return pairs.select(*PAIR_KEYS, *TITLES, *DATES)
+    pairs = match_sources(spark, data_dir, ["title", "release_date"])
+    return pairs.where(movies.has_date_conflict()).select(*PAIR_KEYS, *TITLES, *DATES)
 
 
 def compare_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +69,7 @@ def compare_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
         for measure, (infobox, catalog) in movies.AMOUNTS.items()
     ]
     points = (
-        match_sources(spark, data_dir)
+        match_sources(spark, data_dir, movies.AMOUNT_FIELDS)
         .select(as_rows(measures))
         .where((F.col("measure_name") != "revenue") | (F.col("infobox_bin") < BOX_OFFICE_BOUND))
     )
@@ -82,7 +81,7 @@ def compare_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint distribution of both sources' release years, and how often the very day agrees."""
     infobox, catalog = (F.col(name) for name in DATES)
     return (
-        match_sources(spark, data_dir)
+        match_sources(spark, data_dir, ["release_date"])
         .dropna(subset=DATES)
         .groupBy(F.year(infobox).alias("infobox_year"), F.year(catalog).alias("catalog_year"))
         .agg(
@@ -96,7 +95,7 @@ def compare_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sources' production companies, and the infobox's names that the catalogue lacks."""
     listed = F.coalesce("production_companies", F.lit(""))
     unconfirmed = F.filter("companies", lambda name: ~listed.contains(name))
-    return match_sources(spark, data_dir).select(
+    return match_sources(spark, data_dir, ["companies"]).select(
         "row_no", "imdb_id", "companies", "production_companies", unconfirmed.alias("unconfirmed")
     )
 
@@ -123,7 +122,7 @@ def zero_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = F.col("filled_value")
     outcome = F.when(filled == 0, "still_zero").when(filled != 0, "filled").otherwise("now_null")
     return (
-        match_sources(spark, data_dir)
+        match_sources(spark, data_dir, movies.AMOUNT_FIELDS)
         .select(*PAIR_KEYS, as_rows(amounts))
         .where("is_zero")
         .select("row_no", "field_name", "record_no", "imdb_id", filled, outcome.alias("outcome"))
@@ -132,29 +131,29 @@ def zero_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choose_source_precedence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each field that both sources give: which one more often has a value the other lacks."""
-    pairs = match_sources(spark, data_dir)
-    sides = [
-        {
+    pairs = match_sources(spark, data_dir, [*movies.COMPARED_FIELDS, "languages", "companies"])
+
+    def tally(field: str) -> dict[str, Column | str]:
+        infobox, catalog = (_is_usable(pairs.schema[name]) for name in movies.COMPETING_FIELDS[field])
+        return {
             "field_name": field,
-            "infobox": _is_usable(pairs.schema[infobox]),
-            "catalog": _is_usable(pairs.schema[catalog]),
-        }
-        for field, (infobox, catalog) in movies.COMPETING_FIELDS.items()
-    ]
-    tallies = [
-        {
-            "field_name": side["field_name"],
-            "both_count": F.count_if(side["infobox"] & side["catalog"]),
-            "infobox_only": F.count_if(side["infobox"] & ~side["catalog"]),
-            "catalog_only": F.count_if(~side["infobox"] & side["catalog"]),
-            "neither_count": F.count_if(~side["infobox"] & ~side["catalog"]),
+            "both_count": F.count_if(infobox & catalog),
+            "infobox_only": F.count_if(infobox & ~catalog),
+            "catalog_only": F.count_if(~infobox & catalog),
+            "neither_count": F.count_if(~infobox & ~catalog),
         }
-        for side in sides
-    ]
+
+    tallies = [tally(field) for field in movies.COMPETING_FIELDS]
     winner = F.when(F.col("infobox_only") > F.col("catalog_only"), "infobox").otherwise("catalog")
     return pairs.select(as_rows(tallies)).withColumn("winner", winner)
 
 
+def _previews(spark: SparkSession, data_dir: str) -> DataFrame:
+    amounts = [name for pair in movies.AMOUNTS.values() for name in pair]
+    pairs = match_sources(spark, data_dir, movies.COMPARED_FIELDS)
+    return pairs.select(*PAIR_KEYS, *TITLES, *amounts, *DATES)
+
+
 def _is_usable(field: StructField) -> Column:
     """Whether a value says something: it is not null, zero, empty or an empty list as text."""
     value = F.col(field.name)
@@ -168,3 +167,19 @@ def _is_usable(field: StructField) -> Column:
         case _:
             is_void = F.lit(False)
     return F.isnotnull(value) & ~is_void
+
+
+QUERIES = (
+    head_matches,
+    sample_matches,
+    constant_columns,
+    title_disagreements,
+    blank_titles,
+    date_conflicts,
+    compare_amounts,
+    compare_release_years,
+    compare_companies,
+    language_counts,
+    zero_fill_report,
+    choose_source_precedence,
+)

@@ -89,3 +89,15 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of ratings in each of ten equal bins from the lowest rating to the highest."""
     bins = histogram(read_table(spark, data_dir, "film_ratings"), "rating")
     return rename_columns(bins, {"count": "rating_count"})
+
+
+QUERIES = (
+    check_file_headers,
+    adult_flag_violations,
+    catalog_type_failures,
+    catalog_flag_counts,
+    profile_columns,
+    approx_catalog_profile,
+    describe_ratings,
+    rating_histogram,
+)

@@ -7,8 +7,6 @@ must have the exact form of its type first.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmloom.functions.literals import constant
-
 # Texts that exporting tools write for "no value".
 MISSING_MARKS = (
     "",
@@ -41,12 +39,12 @@ READABLE_FORMS = {
 
 def is_missing(text: Column) -> Column:
     """Whether the field is null, empty or a missing mark. Nothing is trimmed."""
-    return F.coalesce(F.array_contains(constant(MISSING_MARKS, "array<string>"), text), F.lit(True))
+    return F.isnull(null_if_missing(text))
 
 
 def null_if_missing(text: Column) -> Column:
     """The field, with null for every way of being missing."""
-    return F.when(~is_missing(text), text)
+    return F.when(F.find_in_set(text, F.lit(",".join(MISSING_MARKS))) == 0, text)
 
 
 def read_as(text: Column, type_name: str) -> Column:

@@ -5,8 +5,6 @@ struct loses: keys that differ only in case, a string against a list of strings,
 holds JSON null (a variant null) against an absent key (SQL null).
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,14 +16,17 @@ def cell(record: Column | str, key: str) -> Column:
     return F.try_element_at(record, F.lit(key))
 
 
-def first_present(record: Column | str, keys: Iterable[str]) -> Column:
-    """The cell of the first key that is present, even if it holds JSON null."""
-    return F.coalesce(*(cell(record, key) for key in keys))
+def first_present(record: Column | str, keys: Column) -> Column:
+    """The cell of the first key in an array that is present, even if it holds JSON null."""
+    nothing = F.lit(None).cast("variant")
+    return F.reduce(
+        keys, nothing, lambda found, key: F.coalesce(found, F.try_element_at(record, key))
+    )
 
 
 def has_any_key(record: Column | str, *keys: str) -> Column:
     """Whether one of the keys is present. A null record has no keys."""
-    return F.isnotnull(first_present(record, keys))
+    return F.isnotnull(F.coalesce(*(cell(record, key) for key in keys)))
 
 
 def is_filled(value: Column) -> Column:

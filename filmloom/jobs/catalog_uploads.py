@@ -10,7 +10,7 @@ from filmloom.plans import catalog
 from filmloom.plans.queries import read_history
 from filmloom.plans.uploads import with_received_at
 from filmloom.session import scratch_folder
-from filmloom.sources.ledger import Step
+from filmloom.sources.ledger import APPENDED, REPLACED, Step
 from filmloom.sources.stores import ParquetStore
 from filmloom.sources.tables import CATALOG_COLUMNS, read_table
 
@@ -21,8 +21,7 @@ class CurrentCatalog(UploadTarget):
     A row that is no valid version changes nothing and goes to `catalog_quarantine`.
     """
 
-    APPENDED = ("catalog_quarantine",)
-    REPLACED = ("catalog",)
+    TABLES = {"catalog_quarantine": APPENDED, "catalog": REPLACED}
     ORDER_MATTERS = True
 
     def _take_in(self, step: Step, rows: DataFrame) -> None:
@@ -92,3 +91,6 @@ def catalog_change_history(
     store = ParquetStore(spark, target or scratch_folder(spark, "history"))
     store.replace("catalog_history", change_history(rows, read_table(spark, data_dir, "upload_log")))
     return store.read("catalog_history")
+
+
+QUERIES = (upsert_catalog, catalog_change_history)

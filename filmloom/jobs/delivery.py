@@ -118,35 +118,46 @@ def refresh_from_delivery(
         "ratings": materialize(deliveries["ratings"].records.withColumn("text", rejected_text)),
     }
     bad_files = materialize(_stack({name: d.rejected_files for name, d in deliveries.items()}))
-    bad_records = _stack({name: rejected_records(read[name]) for name in ("infobox", "ratings")})
+    bad_records = {name: rejected_records(read[name]) for name in ("infobox", "ratings")}
 
+    written = replace_film_tables(_usable_rows(**read), target)
+    target.replace("rejected_files", bad_files)
+    target.replace("rejected_records", _stack(bad_records))
+
+    report = _count_rows(
+        rows_read=read,
+        files_rejected={name: bad_files.where(F.col("source_name") == name) for name in read},
+        rows_rejected=bad_records | {"catalog": written.pop("catalog_quarantine")},
+        rows_written=written,
+    )
+    target.replace("load_report", report)
+    return target.read("load_report")
+
+
+def _usable_rows(infobox: DataFrame, catalog: DataFrame, ratings: DataFrame) -> Sources:
     place = F.struct("file", "seq_no")
-    objects = read["infobox"].where(_is_ok()).select(place.alias("record_no"), "text")
-    sources = Sources(
+    objects = infobox.where(_is_ok()).select(place.alias("record_no"), "text")
+    return Sources(
         records=parse_records(objects, "text"),
-        catalog=read["catalog"].select(place.alias("row_no"), *CATALOG_COLUMNS),
-        ratings=read["ratings"].where(_is_ok()).select(*RATING_COLUMNS),
+        catalog=catalog.select(place.alias("row_no"), *CATALOG_COLUMNS),
+        ratings=ratings.where(_is_ok()).select(*RATING_COLUMNS),
     )
-    written = replace_film_tables(sources, target)
-    target.replace("rejected_files", bad_files)
-    target.replace("rejected_records", bad_records)
-
-    untypable = _stack({"catalog": written.pop("catalog_quarantine").select()})
-    counted = {
-        "rows_read": _stack({name: rows.select() for name, rows in read.items()}),
-        "files_rejected": bad_files.select("source_name"),
-        "rows_rejected": bad_records.select("source_name").unionByName(untypable),
-        "rows_written": _stack({name: rows.select() for name, rows in written.items()}),
-    }
-    report = _stack(counted, "measure").groupBy("measure", F.col("source_name").alias("subject"))
-    target.replace("load_report", report.count())
-    return target.read("load_report")
+
+
+def _count_rows(**measures: dict[str, DataFrame]) -> DataFrame:
+    """(`measure`, `subject`, `count`) with the number of rows of each frame."""
+    counts = [
+        rows.select(F.lit(measure), F.lit(subject), F.count("*"))
+        for measure, subjects in measures.items()
+        for subject, rows in subjects.items()
+    ]
+    return reduce(DataFrame.union, counts).toDF("measure", "subject", "count")
 
 
 def _is_ok() -> Column:
     return F.col("verdict") == "ok"
 
 
-def _stack(frames: dict[str, DataFrame], label: str = "source_name") -> DataFrame:
-    labelled = [df.select(F.lit(name).alias(label), "*") for name, df in frames.items()]
+def _stack(frames: dict[str, DataFrame]) -> DataFrame:
+    labelled = [df.select(F.lit(name).alias("source_name"), "*") for name, df in frames.items()]
     return reduce(DataFrame.unionByName, labelled)

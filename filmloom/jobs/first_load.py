@@ -46,3 +46,6 @@ def first_load_with_raw_ratings(
         first_load(sources, store)
     stored = store.read("ratings_raw").groupBy("movie_id").agg(F.count("*").alias("raw_ratings"))
     return attach_counts_to_stored(store.read("movies"), stored)
+
+
+QUERIES = (first_load_with_raw_ratings,)

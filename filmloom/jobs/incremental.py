@@ -11,7 +11,7 @@ from filmloom.plans.movies import attach_counts_to_stored, match_sources, reconc
 from filmloom.plans.queries import read_records
 from filmloom.plans.ratings import add_ratings_tables, count_by_value, half_step_view, ratings_table
 from filmloom.session import materialize
-from filmloom.sources.ledger import Step
+from filmloom.sources.ledger import APPENDED, REPLACED, Step
 from filmloom.sources.tables import read_table
 
 
@@ -23,8 +23,14 @@ class FilmTables(UploadTarget):
     infobox, and `waiting_rows` the catalogue rows whose infobox has not come yet.
     """
 
-    APPENDED = ("infobox_films", "movies", "catalog_quarantine")
-    REPLACED = ("waiting_rows", "ratings", "movies_w_ratings")
+    TABLES = {
+        "infobox_films": APPENDED,
+        "movies": APPENDED,
+        "catalog_quarantine": APPENDED,
+        "waiting_rows": REPLACED,
+        "ratings": REPLACED,
+        "movies_w_ratings": REPLACED,
+    }
     ORDER_MATTERS = True
 
     def _take_in(
@@ -66,3 +72,6 @@ def incremental_refresh(spark: SparkSession, data_dir: str, target: str | None =
     films = FilmTables(spark, target)
     films.backfill([first.records, first.catalog, first.ratings], uploads)
     return half_step_view(films.tables.read("movies_w_ratings"))
+
+
+QUERIES = (incremental_refresh,)

@@ -8,19 +8,20 @@ from filmloom.jobs.uploads import UploadTarget
 from filmloom.operators.profiling import SKETCH_BITS
 from filmloom.plans.ratings import HALF_STEP_COLUMNS, rating_counts
 from filmloom.session import small_frame
-from filmloom.sources.ledger import Step
+from filmloom.sources.buckets import bucket_count
+from filmloom.sources.ledger import APPENDED, REPLACED, Layout, Step
 from filmloom.sources.tables import RATING_TYPES, read_table
 
 
 class RawRatings(UploadTarget):
     """`ratings_raw`: every row as it came, with its `upload_no`. Earlier rows are never touched."""
 
-    APPENDED = ("ratings_raw",)
+    TABLES = {"ratings_raw": APPENDED}
 
     def ledger(self) -> DataFrame:
         """Per upload: the rows that it added, and the table's size once it was in."""
         applied = self.tables.applied
-        size, entries = applied.pop(None), []
+        size, entries = applied.pop(None) or 0, []
         for upload_no, appended in applied.items():
             size += appended
             entries.append((upload_no, appended, size))
@@ -38,7 +39,7 @@ class RawRatings(UploadTarget):
 class RatingCounts(UploadTarget):
     """`rating_counts`: the ten counts of each film, and the last upload that rated it."""
 
-    REPLACED = ("rating_counts",)
+    TABLES = {"rating_counts": REPLACED}
 
     def _take_in(self, step: Step, ratings: DataFrame) -> None:
         added = rating_counts(ratings, F.max("upload_no").alias("last_upload_no"))
@@ -51,28 +52,32 @@ class RatingCounts(UploadTarget):
 
 
 class LatestRatings(UploadTarget):
-    """`latest_ratings`: each user's newest rating of each film; within one second, the higher."""
+    """`latest_ratings`: each user's newest rating of each film; within one second, the higher.
 
-    REPLACED = ("latest_ratings",)
+    The table is as large as the ratings. It is bucketed by its key, so a merge shuffles only the
+    upload.
+    """
+
+    KEYS = ("user_id", "movie_id")
+    TABLES = {"latest_ratings": Layout(appended=False, bucket_by=KEYS)}
 
     def _take_in(self, step: Step, ratings: DataFrame) -> None:
-        offered = ratings.dropna(subset=["user_id", "movie_id", "rating"]).drop("upload_no")
-        latest = (
-            step.before("latest_ratings", offered)
-            .unionByName(offered)
-            .groupBy("user_id", "movie_id")
-            .agg(F.max(F.struct("rated_epoch", "rating")).alias("last"))
-        )
-        step.write(
-            "latest_ratings",
-            latest.select("user_id", "movie_id", "last.rating", "last.rated_epoch"),
-        )
+        version = F.struct("rated_epoch", "rating")
+        usable = ratings.dropna(subset=[*self.KEYS, "rating"])
+        latest = usable.groupBy(*self.KEYS).agg(F.max(version).alias("last"))
+        if step.number:
+            stored = self.tables.read("latest_ratings")
+            offered = latest.repartition(bucket_count(stored, self.KEYS), *self.KEYS)
+            latest = stored.join(offered, list(self.KEYS), "full").withColumn(
+                "last", F.greatest("last", version)
+            )
+        step.write("latest_ratings", latest.select(*self.KEYS, "last.rating", "last.rated_epoch"))
 
 
 class RaterSketches(UploadTarget):
     """`rater_sketches`: per film, its row count and a HyperLogLog sketch, at most 16 KB, of users."""
 
-    REPLACED = ("rater_sketches",)
+    TABLES = {"rater_sketches": REPLACED}
 
     def estimates(self) -> DataFrame:
         """Each film's exact `row_count` and its estimated number of distinct raters."""
@@ -128,3 +133,11 @@ def _backfilled[T: UploadTarget](target: T, data_dir: str, increments: int = 2)
     )
     target.backfill([first_load], [uploads], increments)
     return target
+
+
+QUERIES = (
+    append_rating_uploads,
+    merge_rating_counts,
+    upsert_latest_ratings,
+    approx_raters_per_film,
+)

@@ -1,7 +1,7 @@
 """What all tables have in common that start from a first load and then take in uploads."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import batched
 from math import ceil
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filmloom.errors import UploadOrderError
 from filmloom.session import scratch_folder
-from filmloom.sources.ledger import LedgeredTables, Step
+from filmloom.sources.ledger import Layout, LedgeredTables, Step
 
 
 class UploadTarget(ABC):
@@ -21,14 +21,13 @@ class UploadTarget(ABC):
     any other, whose rows have a null `upload_no`.
     """
 
-    APPENDED: tuple[str, ...] = ()
-    REPLACED: tuple[str, ...] = ()
+    TABLES: Mapping[str, Layout]
     ORDER_MATTERS = False
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         """Open the tables under `root`, or start new ones in a scratch folder."""
         root = root or scratch_folder(spark, "uploads")
-        self.tables = LedgeredTables(spark, root, self.APPENDED, self.REPLACED)
+        self.tables = LedgeredTables(spark, root, self.TABLES)
 
     def load(self, *sources: DataFrame) -> None:
         """Build the tables from the first load, unless that has been done."""

@@ -95,3 +95,6 @@ def _store(table: DataFrame, name: str, target: str | None) -> DataFrame:
 
 def _name_at(names: list[str], place: str) -> Column:
     return F.get(constant(names, "array<string>"), place)
+
+
+QUERIES = (tabulate_records, prune_sparse_keys, pivot_observed_ratings, movies_all_columns)

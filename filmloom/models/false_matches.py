@@ -1,9 +1,9 @@
-"""Telling which matched pairs are two different films, without labelled examples.
+"""Telling which matched pairs are two different films, beyond those that the date rule finds.
 
 Each pair is reduced to how well five fields agree. The pairs are then taken as a mixture of true
 and false matches, each kind with its own chances of agreeing in each field (Fellegi and Sunter,
 JASA 1969), and the mixture is fitted by expectation maximisation. The fit needs only the number of
-pairs with each pattern of agreement, and there are at most 4^5 patterns however many pairs.
+pairs with each pattern of agreement, and there are only some two thousand patterns.
 """
 
 from dataclasses import dataclass
@@ -14,17 +14,23 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.literals import constant
 from filmloom.functions.text import jaccard, normalize_title, trigrams
-from filmloom.plans.movies import AMOUNTS, has_date_conflict
+from filmloom.plans.movies import AMOUNTS, COMPARED_FIELDS, has_date_conflict
 from filmloom.plans.queries import match_sources
 from filmloom.session import materialize
 
 LEVELS = ("agrees", "near", "differs")
 
-# What is assumed before seeing data, and how many pairs' worth of weight that has. It starts the
-# fit, keeps the two kinds from swapping, and steadies small tables.
+# What is assumed before seeing data: the share of false matches, and each field's chances of the
+# three levels in a true and in a false match. Many false matches are remakes, which keep the title.
+# This starts the fit, keeps the two kinds from swapping, and weighs as much as PRIOR_PAIRS pairs.
 PRIOR_FALSE_SHARE = 0.02
-PRIOR_LEVELS_IF_TRUE = (0.80, 0.15, 0.05)
-PRIOR_LEVELS_IF_FALSE = (0.10, 0.20, 0.70)
+PRIOR_CHANCES = {
+    "title_level": ((0.90, 0.05, 0.05), (0.45, 0.10, 0.45)),
+    "year_level": ((0.97, 0.029, 0.001), (0.04, 0.06, 0.90)),
+    "runtime_level": ((0.80, 0.15, 0.05), (0.15, 0.25, 0.60)),
+    "budget_level": ((0.80, 0.15, 0.05), (0.15, 0.25, 0.60)),
+    "revenue_level": ((0.80, 0.15, 0.05), (0.15, 0.25, 0.60)),
+}
 PRIOR_PAIRS = 20
 
 EM_PASSES = 200
@@ -64,27 +70,34 @@ def agreement_levels() -> dict[str, Column]:
     }
 
 
-def fit_match_model(compared: DataFrame, fields: list[str]) -> MatchModel:
-    """Fit the mixture to the level columns `fields` of all pairs."""
-    patterns = compared.groupBy(*fields).count().collect()
+def fit_match_model(compared: DataFrame) -> MatchModel:
+    """Fit the mixture to the level columns of all pairs.
+
+    Pairs with a `date_conflict` are known to be false, and so show what the others look like.
+    """
+    fields = list(PRIOR_CHANCES)
+    patterns = compared.groupBy(*fields, "date_conflict").count().collect()
     pairs = np.array([row["count"] for row in patterns], dtype=float)
+    known_false = np.array([row.date_conflict for row in patterns], dtype=bool)
     # shows[pattern, field, level] is 1 where the pattern has that level in that field.
     shows = np.array(
         [[[row[field] == level for level in LEVELS] for field in fields] for row in patterns],
         dtype=float,
     ).reshape(len(patterns), len(fields), len(LEVELS))
+    prior_if_true, prior_if_false = np.array(list(PRIOR_CHANCES.values())).swapaxes(0, 1)
 
-    def log_chances(members: np.ndarray, prior: tuple[float, ...]) -> np.ndarray:
-        tally = np.einsum("p,pfl->fl", members, shows) + PRIOR_PAIRS * np.array(prior)
+    def log_chances(members: np.ndarray, prior: np.ndarray) -> np.ndarray:
+        tally = np.einsum("p,pfl->fl", members, shows) + PRIOR_PAIRS * prior
         return np.log(tally / tally.sum(axis=1, keepdims=True))
 
     false, true = np.zeros_like(pairs), np.zeros_like(pairs)
     for _ in range(EM_PASSES):
-        base = np.log(false.sum() + PRIOR_PAIRS * PRIOR_FALSE_SHARE) - np.log(
-            true.sum() + PRIOR_PAIRS * (1 - PRIOR_FALSE_SHARE)
-        )
-        weights = log_chances(false, PRIOR_LEVELS_IF_FALSE) - log_chances(true, PRIOR_LEVELS_IF_TRUE)
-        false = pairs / (1 + np.exp(-base - np.einsum("pfl,fl->p", shows, weights)))
+        seen = false.sum() + true.sum()
+        share = (false.sum() + PRIOR_PAIRS * PRIOR_FALSE_SHARE) / (seen + PRIOR_PAIRS)
+        base = np.log(share / (1 - share))
+        weights = log_chances(false, prior_if_false) - log_chances(true, prior_if_true)
+        chance = 1 / (1 + np.exp(-base - np.einsum("pfl,fl->p", shows, weights)))
+        false = pairs * np.where(known_false, 1, chance)
         true = pairs - false
     return MatchModel(float(base), dict(zip(fields, weights.tolist(), strict=True)))
 
@@ -92,7 +105,7 @@ def fit_match_model(compared: DataFrame, fields: list[str]) -> MatchModel:
 def score_matches(pairs: DataFrame) -> DataFrame:
     """Each pair with its levels of agreement, its chance of being false, and the verdict.
 
-    `date_conflict` shows what the fixed date rule says of it.
+    A `date_conflict`, by the fixed date rule, is a false match whatever its other fields say.
     """
     levels = agreement_levels()
     compared = materialize(
@@ -106,13 +119,14 @@ def score_matches(pairs: DataFrame) -> DataFrame:
             has_date_conflict().eqNullSafe(True).alias("date_conflict"),
         )
     )
-    chance = fit_match_model(compared, list(levels)).probability()
-    return compared.withColumns({"false_match_probability": chance, "is_false_match": chance > 0.5})
+    chance = fit_match_model(compared).probability()
+    verdict = F.col("date_conflict") | (chance > 0.5)
+    return compared.withColumns({"false_match_probability": chance, "is_false_match": verdict})
 
 
 def detect_false_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every matched pair for being two different films."""
-    return score_matches(match_sources(spark, data_dir))
+    return score_matches(match_sources(spark, data_dir, COMPARED_FIELDS))
 
 
 def _level(distance: Column, agrees: float, near: float) -> Column:
@@ -124,3 +138,6 @@ def _ratio(left: str, right: str) -> Column:
     """The larger amount over the smaller; null unless both are known, that is, above 0."""
     known = (F.col(left) > 0) & (F.col(right) > 0)
     return F.when(known, F.greatest(left, right) / F.least(left, right))
+
+
+QUERIES = (detect_false_matches,)

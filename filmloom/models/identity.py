@@ -77,3 +77,6 @@ def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose catalogue partners, by similar title, for the infoboxes whose link finds none."""
     return propose_partners(read_records(spark, data_dir), read_catalog(spark, data_dir))
+
+
+QUERIES = (film_identity_clusters, fuzzy_title_matches)

@@ -25,7 +25,7 @@ WEIGHTS = {"name_similarity": 0.4, "word_similarity": 0.3, "shape_similarity": 0
 # A key is taken to have contradicted this many records already, so a rare one proves little.
 PRIOR_CONFLICTS = 2
 
-MIN_SCORE = 0.35
+MIN_SCORE = 0.3
 
 
 def propose_synonyms(records: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -105,3 +105,6 @@ def _value_similarity(unified: DataFrame) -> DataFrame:
         .groupBy("key_name", "known_key")
         .agg(*pivot_cells("view", cosine, ["word_similarity", "shape_similarity"]))
     )
+
+
+QUERIES = (suggest_key_synonyms,)

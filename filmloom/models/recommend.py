@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filmloom.models.offsets import PREDICTING, Offsets, clip_to_scale, fit_offsets, usable_ratings
 from filmloom.operators.aggregates import top_per_group
-from filmloom.operators.joins import Salting, salted_join
+from filmloom.operators.joins import salted_join
 from filmloom.operators.ordering import with_rank
 from filmloom.plans.catalog import genre_names
 from filmloom.plans.movies import distinct_films
@@ -30,12 +30,13 @@ MIN_FILMS_FOR_LIKING = 3
 
 # Shelf positions are listed in blocks, so that no row holds a list as long as a shelf.
 _BLOCK = 1024
+_HEAD = 20
 
 
 def recommend(ratings: DataFrame, films: DataFrame, n: int = 10) -> DataFrame:
     """For each user, `n` of `films` (`movie_id`, `genres` as a list) with a `predicted_rating`.
 
-    `liked_genre` names the genre that lifted a film, if one did.
+    `genre_liking` is the part of that rating which is owed to the user's taste.
     """
     model = fit_offsets(usable_ratings(ratings), PREDICTING)
     shelves = _shelves(films, model)
@@ -44,30 +45,23 @@ def recommend(ratings: DataFrame, films: DataFrame, n: int = 10) -> DataFrame:
         .groupBy("user_id", "movie_id")
         .agg(F.avg(F.when(is_on_scale(), F.col("rating"))).alias("rating"))
     )
-    wanted = _positions(materialize(_liked_shelves(rated, shelves, model)), n)
-    salting = Salting.measure(wanted, "shelf", "position")
+    wanted = _positions(materialize(_liked_shelves(rated, shelves, model, n)))
     candidates = (
-        salted_join(wanted, shelves, ["shelf", "position"], spread_by="user_id", salting=salting)
+        salted_join(wanted, shelves, ["shelf", "position"], spread_by="user_id")
         .groupBy("user_id", "movie_id")
-        .agg(F.max(F.struct("liking", "shelf", "film_offset")).alias("best"))
-        .select("user_id", "movie_id", "best.*")
+        .agg(*(F.max(name).alias(name) for name in ("genre_liking", "film_offset", "user_offset")))
         .join(rated, ["user_id", "movie_id"], "left_anti")
     )
-    appeal = F.col("film_offset") + F.col("liking")
-    chosen = top_per_group(candidates, ["user_id"], [appeal.desc(), "movie_id"], n)
-    predicted = clip_to_scale(model.expected("film_offset", "liking", "user_offset"))
-    return chosen.join(model.users, "user_id", "left").select(
-        "user_id",
-        "place",
-        "movie_id",
-        predicted.alias("predicted_rating"),
-        F.nullif("shelf", F.lit(ALL_FILMS)).alias("liked_genre"),
+    appeal = F.col("film_offset") + F.col("genre_liking")
+    predicted = clip_to_scale(model.expected("film_offset", "genre_liking", "user_offset"))
+    return top_per_group(candidates, ["user_id"], [appeal.desc(), "movie_id"], n).select(
+        "user_id", "place", "movie_id", predicted.alias("predicted_rating"), "genre_liking"
     )
 
 
 def recommend_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend to each user ten reconciled films that they have not rated."""
-    films = distinct_films(match_sources(spark, data_dir, prune=False)).select(
+    films = distinct_films(match_sources(spark, data_dir, fields=())).select(
         F.col("kaggle_id").alias("movie_id"), genre_names().alias("genres")
     )
     chosen = recommend(read_table(spark, data_dir, "film_ratings"), films)
@@ -84,41 +78,47 @@ def _shelves(films: DataFrame, model: Offsets) -> DataFrame:
     return materialize(with_rank(placed, ["shelf"], [F.desc("film_offset"), "movie_id"], "position"))
 
 
-def _liked_shelves(rated: DataFrame, shelves: DataFrame, model: Offsets) -> DataFrame:
-    """For each user, the shelf of all films and those they have a `liking` for.
+def _liked_shelves(rated: DataFrame, shelves: DataFrame, model: Offsets, n: int) -> DataFrame:
+    """For each user, the shelf of all films and those they have a liking for.
 
-    `seen` is at least the number of films on the shelf that the user has rated.
+    Down to its `depth`, a shelf that is long enough has `n` films that the user has not rated.
     """
-    genres = (
-        shelves.where(F.col("shelf") != ALL_FILMS)
-        .groupBy("movie_id")
-        .agg(F.collect_list("shelf").alias("genres"))
+    places = shelves.groupBy("movie_id", "film_offset").agg(
+        F.collect_list(F.struct("shelf", "position")).alias("places")
+    )
+    on_shelves = salted_join(rated, places, ["movie_id"], "left", spread_by="user_id").select(
+        "user_id",
+        (F.col("rating") - model.expected("film_offset")).alias("above_expected"),
+        F.inline_outer("places"),
     )
-    salting = Salting.measure(rated, "movie_id")
-    described = salted_join(
-        model.attach(rated), genres, ["movie_id"], "left", spread_by="user_id", salting=salting
+    # Few users have rated much of a shelf's head, and then nothing below it matters.
+    seen_in_head = F.count_if(F.col("position") <= _HEAD + n)
+    seen = F.when(seen_in_head <= _HEAD, seen_in_head).otherwise(F.count("position"))
+    tallies = on_shelves.groupBy("user_id", F.coalesce("shelf", F.lit(ALL_FILMS)).alias("shelf")).agg(
+        (seen + n).alias("depth"),
+        F.count("above_expected").alias("films"),
+        F.sum("above_expected").alias("above_expected"),
     )
-    on_shelves = F.array_append(F.coalesce("genres", F.array()), ALL_FILMS)
-    surprise = F.col("rating") - model.expected("film_offset", "user_offset")
-    is_genre = F.col("shelf") != ALL_FILMS
-    liking = F.when(
-        is_genre & (F.count(surprise) >= MIN_FILMS_FOR_LIKING),
-        F.sum(surprise) / (F.count(surprise) + LIKING_SHRINKAGE),
-    ).otherwise(0.0)
+    is_genre, films = F.col("shelf") != ALL_FILMS, F.col("films")
+    liking = (F.col("above_expected") - films * F.col("user_offset")) / (films + LIKING_SHRINKAGE)
     return (
-        described.withColumn("shelf", F.explode(on_shelves))
-        .groupBy("user_id", "shelf")
-        .agg(F.count("movie_id").alias("seen"), liking.alias("liking"))
-        .where(~is_genre | (F.col("liking") > 0))
+        tallies.where(~is_genre | (films >= MIN_FILMS_FOR_LIKING))
+        .join(model.users, "user_id", "left")
+        .withColumn("genre_liking", F.when(is_genre, liking).otherwise(0.0))
+        .where(~is_genre | (F.col("genre_liking") > 0))
+        .drop("films", "above_expected")
     )
 
 
-def _positions(liked: DataFrame, n: int) -> DataFrame:
-    """One row per `position` down to the depth by which `n` unrated films must have come."""
-    depth, start = F.col("seen") + n, F.col("start")
+def _positions(liked: DataFrame) -> DataFrame:
+    """One row per `position` from 1 to the `depth`."""
+    depth, start = F.col("depth"), F.col("start")
     starts = F.sequence(F.lit(1).cast("bigint"), depth, F.lit(_BLOCK).cast("bigint"))
     return (
         liked.withColumn("start", F.explode(starts))
         .withColumn("position", F.explode(F.sequence(start, F.least(start + _BLOCK - 1, depth))))
-        .select("user_id", "shelf", "liking", "position")
+        .drop("start", "depth")
     )
+
+
+QUERIES = (recommend_films,)

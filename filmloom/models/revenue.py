@@ -13,34 +13,31 @@ TEST_ONE_IN = 5
 # A budget of a few dollars was entered in thousands or millions, and says nothing.
 MIN_REAL_BUDGET = 1000
 
-RIDGE = 0.01
+# The ridge penalty weighs as much as this many training rows, so it fades as the table grows.
+PRIOR_ROWS = 20
 
 
-def revenue_features() -> Column:
-    """A vector of finite inputs for any row. Each has a flag that lets the fit allow for a gap."""
+def revenue_inputs() -> dict[str, Column]:
+    """What revenue is estimated from. Each input is finite or null."""
     has_budget = F.col("budget") >= MIN_REAL_BUDGET
-    log_votes = F.log1p("vote_count")
-    year = F.year("release_date")
-    inputs = [
-        F.when(has_budget, F.log("budget")),
-        # Votes and year stand in for an unknown budget, so they weigh differently beside a known one.
-        log_votes,
-        F.when(has_budget, log_votes),
-        year - 2000,
-        F.when(has_budget, year - 2000),
-        F.log1p("popularity"),
-        F.log("runtime"),
-        F.when(F.col("vote_average").between(0, 10), F.col("vote_average")),
-    ]
-    values = [F.coalesce(value, F.lit(0.0)) for value in inputs]
-    gaps = [F.isnull(value).cast("double") for value in (*inputs, "belongs_to_collection")]
-    return array_to_vector(F.array(*values, *gaps))
+    stand_ins = {"votes": F.log1p("vote_count"), "year": F.year("release_date")}
+    return {
+        "has_budget": has_budget.cast("int"),
+        "log_budget": F.when(has_budget, F.log("budget")),
+        # These also hint at an unknown budget, so they weigh differently beside a known one.
+        **stand_ins,
+        **{f"{name}_with_budget": F.when(has_budget, value) for name, value in stand_ins.items()},
+        "log_popularity": F.log1p("popularity"),
+        "log_runtime": F.log("runtime"),
+        "vote": F.when(F.col("vote_average").between(0, 10), F.col("vote_average")),
+        "in_collection": F.isnotnull("belongs_to_collection").cast("int"),
+    }
 
 
 def estimate_revenue(catalog: DataFrame) -> DataFrame:
     """Each cleaned row's `split_name` and `estimated_revenue`, learned from the `train` rows only.
 
-    This is a ridge regression of log revenue, solved from sums that take one pass over the rows.
+    This is a ridge regression of log revenue, in which an unknown input counts as average.
     Estimates stay within the revenues seen in training; without training rows they are one dollar.
     """
     split = (
@@ -48,15 +45,23 @@ def estimate_revenue(catalog: DataFrame) -> DataFrame:
         .when(F.col("id") % TEST_ONE_IN == 0, "test")
         .otherwise("train")
     )
-    rows = catalog.where(F.isnotnull("id")).select(
-        "row_no", "id", "revenue", split.alias("split_name"), revenue_features().alias("features")
+    inputs = revenue_inputs()
+    rows = catalog.where(F.isnotnull("id")).withColumns(
+        {"split_name": split, "label": F.log("revenue"), **inputs}
     )
-    training = rows.where(F.col("split_name") == "train").withColumn("label", F.log("revenue"))
-    low, high = training.agg(F.min("label"), F.max("label")).first()
-    if low == high:
-        estimate = F.lit(low or 0.0)
-    else:
-        rows = LinearRegression(solver="normal", regParam=RIDGE).fit(training).transform(rows)
+    in_training = F.col("split_name") == "train"
+    summary = [F.count("*"), F.min("label"), F.max("label"), *map(F.avg, inputs)]
+    size, low, high, *means = rows.where(in_training).agg(*summary).first()
+
+    estimate = F.lit(low or 0.0)
+    if low != high:
+        centred = [
+            F.coalesce(F.col(name) - (mean or 0), F.lit(0.0))
+            for name, mean in zip(inputs, means, strict=True)
+        ]
+        rows = rows.withColumn("features", array_to_vector(F.array(*centred)))
+        regression = LinearRegression(solver="normal", regParam=PRIOR_ROWS / size)
+        rows = regression.fit(rows.where(in_training)).transform(rows)
         estimate = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
     estimated = F.exp(estimate).alias("estimated_revenue")
     return rows.select("row_no", "id", "revenue", "split_name", estimated)
@@ -65,3 +70,6 @@ def estimate_revenue(catalog: DataFrame) -> DataFrame:
 def estimate_unknown_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every catalogue film's revenue; the `test` rows show how good the estimates are."""
     return estimate_revenue(read_catalog(spark, data_dir))
+
+
+QUERIES = (estimate_unknown_revenue,)

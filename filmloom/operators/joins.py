@@ -49,11 +49,6 @@ class Salting:
         pieces = {key: math.ceil(rows / piece_rows) for key, rows in counts if rows > piece_rows}
         return cls(key_types, pieces, row_count)
 
-    @property
-    def join_keys(self) -> list[str]:
-        """What to join a spread table and a replicated one on."""
-        return [*self.key_types, SALT]
-
     def spread(self, df: DataFrame, by: Column | str) -> DataFrame:
         """Send each row to one piece of its key.
 

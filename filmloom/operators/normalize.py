@@ -47,19 +47,17 @@ def cast_lenient(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: read_as(column(name), kind) for name, kind in types.items()})
 
 
-def cast_strict(
-    df: DataFrame, types: Mapping[str, str], row_label: Column, required: Collection[str] = ()
-) -> DataFrame:
-    """Give text columns their types. A bad field fails the query, naming its row and column."""
+def cast_strict(df: DataFrame, types: Mapping[str, str], source: Column) -> DataFrame:
+    """Give text columns their types. A missing field becomes null.
+
+    A field that Spark cannot cast fails the query, naming its column and `source`.
+    """
     typed = {}
     for name, kind in types.items():
-        text = column(name)
-        problem = field_problem(text, kind, name in required)
-        message = F.concat_ws(
-            " ", problem, F.lit(f"value in column {name} of"), row_label, F.lit("-"), text
-        )
+        text = null_if_missing(column(name))
+        message = F.format_string(f"%s: column {name} holds '%s', which is no {kind}", source, text)
         typed[name] = F.coalesce(
-            read_as(text, kind), F.when(F.isnotnull(problem), F.raise_error(message))
+            text.try_cast(kind), F.when(F.isnotnull(text), F.raise_error(message))
         )
     return df.withColumns(typed)
 

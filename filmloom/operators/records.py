@@ -14,6 +14,7 @@ from filmloom.functions.cells import (
     first_present,
     has_any_key,
     is_array,
+    is_filled,
     is_string,
 )
 from filmloom.functions.generators import evaluated_once
@@ -119,10 +120,14 @@ def merge_synonym_keys(records: DataFrame, synonyms: Synonyms) -> DataFrame:
 def with_cells(records: DataFrame, keys: Mapping[str, str], synonyms: Synonyms) -> DataFrame:
     """Add the cells of a few keys as columns, given as column name to key.
 
-    This equals merging synonyms first, but rebuilds no record and lets unused columns be pruned.
+    This equals merging synonyms first, but rebuilds no record.
     """
-    cells = {name: first_present(RECORD, spellings(key, synonyms)) for name, key in keys.items()}
-    return records.withColumns(cells)
+    # One loop over a table of spellings. A lookup per key would generate a method too long for the
+    # JVM to compile, and run ten times slower.
+    rankings = constant([spellings(key, synonyms) for key in keys.values()], "array<array<string>>")
+    found = F.transform(rankings, lambda ranking: first_present(RECORD, ranking))
+    cells = {name: F.get("_cells", place) for place, name in enumerate(keys)}
+    return records.withColumn("_cells", found).withColumns(cells).drop("_cells")
 
 
 def explode_keys(records: DataFrame) -> DataFrame:
@@ -165,12 +170,12 @@ def records_to_table(
     Each column keeps its exact key in its metadata, where `key_columns` finds it.
     """
     others = records.drop(RECORD).columns
-    columns = []
-    for key, name in distinct_names(keys, taken=[*others, *reserved]).items():
-        value = cell(RECORD, key)
-        filled = F.when(F.is_variant_null(value), None).otherwise(value)
-        columns.append(filled.alias(name, metadata={_SOURCE_KEY: key}))
-    return records.select(*others, *columns)
+    columns = [
+        cell(RECORD, key).alias(name, metadata={_SOURCE_KEY: key})
+        for key, name in distinct_names(keys, taken=[*others, *reserved]).items()
+    ]
+    filled = F.map_filter(RECORD, lambda _, value: is_filled(value))
+    return records.withColumn(RECORD, filled).select(*others, *columns)
 
 
 def key_columns(table: DataFrame) -> dict[str, str]:

@@ -1,7 +1,8 @@
 """From crawled encyclopedia records to one typed row per film."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,6 +101,12 @@ MONEY_RULES = {
     "budget": {"ignore_case": True, "citations": True},
 }
 
+_NORMALIZERS = {
+    **{name: partial(normalize_money, **rules) for name, rules in MONEY_RULES.items()},
+    "release_date": normalize_dates,
+    "running_time": normalize_durations,
+}
+
 SOURCE_ORDER = ("record_no",)
 
 
@@ -130,32 +137,33 @@ def first_per_film(films: DataFrame, order_by: Sequence[str] = SOURCE_ORDER) ->
     return dedupe_keep_first(films, ["imdb_id"], order_by)
 
 
-def with_field_cells(records: DataFrame, fields: Iterable[str] = FIELDS) -> DataFrame:
+def with_field_cells(records: DataFrame, fields: Collection[str] = FIELDS) -> DataFrame:
     """Add the untyped cell of each of these fields, found under any spelling of its key."""
     return with_cells(records, {name: FIELDS[name] for name in fields}, SYNONYMS)
 
 
-def field_cells(records: DataFrame, fields: Iterable[str] = FIELDS) -> DataFrame:
+def field_cells(records: DataFrame, fields: Collection[str] = FIELDS) -> DataFrame:
     """Replace the record by the untyped cells of these fields."""
     return with_field_cells(records, fields).drop(RECORD)
 
 
-def type_fields(cells: DataFrame) -> DataFrame:
-    """Turn the cells of all fields into strings, dollars, a date, minutes and lists."""
+def type_fields(cells: DataFrame, fields: Collection[str] = FIELDS) -> DataFrame:
+    """Turn the cells of these fields into strings, lists, dollars, a date and minutes."""
     typed = cells.withColumns(
-        {name: as_string(F.col(name)) for name in STRING_FIELDS}
-        | {name: as_list(F.col(name)) for name in LIST_FIELDS}
+        {name: as_string(F.col(name)) for name in fields if name in STRING_FIELDS}
+        | {name: as_list(F.col(name)) for name in fields if name in LIST_FIELDS}
     )
-    for name, rules in MONEY_RULES.items():
-        typed = normalize_money(typed, name, **rules)
-    return normalize_durations(normalize_dates(typed, "release_date"), "running_time")
+    for name in fields:
+        if name in _NORMALIZERS:
+            typed = _NORMALIZERS[name](typed, name)
+    return typed
 
 
-def sparse_fields(cells: DataFrame, order_by: Sequence[str] = SOURCE_ORDER) -> list[str]:
-    """The fields that at least nine in ten films lack. Only flags, no values, are shuffled."""
-    flags = cells.withColumns({name: F.when(is_filled(F.col(name)), True) for name in FIELDS})
-    dense = prune_sparse_columns(first_per_film(flags, order_by).select(*FIELDS)).columns
-    return [name for name in FIELDS if name not in dense]
+def sparse_fields(cells: DataFrame, fields: Collection[str], order_by: Sequence[str]) -> list[str]:
+    """Those of the fields that nine in ten films lack. Only flags, no values, are shuffled."""
+    flags = cells.withColumns({name: F.when(is_filled(F.col(name)), True) for name in fields})
+    dense = prune_sparse_columns(first_per_film(flags, order_by).select(*fields)).columns
+    return [name for name in fields if name not in dense]
 
 
 def blank_fields(films: DataFrame, sparse: Sequence[str]) -> DataFrame:
@@ -168,15 +176,21 @@ def blank_fields(films: DataFrame, sparse: Sequence[str]) -> DataFrame:
 
 
 def clean_infoboxes(
-    records: DataFrame, order_by: Sequence[str] = SOURCE_ORDER, prune: bool = True
+    records: DataFrame,
+    fields: Collection[str] = FIELDS,
+    order_by: Sequence[str] = SOURCE_ORDER,
+    prune: bool = True,
 ) -> DataFrame:
-    """One typed row per film, from its earliest record. An unreadable value is null.
+    """One row per film, from its earliest record, with these fields typed or null if unreadable.
 
     With `prune`, a field that is too sparse to be trusted is null throughout, and is logged.
+    Finding those takes a pass of its own, so ask only for the fields that you need.
     """
-    cells = field_cells(film_records(records))
-    films = type_fields(first_per_film(cells, order_by))
-    return blank_fields(films, sparse_fields(cells, order_by)) if prune else films
+    cells = field_cells(film_records(records), fields)
+    films = type_fields(first_per_film(cells, order_by), fields)
+    if prune and fields:
+        return blank_fields(films, sparse_fields(cells, fields, order_by))
+    return films
 
 
 def fold_alternate_titles(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.operators.aggregates import dedupe_keep_first
-from filmloom.operators.columns import fill_nulls, fill_sentinel, rename_columns, select_columns
+from filmloom.operators.columns import fill_nulls, fill_sentinel, select_columns
 from filmloom.operators.filters import drop_where
 from filmloom.operators.joins import Salting, join_inner_suffixed, join_left_lookup
 
@@ -59,6 +59,11 @@ COMPETING_FIELDS = {
     "companies": ("companies", "production_companies"),
 }
 
+# The infobox fields behind the amounts, and all those that compare directly with the catalogue.
+AMOUNT_FIELDS = ("running_time", "budget", "box_office")
+COMPARED_FIELDS = ("title", "release_date", *AMOUNT_FIELDS)
+
+_SHARED_NAMES = ("title", "budget", "release_date")
 _FINAL_NAMES = {
     "id": "kaggle_id",
     "title_kaggle": "title",
@@ -75,12 +80,14 @@ OLD_BEFORE = date(1965, 1, 1)
 def match_sources(films: DataFrame, catalog: DataFrame, null_safe: bool = True) -> DataFrame:
     """Pair cleaned infoboxes and catalogue rows by `imdb_id`; `row_no` identifies a pair.
 
-    Columns that both have end in `_wiki` and `_kaggle`. With `null_safe`, the one infobox without
-    an id pairs with every catalogue row without one.
+    Title, budget and release date end in `_wiki` and `_kaggle`. With `null_safe`, the one infobox
+    without an id pairs with every catalogue row without one.
     """
-    return join_inner_suffixed(
+    pairs = join_inner_suffixed(
         films, catalog, "imdb_id", ("_wiki", "_kaggle"), spread_by="row_no", null_safe=null_safe
     )
+    # The catalogue's columns have the same names when `films` holds only some of its fields.
+    return pairs.withColumnsRenamed({name: f"{name}_kaggle" for name in _SHARED_NAMES})
 
 
 def has_date_conflict() -> Column:
@@ -94,9 +101,14 @@ def drop_date_conflicts(pairs: DataFrame) -> DataFrame:
 
 
 def reconcile(pairs: DataFrame) -> DataFrame:
-    """Give each pair its MOVIE_COLUMNS. The values that lost stay beside them."""
-    fallbacks = {catalog: infobox for infobox, catalog in AMOUNTS.values()}
-    return rename_columns(fill_sentinel(pairs, fallbacks), _FINAL_NAMES)
+    """Give each pair its MOVIE_COLUMNS. The values that lost stay beside them.
+
+    Of pairs that hold only some infobox fields, an amount without its fallback is left out.
+    """
+    present = pairs.columns
+    fallbacks = {catalog: infobox for infobox, catalog in AMOUNTS.values() if infobox in present}
+    undecided = [catalog for _, catalog in AMOUNTS.values() if catalog not in fallbacks]
+    return fill_sentinel(pairs, fallbacks).drop(*undecided).withColumnsRenamed(_FINAL_NAMES)
 
 
 def reconcile_movies(pairs: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The cleaning and reconciliation steps, each as a query over a folder of landed tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,12 +147,11 @@ def rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.rating_counts(read_table(spark, data_dir, "film_ratings"))
 
 
-def match_sources(spark: SparkSession, data_dir: str, prune: bool = True) -> DataFrame:
-    """Each film's infobox and catalogue row side by side.
-
-    A caller that reads no infobox field can turn `prune` off and save a pass over the records.
-    """
-    films = infoboxes.clean_infoboxes(read_records(spark, data_dir), prune=prune)
+def match_sources(
+    spark: SparkSession, data_dir: str, fields: Collection[str] = infoboxes.FIELDS
+) -> DataFrame:
+    """Each film's infobox, or just some `fields` of it, and its catalogue row side by side."""
+    films = infoboxes.clean_infoboxes(read_records(spark, data_dir), fields)
     pairs = movies.match_sources(films, read_catalog(spark, data_dir))
     return pairs.select("row_no", *(name for name in pairs.columns if name != "row_no"))
 
@@ -181,3 +182,22 @@ def _parse_money(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
         .select("record_no", "raw_text", amount.alias("amount_text"))
         .withColumn(field, dollars(F.col("amount_text")))
     )
+
+
+QUERIES = (
+    select_film_records,
+    unify_synonym_keys,
+    alternate_titles,
+    first_record_per_film,
+    parse_box_office,
+    parse_budgets,
+    parse_release_dates,
+    parse_running_times,
+    clean_infoboxes,
+    clean_catalog,
+    rating_times,
+    rating_counts,
+    match_sources,
+    reconcile_movies,
+    movies_with_ratings,
+)

@@ -1,5 +1,7 @@
 """Ratings, rankings, track records and money. Every film counts once, however often it is listed."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,10 +55,10 @@ def rating_statistics(counts: DataFrame) -> DataFrame:
     )
 
 
-def rated_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct reconciled film with its `rating_statistics`."""
+def rated_films(spark: SparkSession, data_dir: str, fields: Collection[str] = ()) -> DataFrame:
+    """Each distinct reconciled film, with these infobox fields and its `rating_statistics`."""
     statistics = rating_statistics(rating_counts(spark, data_dir))
-    films = distinct_films(match_sources(spark, data_dir))
+    films = distinct_films(match_sources(spark, data_dir, fields))
     return films.join(statistics, "kaggle_id", "left").fillna(0, subset="rating_count")
 
 
@@ -91,7 +93,7 @@ def credit_track_records(spark: SparkSession, data_dir: str) -> DataFrame:
     roles = as_rows([{"credit": credit, "people": F.col(credit)} for credit in CREDITS])
     people = F.array_remove(F.array_distinct(F.transform("people", lambda name: F.trim(name))), "")
     return (
-        rated_films(spark, data_dir)
+        rated_films(spark, data_dir, ["box_office", *CREDITS])
         .select("release_date", "revenue", "rating_count", "rating_sum", roles)
         .withColumn("person", F.explode(people))
         .groupBy("credit", "person")
@@ -112,9 +114,9 @@ def yearly_film_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     `rescued_count` says how many of those owe a figure to the infobox.
     """
     was_unknown = (F.col("budget_kaggle") == 0) | (F.col("revenue") == 0)
-    pairs = match_sources(spark, data_dir).withColumn("was_unknown", was_unknown)
+    pairs = match_sources(spark, data_dir, ["budget", "box_office"])
     films = materialize(
-        distinct_films(pairs)
+        distinct_films(pairs.withColumn("was_unknown", was_unknown))
         .select(F.year("release_date").alias("release_year"), "budget", "revenue", "was_unknown")
         .where(F.isnotnull("release_year"))
     )
@@ -130,3 +132,6 @@ def yearly_film_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     returns = films.select("release_year", F.when(costed, revenue / budget).alias("multiple"))
     medians = exact_quantiles(returns, ["release_year"], "multiple", {"median_return": 0.5})
     return totals.join(medians, "release_year", "left")
+
+
+QUERIES = (film_rating_summary, top_films_per_genre, credit_track_records, yearly_film_economics)

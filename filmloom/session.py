@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,17 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of a block. A stream started in it keeps its own copy."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,41 +5,47 @@ ledger table. A run that stops before that entry has changed nothing; the next o
 folders again. There must be one writer at a time.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.operators.aggregates import upsert
 from filmloom.session import small_frame
+from filmloom.sources.buckets import bucket_count, read_buckets, write_buckets
 from filmloom.sources.stores import ParquetStore
 
+LEDGER = "ledger"
 LEDGER_SCHEMA = "step bigint, input_no bigint, row_count bigint"
 
 # A replaced table rotates through this many folders, so that a running reader keeps its files.
 VERSIONS_KEPT = 3
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Whether a step adds rows to a table or writes it anew, and the keys of its buckets, if any."""
+
+    appended: bool
+    bucket_by: tuple[str, ...] = ()
+
+
+APPENDED = Layout(appended=True)
+REPLACED = Layout(appended=False)
+
+
 class LedgeredTables:
-    """Tables under one root that move forward together, one step at a time.
-
-    Every step writes every table: more rows for an `appended` one, all rows for a `replaced` one.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        appended: Sequence[str] = (),
-        replaced: Sequence[str] = (),
-    ):
+    """Tables under one root that move forward together. Every step writes every one of them."""
+
+    def __init__(self, spark: SparkSession, root: str, layouts: Mapping[str, Layout]):
         self.spark = spark
         self.store = ParquetStore(spark, root)
-        self.appended = frozenset(appended)
-        self.tables = self.appended | frozenset(replaced)
-        stored = self.store.read("ledger").collect() if self.store.exists("ledger") else []
-        self._entries = [tuple(entry) for entry in stored]
+        self.layouts = layouts
+        self._entries = []
+        if self.store.exists(LEDGER):
+            self._entries = sorted(map(tuple, self.store.read(LEDGER, LEDGER_SCHEMA).collect()))
 
     @property
     def steps(self) -> int:
@@ -48,20 +54,23 @@ class LedgeredTables:
 
     @property
     def applied(self) -> dict[int | None, int | None]:
-        """The inputs taken in so far, each with the number of rows noted for it, if any."""
+        """The inputs taken in so far, in order, each with the number of rows noted for it."""
         return {input_no: row_count for _, input_no, row_count in self._entries}
 
     def read(self, table: str) -> DataFrame:
         """The table as of the last completed step."""
         if not self.steps:
             raise FileNotFoundError(f"nothing has been loaded into {self.store.root}")
-        first = 0 if table in self.appended else self.steps - 1
-        parts = [self.part(table, step) for step in range(first, self.steps)]
-        return self.spark.read.parquet(*(f"{self.store.root}/{part}" for part in parts))
+        layout = self.layouts[table]
+        steps = range(self.steps) if layout.appended else [self.steps - 1]
+        folders = [self.store.folder(self.part(table, step)) for step in steps]
+        if layout.bucket_by:
+            return read_buckets(self.spark, *folders, layout.bucket_by)
+        return self.spark.read.parquet(*folders)
 
     def part(self, table: str, step: int) -> str:
         """The folder, below the root, in which a step writes a table."""
-        if table in self.appended:
+        if self.layouts[table].appended:
             return f"{table}/step-{step}"
         return f"{table}/version-{step % VERSIONS_KEPT}"
 
@@ -70,12 +79,12 @@ class LedgeredTables:
         """Take in these inputs. Nothing written in the block counts unless it ends normally."""
         step = Step(self, input_nos)
         yield step
-        if step.written != self.tables:
-            raise ValueError(f"a step must write exactly the tables {sorted(self.tables)}")
+        if step.written != self.layouts.keys():
+            raise ValueError(f"a step must write all of the tables {', '.join(self.layouts)}")
         entries = [(step.number, input_no, rows) for input_no, rows in step.row_counts.items()]
         # A single file appears whole or not at all.
         entry_file = small_frame(self.spark, entries, LEDGER_SCHEMA).coalesce(1)
-        entry_file.write.parquet(f"{self.store.root}/ledger", mode="append")
+        entry_file.write.parquet(self.store.folder(LEDGER), mode="append")
         self._entries += entries
 
 
@@ -90,16 +99,17 @@ class Step:
 
     def before(self, table: str, like: DataFrame) -> DataFrame:
         """The table as this step found it; before the first step, no rows shaped `like` these."""
-        if self.number:
-            return self._tables.read(table)
-        return like.where(F.lit(False))
+        return self._tables.read(table) if self.number else like.where(F.lit(False))
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Write this step's rows of a table, and return a scan of them."""
         store, part = self._tables.store, self._tables.part(table, self.number)
-        store.replace(part, df)
+        if keys := self._tables.layouts[table].bucket_by:
+            write_buckets(df, store.folder(part), keys, bucket_count(self.before(table, df), keys))
+        else:
+            store.replace(part, df)
         self.written.add(table)
-        return store.spark.read.schema(df.schema).parquet(f"{store.root}/{part}")
+        return store.read(part, df.schema)
 
     def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
         """Write a replaced table with `changes` in place of the rows that have their keys."""

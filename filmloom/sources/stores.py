@@ -24,13 +24,17 @@ class ParquetStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def folder(self, table: str) -> str:
+        """Where the table lies."""
+        return f"{self.root}/{table}"
+
     def exists(self, table: str) -> bool:
         """Whether the table was written. What a failed first write leaves does not count."""
-        return has_data(self.spark, self._folder(table))
+        return has_data(self.spark, self.folder(table))
 
-    def read(self, table: str) -> DataFrame:
-        """The stored rows."""
-        return self.spark.read.parquet(self._folder(table))
+    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
+        """The stored rows. Giving their `schema` saves the job that would look it up."""
+        return self.spark.read.load(self.folder(table), "parquet", schema)
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Write the table anew; no earlier row or column remains."""
@@ -48,12 +52,9 @@ class ParquetStore:
             require_same_columns(df, self.read(table), table)
         self._write(table, df, "append")
 
-    def _folder(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
     def _write(self, table: str, df: DataFrame, mode: str) -> None:
         try:
-            df.write.parquet(self._folder(table), mode=mode)
+            df.write.parquet(self.folder(table), mode=mode)
         except _SPARK_FAILURES as failure:
             raise TableWriteError(f"could not write table {table}") from failure
 

@@ -9,7 +9,7 @@ from filmloom.operators.records import parse_records
 from filmloom.plans.catalog import clean_catalog
 from filmloom.plans.infoboxes import FREE_TEXT_FIELDS, clean_infoboxes, film_records
 from filmloom.plans.uploads import with_received_at
-from filmloom.sources.ledger import Step
+from filmloom.sources.ledger import APPENDED, Step
 from filmloom.streaming.target import StreamTarget
 
 MATCH_WITHIN_DAYS = 45
@@ -18,7 +18,7 @@ MATCH_WITHIN_DAYS = 45
 class NewFilms(StreamTarget):
     """`new_films`: each film that the first load lacks, cleaned from its first streamed record."""
 
-    APPENDED = ("new_films",)
+    TABLES = {"new_films": APPENDED}
 
     def start(self, uploads: DataFrame, first_load: DataFrame) -> StreamingQuery:
         """Follow a stream of uploaded records, which arrive by `upload_no`, then `record_no`.
@@ -31,9 +31,9 @@ class NewFilms(StreamTarget):
         return self._start(uploads)
 
     def _take_in(self, step: Step, batch: DataFrame) -> None:
-        order = ["upload_no", "record_no"]
-        films = clean_infoboxes(parse_records(batch), order, prune=False).dropna(subset="imdb_id")
-        offered = films.select("imdb_id", *order, "title", *FREE_TEXT_FIELDS)
+        order, fields = ["upload_no", "record_no"], ["title", *FREE_TEXT_FIELDS]
+        films = clean_infoboxes(parse_records(batch), fields, order, prune=False)
+        offered = films.dropna(subset="imdb_id").select("imdb_id", *order, *fields)
         streamed = step.before("new_films", offered).select("imdb_id")
         known = streamed.union(self.tables.store.read("first_load_ids"))
         step.write("new_films", offered.join(known, "imdb_id", "left_anti"))
@@ -42,7 +42,7 @@ class NewFilms(StreamTarget):
 class MatchedUploads(StreamTarget):
     """`matched_pairs`: each infobox record and catalogue row of one film that come within 45 days."""
 
-    APPENDED = ("matched_pairs",)
+    TABLES = {"matched_pairs": APPENDED}
 
     def start(
         self, records: DataFrame, rows: DataFrame, upload_log: DataFrame, spread: int = 4

@@ -11,12 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from filmloom.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros
 from filmloom.operators.aggregates import dedupe_keep_first
 from filmloom.operators.columns import rename_columns
-from filmloom.operators.joins import join_on_keys
 from filmloom.plans.ratings import count_by_value, is_on_scale
 from filmloom.plans.uploads import with_received_at
-from filmloom.session import materialize
 from filmloom.sources.csv_files import CSV_DIALECT
-from filmloom.sources.ledger import Step
+from filmloom.sources.ledger import APPENDED, REPLACED, Step
 from filmloom.sources.tables import RATING_COLUMNS, RATING_HEADER, RATING_TYPES
 from filmloom.streaming.target import UNTIL_CAUGHT_UP, StreamTarget
 
@@ -25,6 +23,8 @@ logger = logging.getLogger(__name__)
 # About the length of a line in a ratings file. Spark sizes a batch in bytes of whole files.
 BYTES_PER_RATING = 27
 
+SHORT_HASH_BITS = 22
+
 LATE_AFTER_DAYS = 90
 
 
@@ -44,7 +44,7 @@ def log_progress(progress: Progress) -> None:
 class RatingsLoader(StreamTarget):
     """`ratings_raw`: a folder of ratings CSV files, copied row for row, batch by batch."""
 
-    APPENDED = ("ratings_raw",)
+    TABLES = {"ratings_raw": APPENDED}
 
     def __init__(
         self,
@@ -77,15 +77,18 @@ class RatingsLoader(StreamTarget):
 class RunningCounts(StreamTarget):
     """`rating_counts`: each film's count per rating value so far, with its catalogue title."""
 
-    REPLACED = ("rating_counts",)
+    TABLES = {"rating_counts": REPLACED}
 
     def start(self, ratings: DataFrame, catalog: DataFrame) -> StreamingQuery:
-        """Count a stream of ratings; `catalog` is the cleaned catalogue. No rating is too late.
+        """Count a stream of ratings, none of which is too late. The state is a number per count.
 
-        The state is one number per film and value, and only changed counts meet the titles.
+        The titles are taken from the cleaned `catalog` once, so they stay the same across restarts.
         """
-        listed = catalog.select(F.col("id").alias("movie_id"), "row_no", "title")
-        titles = materialize(dedupe_keep_first(listed, ["movie_id"], ["row_no"]).drop("row_no"))
+        store = self.tables.store
+        if not self.tables.steps:
+            listed = catalog.select(F.col("id").alias("movie_id"), "row_no", "title")
+            store.replace("titles", dedupe_keep_first(listed, ["movie_id"], ["row_no"]))
+        titles = store.read("titles").drop("row_no")
         return self._start(count_by_value(ratings).join(titles, "movie_id", "left"), "update")
 
     def _take_in(self, step: Step, batch: DataFrame) -> None:
@@ -99,7 +102,7 @@ class UnseenRatings(StreamTarget):
     seen is looked up in the stored tables instead.
     """
 
-    APPENDED = ("new_ratings",)
+    TABLES = {"new_ratings": APPENDED}
 
     def __init__(
         self, spark: SparkSession, root: str, history: DataFrame, trigger: Mapping = UNTIL_CAUGHT_UP
@@ -112,19 +115,28 @@ class UnseenRatings(StreamTarget):
         return self._start(uploads)
 
     def _take_in(self, step: Step, batch: DataFrame) -> None:
-        first_upload = F.min("upload_no").alias("first_upload_no")
-        offered = materialize(batch.groupBy(*RATING_COLUMNS).agg(first_upload))
+        offered = batch.select(*RATING_COLUMNS, F.col("upload_no").alias("first_upload_no"))
         seen = self.history.union(step.before("new_ratings", offered).select(*RATING_COLUMNS))
-        # A small batch can be sent to the tasks that scan the history, which then needs no shuffle.
-        copies = join_on_keys(seen, offered, RATING_COLUMNS, "left_semi", null_safe=True).distinct()
-        unseen = join_on_keys(offered, copies, RATING_COLUMNS, "left_anti", null_safe=True)
-        step.write("new_ratings", unseen)
+        # Only rows that share a short hash with the batch can be its copies. There are at most
+        # 2^22 such hashes, so they can always go to the tasks that scan the history.
+        short_hash = F.shiftrightunsigned(F.hash(*RATING_COLUMNS), 32 - SHORT_HASH_BITS)
+        in_batch = F.broadcast(offered.select(short_hash.alias("short_hash")).distinct())
+        suspects = seen.join(in_batch, short_hash == F.col("short_hash"), "left_semi")
+        unseen = (
+            offered.unionByName(suspects, allowMissingColumns=True)
+            .groupBy(*RATING_COLUMNS)
+            .agg(
+                F.min("first_upload_no").alias("first_upload_no"),
+                F.bool_and(F.isnotnull("first_upload_no")).alias("is_new"),
+            )
+        )
+        step.write("new_ratings", unseen.where("is_new").drop("is_new"))
 
 
 class WeeklyRatings(StreamTarget):
     """`weekly_ratings`: count and mean per film and UTC week of rating, from Monday on."""
 
-    REPLACED = ("weekly_ratings",)
+    TABLES = {"weekly_ratings": REPLACED}
 
     def start(self, uploads: DataFrame, upload_log: DataFrame) -> list[StreamingQuery]:
         """Start the weekly figures and the table `set_aside` on a stream in order of receipt."""

@@ -6,12 +6,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from filmloom.sources.ledger import LedgeredTables, Step
+from filmloom.session import temporary_setting
+from filmloom.sources.ledger import Layout, LedgeredTables, Step
 from filmloom.sources.tables import table_schema
 
 # Work through what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
+_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -29,21 +32,18 @@ class StreamTarget(ABC):
     After a stop Spark offers the last batch again. The ledger knows whether it was stored.
     """
 
-    APPENDED: tuple[str, ...] = ()
-    REPLACED: tuple[str, ...] = ()
+    TABLES: Mapping[str, Layout]
 
     def __init__(self, spark: SparkSession, root: str, trigger: Mapping = UNTIL_CAUGHT_UP):
-        self.tables = LedgeredTables(spark, root, self.APPENDED, self.REPLACED)
+        self.tables = LedgeredTables(spark, root, self.TABLES)
         self.root = root
         self.trigger = trigger
 
     def _start(self, stream: DataFrame, output_mode: str = "append") -> StreamingQuery:
-        return (
-            stream.writeStream.foreachBatch(self._store)
-            .outputMode(output_mode)
-            .trigger(**self.trigger)
-            .start(checkpointLocation=f"{self.root}/checkpoint")
-        )
+        writer = stream.writeStream.foreachBatch(self._store).outputMode(output_mode)
+        # No result here waits for a watermark, so a batch without data would only rewrite tables.
+        with temporary_setting(stream.sparkSession, _BATCHES_WITHOUT_DATA, "false"):
+            return writer.trigger(**self.trigger).start(checkpointLocation=f"{self.root}/checkpoint")
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
         if batch_no in self.tables.applied:

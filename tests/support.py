@@ -1,7 +1,9 @@
 """Building small inputs, and comparing results."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -120,6 +122,12 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for name in TABLE_TYPES:
