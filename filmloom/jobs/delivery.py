@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from filmloom.functions.casts import read_as
 from filmloom.functions.cells import as_string, cell
 from filmloom.functions.generators import evaluated_once, struct_of
-from filmloom.jobs.refresh import Sources, replace_film_tables
+from filmloom.jobs.refresh import Sources, build_film_tables
 from filmloom.operators.columns import rename_columns
 from filmloom.operators.records import RECORD, parse_records
-from filmloom.session import materialize
+from filmloom.session import in_parallel, materialize
 from filmloom.sources.csv_files import read_csv_delivery
 from filmloom.sources.files import Delivery
 from filmloom.sources.json_files import read_json_delivery
@@ -91,8 +91,8 @@ def read_rating_files(folder: str, rejects: Store) -> DataFrame:
     What is unusable is kept in the tables `rejected_files` and `rejected_records` of `rejects`.
     """
     delivery = read_rating_delivery(rejects.spark, folder)
-    rejects.replace("rejected_files", delivery.rejected_files)
-    rejects.replace("rejected_records", rejected_records(delivery.records))
+    bad_records = rejected_records(delivery.records)
+    rejects.replace_all({"rejected_files": delivery.rejected_files, "rejected_records": bad_records})
     return delivery.records.drop("text")
 
 
@@ -105,35 +105,40 @@ def refresh_from_delivery(
     or `catalog_quarantine`. Infobox files count in the order of their names.
     """
     spark = target.spark
-    deliveries = {
-        "infobox": read_json_delivery(spark, infobox_folder),
-        "catalog": read_catalog_delivery(spark, catalog_folder),
-        "ratings": read_rating_delivery(spark, ratings_folder),
-    }
-    # The files are parsed once. A good CSV record no longer needs its text afterwards.
-    rejected_text = F.when(~_is_ok(), F.col("text"))
-    read = {
-        "infobox": materialize(deliveries["infobox"].records),
-        "catalog": materialize(deliveries["catalog"].records.drop("text")),
-        "ratings": materialize(deliveries["ratings"].records.withColumn("text", rejected_text)),
-    }
-    bad_files = materialize(_stack({name: d.rejected_files for name, d in deliveries.items()}))
+    stored = in_parallel(
+        spark,
+        lambda: _parsed_once(read_json_delivery(spark, infobox_folder), keep_text=F.lit(True)),
+        lambda: _parsed_once(read_catalog_delivery(spark, catalog_folder), keep_text=F.lit(False)),
+        lambda: _parsed_once(read_rating_delivery(spark, ratings_folder), keep_text=~_is_ok()),
+    )
+    deliveries = dict(zip(("infobox", "catalog", "ratings"), stored, strict=True))
+    read = {name: delivery.records for name, delivery in deliveries.items()}
+    bad_files = {name: delivery.rejected_files for name, delivery in deliveries.items()}
     bad_records = {name: rejected_records(read[name]) for name in ("infobox", "ratings")}
 
-    written = replace_film_tables(_usable_rows(**read), target)
-    target.replace("rejected_files", bad_files)
-    target.replace("rejected_records", _stack(bad_records))
-
+    tables = build_film_tables(_usable_rows(**read))
+    quarantine = tables.pop("catalog_quarantine")
     report = _count_rows(
         rows_read=read,
-        files_rejected={name: bad_files.where(F.col("source_name") == name) for name in read},
-        rows_rejected=bad_records | {"catalog": written.pop("catalog_quarantine")},
-        rows_written=written,
+        files_rejected=bad_files,
+        rows_rejected=bad_records | {"catalog": quarantine},
+        rows_written=tables,
     )
+    rejects = {
+        "rejected_files": _stack(bad_files),
+        "rejected_records": _stack(bad_records),
+        "catalog_quarantine": quarantine,
+    }
+    target.replace_all(tables | rejects)
     target.replace("load_report", report)
     return target.read("load_report")
 
 
+def _parsed_once(delivery: Delivery, keep_text: Column) -> Delivery:
+    records = delivery.records.withColumn("text", F.when(keep_text, F.col("text")))
+    return Delivery(materialize(records), materialize(delivery.rejected_files))
+
+
 def _usable_rows(infobox: DataFrame, catalog: DataFrame, ratings: DataFrame) -> Sources:
     place = F.struct("file", "seq_no")
     objects = infobox.where(_is_ok()).select(place.alias("record_no"), "text")

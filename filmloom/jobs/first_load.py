@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from filmloom.errors import TableExistsError
 from filmloom.jobs.refresh import Sources
-from filmloom.plans.catalog import clean_catalog
-from filmloom.plans.infoboxes import clean_infoboxes
 from filmloom.plans.movies import (
+    RECONCILED_FIELDS,
     attach_counts_to_stored,
+    clean_and_match,
     drop_date_conflicts,
-    match_sources,
     reconcile_movies,
 )
 from filmloom.session import scratch_folder
@@ -27,7 +26,7 @@ def first_load(sources: Sources, target: Store) -> None:
     """
     if target.exists("movies"):
         raise TableExistsError("table movies already exists, so the first load has been done")
-    pairs = match_sources(clean_infoboxes(sources.records), clean_catalog(sources.catalog))
+    pairs = clean_and_match(sources.records, sources.catalog, ["release_date", *RECONCILED_FIELDS])
     target.create("movies", reconcile_movies(drop_date_conflicts(pairs)))
     target.append("ratings_raw", sources.ratings)
 

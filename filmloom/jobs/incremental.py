@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.jobs.refresh import Sources
 from filmloom.jobs.uploads import UploadTarget
-from filmloom.operators.joins import join_on_keys, salted_join
+from filmloom.operators.joins import Salting, join_on_keys, salted_join
 from filmloom.plans.catalog import clean_catalog, quarantined_rows
 from filmloom.plans.infoboxes import clean_infoboxes
-from filmloom.plans.movies import attach_counts_to_stored, match_sources, reconcile_movies
+from filmloom.plans.movies import (
+    RECONCILED_FIELDS,
+    attach_counts_to_stored,
+    match_sources,
+    reconcile_movies,
+)
 from filmloom.plans.queries import read_records
-from filmloom.plans.ratings import add_ratings_tables, count_by_value, half_step_view, ratings_table
-from filmloom.session import materialize
+from filmloom.plans.ratings import add_ratings_tables, half_step_view, ratings_table
+from filmloom.session import in_parallel
 from filmloom.sources.ledger import APPENDED, REPLACED, Step
 from filmloom.sources.tables import read_table
 
@@ -36,29 +41,41 @@ class FilmTables(UploadTarget):
     def _take_in(
         self, step: Step, records: DataFrame, catalog: DataFrame, ratings: DataFrame
     ) -> None:
-        movies = self._add_movies(step, self._add_films(step, records), catalog)
-        added = ratings_table(materialize(count_by_value(ratings)))
-        counts = step.write("ratings", add_ratings_tables(step.before("ratings", added), added))
-        step.write("movies_w_ratings", attach_counts_to_stored(movies, counts))
-
-    @staticmethod
-    def _add_films(step: Step, records: DataFrame) -> DataFrame:
-        films = clean_infoboxes(records, order_by=["upload_no", "record_no"], prune=False)
-        known = step.before("infobox_films", films)
-        new = join_on_keys(films, known, ["imdb_id"], "left_anti", null_safe=True)
-        return known.unionByName(step.write("infobox_films", new))
-
-    @staticmethod
-    def _add_movies(step: Step, films: DataFrame, catalog: DataFrame) -> DataFrame:
-        step.write("catalog_quarantine", quarantined_rows(catalog))
-        rows = clean_catalog(catalog)
-        rows = rows.unionByName(step.before("waiting_rows", rows))
+        films, rows, counts, _ = in_parallel(
+            self.tables.spark,
+            lambda: _all_films(step, records),
+            lambda: _rows_to_match(step, catalog),
+            lambda: _all_counts(step, ratings),
+            lambda: step.write("catalog_quarantine", quarantined_rows(catalog)),
+        )
+        salting = Salting.measure(rows, "imdb_id")
         waiting = salted_join(
-            rows, films, ["imdb_id"], "left_anti", spread_by="row_no", null_safe=True
+            rows, films, ["imdb_id"], "left_anti", spread_by="row_no", salting=salting, null_safe=True
         )
-        step.write("waiting_rows", waiting)
-        added = step.write("movies", reconcile_movies(match_sources(films, rows)))
-        return step.before("movies", added).unionByName(added)
+        added, _ = in_parallel(
+            self.tables.spark,
+            lambda: step.write("movies", reconcile_movies(match_sources(films, rows, salting))),
+            lambda: step.write("waiting_rows", waiting),
+        )
+        movies = step.before("movies", added).unionByName(added)
+        step.write("movies_w_ratings", attach_counts_to_stored(movies, counts))
+
+
+def _all_films(step: Step, records: DataFrame) -> DataFrame:
+    films = clean_infoboxes(records, RECONCILED_FIELDS, ["upload_no", "record_no"], prune=False)
+    known = step.before("infobox_films", films)
+    new = join_on_keys(films, known, ["imdb_id"], "left_anti", null_safe=True)
+    return known.unionByName(step.write("infobox_films", new))
+
+
+def _rows_to_match(step: Step, catalog: DataFrame) -> DataFrame:
+    rows = clean_catalog(catalog)
+    return rows.unionByName(step.before("waiting_rows", rows))
+
+
+def _all_counts(step: Step, ratings: DataFrame) -> DataFrame:
+    added = ratings_table(ratings)
+    return step.write("ratings", add_ratings_tables(step.before("ratings", added), added))
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

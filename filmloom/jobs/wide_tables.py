@@ -47,8 +47,8 @@ def pivot_observed_ratings(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store `ratings`, a count column per rating value that occurs; list its filled cells."""
-    counts = materialize(ratings.count_by_value(read_table(spark, data_dir, "film_ratings")))
-    stored = _store(ratings.ratings_table(counts), "ratings", target)
+    table = ratings.ratings_table(read_table(spark, data_dir, "film_ratings"))
+    stored = _store(table, "ratings", target)
     names = ratings.count_columns(stored)
     cells = F.array(*map(quote, names)).cast("array<bigint>")
     return (

@@ -4,10 +4,10 @@ Spark ignores an unknown name in `drop` and `withColumnsRenamed`. Here it is an
 source that lost a column fails at once instead of loading half a table.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.errors import SchemaError
@@ -45,6 +45,23 @@ def prefix_columns(df: DataFrame, prefix: str, exclude: Sequence[str] = ()) -> D
     return rename_columns(df, {name: prefix + name for name in df.columns if name not in exclude})
 
 
+def map_columns(df: DataFrame, cols: Sequence[str], change: Callable[[Column], Column]) -> DataFrame:
+    """Apply one expression to several columns of one type, all of which are going to be read.
+
+    The plan holds the expression once instead of once per column, which keeps it quick to analyse
+    and its generated code short enough for the JVM to compile.
+    """
+    if not cols:
+        return df
+    return spread_array(df, F.transform(F.array(*map(quote, cols)), change), cols)
+
+
+def spread_array(df: DataFrame, values: Column, cols: Sequence[str]) -> DataFrame:
+    """Add or replace one column for each element of an array."""
+    elements = {name: F.get("_values", place) for place, name in enumerate(cols)}
+    return df.withColumn("_values", values).withColumns(elements).drop("_values")
+
+
 def fill_nulls(df: DataFrame, value: object, cols: Sequence[str]) -> DataFrame:
     """Replace nulls in these columns with a constant."""
     filled = {name: F.coalesce(quote(name), F.lit(value)) for name in cols}

@@ -126,6 +126,7 @@ def join_inner_suffixed(
     suffixes: tuple[str, str],
     *,
     spread_by: Column | str,
+    salting: Salting | None = None,
     null_safe: bool = True,
 ) -> DataFrame:
     """An inner join that keeps both sides' columns, with a suffix on those that clash.
@@ -137,7 +138,9 @@ def join_inner_suffixed(
         rename_columns(side, {name: name + suffix for name in clashes})
         for side, suffix in zip((left, right), suffixes, strict=True)
     )
-    joined = salted_join(right, left, [on], spread_by=spread_by, null_safe=null_safe)
+    joined = salted_join(
+        right, left, [on], spread_by=spread_by, salting=salting, null_safe=null_safe
+    )
     return select_columns(joined, [*left.columns, *(name for name in right.columns if name != on)])
 
 

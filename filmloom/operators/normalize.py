@@ -13,28 +13,26 @@ from filmloom.functions.generators import struct_of
 from filmloom.functions.money import dollars, extract_money
 from filmloom.functions.names import column
 
-# An intermediate result gets a column of its own, so that it is computed once per row.
-_STEP = "_step"
-
 
 def normalize_money(
     df: DataFrame, col: str, *, ignore_case: bool = False, citations: bool = False
 ) -> DataFrame:
     """Turn JSON cells of money text into dollars; null where no known form occurs."""
     amount = extract_money(flatten_list(column(col)), ignore_case=ignore_case, citations=citations)
-    return df.withColumn(_STEP, amount).withColumn(col, dollars(F.col(_STEP))).drop(_STEP)
+    return df.withColumn(col, amount).withColumn(col, dollars(column(col)))
 
 
 def normalize_dates(df: DataFrame, col: str) -> DataFrame:
     """Turn JSON cells of date text into dates; null where no real date occurs."""
     found = extract_date(flatten_list(column(col)))
-    return df.withColumn(_STEP, found).withColumn(col, calendar_date(F.col(_STEP))).drop(_STEP)
+    return df.withColumn(col, found).withColumn(col, calendar_date(column(col)))
 
 
 def normalize_durations(df: DataFrame, col: str) -> DataFrame:
     """Turn JSON cells into minutes: 0 for a value without a duration, null for no value."""
-    minutes = F.when(is_filled(column(col)), total_minutes(F.col(_STEP)))
-    return df.withColumn(_STEP, flatten_list(column(col))).withColumn(col, minutes).drop(_STEP)
+    text = F.when(is_filled(column(col)), F.coalesce(flatten_list(column(col)), F.lit("")))
+    minutes = F.when(F.isnotnull(column(col)), total_minutes(column(col)))
+    return df.withColumn(col, text).withColumn(col, minutes)
 
 
 def null_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -21,6 +21,7 @@ from filmloom.functions.generators import evaluated_once
 from filmloom.functions.literals import constant
 from filmloom.functions.names import distinct_names, quote
 from filmloom.operators.aggregates import column_labels
+from filmloom.operators.columns import spread_array
 
 RECORD = "record"
 
@@ -126,8 +127,7 @@ def with_cells(records: DataFrame, keys: Mapping[str, str], synonyms: Synonyms)
     # JVM to compile, and run ten times slower.
     rankings = constant([spellings(key, synonyms) for key in keys.values()], "array<array<string>>")
     found = F.transform(rankings, lambda ranking: first_present(RECORD, ranking))
-    cells = {name: F.get("_cells", place) for place, name in enumerate(keys)}
-    return records.withColumn("_cells", found).withColumns(cells).drop("_cells")
+    return spread_array(records, found, list(keys))
 
 
 def explode_keys(records: DataFrame) -> DataFrame:

@@ -62,15 +62,12 @@ def with_types(rows: DataFrame) -> DataFrame:
     return cast_lenient(null_missing(rows, TEXT_COLUMNS), TYPES).withColumn("video", F.lit("True"))
 
 
-def clean_catalog(rows: DataFrame, strict: bool = False) -> DataFrame:
+def clean_catalog(rows: DataFrame) -> DataFrame:
     """The non-adult rows, typed. Repeats stay, and columns beyond the catalogue's pass through.
 
-    A row that cannot be typed is left out, and `quarantined_rows` has it. With `strict` it fails
-    the job instead, before anything is written.
+    A row that cannot be typed is left out; `quarantined_rows` has it.
     """
     require_columns(rows, CATALOG_COLUMNS, source="the catalogue")
-    if strict:
-        refuse_fatal_fields(rows)
     return with_types(rows.where(is_non_adult() & is_typable()))
 
 

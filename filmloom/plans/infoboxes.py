@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.cells import as_list, as_string, cell, has_any_key, is_filled
+from filmloom.functions.generators import struct_of
 from filmloom.functions.text import first_match
 from filmloom.operators.aggregates import column_labels, dedupe_keep_first
-from filmloom.operators.columns import is_dense, prune_sparse_columns
+from filmloom.operators.columns import is_dense, map_columns, prune_sparse_columns
 from filmloom.operators.normalize import normalize_dates, normalize_durations, normalize_money
 from filmloom.operators.records import (
     RECORD,
@@ -21,6 +22,7 @@ from filmloom.operators.records import (
     set_key,
     with_cells,
 )
+from filmloom.session import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -149,23 +151,14 @@ def field_cells(records: DataFrame, fields: Collection[str] = FIELDS) -> DataFra
 
 def type_fields(cells: DataFrame, fields: Collection[str] = FIELDS) -> DataFrame:
     """Turn the cells of these fields into strings, lists, dollars, a date and minutes."""
-    typed = cells.withColumns(
-        {name: as_string(F.col(name)) for name in fields if name in STRING_FIELDS}
-        | {name: as_list(F.col(name)) for name in fields if name in LIST_FIELDS}
-    )
+    typed = map_columns(cells, [name for name in fields if name in STRING_FIELDS], as_string)
+    typed = map_columns(typed, [name for name in fields if name in LIST_FIELDS], as_list)
     for name in fields:
         if name in _NORMALIZERS:
             typed = _NORMALIZERS[name](typed, name)
     return typed
 
 
-def sparse_fields(cells: DataFrame, fields: Collection[str], order_by: Sequence[str]) -> list[str]:
-    """Those of the fields that nine in ten films lack. Only flags, no values, are shuffled."""
-    flags = cells.withColumns({name: F.when(is_filled(F.col(name)), True) for name in fields})
-    dense = prune_sparse_columns(first_per_film(flags, order_by).select(*fields)).columns
-    return [name for name in fields if name not in dense]
-
-
 def blank_fields(films: DataFrame, sparse: Sequence[str]) -> DataFrame:
     """Make the sparse fields null throughout, and report their keys."""
     if not sparse:
@@ -183,14 +176,16 @@ def clean_infoboxes(
 ) -> DataFrame:
     """One row per film, from its earliest record, with these fields typed or null if unreadable.
 
-    With `prune`, a field that is too sparse to be trusted is null throughout, and is logged.
-    Finding those takes a pass of its own, so ask only for the fields that you need.
+    With `prune`, a field whose key nine in ten films lack is null throughout, and is logged. That
+    can only be known once all films are, so they are stored first rather than parsed twice.
     """
-    cells = field_cells(film_records(records), fields)
-    films = type_fields(first_per_film(cells, order_by), fields)
-    if prune and fields:
-        return blank_fields(films, sparse_fields(cells, fields, order_by))
-    return films
+    cells = first_per_film(field_cells(film_records(records), fields), order_by)
+    if not (prune and fields):
+        return type_fields(cells, fields)
+    flags = struct_of({name: F.when(~F.is_variant_null(name), True) for name in fields})
+    films = materialize(type_fields(cells.withColumn("has_value", flags), fields))
+    dense = prune_sparse_columns(films.select("has_value.*")).columns
+    return blank_fields(films.drop("has_value"), [name for name in fields if name not in dense])
 
 
 def fold_alternate_titles(records: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Matching infobox films with the catalogue, and deciding which source wins each field."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,10 @@ from filmloom.operators.aggregates import dedupe_keep_first
 from filmloom.operators.columns import fill_nulls, fill_sentinel, select_columns
 from filmloom.operators.filters import drop_where
 from filmloom.operators.joins import Salting, join_inner_suffixed, join_left_lookup
+from filmloom.operators.normalize import null_missing
+from filmloom.plans.catalog import clean_catalog
+from filmloom.plans.infoboxes import FIELDS, clean_infoboxes
+from filmloom.session import in_parallel
 
 MOVIE_COLUMNS = (
     "imdb_id",
@@ -59,9 +64,13 @@ COMPETING_FIELDS = {
     "companies": ("companies", "production_companies"),
 }
 
-# The infobox fields behind the amounts, and all those that compare directly with the catalogue.
+# The infobox fields behind the amounts, those that compare directly with the catalogue, and those
+# that reach the movies table.
 AMOUNT_FIELDS = ("running_time", "budget", "box_office")
 COMPARED_FIELDS = ("title", "release_date", *AMOUNT_FIELDS)
+RECONCILED_FIELDS = tuple(
+    name for name in FIELDS if name not in ("title", "release_date", "languages", "companies")
+)
 
 _SHARED_NAMES = ("title", "budget", "release_date")
 _FINAL_NAMES = {
@@ -77,17 +86,33 @@ RECENT_AFTER = date(1996, 1, 1)
 OLD_BEFORE = date(1965, 1, 1)
 
 
-def match_sources(films: DataFrame, catalog: DataFrame, null_safe: bool = True) -> DataFrame:
+def match_sources(
+    films: DataFrame, catalog: DataFrame, salting: Salting | None = None, null_safe: bool = True
+) -> DataFrame:
     """Pair cleaned infoboxes and catalogue rows by `imdb_id`; `row_no` identifies a pair.
 
     Title, budget and release date end in `_wiki` and `_kaggle`. With `null_safe`, the one infobox
     without an id pairs with every catalogue row without one.
     """
+    suffixes = ("_wiki", "_kaggle")
     pairs = join_inner_suffixed(
-        films, catalog, "imdb_id", ("_wiki", "_kaggle"), spread_by="row_no", null_safe=null_safe
+        films, catalog, "imdb_id", suffixes, spread_by="row_no", salting=salting, null_safe=null_safe
     )
     # The catalogue's columns have the same names when `films` holds only some of its fields.
-    return pairs.withColumnsRenamed({name: f"{name}_kaggle" for name in _SHARED_NAMES})
+    return pairs.withColumnsRenamed({name: name + suffixes[1] for name in _SHARED_NAMES})
+
+
+def clean_and_match(
+    records: DataFrame, catalog_rows: DataFrame, fields: Collection[str] = FIELDS
+) -> DataFrame:
+    """`match_sources` from the raw records and rows, with these infobox fields."""
+    films, catalog, salting = in_parallel(
+        records.sparkSession,
+        lambda: clean_infoboxes(records, fields),
+        lambda: clean_catalog(catalog_rows),
+        lambda: Salting.measure(null_missing(catalog_rows, ["imdb_id"]), "imdb_id"),
+    )
+    return match_sources(films, catalog, salting)
 
 
 def has_date_conflict() -> Column:
@@ -116,30 +141,27 @@ def reconcile_movies(pairs: DataFrame) -> DataFrame:
     return select_columns(reconcile(pairs), MOVIE_COLUMNS)
 
 
-def attach_counts(
-    movies: DataFrame, counts: DataFrame, salting: Salting | None = None
+def id_salting(catalog_rows: DataFrame) -> Salting:
+    """The hot values of `kaggle_id`, from the one raw column rather than from the matched pairs."""
+    ids = catalog_rows.select(F.col("id").try_cast("bigint").alias("kaggle_id"))
+    return Salting.measure(ids, "kaggle_id")
+
+
+def movies_with_ratings(
+    pairs: DataFrame, counts: DataFrame, salting: Salting | None = None
 ) -> DataFrame:
-    """Add each film's rating counts, 0 where it has none. The first column of `counts` is its key.
+    """The movies table with each film's rating counts, 0 where it has none.
 
-    `movies` needs a `row_no`, by which many rows of one film are spread over tasks.
+    The first column of `counts` is the film's id. Pass `id_salting` to spare `pairs` a second run.
     """
-    key, *added = counts.columns
-    rated = join_left_lookup(movies, counts, "kaggle_id", key, spread_by="row_no", salting=salting)
-    return fill_nulls(rated, 0, added)
+    movies = select_columns(reconcile(pairs), ["row_no", *MOVIE_COLUMNS])
+    return _attach_counts(movies, counts, salting)
 
 
 def attach_counts_to_stored(movies: DataFrame, counts: DataFrame) -> DataFrame:
-    """`attach_counts` for a scan of a stored table, whose rows are told apart by their place."""
+    """The same for a scan of a stored movies table, whose rows are told apart by their place."""
     numbered = movies.withColumn("row_no", F.monotonically_increasing_id())
-    salting = Salting.measure(movies, "kaggle_id")
-    return attach_counts(numbered, counts, salting).drop("row_no")
-
-
-def movies_with_ratings(films: DataFrame, catalog: DataFrame, counts: DataFrame) -> DataFrame:
-    """The movies table followed by the count columns of `counts`."""
-    movies = select_columns(reconcile(match_sources(films, catalog)), ["row_no", *MOVIE_COLUMNS])
-    salting = Salting.measure(catalog.select(F.col("id").alias("kaggle_id")), "kaggle_id")
-    return attach_counts(movies, counts, salting).drop("row_no")
+    return _attach_counts(numbered, counts, Salting.measure(movies, "kaggle_id"))
 
 
 def distinct_films(pairs: DataFrame) -> DataFrame:
@@ -149,3 +171,9 @@ def distinct_films(pairs: DataFrame) -> DataFrame:
     """
     identified = reconcile(pairs).dropna(subset=["imdb_id", "kaggle_id"])
     return dedupe_keep_first(identified, ["kaggle_id"], ["row_no"])
+
+
+def _attach_counts(movies: DataFrame, counts: DataFrame, salting: Salting | None) -> DataFrame:
+    key, *added = counts.columns
+    rated = join_left_lookup(movies, counts, "kaggle_id", key, spread_by="row_no", salting=salting)
+    return fill_nulls(rated, 0, added).drop("row_no")

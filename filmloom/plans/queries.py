@@ -26,7 +26,7 @@ from filmloom.operators.records import (
     unified_key,
 )
 from filmloom.plans import catalog, infoboxes, movies, ratings
-from filmloom.session import scratch_folder
+from filmloom.session import in_parallel, scratch_folder
 from filmloom.sources.stores import ParquetStore
 from filmloom.sources.tables import read_table
 
@@ -151,23 +151,25 @@ def match_sources(
     spark: SparkSession, data_dir: str, fields: Collection[str] = infoboxes.FIELDS
 ) -> DataFrame:
     """Each film's infobox, or just some `fields` of it, and its catalogue row side by side."""
-    films = infoboxes.clean_infoboxes(read_records(spark, data_dir), fields)
-    pairs = movies.match_sources(films, read_catalog(spark, data_dir))
+    rows = read_table(spark, data_dir, "film_catalog")
+    pairs = movies.clean_and_match(read_records(spark, data_dir), rows, fields)
     return pairs.select("row_no", *(name for name in pairs.columns if name != "row_no"))
 
 
 def reconcile_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies table: both sources merged, with the catalogue's unknowns filled in."""
-    return movies.reconcile_movies(match_sources(spark, data_dir))
+    return movies.reconcile_movies(match_sources(spark, data_dir, movies.RECONCILED_FIELDS))
 
 
 def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies table with each film's count of every half-step rating."""
-    return movies.movies_with_ratings(
-        clean_infoboxes(spark, data_dir),
-        read_catalog(spark, data_dir),
-        rating_counts(spark, data_dir),
+    pairs, counts, salting = in_parallel(
+        spark,
+        lambda: match_sources(spark, data_dir, movies.RECONCILED_FIELDS),
+        lambda: rating_counts(spark, data_dir),
+        lambda: movies.id_salting(read_table(spark, data_dir, "film_catalog")),
     )
+    return movies.movies_with_ratings(pairs, counts, salting)
 
 
 def _raw_texts(spark: SparkSession, data_dir: str, field: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.names import number_label, quote
 from filmloom.operators.aggregates import group_count, pivot_cells, pivot_wide
 from filmloom.operators.columns import prefix_columns, rename_columns
+from filmloom.session import materialize
 
 HALF_STEPS = tuple(step / 2 for step in range(1, 11))
 
@@ -53,11 +54,9 @@ def rating_counts(ratings: DataFrame, *also: Column) -> DataFrame:
     return ratings.dropna(subset=["movie_id", "rating"]).groupBy("movie_id").agg(*counts, *also)
 
 
-def ratings_table(counts: DataFrame) -> DataFrame:
-    """The stored form of `count_by_value`: a column for every value that occurs, on scale or not.
-
-    `counts` is read twice, first to learn the values.
-    """
+def ratings_table(ratings: DataFrame) -> DataFrame:
+    """The stored form of the counts: a column for every value that occurs, on scale or not."""
+    counts = materialize(count_by_value(ratings))
     wide = pivot_wide(counts, "movie_id", "rating", F.col("rating_count"), name=number_label)
     return rename_columns(prefix_columns(wide, PREFIX, ["movie_id"]), {"movie_id": STORED_KEY})
 

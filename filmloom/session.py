@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,6 +44,16 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
         spark.conf.set(name, before)
 
 
+def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list:
+    """Run independent pieces of work side by side, so that none leaves the cluster waiting.
+
+    Returns their results in order. If one fails, the others finish before its error is raised.
+    """
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [future.result() for future in futures]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

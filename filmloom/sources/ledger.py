@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.operators.aggregates import upsert
-from filmloom.session import small_frame
+from filmloom.session import materialize, small_frame
 from filmloom.sources.buckets import bucket_count, read_buckets, write_buckets
 from filmloom.sources.stores import ParquetStore
 
@@ -113,8 +113,6 @@ class Step:
 
     def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
         """Write a replaced table with `changes` in place of the rows that have their keys."""
-        changes.persist()
-        try:
-            self.write(table, upsert(self.before(table, changes), changes, keys))
-        finally:
-            changes.unpersist()
+        # Stored first, the changes are computed once and the join is planned by their real size.
+        changes = materialize(changes)
+        self.write(table, upsert(self.before(table, changes), changes, keys))

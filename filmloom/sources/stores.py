@@ -1,6 +1,7 @@
 """Targets for result tables. Both kinds replace, create, append and read in the same way."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -10,7 +11,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from filmloom.errors import SchemaError, TableExistsError, TableWriteError
 from filmloom.functions.names import quote
-from filmloom.session import has_data
+from filmloom.session import has_data, in_parallel
 
 MAX_BATCH_ROWS = 1_000_000
 
@@ -40,6 +41,10 @@ class ParquetStore:
         """Write the table anew; no earlier row or column remains."""
         self._write(table, df, "overwrite")
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables at the same time."""
+        in_parallel(self.spark, *(partial(self.replace, *table) for table in tables.items()))
+
     def create(self, table: str, df: DataFrame) -> None:
         """Write a new table, or refuse if it exists."""
         if self.exists(table):
@@ -108,6 +113,11 @@ class JdbcStore:
         self._write(table, df, "overwrite")
         self._verify(table, df)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, one after the other to keep within the connection limit."""
+        for table, df in tables.items():
+            self.replace(table, df)
+
     def create(self, table: str, df: DataFrame) -> None:
         """Create and fill a new table, or refuse if it exists."""
         self._write(table, df, "errorifexists")

@@ -56,3 +56,9 @@ def settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def without_broadcasts(settings):
+    """Join as on a cluster, where no table that grows with the data is small enough to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

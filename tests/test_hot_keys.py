@@ -19,14 +19,8 @@ ROWS = 30_000
 
 
 @pytest.fixture(autouse=True)
-def as_on_a_cluster(settings):
-    """No table is small enough to broadcast, and no shuffle to be merged into one task."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def without_merged_shuffles(settings, without_broadcasts):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 def skewed(spark, hot_key):

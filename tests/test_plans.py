@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from filmloom.audits.matches import title_disagreements
 from filmloom.plans import queries
@@ -13,21 +14,33 @@ from tests.support import physical_plan
 
 
 @pytest.fixture(autouse=True)
-def nothing_is_small(settings):
-    settings(
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
-    )
+def whole_plans(settings, without_broadcasts):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
 
 
-def test_the_main_result_stays_in_the_jvm_and_parses_each_record_once(spark, sample_dir):
-    plan = physical_plan(queries.movies_with_ratings(spark, sample_dir))
+@pytest.fixture
+def plans_of(spark, sample_dir, monkeypatch):
+    """The physical plans of a query's result and of all that it writes on the way, as one text."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan_and_write(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    return lambda query: "".join([physical_plan(query(spark, sample_dir)), *plans])
+
+
+def test_the_main_result_stays_in_the_jvm_and_parses_each_record_once(plans_of):
+    plan = plans_of(queries.movies_with_ratings)
     assert not re.search("Python|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
     assert plan.count("from_json") == 1
-    assert plan.count("FileScan") == 3
+    for source in ("infoboxes", "film_catalog", "film_ratings"):
+        assert plan.count(f"{source}.parquet") == 1
 
 
-def test_rows_are_reduced_before_they_are_shuffled(spark, sample_dir):
-    plan = physical_plan(top_films_per_genre(spark, sample_dir))
+def test_rows_are_reduced_before_they_are_shuffled(plans_of):
+    plan = plans_of(top_films_per_genre)
     for key, reducer in [
         ("imdb_id", "WindowGroupLimit .* Partial"),
         ("genre", "WindowGroupLimit .* Partial"),
@@ -36,9 +49,9 @@ def test_rows_are_reduced_before_they_are_shuffled(spark, sample_dir):
         assert re.search(rf"Exchange hashpartitioning\({key}#.*\n.*{reducer}", plan), key
 
 
-def test_scans_read_only_what_is_needed(spark, sample_dir):
-    assert "rated_epoch" not in physical_plan(queries.rating_counts(spark, sample_dir))
-    plan = physical_plan(title_disagreements(spark, sample_dir))
+def test_scans_read_only_what_is_needed(plans_of):
+    assert "rated_epoch" not in plans_of(queries.rating_counts)
+    plan = plans_of(title_disagreements)
     assert "overview" not in plan
     assert re.search(r"PushedFilters: \[.*EqualTo\(adult,False\)", plan)
 

@@ -26,7 +26,7 @@ DAY = 86_400
 
 
 @pytest.fixture(autouse=True)
-def few_state_stores(settings):
+def few_state_stores(settings, without_broadcasts):
     settings({"spark.sql.shuffle.partitions": "2"})
 
 

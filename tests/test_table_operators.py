@@ -90,7 +90,7 @@ def test_upsert_replaces_and_adds(spark):
 def test_the_ratings_table_follows_the_values_and_can_be_added_to(spark):
     def counted(*rows):
         frame = table(spark, "film_ratings", rating_rows([(*row, 0) for row in rows]))
-        return ratings.ratings_table(ratings.count_by_value(frame))
+        return ratings.ratings_table(frame)
 
     first = counted((1, 1, 4.0), (1, 1, 4.0), (2, 1, 10.0), (None, 2, 4.0), (1, 3, NAN))
     assert first.columns == ["movieId", "rating_4.0", "rating_10.0"]
