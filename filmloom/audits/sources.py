@@ -1,9 +1,10 @@
 """What the catalogue and the ratings look like, each on its own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmloom.functions.casts import null_if_missing
+from filmloom.functions.casts import is_missing, null_if_missing, read_as
+from filmloom.functions.generators import as_rows
 from filmloom.operators.columns import rename_columns
 from filmloom.operators.filters import filter_out_of_domain
 from filmloom.operators.profiling import (
@@ -15,12 +16,16 @@ from filmloom.operators.profiling import (
     value_counts,
 )
 from filmloom.plans import catalog
-from filmloom.plans.queries import read_catalog
+from filmloom.plans.movies import AMOUNTS
+from filmloom.plans.queries import read_catalog, read_history
 from filmloom.sources.csv_files import check_headers
 from filmloom.sources.tables import CATALOG_COLUMNS, RATING_HEADER, read_table
 
 MEASURES = ("budget", "revenue", "runtime", "popularity", "vote_average", "vote_count")
 
+# By chance, a share rises this many standard errors in about one of 750 comparisons.
+DRIFT_STANDARD_ERRORS = 3
+
 
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every delivered CSV file: the columns it lacks or adds, and whether it can be loaded."""
@@ -51,6 +56,40 @@ def catalog_type_failures(spark: SparkSession, data_dir: str, strict: bool = Fal
     return catalog.failed_fields(rows)
 
 
+def catalog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The non-adult catalogue rows that a load sets aside, as stored, each with the reason."""
+    return catalog.quarantined_rows(read_table(spark, data_dir, "film_catalog"))
+
+
+def catalog_quality_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How common each kind of fault is in each catalogue upload, against the first load.
+
+    The catalogue wins every competing field because it was the better source. A fault is `worse`
+    if its share rose by more than chance explains, which is when to question that.
+    """
+    rows = read_history(spark, data_dir, "film_catalog", "catalog_uploads")
+    faults = {
+        "no_adult_flag": ~F.col("adult").isin(*catalog.FLAG_VALUES).eqNullSafe(True),
+        "untypable": ~catalog.is_typable(),
+        **{f"no_{name}": is_missing(F.col(name)) for name in ("imdb_id", "title", "release_date")},
+        **{f"zero_{name}": read_as(F.col(name), catalog.TYPES[name]) == 0 for name in AMOUNTS},
+    }
+    tallies = [{"fault": name, "fault_count": F.count_if(test)} for name, test in faults.items()]
+    counts = rows.groupBy("upload_no").agg(F.count("*").alias("row_count"), as_rows(tallies))
+
+    def in_first_load(name: str) -> Column:
+        return F.max(F.when(F.isnull("upload_no"), F.col(name))).over(Window.partitionBy("fault"))
+
+    faulty, size = F.col("fault_count"), F.col("row_count")
+    base_faulty, base_size = in_first_load("fault_count"), in_first_load("row_count")
+    pooled = (faulty + base_faulty) / (size + base_size)
+    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / size + 1 / base_size))
+    share, base_share = faulty / size, base_faulty / base_size
+    worse = (share - base_share > DRIFT_STANDARD_ERRORS * standard_error).eqNullSafe(True)
+    compared = counts.withColumns({"upload_share": share, "base_share": base_share, "worse": worse})
+    return compared.where(F.isnotnull("upload_no"))
+
+
 def catalog_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each text occurs as the adult flag, and as the video flag of non-adult rows."""
     flags = read_table(spark, data_dir, "film_catalog").select(
@@ -95,6 +134,8 @@ QUERIES = (
     check_file_headers,
     adult_flag_violations,
     catalog_type_failures,
+    catalog_quarantine,
+    catalog_quality_drift,
     catalog_flag_counts,
     profile_columns,
     approx_catalog_profile,

@@ -1,0 +1,21 @@
+-- uses: judged_texts, first_records
+WITH signs (fields, doubt, sign) AS (
+    VALUES
+        (['box_office', 'budget'], 'other_dollars', '\b(A|AU|C|CA|HK|NT|NZ|S)\$'),
+        (['box_office', 'budget'], 'dot_for_thousands', '\$ *\d{1,3}\.\d{3} *($|[(\[])'),
+        (['release_date'], 'day_lost', '^((MONTH) \d,|\d\d? (MONTH)|\d{4}-\d\d-0\d)'),
+        (['running_time'], 'decimal_hours', '^\d+\.\d+ *h'),
+        (['running_time'], 'minutes_lost', '^\d+ *h[a-z]*(,|\.| and) *\d')
+)
+SELECT record_no, field_name, doubt, raw_text
+FROM judged_texts
+SEMI JOIN first_records USING (record_id)
+JOIN signs ON list_contains(fields, field_name)
+WHERE parsed AND regexp_matches(
+    regexp_replace(raw_text, '[\t-\r\x85\pZ]', ' ', 'g'),
+    replace(
+        sign,
+        'MONTH',
+        'January|February|March|April|May|June|July|August|September|October|November|December'
+    )
+)

@@ -14,7 +14,7 @@ shapes AS (
     SELECT
         upload_no,
         field_name,
-        regexp_replace(regexp_replace(raw_text, '[A-Za-z]+', 'a', 'g'), '[0-9]+', '9', 'g') AS shape,
+        raw_text.regexp_replace('[A-Za-z]+', 'a', 'g').regexp_replace('[0-9]+', '9', 'g') AS shape,
         count(*) AS n
     FROM judged_texts
     WHERE raw_text IS NOT NULL AND NOT known

@@ -89,7 +89,8 @@ def catalog_change_history(
     """Store and return `catalog_history`: when each version of a film held, and what changed."""
     rows = read_history(spark, data_dir, "film_catalog", "catalog_uploads")
     store = ParquetStore(spark, target or scratch_folder(spark, "history"))
-    store.replace("catalog_history", change_history(rows, read_table(spark, data_dir, "upload_log")))
+    upload_log = read_table(spark, data_dir, "upload_log")
+    store.replace("catalog_history", change_history(rows, upload_log))
     return store.read("catalog_history")
 
 

@@ -14,7 +14,7 @@ from filmloom.operators.records import RECORD, parse_records
 from filmloom.session import in_parallel, materialize
 from filmloom.sources.csv_files import read_csv_delivery
 from filmloom.sources.files import Delivery
-from filmloom.sources.json_files import read_json_delivery
+from filmloom.sources.json_files import delivered_records, read_json_delivery
 from filmloom.sources.stores import Store
 from filmloom.sources.tables import CATALOG_COLUMNS, RATING_COLUMNS, RATING_HEADER, RATING_TYPES
 
@@ -90,9 +90,11 @@ def read_rating_files(folder: str, rejects: Store) -> DataFrame:
 
     What is unusable is kept in the tables `rejected_files` and `rejected_records` of `rejects`.
     """
-    delivery = read_rating_delivery(rejects.spark, folder)
+    delivery = _parsed_once(read_rating_delivery(rejects.spark, folder), keep_text=~_is_ok())
     bad_records = rejected_records(delivery.records)
-    rejects.replace_all({"rejected_files": delivery.rejected_files, "rejected_records": bad_records})
+    rejects.replace_all(
+        {"rejected_files": delivery.rejected_files, "rejected_records": bad_records}
+    )
     return delivery.records.drop("text")
 
 
@@ -141,9 +143,8 @@ def _parsed_once(delivery: Delivery, keep_text: Column) -> Delivery:
 
 def _usable_rows(infobox: DataFrame, catalog: DataFrame, ratings: DataFrame) -> Sources:
     place = F.struct("file", "seq_no")
-    objects = infobox.where(_is_ok()).select(place.alias("record_no"), "text")
     return Sources(
-        records=parse_records(objects, "text"),
+        records=delivered_records(infobox.where(_is_ok())),
         catalog=catalog.select(place.alias("row_no"), *CATALOG_COLUMNS),
         ratings=ratings.where(_is_ok()).select(*RATING_COLUMNS),
     )

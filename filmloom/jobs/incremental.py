@@ -50,7 +50,13 @@ class FilmTables(UploadTarget):
         )
         salting = Salting.measure(rows, "imdb_id")
         waiting = salted_join(
-            rows, films, ["imdb_id"], "left_anti", spread_by="row_no", salting=salting, null_safe=True
+            rows,
+            films,
+            ["imdb_id"],
+            "left_anti",
+            spread_by="row_no",
+            salting=salting,
+            null_safe=True,
         )
         added, _ = in_parallel(
             self.tables.spark,

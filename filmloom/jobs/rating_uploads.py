@@ -64,18 +64,16 @@ class LatestRatings(UploadTarget):
     def _take_in(self, step: Step, ratings: DataFrame) -> None:
         version = F.struct("rated_epoch", "rating")
         usable = ratings.dropna(subset=[*self.KEYS, "rating"])
-        latest = usable.groupBy(*self.KEYS).agg(F.max(version).alias("last"))
-        if step.number:
-            stored = self.tables.read("latest_ratings")
-            offered = latest.repartition(bucket_count(stored, self.KEYS), *self.KEYS)
-            latest = stored.join(offered, list(self.KEYS), "full").withColumn(
-                "last", F.greatest("last", version)
-            )
+        stored = step.before("latest_ratings", usable.drop("upload_no"))
+        offered = usable.groupBy(*self.KEYS).agg(F.max(version).alias("last"))
+        in_buckets = offered.repartition(bucket_count(stored, self.KEYS), *self.KEYS)
+        both = stored.join(in_buckets, list(self.KEYS), "full")
+        latest = both.withColumn("last", F.greatest("last", version))
         step.write("latest_ratings", latest.select(*self.KEYS, "last.rating", "last.rated_epoch"))
 
 
 class RaterSketches(UploadTarget):
-    """`rater_sketches`: per film, its row count and a HyperLogLog sketch, at most 16 KB, of users."""
+    """`rater_sketches`: each film's row count and a HyperLogLog sketch (16 KB at most) of users."""
 
     TABLES = {"rater_sketches": REPLACED}
 

@@ -36,7 +36,7 @@ def tabulate_records(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def prune_sparse_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the films as `film_table`, without the keys that nine in ten lack; judge every key."""
+    """Store the films as `film_table`, without the keys that nine in ten lack; list every key."""
     films = materialize(infoboxes.unified_films(read_records(spark, data_dir)).drop("imdb_id"))
     density = infoboxes.key_density(films)
     _store(records_to_table(films, infoboxes.kept_keys(density)), "film_table", target)

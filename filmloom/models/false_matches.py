@@ -44,7 +44,7 @@ class MatchModel:
     evidence: dict[str, list[float]]
 
     def probability(self) -> Column:
-        """The chance that a pair is false, from its level columns. An unknown field adds nothing."""
+        """The chance that a pair is false, from its levels. An unknown field adds nothing."""
         log_odds = F.lit(self.base)
         for field, weights in self.evidence.items():
             by_level = constant(dict(zip(LEVELS, weights, strict=True)), "map<string,double>")

@@ -48,7 +48,7 @@ def identity_clusters(catalog: DataFrame) -> DataFrame:
 
 
 def propose_partners(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(`record_no`, `row_no`, `similarity`) of titles, for records whose link finds no cleaned row."""
+    """(`record_no`, `row_no`, `similarity`) of titles, for records whose link finds no row."""
     titled = materialize(
         records.select(
             "record_no",

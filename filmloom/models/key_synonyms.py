@@ -39,13 +39,14 @@ def propose_synonyms(records: DataFrame, min_score: float = MIN_SCORE) -> DataFr
     pair = ["key_name", "known_key"]
     names = [trigrams(normalize_title(F.col(key))) for key in pair]
     likeness = sum(F.col(name) * weight for name, weight in WEIGHTS.items())
-    records_seen = F.col("record_count") + PRIOR_CONFLICTS
+    seen = F.col("record_count")
+    uncontradicted = (seen - F.col("conflict_count")) / (seen + PRIOR_CONFLICTS)
     scored = (
         _conflicts(unified)
         .join(_value_similarity(unified), pair, "left")
         .withColumn("name_similarity", jaccard(*names))
         .fillna(0.0, subset=list(WEIGHTS))
-        .withColumn("score", likeness * (F.col("record_count") - F.col("conflict_count")) / records_seen)
+        .withColumn("score", likeness * uncontradicted)
     )
     best = dedupe_keep_first(scored, ["key_name"], [F.desc("score"), "known_key"])
     return best.where(F.col("score") >= min_score).select(
@@ -94,6 +95,7 @@ def _value_similarity(unified: DataFrame) -> DataFrame:
     )
     norms = counts.groupBy("key_name", "view").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
     known = counts.where(_is_known()).toDF("known_key", "view", "feature", "known_weight")
+    known_norms = norms.where(_is_known()).toDF("known_key", "view", "known_norm")
     cosine = F.col("product") / (F.col("norm") * F.col("known_norm"))
     return (
         counts.where(~_is_known())
@@ -101,7 +103,7 @@ def _value_similarity(unified: DataFrame) -> DataFrame:
         .groupBy("key_name", "known_key", "view")
         .agg(F.sum(F.col("weight") * F.col("known_weight")).alias("product"))
         .join(norms, ["key_name", "view"])
-        .join(norms.where(_is_known()).toDF("known_key", "view", "known_norm"), ["known_key", "view"])
+        .join(known_norms, ["known_key", "view"])
         .groupBy("key_name", "known_key")
         .agg(*pivot_cells("view", cosine, ["word_similarity", "shape_similarity"]))
     )

@@ -75,7 +75,8 @@ def _shelves(films: DataFrame, model: Offsets) -> DataFrame:
         "movie_id",
         F.coalesce("film_offset", F.lit(0.0)).alias("film_offset"),
     )
-    return materialize(with_rank(placed, ["shelf"], [F.desc("film_offset"), "movie_id"], "position"))
+    best_first = [F.desc("film_offset"), "movie_id"]
+    return materialize(with_rank(placed, ["shelf"], best_first, "position"))
 
 
 def _liked_shelves(rated: DataFrame, shelves: DataFrame, model: Offsets, n: int) -> DataFrame:
@@ -94,7 +95,8 @@ def _liked_shelves(rated: DataFrame, shelves: DataFrame, model: Offsets, n: int)
     # Few users have rated much of a shelf's head, and then nothing below it matters.
     seen_in_head = F.count_if(F.col("position") <= _HEAD + n)
     seen = F.when(seen_in_head <= _HEAD, seen_in_head).otherwise(F.count("position"))
-    tallies = on_shelves.groupBy("user_id", F.coalesce("shelf", F.lit(ALL_FILMS)).alias("shelf")).agg(
+    shelf = F.coalesce("shelf", F.lit(ALL_FILMS)).alias("shelf")
+    tallies = on_shelves.groupBy("user_id", shelf).agg(
         (seen + n).alias("depth"),
         F.count("above_expected").alias("films"),
         F.sum("above_expected").alias("above_expected"),

@@ -57,7 +57,7 @@ def pivot_cells(
 def pivot_wide(
     df: DataFrame, index: str, col: str, value: Column, name: Callable[[object], str] = str
 ) -> DataFrame:
-    """One row per `index`, with the `pivot_cells` of every label that occurs, in ascending order."""
+    """One row per `index`, with the `pivot_cells` of all labels that occur, in ascending order."""
     labels = column_labels(df.select(quote(col)).dropna().distinct(), col, [quote(col)])
     if not labels:
         return df.select(index).distinct()

@@ -45,7 +45,9 @@ def prefix_columns(df: DataFrame, prefix: str, exclude: Sequence[str] = ()) -> D
     return rename_columns(df, {name: prefix + name for name in df.columns if name not in exclude})
 
 
-def map_columns(df: DataFrame, cols: Sequence[str], change: Callable[[Column], Column]) -> DataFrame:
+def map_columns(
+    df: DataFrame, cols: Sequence[str], change: Callable[[Column], Column]
+) -> DataFrame:
     """Apply one expression to several columns of one type, all of which are going to be read.
 
     The plan holds the expression once instead of once per column, which keeps it quick to analyse

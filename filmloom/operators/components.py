@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Keeping an order for two passes collapses a star of any size.
         leaders = _leaders(edges, seed=len(levels) // 2)
         levels.append((leaders, salting))
-        half_moved = _follow(edges, leaders, salting).select("other", "leader").toDF("node", "other")
+        half_moved = _follow(edges, leaders, salting).drop("node").toDF("node", "other")
         edges = _both_ways(_follow(half_moved.distinct(), leaders, salting).drop("node"))
 
     components = edges.toDF("node", "leader")

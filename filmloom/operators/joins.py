@@ -23,8 +23,10 @@ SALT = "_salt"
 PIECES_PER_TASK = 4
 MIN_PIECE_ROWS = 500
 
-# A key outside the most frequent thousand holds under 0.1% of the rows.
-TRACKED_KEYS = 1000
+# Keys are counted in 64 sketches, by hash, so that no single task has to merge them all. A key
+# outside the 16 most frequent of its sketch holds about a thousandth of the rows at most.
+SKETCHES = 64
+KEYS_PER_SKETCH = 16
 
 
 @dataclass(frozen=True)
@@ -40,13 +42,26 @@ class Salting:
 
     @classmethod
     def measure(cls, df: DataFrame, *keys: str) -> "Salting":
-        """Find the hot keys with a fixed-size sketch, in one pass over the key columns."""
+        """Find the hot keys with fixed-size sketches, in one pass over the key columns."""
         key_types = {key: df.schema[key].dataType for key in keys}
-        frequent = F.call_function("approx_top_k", _key_hash(key_types), F.lit(TRACKED_KEYS))
-        row_count, counts = df.agg(F.count("*"), frequent).first()
+        key_hash = _key_hash(key_types)
+        frequent = F.call_function(
+            "approx_top_k", key_hash, F.lit(KEYS_PER_SKETCH), F.lit(8 * KEYS_PER_SKETCH)
+        )
+        sketches = (
+            df.groupBy(F.pmod(key_hash, F.lit(SKETCHES)))
+            .agg(F.count("*").alias("rows"), frequent.alias("frequent"))
+            .collect()
+        )
+        row_count = sum(sketch.rows for sketch in sketches)
         fair_share = row_count / shuffle_partitions(df.sparkSession)
         piece_rows = max(fair_share / PIECES_PER_TASK, MIN_PIECE_ROWS)
-        pieces = {key: math.ceil(rows / piece_rows) for key, rows in counts if rows > piece_rows}
+        pieces = {
+            key: math.ceil(rows / piece_rows)
+            for sketch in sketches
+            for key, rows in sketch.frequent
+            if rows > piece_rows
+        }
         return cls(key_types, pieces, row_count)
 
     def spread(self, df: DataFrame, by: Column | str) -> DataFrame:

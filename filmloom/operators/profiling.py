@@ -133,6 +133,6 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
 def compare_columns(
     df: DataFrame, x: str, y: str, bin_width: Column, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The numbers behind a scatter plot: the `count` of each occupied square, as bins of x and y."""
+    """The numbers behind a scatter plot: the `count` in each occupied pair of bins of x and y."""
     squares = [F.floor(column(name) / bin_width).alias(name) for name in (x, y)]
     return df.groupBy(*by, *squares).count()

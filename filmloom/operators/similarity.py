@@ -91,8 +91,9 @@ def _candidates(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataF
         for name, side in (("left", left), ("right", right))
     )
     needed = _at_least(threshold / (1 + threshold), F.col("left_size") + F.col("right_size"))
+    # Spark's size estimates miss that each text has many signatures, so it must not broadcast them.
     return (
-        salted_join(right, left, ["signature"], spread_by="right_id")
+        salted_join(right, left.hint("merge"), ["signature"], spread_by="right_id")
         .where(F.least("left_reach", "right_reach") >= needed)
         .select("left_id", "right_id")
         .distinct()

@@ -182,7 +182,7 @@ def clean_infoboxes(
     cells = first_per_film(field_cells(film_records(records), fields), order_by)
     if not (prune and fields):
         return type_fields(cells, fields)
-    flags = struct_of({name: F.when(~F.is_variant_null(name), True) for name in fields})
+    flags = struct_of({name: F.when(is_filled(F.col(name)), True) for name in fields})
     films = materialize(type_fields(cells.withColumn("has_value", flags), fields))
     dense = prune_sparse_columns(films.select("has_value.*")).columns
     return blank_fields(films.drop("has_value"), [name for name in fields if name not in dense])

@@ -96,7 +96,13 @@ def match_sources(
     """
     suffixes = ("_wiki", "_kaggle")
     pairs = join_inner_suffixed(
-        films, catalog, "imdb_id", suffixes, spread_by="row_no", salting=salting, null_safe=null_safe
+        films,
+        catalog,
+        "imdb_id",
+        suffixes,
+        spread_by="row_no",
+        salting=salting,
+        null_safe=null_safe,
     )
     # The catalogue's columns have the same names when `films` holds only some of its fields.
     return pairs.withColumnsRenamed({name: name + suffixes[1] for name in _SHARED_NAMES})

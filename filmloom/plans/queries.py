@@ -137,7 +137,7 @@ def clean_catalog(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def rating_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating with its time as a UTC timestamp; null where the number is no time in seconds."""
+    """Every rating with its time as a UTC timestamp; null if the number is no time in seconds."""
     rated_at = epoch_to_timestamp(F.col("rated_epoch"))
     return read_table(spark, data_dir, "film_ratings").withColumn("rated_at", rated_at)
 

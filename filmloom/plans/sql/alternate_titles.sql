@@ -6,7 +6,7 @@ SELECT
     record_no,
     key_name AS title_key,
     texts AS titles,
-    (1 + count(*) FILTER (NOT moves AND key_name <> 'alt_titles') OVER (PARTITION BY record_no))::INT
+    1 + count(*) FILTER (NOT moves AND key_name <> 'alt_titles') OVER (PARTITION BY record_no)::INT
         AS keys_left
 FROM cells
 QUALIFY moves

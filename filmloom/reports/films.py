@@ -1,4 +1,4 @@
-"""Ratings, rankings, track records and money. Every film counts once, however often it is listed."""
+"""Ratings, rankings, track records and money. A film counts once, however often it is listed."""
 
 from collections.abc import Collection
 

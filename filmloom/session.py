@@ -34,14 +34,16 @@ def build_session(
 
 
 @contextmanager
-def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting for the length of a block. A stream started in it keeps its own copy."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings for the length of a block. A stream started in it keeps its own copy."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list:
@@ -54,11 +56,31 @@ def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list:
     return [future.result() for future in futures]
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def lasting_partitions(spark: SparkSession) -> int:
+    """The number of partitions for stream state, buckets and caches, which Spark never merges.
+
+    On a single machine, more of them than cores would only add overhead.
+    """
+    context, wanted = spark.sparkContext, shuffle_partitions(spark)
+    return min(wanted, context.defaultParallelism) if context.master.startswith("local") else wanted
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path with its file system spelled out, so that every process takes it to mean the same."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def has_data(spark: SparkSession, folder: str) -> bool:
     """Whether `folder` holds anything besides the hidden files that a failed write leaves."""
     file_system, path = _locate(spark, folder)
@@ -99,11 +121,11 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="filmloom-"))
         root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/")
+    return qualified(spark, root)
 
 
 def _locate(spark: SparkSession, location: str):

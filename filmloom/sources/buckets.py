@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmloom.session import shuffle_partitions
+from filmloom.session import lasting_partitions
 
 # The number of buckets travels in the metadata of the first key column.
 _BUCKETS = "buckets"
@@ -18,27 +18,30 @@ _BUCKETS = "buckets"
 
 def bucket_count(table: DataFrame, keys: Sequence[str]) -> int:
     """The number of buckets that a table has or, if it is not stored yet, is going to have."""
-    return table.schema[keys[0]].metadata.get(_BUCKETS) or shuffle_partitions(table.sparkSession)
+    return table.schema[keys[0]].metadata.get(_BUCKETS) or lasting_partitions(table.sparkSession)
 
 
 def write_buckets(df: DataFrame, folder: str, keys: Sequence[str], count: int) -> None:
     """Replace the folder's rows. If `df` is partitioned like the buckets, each gets one file."""
-    writer = df.withMetadata(keys[0], {_BUCKETS: count}).write.bucketBy(count, *keys)
+    df = df.withMetadata(keys[0], {_BUCKETS: count})
+    # A bucketed write of no rows leaves no file to take the schema from.
+    df.limit(0).write.parquet(f"{folder}/schema", mode="overwrite")
     with _catalog_entry(df.sparkSession) as name:
-        writer.saveAsTable(name, "parquet", mode="overwrite", path=folder)
+        writer = df.write.bucketBy(count, *keys)
+        writer.saveAsTable(name, "parquet", mode="overwrite", path=f"{folder}/rows")
 
 
 def read_buckets(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
     """A scan of what `write_buckets` stored that knows how its rows are partitioned."""
-    plain = spark.read.parquet(folder)
+    shape = spark.read.parquet(f"{folder}/schema")
     with _catalog_entry(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} ({plain.schema.toDDL()}) USING parquet"
-            f" CLUSTERED BY ({', '.join(keys)}) INTO {bucket_count(plain, keys)} BUCKETS"
-            " LOCATION :folder",
-            {"folder": folder},
+            f"CREATE TABLE {name} ({shape.schema.toDDL()}) USING parquet"
+            f" CLUSTERED BY ({', '.join(keys)}) INTO {bucket_count(shape, keys)} BUCKETS"
+            " LOCATION :rows",
+            {"rows": f"{folder}/rows"},
         )
-        return spark.table(name).withMetadata(keys[0], plain.schema[keys[0]].metadata)
+        return spark.table(name).withMetadata(keys[0], shape.schema[keys[0]].metadata)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.operators.aggregates import upsert
-from filmloom.session import materialize, small_frame
+from filmloom.session import small_frame
 from filmloom.sources.buckets import bucket_count, read_buckets, write_buckets
 from filmloom.sources.stores import ParquetStore
 
@@ -26,7 +26,7 @@ VERSIONS_KEPT = 3
 
 @dataclass(frozen=True)
 class Layout:
-    """Whether a step adds rows to a table or writes it anew, and the keys of its buckets, if any."""
+    """Whether a step adds rows to a table or writes it anew, and the keys of any buckets."""
 
     appended: bool
     bucket_by: tuple[str, ...] = ()
@@ -114,5 +114,7 @@ class Step:
     def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
         """Write a replaced table with `changes` in place of the rows that have their keys."""
         # Stored first, the changes are computed once and the join is planned by their real size.
-        changes = materialize(changes)
+        store, part = self._tables.store, f"{table}/changes"
+        store.replace(part, changes)
+        changes = store.read(part, changes.schema)
         self.write(table, upsert(self.before(table, changes), changes, keys))

@@ -1,17 +1,19 @@
 """Targets for result tables. Both kinds replace, create, append and read in the same way."""
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from filmloom.errors import SchemaError, TableExistsError, TableWriteError
 from filmloom.functions.names import quote
-from filmloom.session import has_data, in_parallel
+from filmloom.session import has_data, in_parallel, is_local, qualified
 
 MAX_BATCH_ROWS = 1_000_000
 
@@ -23,7 +25,7 @@ class ParquetStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = qualified(spark, root)
 
     def folder(self, table: str) -> str:
         """Where the table lies."""
@@ -81,6 +83,7 @@ class JdbcStore:
         if not 0 < batch_rows <= MAX_BATCH_ROWS:
             raise ValueError(f"batch_rows must lie between 1 and {MAX_BATCH_ROWS}")
         self.spark = spark
+        self._url = url
         self._options = {
             **(properties or {}),
             "url": url,
@@ -90,7 +93,7 @@ class JdbcStore:
         }
 
     def exists(self, table: str) -> bool:
-        """Whether the table can be queried. If the database is out of reach, a write will say so."""
+        """Whether the table can be queried. If the database is out of reach, a write says so."""
         try:
             self.read(table)
         except _SPARK_FAILURES:
@@ -103,15 +106,20 @@ class JdbcStore:
         """The stored rows, with lists of strings restored, fetched in ranges of `split_by`."""
         reader = self.spark.read.format("jdbc").options(**self._options, dbtable=table)
         if split_by:
-            low, high = reader.load().agg(F.min(split_by), F.max(split_by)).first()
+            dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url)
+            key = dialect.quoteIdentifier(split_by)
+            low, high = self._ask(f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}")
             reader.options(partitionColumn=split_by, lowerBound=low or 0, upperBound=high or 0)
         lists = {name: F.from_json(quote(name), "array<string>") for name in list_columns}
         return reader.load().withColumns(lists)
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Drop, recreate and fill the table."""
+        """Drop, recreate and fill the table; once more if a repeated task has doubled some rows."""
+        rows = df.count()
         self._write(table, df, "overwrite")
-        self._verify(table, df)
+        if self._count(table) != rows:
+            self._write(table, df, "overwrite")
+            self._verify(table, rows)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, one after the other to keep within the connection limit."""
@@ -121,14 +129,13 @@ class JdbcStore:
     def create(self, table: str, df: DataFrame) -> None:
         """Create and fill a new table, or refuse if it exists."""
         self._write(table, df, "errorifexists")
-        self._verify(table, df)
+        self._verify(table, df.count())
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows, creating the table if needed."""
-        self._write(table, df.limit(0), "append")
-        rows_before = self._count(table)
+        rows_before = self._count(table) if self.exists(table) else 0
         self._write(table, df, "append")
-        self._verify(table, df, rows_before)
+        self._verify(table, rows_before + df.count())
 
     def _write(self, table: str, df: DataFrame, mode: str) -> None:
         as_json = {
@@ -144,20 +151,37 @@ class JdbcStore:
                 raise TableExistsError(f"table {table} already exists") from failure
             raise TableWriteError(f"could not write table {table}") from failure
 
+    def _ask(self, query: str) -> Row:
+        return self.spark.read.format("jdbc").load(**self._options, query=query).first()
+
     def _count(self, table: str) -> int:
-        query = f"SELECT COUNT(*) AS n FROM {table}"
-        return self.spark.read.format("jdbc").load(**self._options, query=query).first()[0]
+        return self._ask(f"SELECT COUNT(*) AS n FROM {table}")[0]
 
-    def _verify(self, table: str, df: DataFrame, rows_before: int = 0) -> None:
+    def _verify(self, table: str, expected: int) -> None:
         """A task that loses its executor just after committing runs again and doubles its rows."""
-        stored, expected = self._count(table), rows_before + df.count()
-        if stored != expected:
+        if (stored := self._count(table)) != expected:
             raise TableWriteError(f"table {table} holds {stored} rows instead of {expected}")
 
 
 Store = ParquetStore | JdbcStore
 
 
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[JdbcStore]:
+    """A new in-memory Derby database, as shipped with Spark, for the length of a block.
+
+    Only tasks in the session's own process can see it, so it serves local mode alone.
+    """
+    if not is_local(spark):
+        raise RuntimeError("executors cannot reach an embedded database; pass a JdbcStore")
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    try:
+        yield JdbcStore(spark, f"{url};create=true")
+    finally:
+        # Derby drops a database on a connection like this, and then refuses the connection.
+        JdbcStore(spark, f"{url};drop=true").exists("any_table")
+
+
 def require_same_columns(df: DataFrame, stored: DataFrame, table: str) -> None:
     """Fail unless `df` has exactly the names and types of the stored table, in any order."""
     if sorted(df.dtypes) != sorted(stored.dtypes):

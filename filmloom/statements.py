@@ -1,6 +1,6 @@
 """Each query's result, stated again in plain SQL for DuckDB.
 
-The statements lie in the `sql` folder of the package that has the query. They favour being obviously
+The statements lie in the `sql` folder of the package that has the query. They favour being plainly
 right over being fast, and the tests compare the Spark results with them. A statement names those
 that it builds on in a `-- uses:` line.
 """

@@ -40,7 +40,7 @@ class NewFilms(StreamTarget):
 
 
 class MatchedUploads(StreamTarget):
-    """`matched_pairs`: each infobox record and catalogue row of one film that come within 45 days."""
+    """`matched_pairs`: infobox records and catalogue rows of one film that come within 45 days."""
 
     TABLES = {"matched_pairs": APPENDED}
 
@@ -55,10 +55,12 @@ class MatchedUploads(StreamTarget):
         """
         films = film_records(parse_records(records)).select("upload_no", "imdb_id", "record_no")
         listings = clean_catalog(rows).select("upload_no", "imdb_id", "row_no", "id", "title")
-        left = _timed(_on_grid(films, "record_no", "line", "column", spread), upload_log).alias("l")
-        right = _timed(_on_grid(listings, "row_no", "column", "line", spread), upload_log).alias("r")
+        films = _on_grid(films, "record_no", "line", "column", spread)
+        listings = _on_grid(listings, "row_no", "column", "line", spread)
+        left, right = _timed(films, upload_log).alias("l"), _timed(listings, upload_log).alias("r")
 
-        same_square = [F.col(f"l.{key}") == F.col(f"r.{key}") for key in ("imdb_id", "line", "column")]
+        keys = ("imdb_id", "line", "column")
+        same_square = [F.col(f"l.{key}") == F.col(f"r.{key}") for key in keys]
         # This range lets Spark drop old state. Its days are the session zone's, hence the margin.
         margin = F.expr(f"INTERVAL {MATCH_WITHIN_DAYS + 1} DAYS")
         in_range = F.col("r.time").between(F.col("l.time") - margin, F.col("l.time") + margin)

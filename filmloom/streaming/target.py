@@ -6,15 +6,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from filmloom.session import temporary_setting
+from filmloom.session import lasting_partitions, temporary_settings
 from filmloom.sources.ledger import Layout, LedgeredTables, Step
 from filmloom.sources.tables import table_schema
 
 # Work through what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
-_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -36,14 +34,19 @@ class StreamTarget(ABC):
 
     def __init__(self, spark: SparkSession, root: str, trigger: Mapping = UNTIL_CAUGHT_UP):
         self.tables = LedgeredTables(spark, root, self.TABLES)
-        self.root = root
+        self.root = self.tables.store.root
         self.trigger = trigger
 
     def _start(self, stream: DataFrame, output_mode: str = "append") -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self._store).outputMode(output_mode)
-        # No result here waits for a watermark, so a batch without data would only rewrite tables.
-        with temporary_setting(stream.sparkSession, _BATCHES_WITHOUT_DATA, "false"):
-            return writer.trigger(**self.trigger).start(checkpointLocation=f"{self.root}/checkpoint")
+        writer = stream.writeStream.outputMode(output_mode).trigger(**self.trigger)
+        writer = writer.foreachBatch(self._store)
+        settings = {
+            "spark.sql.shuffle.partitions": lasting_partitions(stream.sparkSession),
+            # No result waits for a watermark, so a batch without data would only rewrite tables.
+            "spark.sql.streaming.noDataMicroBatches.enabled": False,
+        }
+        with temporary_settings(stream.sparkSession, settings):
+            return writer.start(checkpointLocation=f"{self.root}/checkpoint")
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
         if batch_no in self.tables.applied:

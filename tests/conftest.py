@@ -1,8 +1,9 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from filmloom.session import build_session
+from filmloom.session import build_session, temporary_settings
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
@@ -46,19 +47,11 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(changes):
-        for name, value in changes.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(temporary_settings(spark, values))
 
 
 @pytest.fixture
 def without_broadcasts(settings):
-    """Join as on a cluster, where no table that grows with the data is small enough to broadcast."""
+    """Join as on a cluster, where nothing that grows with the data is small enough to broadcast."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

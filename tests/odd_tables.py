@@ -128,7 +128,7 @@ def _records() -> list[str]:
         infobox(59, {"alt_titles": None, "Polish": None, "title": 59}),
         infobox(60, {"Release date": "January 10, 1996", "title": "[]"}),
         infobox(61, {"Release date": "1996"}),
-        infobox(62),
+        infobox(62, {"Budget": "HK$3 million", "Running time": "1 hour, 30 minutes"}),
         infobox(63, {"title": "ab"}),
         json.dumps(json.loads(infobox(64)), indent=2),
         "{}",
@@ -146,7 +146,7 @@ def _listings() -> list[dict]:
     unknown = {"budget": "0", "revenue": "0", "runtime": "0.0"}
     return [
         *(listing(film_no, **unknown) for film_no in range(1, 23)),
-        *(listing(film_no, release_date=f"{1960 + film_no % 3 * 5}-01-01") for film_no in range(23, 33)),
+        *(listing(no, release_date=f"{1960 + no % 3 * 5}-01-01") for no in range(23, 33)),
         listing(1),
         listing(1),
         listing(2, id="902"),
@@ -154,7 +154,7 @@ def _listings() -> list[dict]:
         listing(33, budget=" +12 ", id=" 33", popularity="1e2", release_date=" 0001-01-01 "),
         listing(34, revenue="1,500", runtime="1e999", vote_average="7d", vote_count="3.0"),
         listing(35, revenue="1e300", runtime="-.5", vote_average="5.", id=None, title="N/A"),
-        listing(36, title=" ", overview='He said "hi",\r\nthen\n\\left\\', tagline="\\"),
+        listing(36, title=" ", overview='He said "hi",\r\nthen\n\\left\r\0\\', tagline='"'),
         listing(37, genres="[{'name': 'A'}, {'name': 'A'}, {'name': \"B's\"}]", revenue=None),
         listing(38, genres=None, production_companies=None, original_language="nan"),
         listing(39, overview="é名🎬 " * 9000, release_date=None, popularity=None),
@@ -229,7 +229,7 @@ def _uploaded_records() -> list[dict]:
 
 
 def _uploaded_listings() -> list[dict]:
-    chain = [(5, listing(200 + step // 2, imdb_id=f"tt9{(step + 1) // 2:06d}")) for step in range(24)]
+    chain = [(5, listing(200 + no // 2, imdb_id=f"tt9{(no + 1) // 2:06d}")) for no in range(24)]
     rows = [
         (2, listing(23, vote_count="12")),
         (1, listing(23, vote_count="11", tagline="New")),

@@ -45,9 +45,10 @@ def csv_records(text: str, columns=CATALOG_COLUMNS) -> list[tuple]:
         return []
     rows = []
     for seq_no, record in enumerate(records, 1):
-        shape = "short" if len(record) < len(header) else "long" if len(record) > len(header) else "ok"
+        surplus = len(record) - len(header)
+        shape = "short" if surplus < 0 else "long" if surplus > 0 else "ok"
         fields = [(record + [""] * len(header))[header.index(name)] for name in columns]
-        rows.append((seq_no, shape, *(None if field in MISSING_MARKS else field for field in fields)))
+        rows.append((seq_no, shape, *(None if text in MISSING_MARKS else text for text in fields)))
     return rows
 
 
@@ -59,7 +60,9 @@ def rating_records(text: str) -> list[tuple]:
             verdict, values = "ok", list(map(_number, fields, (int, int, float, int)))
         except ValueError:
             verdict, values = "bad_value", [None] * 4
-        rows.append((seq_no, "long", *[None] * 4) if shape == "long" else (seq_no, verdict, *values))
+        if shape == "long":
+            verdict, values = "long", [None] * 4
+        rows.append((seq_no, verdict, *values))
     return rows
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filmloom.jobs import delivery
 from filmloom.plans.ratings import half_step_view
 from filmloom.sources.csv_files import read_csv_delivery
+from filmloom.sources.json_files import read_json_delivery
 from filmloom.sources.stores import ParquetStore
 from filmloom.sources.tables import CATALOG_COLUMNS
 from filmloom.statements import statement
@@ -67,8 +68,25 @@ def test_malformed_ratings_are_kept_with_their_text(tmp_path, target):
     ]
 
 
-def test_a_large_file_read_in_splits_gives_the_same_records(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
+@pytest.fixture
+def small_splits(settings, without_broadcasts):
+    settings({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"})
+
+
+def test_large_json_files_read_in_splits_give_the_same_elements(spark, tmp_path, small_splits):
+    tricky = {"a": '{"x": [', "b": "\\", "c": [{"d": {"e": '}\\"]{'}}, {}], "{": "{{"}
+    valid = json.dumps(["{", 1, tricky, [tricky], None, {}, {}, "last"] * 40, indent=1)
+    # These broken files are made up so that their quotes and brackets still balance.
+    broken = ["[{} {}]", "[1{}]", "[{},]", "[,{}]", "[{}][{}]", "[{]}", '[{"a": 1}, {"b"}]']
+    texts = [*INFOBOX, valid, *broken]
+    read = read_json_delivery(spark, plain.save_files(tmp_path / "in", texts), whole_file_bytes=1)
+    found = [(*row[:3], json.loads(row.text)) for row in by_place(read.records).collect()]
+    found = [(*row[:3], row[3] if row[2] == "ok" else None) for row in found]
+    found += [(row.file, 0, row.reason, None) for row in by_place(read.rejected_files).collect()]
+    assert sorted(found, key=lambda row: row[:2]) == per_file(plain.infobox_elements, texts)
+
+
+def test_large_csv_files_read_in_splits_give_the_same_records(spark, tmp_path, small_splits):
     many_lines = CATALOG[7] + '1,"' + "a line\r\n\n" * 400 + '",3\r\n\r\nlast'
     texts = [*CATALOG, many_lines]
     folder = plain.save_files(tmp_path / "in", texts)

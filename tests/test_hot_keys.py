@@ -78,7 +78,7 @@ def test_exact_quantiles_equal_those_of_the_sorted_values(spark):
     groups, rows = grouped_values()
     df = small_frame(spark, [*rows, ["hot", None], ["hot", np.nan]], "key string, x double")
     shares = {"low": 0.0, "odd": 0.137, "median": 0.5, "high": 1.0}
-    expected = [(key, *np.quantile(values, list(shares.values()))) for key, values in groups.items()]
+    expected = [(key, *np.quantile(xs, list(shares.values()))) for key, xs in groups.items()]
     assert_same_rows(exact_quantiles(df, ["key"], "x", shares).collect(), expected)
 
 
@@ -139,5 +139,8 @@ def test_similar_texts_are_exactly_those_that_comparing_all_pairs_finds(spark, t
         for b, y in grams(right).items()
         if x & y and len(x & y) >= threshold * len(x | y)
     ]
-    frames = (small_frame(spark, [[t] for t in [*side, None]], "text string") for side in (left, right))
+    frames = [
+        small_frame(spark, [[text] for text in [*side, None]], "text string")
+        for side in (left, right)
+    ]
     assert_same_rows(similar_texts(*frames, threshold).collect(), expected)

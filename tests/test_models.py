@@ -1,6 +1,5 @@
 """Estimates and learned results, against brute force or held-out truth."""
 
-import json
 import random
 
 import numpy as np
@@ -117,7 +116,8 @@ def test_every_user_gets_ten_reconciled_films_that_they_have_not_rated(spark, sa
         ratings.user_id.dropna(), 10
     )
     assert chosen.merge(ratings.rename(columns={"movie_id": "kaggle_id"})).empty
-    assert chosen.kaggle_id.isin(run_sql(statement("reconcile_movies"), sample_dir).df().kaggle_id).all()
+    movies = run_sql(statement("reconcile_movies"), sample_dir).df()
+    assert chosen.kaggle_id.isin(movies.kaggle_id).all()
 
 
 def test_revenue_estimates_beat_the_mean_without_seeing_the_test_rows(spark, sample_dir):
@@ -144,16 +144,24 @@ def test_planted_false_matches_are_found_also_where_the_date_rule_is_silent(spar
     chance = random.Random(8)
     records, rows, planted = [], [], set()
     for film_no in range(1, 401):
-        year, minutes, budget = chance.randint(1990, 2020), chance.randint(80, 140), chance.randint(2, 90)
-        facts = {"Release date": str(year), "Running time": f"{minutes} min", "Budget": f"${budget} million"}
+        year, minutes = chance.randint(1990, 2020), chance.randint(80, 140)
+        budget = chance.randint(2, 90)
+        facts = {
+            "Release date": str(year),
+            "Running time": f"{minutes} min",
+            "Budget": f"${budget} million",
+        }
         records.append(infobox(film_no, facts, without=("Box office",)))
         title = f"Film {film_no}" if film_no % 10 else "Known abroad by another name"
         if film_no % 25 == 1:
             planted.add(film_no)
             year, minutes, budget = year - chance.randint(15, 50), chance.randint(60, 140), 1
         known = {"runtime": str(minutes + chance.randint(0, 2)), "budget": str(budget * 10**6)}
-        rows.append(listing(film_no, title=title, original_title=title, release_date=f"{year}-06-01", **known))
-    data_dir = write_tables(tmp_path, infoboxes=numbered_records(records), film_catalog=numbered_rows(rows))
+        known |= {"title": title, "original_title": title, "release_date": f"{year}-06-01"}
+        rows.append(listing(film_no, **known))
+    data_dir = write_tables(
+        tmp_path, infoboxes=numbered_records(records), film_catalog=numbered_rows(rows)
+    )
 
     scored = detect_false_matches(spark, data_dir).toPandas()
     assert set(scored[scored.is_false_match].row_no) == planted
@@ -172,10 +180,11 @@ def test_renamed_keys_are_proposed_and_other_credits_are_not(spark, tmp_path):
             "Narrated by": chance.choice(people),
             "Directed by": chance.choice(people),
         }
-        return json.dumps(json.loads(infobox(film_no, keys)))
+        return infobox(film_no, keys)
 
     loaded = numbered_records([record(no, "Country", "Based on") for no in range(60)])
-    drifted = numbered_records([record(no, "Countries", "Source work") for no in range(20)], upload_no=1)
+    renamed = [record(no, "Countries", "Source work") for no in range(20)]
+    drifted = numbered_records(renamed, upload_no=1)
     data_dir = write_tables(tmp_path, infoboxes=loaded, infobox_uploads=drifted)
     assert rows_of(suggest_key_synonyms(spark, data_dir), "key_name", "known_key") == [
         ("Countries", "Country"),
@@ -185,8 +194,10 @@ def test_renamed_keys_are_proposed_and_other_credits_are_not(spark, tmp_path):
 
 def test_rater_estimates_are_close(spark, data_dir):
     loads = [pd.read_parquet(f"{data_dir}/{n}.parquet") for n in ("film_ratings", "rating_uploads")]
-    exact = pd.concat(loads).dropna(subset="user_id").groupby("movie_id").user_id.agg(["size", "nunique"])
-    estimated = approx_raters_per_film(spark, data_dir).toPandas().set_index("movie_id").sort_index()
+    users = pd.concat(loads).dropna(subset="user_id").groupby("movie_id").user_id
+    exact = users.agg(["size", "nunique"])
+    estimates = approx_raters_per_film(spark, data_dir)
+    estimated = estimates.toPandas().set_index("movie_id").sort_index()
     assert estimated.row_count.to_dict() == exact["size"].to_dict()
     allowed = np.maximum(0.05 * exact["nunique"], 2)
     assert ((estimated.approx_raters - exact["nunique"]).abs() <= allowed).all()

@@ -75,7 +75,8 @@ def test_a_refresh_leaves_nothing_of_earlier_tables(spark, paths, target):
     rated = target.read("movies_w_ratings")
     assert rated.columns == [*MOVIE_COLUMNS, *counts]
     assert [row[-3:] for row in rows_of(rated)] == [(0, 0, 2), (0, 0, 0)]
-    assert rows_of(target.read("catalog_quarantine"), "id", "reason") == [("3", "budget unreadable")]
+    quarantine = target.read("catalog_quarantine")
+    assert rows_of(quarantine, "id", "reason") == [("3", "budget unreadable")]
 
 
 def test_a_rerun_after_a_stop_between_two_writes_completes_the_tables(paths, folder, monkeypatch):
@@ -90,14 +91,14 @@ def test_a_rerun_after_a_stop_between_two_writes_completes_the_tables(paths, fol
     assert folder.exists("movies") and not folder.exists("ratings")
 
     refresh_film_tables(*paths, folder)
-    assert [folder.read(name).count() for name in ("movies", "ratings", "movies_w_ratings")] == [2] * 3
+    assert {folder.read(name).count() for name in ("movies", "ratings", "movies_w_ratings")} == {2}
 
 
 # The broken sources are made up for the test.
 @pytest.mark.parametrize(
     ("source", "text", "error", "message"),
     [
-        (0, '[{"title": "Cut o', PySparkException, "films.json does not hold a JSON array"),
+        (0, '[{"title": "Cut o', ValueError, "films.json does not hold a JSON array"),
         (1, ",".join(CATALOG_COLUMNS[:-1]), SchemaError, r"catalog.csv lacks .* vote_count"),
         (2, "userId,movieId,RATING,timestamp\n", SchemaError, r"ratings.csv lacks .* rating"),
         (2, RATINGS + "1,1,four,5\n", PySparkException, "column rating holds 'four'"),
@@ -157,6 +158,20 @@ def test_a_database_round_trip_changes_nothing(spark, database):
     assert rows_of(database.read("trip", list_columns=["names"], split_by="no")) == rows_of(df)
 
 
+def test_rows_doubled_by_a_repeated_task_do_not_stay(spark, database, monkeypatch):
+    attempts = []
+
+    def write_doubled_at_first(table, df, mode):
+        attempts.append(table)
+        JdbcStore._write(database, table, df if attempts.count(table) > 1 else df.union(df), mode)
+
+    monkeypatch.setattr(database, "_write", write_doubled_at_first)
+    database.replace("replaced", spark.range(3))
+    assert database.read("replaced").count() == 3
+    with pytest.raises(TableWriteError, match="created holds 6 rows instead of 3"):
+        database.create("created", spark.range(3))
+
+
 def test_a_failed_database_write_names_the_table(spark):
     absent = JdbcStore(spark, "jdbc:derby:memory:never_created")
     with pytest.raises(TableWriteError, match="table movies"):

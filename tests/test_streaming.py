@@ -155,7 +155,7 @@ def test_weeks_take_late_ratings_up_to_the_limit(spark, root, stream):
         "rating_uploads",
         rating_rows([(1, 1, 5.0, monday), (1, 1, 5.0, monday + 1), (1, 1, 5.5, 0)], upload_no=1),
         rating_rows([(None, 1, 4.0, monday), (1, 1, 1.0, monday - 2 * 3600 - 1)], upload_no=1),
-        rating_rows([(1, 1, 2.0, monday - 90 * DAY), (1, 1, 2.0, monday - 90 * DAY - 1)], upload_no=2),
+        rating_rows([(1, 1, 2.0, monday - 90 * DAY - late) for late in (0, 1)], upload_no=2),
         rating_rows([(1, 1, 3.0, monday + 90 * DAY), (1, None, 3.0, monday)], upload_no=3),
         rating_rows([(1, 1, 3.0, None)], upload_no=3) + rating_rows([(1, 1, 3.0, 0)], upload_no=9),
         rating_rows([(1, 1, 3.0, monday)], upload_no=3),

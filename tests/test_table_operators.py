@@ -62,7 +62,8 @@ def test_filters_keep_rows_that_a_null_would_lose(spark):
     ],
 )
 def test_a_lenient_cast_reads_only_the_exact_form(spark, kind, readable, unreadable):
-    texts = small_frame(spark, [[text, text] for text in [*readable, *unreadable]], "a string, b string")
+    rows = [[text, text] for text in [*readable, *unreadable]]
+    texts = small_frame(spark, rows, "a string, b string")
     assert dict(cast_lenient(texts, {"b": kind}).collect()) == readable | dict.fromkeys(unreadable)
 
 

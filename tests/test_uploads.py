@@ -12,6 +12,9 @@ from filmloom.sources.tables import read_table
 from filmloom.statements import statement
 from tests.support import assert_matches_sql, physical_plan, rows_of
 
+RATINGS = ("film_ratings", "rating_uploads")
+CATALOG = ("film_catalog", "catalog_uploads")
+
 LAYOUTS = {"log": APPENDED, "state": REPLACED}
 
 
@@ -52,9 +55,9 @@ def test_a_step_must_write_every_table(spark, tmp_path):
 @pytest.mark.parametrize(
     ("kind", "sources", "table", "result"),
     [
-        (RatingCounts, ("film_ratings", "rating_uploads"), "rating_counts", "merge_rating_counts"),
-        (LatestRatings, ("film_ratings", "rating_uploads"), "latest_ratings", "upsert_latest_ratings"),
-        (CurrentCatalog, ("film_catalog", "catalog_uploads"), "catalog", "upsert_catalog"),
+        (RatingCounts, RATINGS, "rating_counts", "merge_rating_counts"),
+        (LatestRatings, RATINGS, "latest_ratings", "upsert_latest_ratings"),
+        (CurrentCatalog, CATALOG, "catalog", "upsert_catalog"),
     ],
 )
 def test_offering_a_growing_uploads_table_applies_each_upload_once(
@@ -114,6 +117,10 @@ def test_ratings_with_other_columns_are_refused(spark, odd_dir):
     assert target.tables.read("ratings_raw").count() == first_load.count()
 
 
+def test_a_relative_target_is_not_left_for_the_catalog_to_resolve(spark):
+    assert LatestRatings(spark, "somewhere").tables.store.root.startswith("file:/")
+
+
 def test_merging_latest_ratings_shuffles_only_the_upload(spark, odd_dir, settings, monkeypatch):
     target, plans, write = LatestRatings(spark), [], Step.write
     target.load(read_table(spark, odd_dir, "film_ratings"))
@@ -122,10 +129,10 @@ def test_merging_latest_ratings_shuffles_only_the_upload(spark, odd_dir, setting
         plans.append(physical_plan(df))
         return write(step, table, df)
 
-    settings({"spark.sql.shuffle.partitions": "13"})
+    settings({"spark.sql.shuffle.partitions": "3"})
     monkeypatch.setattr(Step, "write", write_and_note_plan)
     for number in (1, 2):
         target.apply(upload(read_table(spark, odd_dir, "rating_uploads"), number))
     for plan in plans:
         above_stored_scan = plan[: plan.index("FileScan")]
-        assert "Exchange" not in above_stored_scan and "8 out of 8" in plan
+        assert "Exchange" not in above_stored_scan and "Bucketed: true" in plan
