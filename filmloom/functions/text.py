@@ -1,5 +1,7 @@
 """Pattern matching and comparison of free text."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,12 @@ def captured(text: Column, pattern: str, group: int) -> Column:
     return F.nullif(F.regexp_extract(text, text_pattern(pattern), group), F.lit(""))
 
 
+def count_characters(text: Column, characters: str) -> Column:
+    """How often any of a few ASCII characters occurs."""
+    without = reduce(lambda rest, character: F.replace(rest, F.lit(character)), characters, text)
+    return F.octet_length(text) - F.octet_length(without)
+
+
 def text_shape(text: Column) -> Column:
     """The text with each run of letters as `a` and each run of digits as `9`: `$9.9a`."""
     return F.regexp_replace(F.regexp_replace(text, "[A-Za-z]+", "a"), "[0-9]+", "9")

@@ -6,41 +6,41 @@ is sorted by its own task, and only one total per slice passes through a window
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from filmloom.session import materialize
 
-TOTAL_BEFORE = "_total_before"
-GROUP_TOTAL = "_group_total"
-
 _GROUP = "_group"
 _SLICE = "_slice"
 
 
-def running_total(
-    df: DataFrame, group: str, slice_no: str, order_by: Sequence[Column | str], weight: Column
+def running_totals(
+    df: DataFrame, group: str, slice_no: str, order_by: Sequence[Column | str], **weights: Column
 ) -> DataFrame:
-    """Add TOTAL_BEFORE, the weight of the group's earlier rows, and GROUP_TOTAL.
+    """For each named weight, add its sum over the group's earlier rows and over the whole group.
 
-    Rows follow each other by `slice_no`, then by `order_by`. A slice must fit one task.
+    These are `<name>_before` and `<name>_in_all`. Rows follow each other by `slice_no`, then by
+    `order_by`. A slice must fit one task. `df` is read twice.
     """
     whole_group = Window.partitionBy(group)
-    offsets = (
+    by_slice = whole_group.orderBy(slice_no)
+    within_slice = Window.partitionBy(group, slice_no).orderBy(*order_by)
+    per_slice = (
         df.groupBy(group, slice_no)
-        .agg(F.sum(weight).alias("weight"))
+        .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
         .select(
             group,
             slice_no,
-            _sum_before(F.col("weight"), whole_group.orderBy(slice_no)).alias("_offset"),
-            F.sum("weight").over(whole_group).alias(GROUP_TOTAL),
+            *(_sum_before(F.col(name), by_slice).alias(f"{name}_before") for name in weights),
+            *(F.sum(name).over(whole_group).alias(f"{name}_in_all") for name in weights),
         )
     )
-    within_slice = _sum_before(weight, Window.partitionBy(group, slice_no).orderBy(*order_by))
-    return (
-        df.join(offsets, [group, slice_no])
-        .withColumn(TOTAL_BEFORE, F.col("_offset") + within_slice)
-        .drop("_offset")
+    return df.join(per_slice, [group, slice_no]).withColumns(
+        {
+            f"{name}_before": F.col(f"{name}_before") + _sum_before(weight, within_slice)
+            for name, weight in weights.items()
+        }
     )
 
 
@@ -48,8 +48,8 @@ def with_rank(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], out: str = "place"
 ) -> DataFrame:
     """Number all rows of each group from 1, however large the group is."""
-    counted = _sorted_total(df, keys, order_by, F.lit(1))
-    return counted.withColumn(out, F.col(TOTAL_BEFORE) + 1).drop(TOTAL_BEFORE, GROUP_TOTAL)
+    counted = _count_in_order(df, keys, order_by, F.lit(1))
+    return counted.withColumn(out, F.col("_rows_before") + 1).drop("_rows_before", "_rows_in_all")
 
 
 def exact_quantiles(
@@ -60,13 +60,13 @@ def exact_quantiles(
     `percentile` would hold every distinct value of a group in the memory of one task.
     """
     counts = df.dropna(subset=col).groupBy(*keys, col).count()
-    counted = _sorted_total(counts, keys, [col], F.col("count"))
+    counted = _count_in_order(counts, keys, [col], F.col("count"))
 
     def value_at(position: Column) -> Column:
-        return F.max(F.when(F.col(TOTAL_BEFORE) <= position, F.col(col)))
+        return F.max(F.when(F.col("_rows_before") <= position, F.col(col)))
 
     def quantile(share: float) -> Column:
-        position = (F.col(GROUP_TOTAL) - 1) * share
+        position = (F.col("_rows_in_all") - 1) * share
         low, high = value_at(F.floor(position)), value_at(F.ceil(position))
         return F.when(low == high, low).otherwise(low + (high - low) * F.max(position % 1))
 
@@ -85,8 +85,8 @@ def sample_rows(df: DataFrame, key: str, n: int = 5, seed: int = 42) -> DataFram
     return df.orderBy(ticket, key).limit(n)
 
 
-def _sorted_total(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], weight: Column
+def _count_in_order(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], rows: Column
 ) -> DataFrame:
     # As a struct, null keys equal each other and no keys at all make one group.
     grouped = df.withColumn(_GROUP, F.struct(F.lit(0), *keys))
@@ -94,8 +94,8 @@ def _sorted_total(
     sliced = materialize(
         grouped.repartitionByRange(*keys, *order_by).withColumn(_SLICE, F.spark_partition_id())
     )
-    return running_total(sliced, _GROUP, _SLICE, order_by, weight).drop(_GROUP, _SLICE)
+    return running_totals(sliced, _GROUP, _SLICE, order_by, _rows=rows).drop(_GROUP, _SLICE)
 
 
-def _sum_before(weight: Column, ordered) -> Column:
+def _sum_before(weight: Column, ordered: WindowSpec) -> Column:
     return F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - weight

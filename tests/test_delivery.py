@@ -87,7 +87,7 @@ def test_large_json_files_read_in_splits_give_the_same_elements(spark, tmp_path,
 
 
 def test_large_csv_files_read_in_splits_give_the_same_records(spark, tmp_path, small_splits):
-    many_lines = CATALOG[7] + '1,"' + "a line\r\n\n" * 400 + '",3\r\n\r\nlast'
+    many_lines = CATALOG[7] + '1,"' + "a line\r\n\n" * 400 + '",3\r\n\r\n5" tall\nlast'
     texts = [*CATALOG, many_lines]
     folder = plain.save_files(tmp_path / "in", texts)
     split = read_csv_delivery(spark, folder, CATALOG_COLUMNS, whole_file_bytes=300)

@@ -99,7 +99,7 @@ def test_a_rerun_after_a_stop_between_two_writes_completes_the_tables(paths, fol
     ("source", "text", "error", "message"),
     [
         (0, '[{"title": "Cut o', ValueError, "films.json does not hold a JSON array"),
-        (1, ",".join(CATALOG_COLUMNS[:-1]), SchemaError, r"catalog.csv lacks .* vote_count"),
+        (1, ",".join(CATALOG_COLUMNS[:-1]), SchemaError, "catalog.csv lacks vote_count"),
         (2, "userId,movieId,RATING,timestamp\n", SchemaError, r"ratings.csv lacks .* rating"),
         (2, RATINGS + "1,1,four,5\n", PySparkException, "column rating holds 'four'"),
     ],
