@@ -27,7 +27,8 @@ def tabulate_records(spark: SparkSession, data_dir: str, target: str | None = No
     stored = _store(table, "infobox_table", target)
     columns = key_columns(stored)
     counts = F.array(*(F.count(quote(name)) for name in columns.values())).cast("array<bigint>")
-    return stored.agg(counts.alias("counts")).select(F.posexplode("counts")).select(
+    per_column = stored.agg(counts.alias("counts")).select(F.posexplode("counts"))
+    return per_column.select(
         _name_at(list(columns), "pos").alias("key_name"),
         (F.col("pos") + 1).alias("column_no"),
         _name_at(list(columns.values()), "pos").alias("column_name"),

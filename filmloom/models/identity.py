@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.cells import as_string, cell
 from filmloom.functions.text import normalize_title
 from filmloom.operators.components import connected_components
-from filmloom.operators.joins import Salting, salted_join
+from filmloom.operators.joins import salted_join
 from filmloom.operators.records import RECORD
 from filmloom.operators.similarity import similar_texts
 from filmloom.plans.catalog import clean_catalog
@@ -63,8 +63,7 @@ def propose_partners(records: DataFrame, catalog: DataFrame) -> DataFrame:
 
     for rows, text, number in ((left, "left_text", "record_no"), (right, "right_text", "row_no")):
         copies = rows.select(number, F.col("text").alias(text))
-        salting = Salting.measure(copies, text)
-        similar = salted_join(copies, similar, [text], spread_by=number, salting=salting)
+        similar = salted_join(copies, similar, [text], spread_by=number)
     return similar.select("record_no", "row_no", "similarity")
 
 

@@ -30,6 +30,8 @@ MIN_FILMS_FOR_LIKING = 3
 
 # Shelf positions are listed in blocks, so that no row holds a list as long as a shelf.
 _BLOCK = 1024
+
+# The head of a shelf is this many films longer than the list that is asked for.
 _HEAD = 20
 
 

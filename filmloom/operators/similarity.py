@@ -7,6 +7,7 @@ outgrow the few thousand trigrams of a language. No qualifying pair is lost, and
 then checked on its whole sets.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.generators import evaluated_once
 from filmloom.functions.text import jaccard, trigrams
+from filmloom.operators.columns import prefix_columns
 from filmloom.operators.joins import salted_join
 from filmloom.session import materialize
 
@@ -32,19 +34,23 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
     texts = materialize(
         sides.groupBy("text")
         .agg(F.bool_or("is_left").alias("on_left"), (~F.bool_and("is_left")).alias("on_right"))
-        .withColumn("id", F.monotonically_increasing_id())
+        .withColumns({"id": F.monotonically_increasing_id(), "grams": trigrams(F.col("text"))})
     )
     signatures = _signatures(materialize(_rarest_trigrams(texts, threshold)), threshold)
-    candidates = _candidates(signatures.where("on_left"), signatures.where("on_right"), threshold)
+    candidates = _candidates(signatures, threshold)
     for side in ("left", "right"):
-        named = texts.where(f"on_{side}").select("id", "text").toDF(f"{side}_id", f"{side}_text")
-        candidates = candidates.join(named, f"{side}_id")
-    similarity = jaccard(trigrams(F.col("left_text")), trigrams(F.col("right_text")))
+        candidates = candidates.join(_side(texts, side, "id", "text", "grams"), f"{side}_id")
+    similarity = jaccard(F.col("left_grams"), F.col("right_grams"))
     return candidates.select(
         "left_text", "right_text", evaluated_once(similarity).alias("similarity")
     ).where(F.col("similarity") >= float(threshold))
 
 
+def _side(df: DataFrame, side: str, *own: str, shared: Sequence[str] = ()) -> DataFrame:
+    """The rows of one side, with its name before its own columns."""
+    return prefix_columns(df.where(f"on_{side}").select(*shared, *own), f"{side}_", exclude=shared)
+
+
 def _at_least(share: Fraction, size: Column) -> Column:
     """The smallest whole number that is at least `share` of `size`."""
     return F.ceil(size * share.numerator / share.denominator).cast("int")
@@ -52,11 +58,8 @@ def _at_least(share: Fraction, size: Column) -> Column:
 
 def _rarest_trigrams(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """Each text's `size` and its `rare` trigrams: as many as a partner may lack, plus two."""
-    grams = (
-        texts.withColumn("grams", evaluated_once(trigrams(F.col("text"))))
-        .withColumn("size", F.array_size("grams"))
-        .select("id", "on_left", "on_right", "size", F.explode("grams").alias("gram"))
-    )
+    size, gram = F.array_size("grams").alias("size"), F.explode("grams").alias("gram")
+    grams = texts.select("id", "on_left", "on_right", size, gram)
     counted = salted_join(grams, grams.groupBy("gram").count(), ["gram"], spread_by="id")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     length = F.col("size") - _at_least(threshold, F.col("size")) + 2
@@ -84,16 +87,25 @@ def _signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _candidates(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of ids that share a signature and can still reach the threshold."""
-    left, right = (
-        side.select("signature", *(F.col(c).alias(f"{name}_{c}") for c in ("id", "size", "reach")))
-        for name, side in (("left", left), ("right", right))
-    )
-    needed = _at_least(threshold / (1 + threshold), F.col("left_size") + F.col("right_size"))
+def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of ids that share a signature and can still reach the threshold.
+
+    The smaller set of a pair must share more of itself, so it takes part with fewer signatures.
+    That keeps the many titles of one series from meeting on the words that they have in common.
+    """
+    overlap = threshold / (1 + threshold)
+    can_be_smaller = F.col("reach") >= _at_least(overlap, 2 * F.col("size"))
+
+    def in_roles(side: str, other: str) -> DataFrame:
+        roles = F.when(can_be_smaller, F.lit([side, other])).otherwise(F.lit([other]))
+        rows = signatures.withColumn("smaller", F.explode(roles))
+        return _side(rows, side, "id", "size", "reach", shared=["signature", "smaller"])
+
     # Spark's size estimates miss that each text has many signatures, so it must not broadcast them.
+    left, right = in_roles("left", "right").hint("merge"), in_roles("right", "left")
+    needed = _at_least(overlap, F.col("left_size") + F.col("right_size"))
     return (
-        salted_join(right, left.hint("merge"), ["signature"], spread_by="right_id")
+        salted_join(right, left, ["signature", "smaller"], spread_by="right_id")
         .where(F.least("left_reach", "right_reach") >= needed)
         .select("left_id", "right_id")
         .distinct()

@@ -5,18 +5,18 @@ ledger table. A run that stops before that entry has changed nothing; the next o
 folders again. There must be one writer at a time.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.operators.aggregates import upsert
 from filmloom.session import small_frame
 from filmloom.sources.buckets import bucket_count, read_buckets, write_buckets
 from filmloom.sources.stores import ParquetStore
 
+HELD_ROWS = "held_rows"
 LEDGER = "ledger"
 LEDGER_SCHEMA = "step bigint, input_no bigint, row_count bigint"
 
@@ -111,10 +111,8 @@ class Step:
         self.written.add(table)
         return store.read(part, df.schema)
 
-    def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Write a replaced table with `changes` in place of the rows that have their keys."""
-        # Stored first, the changes are computed once and the join is planned by their real size.
-        store, part = self._tables.store, f"{table}/changes"
-        store.replace(part, changes)
-        changes = store.read(part, changes.schema)
-        self.write(table, upsert(self.before(table, changes), changes, keys))
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute the step's input once, into a folder that the next step uses again."""
+        store = self._tables.store
+        store.replace(HELD_ROWS, rows)
+        return store.read(HELD_ROWS, rows.schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmloom.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros
-from filmloom.operators.aggregates import dedupe_keep_first
+from filmloom.operators.aggregates import dedupe_keep_first, upsert
 from filmloom.operators.columns import rename_columns
 from filmloom.plans.ratings import count_by_value, is_on_scale
 from filmloom.plans.uploads import with_received_at
@@ -92,7 +92,9 @@ class RunningCounts(StreamTarget):
         return self._start(count_by_value(ratings).join(titles, "movie_id", "left"), "update")
 
     def _take_in(self, step: Step, batch: DataFrame) -> None:
-        step.upsert("rating_counts", batch, ["movie_id", "rating"])
+        changes = step.hold(batch)
+        stored = step.before("rating_counts", changes)
+        step.write("rating_counts", upsert(stored, changes, ["movie_id", "rating"]))
 
 
 class UnseenRatings(StreamTarget):
@@ -134,9 +136,13 @@ class UnseenRatings(StreamTarget):
 
 
 class WeeklyRatings(StreamTarget):
-    """`weekly_ratings`: count and mean per film and UTC week of rating, from Monday on."""
+    """Count and mean per film and UTC week of rating, from Monday on.
 
-    TABLES = {"weekly_ratings": REPLACED}
+    A batch rewrites only the `open_weeks`. Those too old for any further rating move on to
+    `closed_weeks`, and are never written again.
+    """
+
+    TABLES = {"open_weeks": REPLACED, "closed_weeks": APPENDED}
 
     def start(self, uploads: DataFrame, upload_log: DataFrame) -> list[StreamingQuery]:
         """Start the weekly figures and the table `set_aside` on a stream in order of receipt."""
@@ -149,12 +155,22 @@ class WeeklyRatings(StreamTarget):
         )
         return [self._start(weekly_figures(judged.where(F.isnull("reason"))), "update"), set_aside]
 
+    def weeks(self) -> DataFrame:
+        """The figures of all weeks so far, the newest included."""
+        return self.tables.read("closed_weeks").unionByName(self.tables.read("open_weeks"))
+
     def set_aside(self) -> DataFrame:
         """The rows that count in no week, with the `reason`."""
         return self.tables.store.read("set_aside")
 
     def _take_in(self, step: Step, batch: DataFrame) -> None:
-        step.upsert("weekly_ratings", batch, ["movie_id", "week_start"])
+        changes = step.hold(batch)
+        weeks = upsert(step.before("open_weeks", changes), changes, ["movie_id", "week_start"])
+        newest = changes.agg(F.max("week_start")).first()[0]
+        days_since_end = F.datediff(F.lit(newest), "week_start") - 7
+        is_closed = (days_since_end > LATE_AFTER_DAYS).eqNullSafe(True)
+        step.write("closed_weeks", weeks.where(is_closed))
+        step.write("open_weeks", weeks.where(~is_closed))
 
 
 def with_reason_to_set_aside(ratings: DataFrame) -> DataFrame:

@@ -163,12 +163,14 @@ def test_weeks_take_late_ratings_up_to_the_limit(spark, root, stream):
     job = WeeklyRatings(spark, root)
     for query in job.start(uploads, upload_log(spark, received)):
         query.awaitTermination()
-    assert rows_of(job.tables.read("weekly_ratings")) == [
+    assert rows_of(job.weeks()) == [
         (1, date(2024, 1, 1), 1, 2.0),
         (1, date(2024, 3, 25), 1, 1.0),
         (1, date(2024, 4, 1), 3, 4.0),
         (1, date(2024, 6, 24), 1, 3.0),
     ]
+    closed = rows_of(job.tables.read("closed_weeks"), "week_start")
+    assert closed == [(date(2024, 1, 1),)]
     assert [reason for (reason,) in rows_of(job.set_aside(), "reason")] == [
         "no_film",
         "no_time",
