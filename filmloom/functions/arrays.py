@@ -1,4 +1,4 @@
-"""Constant arrays and maps."""
+"""Arrays and maps."""
 
 import json
 
@@ -9,3 +9,8 @@ from pyspark.sql import functions as F
 def constant(value: list | tuple | dict, type_name: str) -> Column:
     """A list, or a dict with text keys, as one literal instead of one expression per element."""
     return F.from_json(F.lit(json.dumps(value)), type_name)
+
+
+def array_sum(numbers: Column | str, type_name: str = "bigint") -> Column:
+    """The sum of an array without nulls; 0 for an empty one."""
+    return F.reduce(numbers, F.lit(0).cast(type_name), lambda total, number: total + number)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmloom.functions.literals import constant
+from filmloom.functions.arrays import constant
 from filmloom.functions.text import first_match, text_pattern
 
 MONTH = "January|February|March|April|May|June|July|August|September|October|November|December"

@@ -22,7 +22,7 @@ def first_load(sources: Sources, target: Store) -> None:
     """Create `movies`, then append the ratings, unchanged, to `ratings_raw`.
 
     If `movies` exists, this raises TableExistsError and changes nothing: going on would store every
-    rating twice.
+    rating twice. After a stop between the two writes, append the ratings with `target.append`.
     """
     if target.exists("movies"):
         raise TableExistsError("table movies already exists, so the first load has been done")

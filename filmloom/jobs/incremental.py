@@ -1,6 +1,7 @@
 """Keeping the three result tables current from uploads that hold only new rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filmloom.jobs.refresh import Sources
 from filmloom.jobs.uploads import UploadTarget
@@ -41,6 +42,8 @@ class FilmTables(UploadTarget):
     def _take_in(
         self, step: Step, records: DataFrame, catalog: DataFrame, ratings: DataFrame
     ) -> None:
+        # Files and tables number their rows differently, and a target may be fed from both.
+        catalog = catalog.withColumn("row_no", F.col("row_no").cast("string"))
         films, rows, counts, _ = in_parallel(
             self.tables.spark,
             lambda: _all_films(step, records),
@@ -68,7 +71,8 @@ class FilmTables(UploadTarget):
 
 
 def _all_films(step: Step, records: DataFrame) -> DataFrame:
-    films = clean_infoboxes(records, RECONCILED_FIELDS, ["upload_no", "record_no"], prune=False)
+    order = ["upload_no", "record_no"]
+    films = clean_infoboxes(records, RECONCILED_FIELDS, order, prune=False).drop(*order)
     known = step.before("infobox_films", films)
     new = join_on_keys(films, known, ["imdb_id"], "left_anti", null_safe=True)
     return known.unionByName(step.write("infobox_films", new))

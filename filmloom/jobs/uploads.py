@@ -55,7 +55,10 @@ class UploadTarget(ABC):
     def backfill(
         self, first_load: Sequence[DataFrame], uploads: Sequence[DataFrame], increments: int = 2
     ) -> None:
-        """Work through a whole history in a few steps, so that a stop costs only one of them."""
+        """Work through a whole history in a few steps, so that a stop costs only one of them.
+
+        As a final check of the ledger, the last upload is offered again and must be turned down.
+        """
         self.load(*first_load)
         if numbers := upload_numbers(uploads):
             for increment in batched(numbers, ceil(len(numbers) / increments)):

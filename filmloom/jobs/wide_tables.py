@@ -7,7 +7,7 @@ folder), and returns a view of what it stored that has a fixed schema.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.functions.literals import constant
+from filmloom.functions.arrays import constant
 from filmloom.functions.names import quote
 from filmloom.operators.columns import select_columns
 from filmloom.operators.records import key_columns, observed_keys, records_to_table

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.functions.literals import constant
+from filmloom.functions.arrays import constant
 from filmloom.functions.text import jaccard, normalize_title, trigrams
 from filmloom.plans.movies import AMOUNTS, COMPARED_FIELDS, has_date_conflict
 from filmloom.plans.queries import match_sources

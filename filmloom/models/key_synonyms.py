@@ -8,8 +8,8 @@ with the fixed list of known keys, so the work grows with the records and not wi
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.functions.arrays import constant
 from filmloom.functions.cells import as_list
-from filmloom.functions.literals import constant
 from filmloom.functions.text import jaccard, normalize_title, text_shape, trigrams
 from filmloom.operators.aggregates import dedupe_keep_first, pivot_cells
 from filmloom.operators.records import RECORD, explode_keys, merge_synonym_keys, parse_records

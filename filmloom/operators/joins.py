@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from filmloom.functions.literals import constant
+from filmloom.functions.arrays import constant
 from filmloom.operators.columns import rename_columns, select_columns
 from filmloom.session import shuffle_partitions
 

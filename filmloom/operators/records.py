@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.functions.arrays import constant
 from filmloom.functions.cells import (
     RECORD_TYPE,
     cell,
@@ -18,7 +19,6 @@ from filmloom.functions.cells import (
     is_string,
 )
 from filmloom.functions.generators import evaluated_once
-from filmloom.functions.literals import constant
 from filmloom.functions.names import distinct_names, quote
 from filmloom.operators.aggregates import column_labels
 from filmloom.operators.columns import spread_array

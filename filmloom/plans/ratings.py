@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.functions.names import number_label, quote
+from filmloom.functions.arrays import array_sum
+from filmloom.functions.names import column, number_label, quote
 from filmloom.operators.aggregates import group_count, pivot_cells, pivot_wide
 from filmloom.operators.columns import prefix_columns, rename_columns
 from filmloom.session import materialize
@@ -77,17 +78,16 @@ def add_ratings_tables(stored: DataFrame, added: DataFrame) -> DataFrame:
 
 def total_count(columns: Sequence[str] = HALF_STEP_COLUMNS) -> Column:
     """The sum of a row's counts, which must not be null."""
-    counts = F.array(F.lit(0).cast("bigint"), *(quote(name) for name in columns))
-    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
+    return array_sum(F.array(*map(quote, columns)).cast("array<bigint>"))
 
 
 def half_step_view(stored: DataFrame) -> DataFrame:
     """A stored table with its rating columns, whichever they are, as the ten report columns."""
     present = count_columns(stored)
-    absent = F.lit(0).cast("bigint")
     counts = {
-        report_name(rating): F.col(quote(name)) if name in present else absent
+        report_name(rating): column(stored_name(rating))
+        if stored_name(rating) in present
+        else F.lit(0).cast("bigint")
         for rating in HALF_STEPS
-        for name in [stored_name(rating)]
     }
     return stored.withColumns(counts).drop(*present)

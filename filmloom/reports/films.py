@@ -5,8 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.functions.arrays import array_sum, constant
 from filmloom.functions.generators import as_rows
-from filmloom.functions.literals import constant
 from filmloom.operators.aggregates import top_per_group
 from filmloom.operators.ordering import exact_quantiles
 from filmloom.plans.catalog import genre_names
@@ -27,22 +27,20 @@ def rating_statistics(counts: DataFrame) -> DataFrame:
     steps = constant(HALF_STEPS, "array<double>")
     total = F.col("rating_count")
 
-    def add_up(numbers: Column | str) -> Column:
-        return F.aggregate(numbers, F.get(numbers, 0) * 0, lambda so_far, number: so_far + number)
-
     def rating_at(position: Column) -> Column:
         return F.get(steps, F.size(F.filter("up_to", lambda seen: seen <= F.floor(position))))
 
+    points = F.zip_with("tally", steps, lambda count, step: count * step)
     liked = F.slice("tally", HALF_STEPS.index(LIKED_FROM) + 1, len(HALF_STEPS))
     sums = (
         counts.fillna(0)
         .withColumn("tally", F.array(*HALF_STEP_COLUMNS))
         .select(
             F.col("movie_id").alias("kaggle_id"),
-            add_up("tally").alias("rating_count"),
-            add_up(F.zip_with("tally", steps, lambda n, step: n * step)).alias("rating_sum"),
-            add_up(liked).alias("liked_count"),
-            F.transform("tally", lambda _, i: add_up(F.slice("tally", 1, i + 1))).alias("up_to"),
+            array_sum("tally").alias("rating_count"),
+            array_sum(points, "double").alias("rating_sum"),
+            array_sum(liked).alias("liked_count"),
+            F.transform("tally", lambda _, i: array_sum(F.slice("tally", 1, i + 1))).alias("up_to"),
         )
     )
     return sums.select(

@@ -5,12 +5,24 @@ from pyspark.sql import functions as F
 
 from filmloom.errors import SchemaError, UploadOrderError
 from filmloom.jobs.catalog_uploads import CurrentCatalog
-from filmloom.jobs.incremental import incremental_refresh
+from filmloom.jobs.incremental import FilmTables, incremental_refresh
 from filmloom.jobs.rating_uploads import LatestRatings, RatingCounts, RawRatings
+from filmloom.jobs.refresh import Sources
+from filmloom.operators.records import parse_records
 from filmloom.sources.ledger import APPENDED, REPLACED, VERSIONS_KEPT, LedgeredTables, Step
 from filmloom.sources.tables import read_table
 from filmloom.statements import statement
-from tests.support import assert_matches_sql, physical_plan, rows_of
+from tests.support import (
+    assert_matches_sql,
+    infobox,
+    listing,
+    numbered_records,
+    numbered_rows,
+    physical_plan,
+    rating_rows,
+    rows_of,
+    table,
+)
 
 RATINGS = ("film_ratings", "rating_uploads")
 CATALOG = ("film_catalog", "catalog_uploads")
@@ -53,7 +65,7 @@ def test_a_step_must_write_every_table(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("kind", "sources", "table", "result"),
+    ("kind", "sources", "stored", "result"),
     [
         (RatingCounts, RATINGS, "rating_counts", "merge_rating_counts"),
         (LatestRatings, RATINGS, "latest_ratings", "upsert_latest_ratings"),
@@ -61,7 +73,7 @@ def test_a_step_must_write_every_table(spark, tmp_path):
     ],
 )
 def test_offering_a_growing_uploads_table_applies_each_upload_once(
-    spark, odd_dir, tmp_path, kind, sources, table, result
+    spark, odd_dir, tmp_path, kind, sources, stored, result
 ):
     first_load, uploads = (read_table(spark, odd_dir, name) for name in sources)
     applied = []
@@ -70,7 +82,7 @@ def test_offering_a_growing_uploads_table_applies_each_upload_once(
         target.load(first_load)
         applied.append(target.apply(uploads.where(F.col("upload_no") <= last)))
     assert applied == [[1], [], [2], [3, 4, 5], [6, 7]]
-    assert_matches_sql(target.tables.read(table), statement(result), odd_dir)
+    assert_matches_sql(target.tables.read(stored), statement(result), odd_dir)
 
 
 def test_the_film_tables_resume_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
@@ -88,6 +100,30 @@ def test_the_film_tables_resume_after_a_stop(spark, odd_dir, tmp_path, monkeypat
     assert_matches_sql(resumed, statement("incremental_refresh"), odd_dir)
 
 
+def test_a_first_load_from_files_can_be_followed_by_uploads_from_tables(spark, tmp_path):
+    waiting = listing(2, genres=None, production_companies=None)
+    texts = {
+        "films.json": f"[{infobox(1)}]",
+        "catalog.csv": ",".join(waiting) + "\n" + ",".join(text or "" for text in waiting.values()),
+        "ratings.csv": "userId,movieId,rating,timestamp\n1,2,4.0,5",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    first = Sources.from_files(spark, *(str(tmp_path / name) for name in texts))
+    films = FilmTables(spark)
+    films.load(first.records, first.catalog, first.ratings)
+    assert films.tables.read("movies").isEmpty()
+
+    films.apply(
+        parse_records(table(spark, "infobox_uploads", numbered_records([infobox(2)], upload_no=1))),
+        table(spark, "catalog_uploads", numbered_rows([listing(1)], upload_no=1)),
+        table(spark, "rating_uploads", rating_rows([(1, 1, 3.0, 5)], upload_no=1)),
+    )
+    rated = films.tables.read("movies_w_ratings")
+    assert rows_of(rated, "kaggle_id", "`rating_3.0`", "`rating_4.0`") == [(1, 1, 0), (2, 0, 1)]
+    assert films.tables.read("waiting_rows").isEmpty()
+
+
 def test_catalog_uploads_must_come_in_order_and_bad_rows_are_quarantined(spark, odd_dir):
     target, uploads = CurrentCatalog(spark), read_table(spark, odd_dir, "catalog_uploads")
     with pytest.raises(UploadOrderError, match="first load"):
