@@ -132,7 +132,9 @@ def with_cells(records: DataFrame, keys: Mapping[str, str], synonyms: Synonyms)
 
 def explode_keys(records: DataFrame) -> DataFrame:
     """One row per key of each record, with `key_name` and `cell` in place of the record."""
-    return records.select("*", F.explode(RECORD).alias("key_name", "cell")).drop(RECORD)
+    # For a plain explode, Spark would first filter on a second copy of what computes the record.
+    entries = records.select("*", F.explode_outer(RECORD).alias("key_name", "cell"))
+    return entries.where(F.isnotnull("key_name")).drop(RECORD)
 
 
 def profile_keys(records: DataFrame, order_by: str) -> DataFrame:
