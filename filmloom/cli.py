@@ -98,8 +98,8 @@ def _load_ratings(args: argparse.Namespace) -> None:
 
 def _list(args: argparse.Namespace) -> None:
     """List the queries."""
-    for name, query in sorted(find_queries().items()):
-        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(q).splitlines()[0] for name, q in find_queries().items()}
+    print("\n".join(f"{name:30}{summary}" for name, summary in sorted(summaries.items())))
 
 
 def _query(args: argparse.Namespace) -> None:
