@@ -16,11 +16,14 @@ from filmloom.jobs.first_load import first_load
 from filmloom.jobs.refresh import Sources, refresh_film_tables
 from filmloom.session import build_session
 from filmloom.sources.stores import JdbcStore, ParquetStore, Store
+from filmloom.streaming.landing import STREAMS, Landing
 from filmloom.streaming.ratings import RatingsLoader
 
 # Credentials come from the environment, so that they show in no process list or shell history.
 JDBC_VARIABLES = {"user": "FILMLOOM_JDBC_USER", "password": "FILMLOOM_JDBC_PASSWORD"}
 
+_STREAMS = {start.__name__: start for start in STREAMS}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -56,6 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh-delivery", _refresh_delivery, *sources)
     load = command("load-ratings", _load_ratings, "ratings", "target")
     load.add_argument("--batch-rows", type=int, default=1_000_000)
+    stream = command("stream", _stream, "landing", "data", "target")
+    summaries = " ".join(f"{name}: {start.__doc__}" for name, start in _STREAMS.items())
+    stream.add_argument("name", choices=_STREAMS, help=summaries)
     command("list", _list)
     query = command("query", _query, "data")
     query.add_argument("name")
@@ -70,7 +76,7 @@ def _refresh(args: argparse.Namespace) -> None:
         args.infoboxes,
         args.catalog,
         args.ratings,
-        _store(build_session(), args.target),
+        _store(_session(), args.target),
         json_lines=args.json_lines,
         strict=args.strict,
     )
@@ -78,24 +84,31 @@ def _refresh(args: argparse.Namespace) -> None:
 
 def _first_load(args: argparse.Namespace) -> None:
     """Create the movies table once, without false matches, and store every single rating."""
-    spark = build_session()
+    spark = _session()
     sources = Sources.from_files(spark, args.infoboxes, args.catalog, args.ratings, args.json_lines)
     first_load(sources, _store(spark, args.target))
 
 
 def _refresh_delivery(args: argparse.Namespace) -> None:
     """Replace the result tables from three folders of files, setting broken input aside."""
-    target = _store(build_session(), args.target)
+    target = _store(_session(), args.target)
     report = refresh_from_delivery(args.infoboxes, args.catalog, args.ratings, target)
     report.orderBy("measure", "subject").show(truncate=False)
 
 
 def _load_ratings(args: argparse.Namespace) -> None:
     """Copy the ratings files not loaded yet into a table, batch by batch."""
-    loader = RatingsLoader(build_session(), args.target)
+    loader = RatingsLoader(_session(), args.target)
     loader.start(args.ratings, args.batch_rows).awaitTermination()
 
 
+def _stream(args: argparse.Namespace) -> None:
+    """Bring a stream's tables up to date with the files that have arrived."""
+    source = Landing(_session(), args.landing, args.data)
+    for query in _STREAMS[args.name](source, args.target):
+        query.awaitTermination()
+
+
 def _list(args: argparse.Namespace) -> None:
     """List the queries."""
     summaries = {name: inspect.getdoc(q).splitlines()[0] for name, q in find_queries().items()}
@@ -109,13 +122,17 @@ def _query(args: argparse.Namespace) -> None:
         raise SystemExit(f"there is no query {args.name}; see `filmloom list`")
     if args.target and "target" not in inspect.signature(query).parameters:
         raise SystemExit(f"{args.name} keeps no tables, so it takes no --target")
-    result = query(build_session(), args.data, **({"target": args.target} if args.target else {}))
+    result = query(_session(), args.data, **({"target": args.target} if args.target else {}))
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=40)
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
 def _store(spark: SparkSession, target: str) -> Store:
     if not target.startswith("jdbc:"):
         return ParquetStore(spark, target)

@@ -26,7 +26,7 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or join the running one. No result depends on the default settings."""
+    """Start a session. No result depends on the default settings."""
     builder = SparkSession.builder.appName("filmloom")
     if master:
         builder = builder.master(master)

@@ -106,19 +106,16 @@ class UnseenRatings(StreamTarget):
 
     TABLES = {"new_ratings": APPENDED}
 
-    def __init__(
-        self, spark: SparkSession, root: str, history: DataFrame, trigger: Mapping = UNTIL_CAUGHT_UP
-    ):
-        super().__init__(spark, root, trigger)
-        self.history = history.select(*RATING_COLUMNS)
+    _history: DataFrame
 
-    def start(self, uploads: DataFrame) -> StreamingQuery:
+    def start(self, uploads: DataFrame, history: DataFrame) -> StreamingQuery:
         """Load a stream of uploaded ratings, which arrive in the order of their `upload_no`."""
+        self._history = history.select(*RATING_COLUMNS)
         return self._start(uploads)
 
     def _take_in(self, step: Step, batch: DataFrame) -> None:
         offered = batch.select(*RATING_COLUMNS, F.col("upload_no").alias("first_upload_no"))
-        seen = self.history.union(step.before("new_ratings", offered).select(*RATING_COLUMNS))
+        seen = self._history.union(step.before("new_ratings", offered).select(*RATING_COLUMNS))
         # Only rows that share a short hash with the batch can be its copies. There are at most
         # 2^22 such hashes, so they can always go to the tasks that scan the history.
         short_hash = F.shiftrightunsigned(F.hash(*RATING_COLUMNS), 32 - SHORT_HASH_BITS)

@@ -112,6 +112,12 @@ def test_a_bad_source_fails_before_any_write(tmp_path, paths, folder, source, te
     assert not (tmp_path / "target").exists()
 
 
+def test_a_source_folder_without_files_empties_no_table(tmp_path, paths, folder):
+    (tmp_path / "nothing").mkdir()
+    with pytest.raises(FileNotFoundError, match="nothing"):
+        refresh_film_tables(str(tmp_path / "nothing"), *paths[1:], folder)
+
+
 def test_the_strict_setting_names_the_row_and_column(spark, paths, folder, odd_dir):
     with pytest.raises(ValueError, match=r"catalog\.csv.*budget is unreadable \('soon'\)"):
         refresh_film_tables(*paths, folder, strict=True)

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from filmloom import cli
 from filmloom.plans.catalog import clean_catalog
 from filmloom.streaming.films import MatchedUploads, NewFilms
 from filmloom.streaming.ratings import RatingsLoader, RunningCounts, UnseenRatings, WeeklyRatings
@@ -139,7 +140,7 @@ def test_copies_are_dropped_however_late_they_come(spark, root, stream, run_with
         rating_rows([new, blank, shifted], upload_no=4),
     )
     history = table(spark, "film_ratings", rating_rows([stored, stored, (1, None, 4.0, 1)]))
-    job = run_with_stops(lambda: UnseenRatings(spark, root, history), lambda j: j.start(uploads))
+    job = run_with_stops(lambda: UnseenRatings(spark, root), lambda j: j.start(uploads, history))
     assert rows_of(job.tables.read("new_ratings")) == [
         (*blank, 3),
         (*shifted, 4),
@@ -226,3 +227,11 @@ def test_uploads_pair_within_45_days_in_either_direction(spark, root, stream, ru
         (4, 2, limit),
         (5, 1, limit),
     ]
+
+
+def test_the_command_line_works_through_what_has_arrived(spark, tmp_path, root, stream, empty_dir):
+    stream("infobox_uploads", numbered_records([infobox(1)], upload_no=1))
+    folders = [f"--landing={tmp_path}", f"--data={empty_dir}", f"--target={root}"]
+    for _ in range(2):
+        cli.main(["stream", "new_films", *folders])
+    assert rows_of(NewFilms(spark, root).tables.read("new_films"), "title") == [("Film 1",)]
