@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from filmloom.sources.tables import RATING_COLUMNS, TABLE_TYPES
+from filmloom.sources.tables import RATING_COLUMNS, TABLE_TYPES, table_schema
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -95,7 +95,7 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 def table(spark, name: str, rows: list[dict]) -> DataFrame:
     """Rows as a frame with the schema of a landed table."""
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), table_schema(name))
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
