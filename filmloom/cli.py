@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 import filmloom
+from filmloom import audits, jobs, models, plans, reports
 from filmloom.jobs.delivery import refresh_from_delivery
 from filmloom.jobs.first_load import first_load
 from filmloom.jobs.refresh import Sources, refresh_film_tables
@@ -35,8 +36,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query over landed tables, by name: each module lists its own in `QUERIES`."""
-    packages = pkgutil.walk_packages(filmloom.__path__, "filmloom.")
-    modules = (importlib.import_module(found.name) for found in packages)
+    modules = (
+        importlib.import_module(f"{package.__name__}.{found.name}")
+        for package in (audits, jobs, models, plans, reports)
+        for found in pkgutil.iter_modules(package.__path__)
+    )
     return {query.__name__: query for module in modules for query in getattr(module, "QUERIES", ())}
 
 

@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. Spark picks one when it finds a side small enough; otherwise the
-hot keys are salted, so that no task of the shuffle join gets much more than its share.
+A side is broadcast only when Spark or a count finds it small enough. Otherwise the hot keys are
+salted, so that no task of the shuffle join gets much more than its share.
 """
 
 import math
@@ -28,6 +28,9 @@ MIN_PIECE_ROWS = 500
 SKETCHES = 64
 KEYS_PER_SKETCH = 16
 
+# So many rows of a few fixed-width columns make a hash table of about a hundred megabytes.
+BROADCAST_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -107,6 +110,24 @@ def salted_join(
     return join_on_keys(spread, copies, [*on, SALT], how, null_safe).drop(SALT)
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Column | str,
+) -> DataFrame:
+    """Join wide or many rows with a stored table of a few fixed-width columns.
+
+    The lookup is counted. Up to `BROADCAST_ROWS` it is broadcast, so that `rows` need no shuffle;
+    beyond that the join is salted. The result is the same.
+    """
+    if lookup.count() <= BROADCAST_ROWS:
+        return join_on_keys(rows, F.broadcast(lookup), on, how)
+    return salted_join(rows, lookup, on, how, spread_by=spread_by)
+
+
 def join_on_keys(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool = False
 ) -> DataFrame:

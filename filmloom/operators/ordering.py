@@ -52,6 +52,14 @@ def with_rank(
     return counted.withColumn(out, F.col("_rows_before") + 1).drop("_rows_before", "_rows_in_all")
 
 
+def with_sum_before(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], weight: Column, out: str
+) -> DataFrame:
+    """Add the sum of `weight` over each group's earlier rows, however large the group is."""
+    counted = _count_in_order(df, keys, order_by, weight)
+    return counted.withColumnRenamed("_rows_before", out).drop("_rows_in_all")
+
+
 def exact_quantiles(
     df: DataFrame, keys: Sequence[str], col: str, quantiles: Mapping[str, float]
 ) -> DataFrame:

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A row's place in its stored file. It tells repeated rows apart, and is the same in every attempt.
+STORED_ROW = "_metadata.row_index"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -99,6 +102,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Save a small file where every executor can reach it, and return its path."""
+    file_system, path = _locate(spark, f"{scratch_folder(spark, 'file')}/{name}")
+    with closing(file_system.create(path)) as stream:
+        stream.write(content)
+    return path.toString()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a scratch table and return a scan of it.
 
