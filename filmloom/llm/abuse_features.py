@@ -19,8 +19,8 @@ INSULTS = """
 
 # The ways to address someone in English, German, French and Spanish.
 SECOND_PERSON = """
-    you your yours yourself yourselves u ur du dich dir dein deine euch euer tu toi ton tes vous votre
-    tú tus usted ustedes vosotros
+    you your yours yourself yourselves u ur du dich dir dein deine euch euer tu toi ton tes vous
+    votre tú tus usted ustedes vosotros
 """
 
 # Digits and signs that are written for letters to get past filters, and those letters.
@@ -73,7 +73,9 @@ class PlainWords:
         return [of_kind.view(np.int64) for of_kind in hashes]
 
 
-def dense_features(texts: pa.Array, lexicon: Lexicon, editions: np.ndarray) -> dict[str, np.ndarray]:
+def dense_features(
+    texts: pa.Array, lexicon: Lexicon, editions: np.ndarray
+) -> dict[str, np.ndarray]:
     """Each feature of each text by name. `editions` picks each text's row of lexicon weights."""
     plain = PlainWords.of(texts)
     words, terms = plain.words, plain.terms()

@@ -47,7 +47,8 @@ def partition(lengths: Sequence[int], count: int) -> list[tuple[int, list[int]]]
         overlap = range(len(windows) + len(others) - count)
         rising = [heapq.heappop(windows) for _ in overlap]
         falling = reversed([heapq.heappop(others) for _ in overlap])
-        joined = [(a + b, some + more) for (a, some), (b, more) in zip(rising, falling, strict=True)]
+        opposed = zip(rising, falling, strict=True)
+        joined = [(load + other, items + more) for (load, items), (other, more) in opposed]
         for window in (*others, *joined):
             heapq.heappush(windows, window)
         fullest = max(fullest, other_fullest, *(load for load, _ in joined))

@@ -69,7 +69,7 @@ def likeness(first: Column, second: Column) -> Column:
     sample = F.lit("." * 2 * SAMPLE_BYTES)
     samples = (F.regexp_extract_all(F.hex(whole), sample, 0) for whole in (first, second))
     same = F.zip_with(*samples, lambda one, other: one == other)
-    return bind(same, lambda flags: F.array_size(F.array_remove(flags, False)) / F.array_size(flags))
+    return bind(same, lambda each: F.array_size(F.array_remove(each, False)) / F.array_size(each))
 
 
 def _bag_of_words(text: str) -> Column:

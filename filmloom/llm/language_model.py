@@ -89,8 +89,9 @@ def train_language_model(
     and take gradient steps on their own texts; the changes are then averaged by the tokens behind
     them (McDonald, Hall and Mann, NAACL 2010). So the weights depend a little on the partitioning.
 
-    Tokens are the words, with A to Z in lower case, and one end for each text. A null text is empty,
-    and a repeated row counts each time. A model of an empty table knows only the unknown word.
+    Tokens are the words, with A to Z in lower case, and one end for each text. A null text is
+    empty, and a repeated row counts each time. A model of an empty table knows only the unknown
+    word.
     """
     texts = docs.select("text")
     partial_counts = per_partition(texts, _count_tokens, "word bigint, count bigint")
@@ -119,8 +120,8 @@ def score_texts(
 ) -> DataFrame:
     """For each row, the columns in `keep`, `n_tokens`, `n_known`, `base_score` and `score`.
 
-    `score` is the model's log10 probability of the whole `text`. `base_score` is that of the add-one
-    unigram model, from which training starts. `n_known` counts the tokens seen in training.
+    `score` is the model's log10 probability of the whole `text`. `base_score` is that of the
+    add-one unigram model, from which training starts. `n_known` counts the tokens seen in training.
 
     A null or empty text is the end token alone. Repeated rows are repeated in the result, an empty
     table gives none, and results replace kept columns of their names.

@@ -2,8 +2,8 @@
 
 A word's class is a leaf of a tree. Each inner node is a softmax over its children, so a token costs
 `LEVELS` small softmaxes instead of one over the vocabulary. A node's logits are the log shares of
-its children in the training tokens, plus one row of weights for each feature of the context. The row
-is found by hashing the feature with the node (Mikolov et al., ASRU 2011).
+its children in the training tokens, plus one row of weights for each feature of the context. The
+row is found by hashing the feature with the node (Mikolov et al., ASRU 2011).
 """
 
 from collections.abc import Iterator
@@ -46,10 +46,11 @@ class Tokens:
     def of(cls, texts: pa.Array) -> "Tokens":
         """A null or empty text is the end token alone."""
         words = Words.lower_cased(texts)
-        return cls(np.insert(words.hashes(), words.bounds[1:], END), bounds_of(words.counts + 1), words)
+        hashes = np.insert(words.hashes(), words.bounds[1:], END)
+        return cls(hashes, bounds_of(words.counts + 1), words)
 
     def features(self) -> np.ndarray:
-        """For each token: the last word, the last two, the one before the last, the last's ending."""
+        """Each token's context: the last word, the last two, the last but one, the last ending."""
         words, place = self.words, places_within(np.diff(self.bounds))
         width = np.minimum(words.lengths, ENDING_BYTES)
         endings = Words(words.data, words.starts + words.lengths - width, width, words.bounds)
@@ -106,7 +107,7 @@ class ClassTree:
     def _batches(
         self, features: np.ndarray, classes: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each token and level: its weight rows, its children's odds, and the right one's place."""
+        """For each token and level: its weight rows, its children's odds, and the right child."""
         for start in range(0, len(classes), BATCH_TOKENS):
             some = classes[start : start + BATCH_TOKENS]
             hashes = features[:, start : start + BATCH_TOKENS].repeat(LEVELS, axis=1)

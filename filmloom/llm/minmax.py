@@ -23,7 +23,7 @@ class Similarity:
 
     @property
     def band_pairs(self) -> int:
-        """Enough pairs of bands for a pair of texts on the threshold to be missed at `miss_rate`."""
+        """Enough pairs of bands that two texts on the threshold are missed at `miss_rate`."""
         miss = 1 - self.threshold**self.band_values
         return math.ceil(math.log(self.miss_rate, miss) / 2) if miss else 1
 
@@ -35,7 +35,7 @@ class Similarity:
 
 @dataclass(frozen=True)
 class ShingleSets:
-    """The distinct shingles of some texts as 64-bit hashes. `bounds` divides them among the texts."""
+    """The distinct shingles of some texts as 64-bit hashes, divided among them by `bounds`."""
 
     hashes: np.ndarray
     bounds: np.ndarray
@@ -102,7 +102,8 @@ def merge_similar(sets: ShingleSets, labels: np.ndarray, similarity: Similarity)
     shared, in_own = np.diff(bounds), np.zeros(len(is_shared), bool)
     for own, (start, end) in enumerate(pairwise(bounds)):
         later = slice(own + 1, None)
-        could_link = similarity.links(np.minimum(shared[later], shared[own]), sizes[later] + sizes[own])
+        at_most = np.minimum(shared[later], shared[own])
+        could_link = similarity.links(at_most, sizes[later] + sizes[own])
         others = own + 1 + np.flatnonzero(could_link & (labels[later] != labels[own]))
         others = others[(keys[others] == keys[own]).any(axis=1)]
         if len(others):

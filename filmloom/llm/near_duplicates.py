@@ -38,13 +38,13 @@ def near_duplicate_classes(
     """For each row: `doc_id`, `n_shingles`, `component_id` and `kept`.
 
     A text's set is its distinct shingles of words, with A to Z in lower case. Two texts are linked
-    if their sets reach the threshold or lie exactly on it. `component_id` is the least `doc_id` that
-    links lead to, and `kept` says that it is the row's own. `block_shingles` bounds the memory of a
-    task and does not change the result.
+    if their sets reach the threshold or lie exactly on it. `component_id` is the least `doc_id`
+    that links lead to, and `kept` says that it is the row's own. `block_shingles` bounds the memory
+    of a task and does not change the result.
 
-    A text that is null or has no words is linked with nothing. A null `doc_id` names a class only if
-    that has no other. Repeated rows are repeated in the result, other columns are ignored, and an
-    empty table gives no rows.
+    A text that is null or has no words is linked with nothing. A null `doc_id` names a class only
+    if that has no other. Repeated rows are repeated in the result, other columns are ignored, and
+    an empty table gives no rows.
     """
     rows = _with_first_of_class(docs, similarity or Similarity(), block_shingles)
     first_id = F.col("first.doc_id")

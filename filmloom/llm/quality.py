@@ -1,11 +1,12 @@
 """Quality rules for documents, and verdicts on the hosts that they come from, in Spark SQL alone.
 
 A host that mostly serves junk is distrusted, so that its pages go even where they slip past the
-rules. Its failure rate is shrunk towards that of hosts in general first, so that a small host is not
-condemned for a few bad pages.
+rules. Its failure rate is shrunk towards that of hosts in general first, so that a small host is
+not condemned for a few bad pages.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,12 +55,12 @@ def judge_documents(
 ) -> DataFrame:
     """For each row, the columns in `keep`, the `MEASURES` of its whole `text`, and the verdicts.
 
-    These are `failed_rules`, `host_failure_rate`, `host_blocked`, and `kept`: the text fails no rule
-    and its host is not blocked. For pages, pass `url_host("url")` as `host`.
+    These are `failed_rules`, `host_failure_rate`, `host_blocked`, and `kept`: the text fails no
+    rule and its host is not blocked. For pages, pass `url_host("url")` as `host`.
 
-    A null or empty text measures 0 and is too short. A value exactly on a limit passes. A row with a
-    null host is judged by its text alone. Repeated rows are repeated in the result, an empty table
-    gives none, and results replace kept columns of their names.
+    A null or empty text measures 0 and is too short. A value exactly on a limit passes. A row with
+    a null host is judged by its text alone. Repeated rows are repeated in the result, an empty
+    table gives none, and results replace kept columns of their names.
     """
     rules = rules or Rules()
     text = or_empty("text")
@@ -113,8 +114,8 @@ def host_verdicts(measured: DataFrame, max_failure_rate: float) -> DataFrame:
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """The mean and weight (alpha + beta) of the hosts' true failure rates, by their moments.
 
-    With mean m and weight w, the seen rate of a host of n texts has the variance
-    m (1 - m) (1/n + (1 - 1/n) / (w + 1)). If chance explains all spread, the weight is the greatest.
+    With mean m and weight w, the seen rate of a host of n texts has the variance m (1 - m) (1/n +
+    (1 - 1/n) / (w + 1)). If chance explains all spread, the weight is the greatest.
     """
     rate = F.col("failures") / F.col("texts")
     mean, variance, chance = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / hosts.texts)).first()
@@ -151,7 +152,7 @@ def measure(text: Column) -> Column:
         return F.struct(*(value.cast("bigint").alias(name) for name, value in named))
 
     filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return bind(words_of(text), lambda words: bind(filled_lines, lambda lines: counts(words, lines)))
+    return bind(filled_lines, lambda lines: bind(words_of(text), partial(counts, lines=lines)))
 
 
 def _windows(words: Column) -> Column:

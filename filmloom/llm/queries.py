@@ -51,7 +51,9 @@ def archived_pages(spark: SparkSession, data_dir: str, target: str | None = None
     return records.select("page_id", "payload_bytes", digest, "record_type", "refers_to")
 
 
-def document_token_counts(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
+def document_token_counts(
+    spark: SparkSession, data_dir: str, cache: str | None = None
+) -> DataFrame:
     """Each document's bytes and tokens, through the given cache or a new one."""
     n_bytes = F.octet_length(or_empty("text")).cast("bigint").alias("n_bytes")
     counts = count_tokens(

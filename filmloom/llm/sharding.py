@@ -40,10 +40,11 @@ class Shards:
         manifest = self.manifest
         places = manifest.select("file_id", "shard", "first_slot")
         rows = lookup_join(self._rows(manifest), places, ["file_id"], spread_by="row")
-        return unpacked(rows.withColumn("slot", F.col("first_slot") + F.col("row")), "shard", "slot")
+        slot = F.col("first_slot") + F.col("row")
+        return unpacked(rows.withColumn("slot", slot), "shard", "slot")
 
     def _rows(self, files: DataFrame) -> DataFrame:
-        """The rows of some files. Those of a shard are named by a range of paths, not one by one."""
+        """The rows of some files. Those of a shard are named by a range of paths, not singly."""
         spans = files.groupBy("folder", "shard").agg(F.min("file"), F.max("file")).collect()
         rows = self._scan({span.folder for span in spans})
         ranges = constant([span[2:] for span in spans], "array<array<string>>")
@@ -56,7 +57,7 @@ class Shards:
         origin = stored.metadataColumn("_metadata")
         file, row = origin["file_path"], origin["row_index"]
         return carrying(
-            stored, stored.columns, file=file, file_id=F.xxhash64(file), row=row, size=stored["size"]
+            stored, stored.columns, file=file, file_id=F.xxhash64(file), row=row, size=F.col("size")
         )
 
 

@@ -60,8 +60,8 @@ def train_toxicity_model(
     The lexicon has the `max_terms` most telling terms. The model does not depend on partitioning.
 
     Null labels and ids are ignored. An id counts once, with its least text, and so does a text;
-    labels that disagree count as toxic. Without any toxic text every score is 0, and with only toxic
-    texts it is 1.
+    labels that disagree count as toxic. Without any toxic text every score is 0, and with only
+    toxic texts it is 1.
     """
     sample = materialize(_labelled_sample(docs, labels, max_rows))
     lexicon = _learn_lexicon(sample, max_terms)

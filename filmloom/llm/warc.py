@@ -47,9 +47,9 @@ def write_warc(
     stored, as a response. The others are revisits that refer to it. A task writes to a hidden file
     and names it at the end, so an attempt that is lost or repeated leaves no partial archive.
 
-    A null `html` is an empty payload, and a null `url` is about:blank. Rows that tie for the largest
-    `page_id` are all responses. A null `page_id` is left out of its record and is smaller than any
-    other. Further columns are ignored, and an empty table makes no file.
+    A null `html` is an empty payload, and a null `url` is about:blank. Rows that tie for the
+    largest `page_id` are all responses. A null `page_id` is left out of its record and is smaller
+    than any other. Further columns are ignored, and an empty table makes no file.
     """
     spark = pages.sparkSession
     if has_data(spark, folder):
