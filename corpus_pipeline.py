@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of landed tables, and works on
-all that the stage before it kept. All but the last return rows of `docs` with every column as it is.
-An empty table passes through all stages.
+all that the stage before it kept. All but the last return rows of `docs` with every column as it
+is. An empty table passes through all stages.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the landed documents. Each result is written as Parquet and read again."""
+    """Apply the stages to the landed documents, writing each result as Parquet for the next."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
