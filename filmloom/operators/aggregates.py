@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmloom.errors import TooManyColumnsError
 from filmloom.functions.names import column, quote
 
-MAX_COLUMNS = 10_000
+MAX_COLUMNS_SETTING = "spark.sql.pivotMaxValues"
 
 
 def top_per_group(
@@ -36,10 +36,11 @@ def group_count(df: DataFrame, keys: Sequence[str], counted: str, out: str) -> D
 
 
 def column_labels(df: DataFrame, col: str, order_by: Sequence[Column | str]) -> list:
-    """Fetch the values that are to become columns, or fail if they are too many for a table."""
-    rows = df.orderBy(*order_by).limit(MAX_COLUMNS + 1).select(quote(col)).collect()
-    if len(rows) > MAX_COLUMNS:
-        raise TooManyColumnsError(f"{col} has more than {MAX_COLUMNS} values; keep the long form")
+    """Fetch the values that are to become columns, or fail if the session allows fewer."""
+    most = int(df.sparkSession.conf.get(MAX_COLUMNS_SETTING))
+    rows = df.orderBy(*order_by).limit(most + 1).select(quote(col)).collect()
+    if len(rows) > most:
+        raise TooManyColumnsError(f"{col} has more than {most} values; see {MAX_COLUMNS_SETTING}")
     return [row[0] for row in rows]
 
 

@@ -3,6 +3,7 @@
 A row whose text was no JSON object stays in the frame with a null record.
 """
 
+import secrets
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,10 @@ RECORD = "record"
 Synonyms = Mapping[str, Sequence[str]]
 
 _SOURCE_KEY = "source_key"
+
+# A name that no text can know beforehand.
+_MARK = f"m{secrets.token_hex(8)}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -36,14 +41,16 @@ _STRICT_JSON = {
 
 
 def parse_json(df: DataFrame, col: str, type_name: str, out: str) -> DataFrame:
-    """Replace JSON text by its value: null unless the whole text is JSON of that type."""
-    # Spark stops reading after the first value; the closing member shows that nothing followed.
-    wrapped = F.concat(F.lit('{"value":'), col, F.lit(',"whole":true}'))
-    parsed = F.from_json(wrapped, f"value {type_name}, whole boolean, fault string", _STRICT_JSON)
-    is_valid = F.col("_json.whole") & F.isnull("_json.fault")
+    """Replace JSON text by its map or array: null unless the whole text is JSON of that type."""
+    # Spark stops reading after the first value. The mark shows that exactly one came before it.
+    mark = f'["{_MARK}"]' if type_name.startswith("array") else f'{{"{_MARK}":0}}'
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), col, F.lit(f",{mark}]}}"))
+    parsed = F.from_json(wrapped, f"{_MARK} array<{type_name}>, fault string", _STRICT_JSON)
+    value, following = (F.get(f"_json.{_MARK}", place) for place in (0, 1))
+    is_valid = following.cast("string").contains(_MARK) & F.isnull("_json.fault")
     return df.withColumn("_json", evaluated_once(parsed)).select(
         *(quote(name) for name in df.columns if name != col),
-        F.when(is_valid, F.col("_json.value")).alias(out),
+        F.when(is_valid, value).alias(out),
     )
 
 

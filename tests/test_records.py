@@ -3,13 +3,13 @@
 import json
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
+from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from filmloom.errors import TooManyColumnsError
 from filmloom.functions.names import distinct_names
-from filmloom.operators import aggregates
 from filmloom.operators.records import (
     key_columns,
     merge_synonym_keys,
@@ -34,8 +34,9 @@ def as_dicts(frame):
 def test_only_a_whole_and_strict_json_object_is_a_record(spark):
     # The broken texts are made up for the test.
     broken = ["", "[{}]", "null", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 1}}', "{} x", '{"a']
+    broken += ['{"a": 1},"year":1999', "{},{}", '{},{}],"next":[{}', '{}]} {"a": 1}']
     good = ' {"\\u0061": null, "A": ["x"]}\n'
-    assert as_dicts(records(spark, good, *broken)) == [{"a": None, "A": ["x"]}, *[None] * 9]
+    assert as_dicts(records(spark, good, *broken)) == [{"a": None, "A": ["x"]}, *[None] * 13]
 
 
 def test_films_are_told_by_the_presence_of_keys(spark):
@@ -81,13 +82,13 @@ def test_keys_that_differ_only_in_case_get_columns_of_their_own(spark):
     assert rows_of(cells) == [(1, None, '"x"', None), (2, None, None, '["x"]')]
 
 
-def test_too_many_keys_for_a_table_are_an_error(spark, monkeypatch):
-    monkeypatch.setattr(aggregates, "MAX_COLUMNS", 2)
+def test_too_many_keys_for_a_table_are_an_error(spark, settings):
+    settings({"spark.sql.pivotMaxValues": "2"})
     with pytest.raises(TooManyColumnsError):
         observed_keys(records(spark, {"a": 1, "b": 1, "c": 1}), "record_no")
 
 
-@settings(database=None)
+@examples(database=None)
 @given(st.lists(st.text("aAß_2 ", max_size=5), unique=True))
 def test_column_names_never_clash(keys):
     names = [*distinct_names(keys, taken=["a"]).values(), "a"]
