@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.cells import as_list, cell_kind, flatten_list
-from filmloom.functions.dates import MONTH, calendar_date, extract_date
+from filmloom.functions.dates import calendar_date, extract_date
 from filmloom.functions.durations import LEADING_MINUTES, total_minutes
 from filmloom.functions.generators import as_rows
 from filmloom.functions.money import dollars, extract_money
@@ -25,15 +25,6 @@ from filmloom.plans.queries import read_records
 # The formats were chosen because they cover more than this share of the texts.
 EXPECTED_PERCENT = 95
 
-# Texts that fit a known format, and yet are likely to be read wrongly by it: (field, doubt, sign).
-DOUBTS = (
-    *((field, "other_dollars", r"\b(A|AU|C|CA|HK|NT|NZ|S)\$") for field in MONEY_RULES),
-    *((field, "dot_for_thousands", r"\$\s*\d{1,3}\.\d{3}\s*($|[(\[])") for field in MONEY_RULES),
-    ("release_date", "day_lost", rf"^(({MONTH})\s\d,|\d\d?\s({MONTH})|\d{{4}}-\d\d-0\d)"),
-    ("running_time", "decimal_hours", r"^\d+\.\d+\s*h"),
-    ("running_time", "minutes_lost", r"^\d+\s*h[a-z]*(,|\.|\sand)\s*\d"),
-)
-
 
 def is_known(field: str) -> Column:
     """Whether a field's text has a known format. For money, case is ignored here."""
@@ -61,6 +52,11 @@ def free_texts(records: DataFrame) -> DataFrame:
     return cells.withColumns({field: flatten_list(F.col(field)) for field in FREE_TEXT_FIELDS})
 
 
+def film_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `free_texts` of each landed film's earliest record."""
+    return first_per_film(free_texts(film_records(read_records(spark, data_dir))))
+
+
 def filter_unmatched(texts: DataFrame) -> DataFrame:
     """One row, with `field_name` and `raw_text`, per text that has no known format."""
     fields = [
@@ -106,31 +102,12 @@ def non_string_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films' money, date and duration texts that fit no known format."""
-    return filter_unmatched(_film_texts(spark, data_dir)).drop("imdb_id")
-
-
-def doubtful_parses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The films' texts that give a value, but probably the wrong one, such as `1.5 hours`.
-
-    No coverage figure shows these, so they are the list to correct at the source.
-    """
-    parsed = {f"{field}_parsed": is_parsed(field) for field in FREE_TEXT_FIELDS}
-    checks = [
-        {
-            "field_name": field,
-            "doubt": doubt,
-            "raw_text": F.col(field),
-            "applies": F.col(f"{field}_parsed") & contains_any(F.col(field), sign),
-        }
-        for field, doubt, sign in DOUBTS
-    ]
-    texts = _film_texts(spark, data_dir).withColumns(parsed)
-    return texts.select("record_no", as_rows(checks)).where("applies").drop("applies")
+    return filter_unmatched(film_texts(spark, data_dir)).drop("imdb_id")
 
 
 def format_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the known formats still cover over 95% of each field of the films."""
-    return pattern_coverage(_film_texts(spark, data_dir))
+    return pattern_coverage(film_texts(spark, data_dir))
 
 
 def format_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,8 +128,4 @@ def format_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _film_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_per_film(free_texts(film_records(read_records(spark, data_dir))))
-
-
-QUERIES = (non_string_values, unmatched_texts, doubtful_parses, format_coverage, format_drift)
+QUERIES = (non_string_values, unmatched_texts, format_coverage, format_drift)

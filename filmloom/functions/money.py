@@ -23,11 +23,15 @@ def strip_citations(text: Column) -> Column:
     return F.regexp_replace(text, text_pattern(CITATION), "")
 
 
+def without_noise(text: Column, citations: bool) -> Column:
+    """The text with its ranges collapsed and, if `citations` says so, without those."""
+    text = collapse_money_ranges(text)
+    return strip_citations(text) if citations else text
+
+
 def extract_money(text: Column, *, ignore_case: bool = False, citations: bool = False) -> Column:
     """The leftmost amount in a known form, or null. `citations` says to look past those."""
-    text = collapse_money_ranges(text)
-    if citations:
-        text = strip_citations(text)
+    text = without_noise(text, citations)
     return first_match(text, WORDED_AMOUNT, GROUPED_AMOUNT, ignore_case=ignore_case)
 
 
