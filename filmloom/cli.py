@@ -14,9 +14,12 @@ import filmloom
 from filmloom import audits, jobs, models, plans, reports
 from filmloom.jobs.delivery import refresh_from_delivery
 from filmloom.jobs.first_load import first_load
+from filmloom.jobs.incremental import add_upload_files
+from filmloom.jobs.large_ratings import load_ratings_file
 from filmloom.jobs.refresh import Sources, refresh_film_tables
 from filmloom.session import build_session
-from filmloom.sources.stores import JdbcStore, ParquetStore, Store
+from filmloom.sources.database import JdbcStore
+from filmloom.sources.stores import ParquetStore, Store
 from filmloom.streaming.landing import STREAMS, Landing
 from filmloom.streaming.ratings import RatingsLoader
 
@@ -58,11 +61,17 @@ def _parser() -> argparse.ArgumentParser:
     sources = ("infoboxes", "catalog", "ratings", "target")
     refresh = command("refresh", _refresh, *sources)
     refresh.add_argument("--strict", action="store_true", help="fail on an untypable catalogue row")
-    for loader in (refresh, command("first-load", _first_load, *sources)):
+    upload = command("add-upload", _add_upload, "target")
+    for source in sources[:-1]:
+        upload.add_argument(f"--{source}")
+    upload.add_argument("--upload-no", type=int, help="by default, from folders named upload_no=N")
+    for loader in (refresh, upload, command("first-load", _first_load, *sources)):
         loader.add_argument("--json-lines", action="store_true", help="one infobox per line")
     command("refresh-delivery", _refresh_delivery, *sources)
     load = command("load-ratings", _load_ratings, "ratings", "target")
     load.add_argument("--batch-rows", type=int, default=1_000_000)
+    load_file = command("load-ratings-file", _load_ratings_file, "ratings", "target")
+    load_file.add_argument("--chunk-rows", type=int, default=1_000_000)
     stream = command("stream", _stream, "landing", "data", "target")
     summaries = " ".join(f"{name}: {start.__doc__}" for name, start in _STREAMS.items())
     stream.add_argument("name", choices=_STREAMS, help=summaries)
@@ -86,6 +95,19 @@ def _refresh(args: argparse.Namespace) -> None:
     )
 
 
+def _add_upload(args: argparse.Namespace) -> None:
+    """Add an upload's source files to the tables that a refresh wrote, and to the raw ratings."""
+    added = add_upload_files(
+        args.infoboxes,
+        args.catalog,
+        args.ratings,
+        ParquetStore(_session(), args.target),
+        upload_no=args.upload_no,
+        json_lines=args.json_lines,
+    )
+    print(f"added uploads: {', '.join(map(str, added)) or 'none'}")
+
+
 def _first_load(args: argparse.Namespace) -> None:
     """Create the movies table once, without false matches, and store every single rating."""
     spark = _session()
@@ -106,11 +128,15 @@ def _load_ratings(args: argparse.Namespace) -> None:
     loader.start(args.ratings, args.batch_rows).awaitTermination()
 
 
+def _load_ratings_file(args: argparse.Namespace) -> None:
+    """Copy one large ratings file into a table in chunks of rows, resuming inside the file."""
+    load_ratings_file(args.ratings, ParquetStore(_session(), args.target), args.chunk_rows)
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Bring a stream's tables up to date with the files that have arrived."""
     source = Landing(_session(), args.landing, args.data)
-    for query in _STREAMS[args.name](source, args.target):
-        query.awaitTermination()
+    _STREAMS[args.name](source, args.target).awaitTermination()
 
 
 def _list(args: argparse.Namespace) -> None:

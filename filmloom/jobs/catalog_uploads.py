@@ -10,8 +10,7 @@ from filmloom.plans import catalog
 from filmloom.plans.queries import read_history
 from filmloom.plans.uploads import with_received_at
 from filmloom.session import scratch_folder
-from filmloom.sources.ledger import APPENDED, REPLACED, Step
-from filmloom.sources.stores import ParquetStore
+from filmloom.sources.stores import ParquetStore, Step
 from filmloom.sources.tables import CATALOG_COLUMNS, read_table
 
 
@@ -21,7 +20,7 @@ class CurrentCatalog(UploadTarget):
     A row that is no valid version changes nothing and goes to `catalog_quarantine`.
     """
 
-    TABLES = {"catalog_quarantine": APPENDED, "catalog": REPLACED}
+    NAME = "catalog"
     ORDER_MATTERS = True
 
     def _take_in(self, step: Step, rows: DataFrame) -> None:
@@ -31,12 +30,13 @@ class CurrentCatalog(UploadTarget):
             .when(~catalog.is_typable(), catalog.typing_fault())
         )
         judged = rows.select("upload_no", "row_no", *CATALOG_COLUMNS, reason.alias("reason"))
-        step.write("catalog_quarantine", judged.where(F.isnotnull("reason")))
+        step.append("catalog_quarantine", judged.where(F.isnotnull("reason")))
 
         versions = catalog.with_types(judged.where(F.isnull("reason")).drop("reason"))
-        last = dedupe_keep_first(versions, ["id"], [F.desc("upload_no"), F.desc("row_no")])
-        merged = upsert(step.before("catalog", last), last, ["id"])
-        step.write("catalog", merged.where(catalog.is_non_adult()))
+        newest_first = [F.desc("upload_no"), F.desc("row_no")]
+        last = step.hold(dedupe_keep_first(versions, ["id"], newest_first))
+        merged = upsert(step.take_out("catalog", last.select("id"), last), last, ["id"])
+        step.append("catalog", merged.where(catalog.is_non_adult()))
 
 
 def change_history(rows: DataFrame, upload_log: DataFrame) -> DataFrame:

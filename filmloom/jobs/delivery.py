@@ -5,18 +5,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.functions.casts import read_as
 from filmloom.functions.cells import as_string, cell
-from filmloom.functions.generators import evaluated_once, struct_of
-from filmloom.jobs.refresh import Sources, build_film_tables
+from filmloom.jobs.refresh import RESULT_TABLES, Sources, build_film_tables, replace_film_tables
 from filmloom.operators.columns import rename_columns
 from filmloom.operators.records import RECORD, parse_records
 from filmloom.session import in_parallel, materialize
 from filmloom.sources.csv_files import read_csv_delivery
 from filmloom.sources.files import Delivery
 from filmloom.sources.json_files import delivered_records, read_json_delivery
+from filmloom.sources.rating_files import judge_ratings
 from filmloom.sources.stores import Store
-from filmloom.sources.tables import CATALOG_COLUMNS, RATING_COLUMNS, RATING_HEADER, RATING_TYPES
+from filmloom.sources.tables import CATALOG_COLUMNS, RATING_COLUMNS, RATING_HEADER
 
 
 def read_catalog_delivery(spark: SparkSession, folder: str) -> Delivery:
@@ -25,27 +24,9 @@ def read_catalog_delivery(spark: SparkSession, folder: str) -> Delivery:
 
 
 def read_rating_delivery(spark: SparkSession, folder: str) -> Delivery:
-    """Ratings CSV files as typed rows. A `long` record or one with a `bad_value` has no values.
-
-    A field that is missing, or that a short record lacks, is null and no fault.
-    """
+    """Ratings CSV files as typed rows. A `long` record or one with a `bad_value` has no values."""
     delivery = read_csv_delivery(spark, folder, list(RATING_HEADER))
-    typed = struct_of({name: read_as(F.col(name), kind) for name, kind in RATING_TYPES.items()})
-    unreadable = [F.isnotnull(name) & F.isnull(f"typed.{name}") for name in RATING_COLUMNS]
-    verdict = (
-        F.when(F.col("verdict") == "long", "long")
-        .when(F.greatest(*unreadable), "bad_value")
-        .otherwise("ok")
-    )
-    values = {name: F.when(_is_ok(), F.col(f"typed.{name}")) for name in RATING_COLUMNS}
-    records = (
-        rename_columns(delivery.records, RATING_HEADER)
-        .withColumn("typed", evaluated_once(typed))
-        .withColumn("verdict", verdict)
-        .withColumns(values)
-        .drop("typed")
-    )
-    return Delivery(records, delivery.rejected_files)
+    return Delivery(judge_ratings(delivery.records), delivery.rejected_files)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -109,7 +90,7 @@ def refresh_from_delivery(
     spark = target.spark
     stored = in_parallel(
         spark,
-        lambda: _parsed_once(read_json_delivery(spark, infobox_folder), keep_text=F.lit(True)),
+        lambda: read_json_delivery(spark, infobox_folder),
         lambda: _parsed_once(read_catalog_delivery(spark, catalog_folder), keep_text=F.lit(False)),
         lambda: _parsed_once(read_rating_delivery(spark, ratings_folder), keep_text=~_is_ok()),
     )
@@ -118,35 +99,31 @@ def refresh_from_delivery(
     bad_files = {name: delivery.rejected_files for name, delivery in deliveries.items()}
     bad_records = {name: rejected_records(read[name]) for name in ("infobox", "ratings")}
 
-    tables = build_film_tables(_usable_rows(**read))
-    quarantine = tables.pop("catalog_quarantine")
-    report = _count_rows(
-        rows_read=read,
-        files_rejected=bad_files,
-        rows_rejected=bad_records | {"catalog": quarantine},
-        rows_written=tables,
-    )
-    rejects = {
-        "rejected_files": _stack(bad_files),
-        "rejected_records": _stack(bad_records),
-        "catalog_quarantine": quarantine,
-    }
-    target.replace_all(tables | rejects)
-    target.replace("load_report", report)
+    tables = build_film_tables(spark, _usable_rows(**read))
+    rejects = {"rejected_files": _stack(bad_files), "rejected_records": _stack(bad_records)}
+    with target.step() as step:
+        written = replace_film_tables(step, tables | rejects)
+        report = _count_rows(
+            rows_read=read,
+            files_rejected=bad_files,
+            rows_rejected=bad_records | {"catalog": written["catalog_quarantine"]},
+            rows_written={name: written[name] for name in RESULT_TABLES},
+        )
+        step.replace("load_report", report)
     return target.read("load_report")
 
 
 def _parsed_once(delivery: Delivery, keep_text: Column) -> Delivery:
     records = delivery.records.withColumn("text", F.when(keep_text, F.col("text")))
-    return Delivery(materialize(records), materialize(delivery.rejected_files))
+    return Delivery(materialize(records), delivery.rejected_files)
 
 
 def _usable_rows(infobox: DataFrame, catalog: DataFrame, ratings: DataFrame) -> Sources:
     place = F.struct("file", "seq_no")
     return Sources(
-        records=delivered_records(infobox.where(_is_ok())),
-        catalog=catalog.select(place.alias("row_no"), *CATALOG_COLUMNS),
-        ratings=ratings.where(_is_ok()).select(*RATING_COLUMNS),
+        records=lambda: delivered_records(infobox.where(_is_ok())),
+        catalog=lambda: catalog.select(place.alias("row_no"), *CATALOG_COLUMNS),
+        ratings=lambda: ratings.where(_is_ok()).select(*RATING_COLUMNS),
     )
 
 

@@ -19,16 +19,17 @@ from filmloom.sources.stores import ParquetStore, Store
 
 
 def first_load(sources: Sources, target: Store) -> None:
-    """Create `movies`, then append the ratings, unchanged, to `ratings_raw`.
+    """Create `movies` and append the ratings, unchanged, to `ratings_raw`, in one step.
 
-    If `movies` exists, this raises TableExistsError and changes nothing: going on would store every
-    rating twice. After a stop between the two writes, append the ratings with `target.append`.
+    A run that fails or stops changes neither table, and can simply be repeated. If `movies` exists,
+    this raises TableExistsError: going on would store every rating twice.
     """
-    if target.exists("movies"):
-        raise TableExistsError("table movies already exists, so the first load has been done")
-    pairs = clean_and_match(sources.records, sources.catalog, ["release_date", *RECONCILED_FIELDS])
-    target.create("movies", reconcile_movies(drop_date_conflicts(pairs)))
-    target.append("ratings_raw", sources.ratings)
+    with target.step() as step:
+        target.refuse_existing("movies")
+        ratings, fields = sources.ratings, ["release_date", *RECONCILED_FIELDS]
+        pairs = clean_and_match(sources.records, sources.catalog, fields)
+        step.replace("movies", reconcile_movies(drop_date_conflicts(pairs)))
+        step.append("ratings_raw", ratings)
 
 
 def first_load_with_raw_ratings(

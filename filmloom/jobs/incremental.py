@@ -1,91 +1,159 @@
-"""Keeping the three result tables current from uploads that hold only new rows."""
+"""Keeping the result tables of a refresh current from uploads that hold only new rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.jobs.refresh import Sources
+from filmloom.jobs.rating_uploads import RawRatings
+from filmloom.jobs.refresh import (
+    FILM_TABLES,
+    Sources,
+    as_stored,
+    build_film_tables,
+    replace_film_tables,
+)
 from filmloom.jobs.uploads import UploadTarget
-from filmloom.operators.joins import Salting, join_on_keys, salted_join
+from filmloom.operators.joins import Salting, join_on_keys
+from filmloom.operators.records import parse_records
 from filmloom.plans.catalog import clean_catalog, quarantined_rows
 from filmloom.plans.infoboxes import clean_infoboxes
 from filmloom.plans.movies import (
+    MOVIE_COLUMNS,
     RECONCILED_FIELDS,
     attach_counts_to_stored,
     match_sources,
     reconcile_movies,
+    waiting_rows,
 )
 from filmloom.plans.queries import read_records
-from filmloom.plans.ratings import add_ratings_tables, half_step_view, ratings_table
-from filmloom.session import in_parallel
-from filmloom.sources.ledger import APPENDED, REPLACED, Step
-from filmloom.sources.tables import read_table
+from filmloom.plans.ratings import STORED_KEY, add_ratings_tables, half_step_view, ratings_table
+from filmloom.session import in_parallel, small_frame
+from filmloom.sources.csv_files import scan_csv
+from filmloom.sources.json_files import scan_json_records
+from filmloom.sources.rating_files import scan_ratings
+from filmloom.sources.stores import ParquetStore, Step
+from filmloom.sources.tables import CATALOG_COLUMNS, read_table, table_schema
 
 
 class FilmTables(UploadTarget):
     """`movies`, `ratings` and `movies_w_ratings`, fed with infobox records, catalogue and ratings.
 
-    They equal a full refresh over everything received, except that no infobox key is pruned. No
-    earlier source row is parsed or counted again: `infobox_films` keeps each film's earliest
-    infobox, and `waiting_rows` the catalogue rows whose infobox has not come yet.
+    They start from a full refresh or from `load`, and then equal a refresh over everything
+    received, except that no further infobox key is pruned. No earlier source row is parsed or
+    counted again, and only the files that hold a film of the upload are written again.
     """
 
-    TABLES = {
-        "infobox_films": APPENDED,
-        "movies": APPENDED,
-        "catalog_quarantine": APPENDED,
-        "waiting_rows": REPLACED,
-        "ratings": REPLACED,
-        "movies_w_ratings": REPLACED,
-    }
+    NAME = FILM_TABLES
     ORDER_MATTERS = True
 
+    def _load(self, step: Step, records: DataFrame, catalog: DataFrame, ratings: DataFrame) -> None:
+        sources = Sources(lambda: records, lambda: catalog, lambda: ratings)
+        replace_film_tables(step, build_film_tables(self.tables.spark, sources, prune=False))
+
     def _take_in(
         self, step: Step, records: DataFrame, catalog: DataFrame, ratings: DataFrame
     ) -> None:
-        # Files and tables number their rows differently, and a target may be fed from both.
-        catalog = catalog.withColumn("row_no", F.col("row_no").cast("string"))
-        films, rows, counts, _ = in_parallel(
-            self.tables.spark,
-            lambda: _all_films(step, records),
-            lambda: _rows_to_match(step, catalog),
-            lambda: _all_counts(step, ratings),
-            lambda: step.write("catalog_quarantine", quarantined_rows(catalog)),
-        )
-        salting = Salting.measure(rows, "imdb_id")
-        waiting = salted_join(
-            rows,
-            films,
-            ["imdb_id"],
-            "left_anti",
-            spread_by="row_no",
-            salting=salting,
-            null_safe=True,
+        spark, catalog = self.tables.spark, as_stored(catalog)
+        movies, counts, _ = in_parallel(
+            spark,
+            lambda: _add_movies(step, records, clean_catalog(catalog)),
+            lambda: step.hold(ratings_table(ratings)),
+            lambda: step.append("catalog_quarantine", quarantined_rows(catalog)),
         )
-        added, _ = in_parallel(
-            self.tables.spark,
-            lambda: step.write("movies", reconcile_movies(match_sources(films, rows, salting))),
-            lambda: step.write("waiting_rows", waiting),
-        )
-        movies = step.before("movies", added).unionByName(added)
-        step.write("movies_w_ratings", attach_counts_to_stored(movies, counts))
-
-
-def _all_films(step: Step, records: DataFrame) -> DataFrame:
+        if set(counts.columns) <= set(step.before("ratings", counts).columns):
+            in_parallel(
+                spark, lambda: _add_counts(step, counts), lambda: _show_counts(step, movies, counts)
+            )
+        else:
+            _add_rating_columns(step, movies, counts)
+
+
+def add_upload_files(
+    infobox_path: str | None,
+    catalog_path: str | None,
+    ratings_path: str | None,
+    target: ParquetStore,
+    *,
+    upload_no: int | None = None,
+    json_lines: bool = False,
+) -> list[int]:
+    """Add uploads to the tables of a refresh and to `ratings_raw`; return the new ones' numbers.
+
+    The sources are like those of a refresh, and None for one that the upload lacks. Without an
+    `upload_no`, each file takes its number from a folder named `upload_no=<number>` above it. The
+    columns are checked first, all tables change together, and an upload counts only once.
+    """
+    spark = target.spark
+
+    def number(file: str) -> Column:
+        named = F.regexp_extract(file, r"/upload_no=(-?\d+)/", 1).try_cast("bigint")
+        missing = F.raise_error(F.concat(file, F.lit(" has no upload number")))
+        return F.coalesce(F.lit(upload_no).cast("bigint"), named, missing).alias("upload_no")
+
+    def open_records() -> DataFrame:
+        if not infobox_path:
+            return parse_records(small_frame(spark, [], table_schema("infobox_uploads")))
+        records = scan_json_records(spark, infobox_path, json_lines)
+        return records.select("*", number("record_no.file"))
+
+    def open_catalog() -> DataFrame:
+        if not catalog_path:
+            return small_frame(spark, [], table_schema("catalog_uploads"))
+        return scan_csv(spark, catalog_path, CATALOG_COLUMNS).select("*", number("row_no.file"))
+
+    def open_ratings() -> DataFrame:
+        if not ratings_path:
+            return small_frame(spark, [], table_schema("rating_uploads"))
+        return scan_ratings(spark, ratings_path, number("_metadata.file_path"))
+
+    records, catalog, ratings = in_parallel(spark, open_records, open_catalog, open_ratings)
+    with target.step() as step:
+        ratings = step.hold(ratings)
+        to_films = FilmTables(spark, target.root).apply_in(step, records, catalog, ratings)
+        return sorted({*to_films, *RawRatings(spark, target.root).apply_in(step, ratings)})
+
+
+def _add_movies(step: Step, records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Pair the new rows with all films, and the new films with the rows that waited for them."""
     order = ["upload_no", "record_no"]
-    films = clean_infoboxes(records, RECONCILED_FIELDS, order, prune=False).drop(*order)
-    known = step.before("infobox_films", films)
-    new = join_on_keys(films, known, ["imdb_id"], "left_anti", null_safe=True)
-    return known.unionByName(step.write("infobox_films", new))
-
-
-def _rows_to_match(step: Step, catalog: DataFrame) -> DataFrame:
-    rows = clean_catalog(catalog)
-    return rows.unionByName(step.before("waiting_rows", rows))
-
-
-def _all_counts(step: Step, ratings: DataFrame) -> DataFrame:
-    added = ratings_table(ratings)
-    return step.write("ratings", add_ratings_tables(step.before("ratings", added), added))
+    cleaned = clean_infoboxes(records, RECONCILED_FIELDS, order, prune=False)
+    offered = step.hold(cleaned.drop(*order))
+    ids = offered.select("imdb_id")
+    known, waited = in_parallel(
+        records.sparkSession,
+        lambda: step.hold(step.look_up("infobox_films", ids.union(catalog[["imdb_id"]]), offered)),
+        lambda: step.take_out("waiting_rows", ids, catalog),
+    )
+    new = join_on_keys(offered, known, ["imdb_id"], "left_anti", null_safe=True)
+    films, rows = known.unionByName(step.append("infobox_films", new)), catalog.unionByName(waited)
+    salting = Salting.measure(rows, "imdb_id")
+    movies, _ = in_parallel(
+        records.sparkSession,
+        lambda: step.append("movies", reconcile_movies(match_sources(films, rows, salting))),
+        lambda: step.append("waiting_rows", waiting_rows(films, rows, salting)),
+    )
+    return movies
+
+
+def _add_counts(step: Step, counts: DataFrame) -> None:
+    stale = step.take_out("ratings", counts.select(STORED_KEY), counts)
+    step.append("ratings", add_ratings_tables(stale, counts))
+
+
+def _show_counts(step: Step, added_movies: DataFrame, counts: DataFrame) -> None:
+    """Give the new movies, and the stored ones that were rated again, their counts."""
+    rated_ids = counts.select(F.col(STORED_KEY).alias("kaggle_id"))
+    stale = step.take_out("movies_w_ratings", rated_ids, added_movies).select(*MOVIE_COLUMNS)
+    movies = added_movies.unionByName(stale)
+    stored = step.look_up("ratings", movies.select(F.col("kaggle_id").alias(STORED_KEY)), counts)
+    rated = attach_counts_to_stored(movies, add_ratings_tables(stored, counts))
+    step.append("movies_w_ratings", rated)
+
+
+def _add_rating_columns(step: Step, added_movies: DataFrame, counts: DataFrame) -> None:
+    """A rating value that is new needs a column in every file of both tables."""
+    counts = step.replace("ratings", add_ratings_tables(step.before("ratings", counts), counts))
+    movies = step.before("movies", added_movies).unionByName(added_movies)
+    step.replace("movies_w_ratings", attach_counts_to_stored(movies, counts))
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -2,29 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filmloom.errors import SchemaError
 from filmloom.jobs.uploads import UploadTarget
 from filmloom.operators.profiling import SKETCH_BITS
 from filmloom.plans.ratings import HALF_STEP_COLUMNS, rating_counts
-from filmloom.session import small_frame
-from filmloom.sources.buckets import bucket_count
-from filmloom.sources.ledger import APPENDED, REPLACED, Layout, Step
-from filmloom.sources.tables import RATING_TYPES, read_table
+from filmloom.session import lasting_partitions, small_frame
+from filmloom.sources.buckets import Buckets
+from filmloom.sources.stores import Step
+from filmloom.sources.tables import RATING_TYPES, read_table, table_schema
 
 
 class RawRatings(UploadTarget):
-    """`ratings_raw`: every row as it came, with its `upload_no`. Earlier rows are never touched."""
+    """`ratings_raw`: every row as it came. Earlier rows are never touched.
 
-    TABLES = {"ratings_raw": APPENDED}
+    Uploads continue the table whichever load created it, and create it if none has.
+    """
+
+    NAME = "ratings_raw"
+
+    def apply_in(self, step: Step, *uploads: DataFrame) -> list[int]:
+        step.notes.setdefault(self.NAME, {})
+        return super().apply_in(step, *uploads)
 
     def ledger(self) -> DataFrame:
         """Per upload: the rows that it added, and the table's size once it was in."""
-        applied = self.tables.applied
-        size, entries = applied.pop(None) or 0, []
-        for upload_no, appended in applied.items():
-            size += appended
-            entries.append((upload_no, appended, size))
+        entries = self.tables.notes().get(self.NAME, {}).get("sizes", [])
         schema = "upload_no bigint, appended_rows bigint, stored_rows bigint"
         return small_frame(self.tables.spark, entries, schema)
 
@@ -32,50 +36,84 @@ class RawRatings(UploadTarget):
         expected = {"upload_no": "bigint", **RATING_TYPES}
         if dict(ratings.dtypes) != expected:
             raise SchemaError(f"ratings must have the columns {expected}, not {ratings.dtypes}")
-        stored = step.write("ratings_raw", ratings.select(*expected))
-        step.row_counts.update(stored.groupBy("upload_no").count().collect())
+        step.append("ratings_raw", ratings.select(*RATING_TYPES))
+        size = step.before("ratings_raw", ratings).count()
+        per_upload = ratings.dropna(subset="upload_no").groupBy("upload_no").count()
+        for upload_no, appended in sorted(per_upload.collect()):
+            size += appended
+            step.notes[self.NAME].setdefault("sizes", []).append([upload_no, appended, size])
 
 
 class RatingCounts(UploadTarget):
     """`rating_counts`: the ten counts of each film, and the last upload that rated it."""
 
-    TABLES = {"rating_counts": REPLACED}
+    NAME = "rating_counts"
 
     def _take_in(self, step: Step, ratings: DataFrame) -> None:
-        added = rating_counts(ratings, F.max("upload_no").alias("last_upload_no"))
-        both = step.before("rating_counts", added).unionByName(added)
+        added = step.hold(rating_counts(ratings, F.max("upload_no").alias("last_upload_no")))
+        both = step.take_out("rating_counts", added.select("movie_id"), added).unionByName(added)
         merged = both.groupBy("movie_id").agg(
             *(F.sum(name).alias(name) for name in HALF_STEP_COLUMNS),
             F.max("last_upload_no").alias("last_upload_no"),
         )
-        step.write("rating_counts", merged)
+        step.append("rating_counts", merged)
 
 
 class LatestRatings(UploadTarget):
-    """`latest_ratings`: each user's newest rating of each film; within one second, the higher.
+    """Each user's newest rating of each film; within one second, the higher.
 
-    The table is as large as the ratings. It is bucketed by its key, so a merge shuffles only the
-    upload.
+    The result is as large as the ratings, and an upload touches every part of it. So a step only
+    appends its own winners to `rating_versions`, and `latest` picks among them on reading. The
+    table is bucketed by its key, so that needs no shuffle. Every `steps_per_compaction` steps the
+    versions that lost are dropped.
     """
 
+    NAME = "rating_versions"
     KEYS = ("user_id", "movie_id")
-    TABLES = {"latest_ratings": Layout(appended=False, bucket_by=KEYS)}
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        buckets: int | None = None,
+        steps_per_compaction: int = 12,
+    ):
+        """`buckets` counts for a new table only, and is by default one per shuffle task."""
+        super().__init__(spark, root)
+        self._new_buckets = buckets or lasting_partitions(spark)
+        self._steps_per_compaction = steps_per_compaction
+
+    def latest(self) -> DataFrame:
+        """One row per user and film."""
+        spark, schema = self.tables.spark, table_schema("film_ratings")
+        if not self.tables.exists(self.NAME):
+            return small_frame(spark, [], schema)
+        buckets = Buckets(self.KEYS, self.tables.notes()[self.NAME]["buckets"])
+        versions = buckets.read(spark, self.tables.folder(self.NAME), StructType.fromDDL(schema))
+        return self._winners(versions)
 
     def _take_in(self, step: Step, ratings: DataFrame) -> None:
-        version = F.struct("rated_epoch", "rating")
-        usable = ratings.dropna(subset=[*self.KEYS, "rating"])
-        stored = step.before("latest_ratings", usable.drop("upload_no"))
-        offered = usable.groupBy(*self.KEYS).agg(F.max(version).alias("last"))
-        in_buckets = offered.repartition(bucket_count(stored, self.KEYS), *self.KEYS)
-        both = stored.join(in_buckets, list(self.KEYS), "full")
-        latest = both.withColumn("last", F.greatest("last", version))
-        step.write("latest_ratings", latest.select(*self.KEYS, "last.rating", "last.rated_epoch"))
+        notes = step.notes[self.NAME]
+        buckets = Buckets(self.KEYS, notes.setdefault("buckets", self._new_buckets))
+        notes["steps"] = notes.get("steps", -1) + 1
+        added = self._winners(ratings.dropna(subset=[*self.KEYS, "rating"]))
+        if notes["steps"] < self._steps_per_compaction:
+            step.append(self.NAME, added, buckets)
+        else:
+            notes["steps"] = 0
+            both = step.before(self.NAME, added, buckets).unionByName(buckets.deal(added))
+            step.replace(self.NAME, self._winners(both), buckets)
+
+    def _winners(self, ratings: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("rated_epoch", "rating"))
+        last = ratings.groupBy(*self.KEYS).agg(newest.alias("last"))
+        return last.select(*self.KEYS, "last.rating", "last.rated_epoch")
 
 
 class RaterSketches(UploadTarget):
     """`rater_sketches`: each film's row count and a HyperLogLog sketch (16 KB at most) of users."""
 
-    TABLES = {"rater_sketches": REPLACED}
+    NAME = "rater_sketches"
 
     def estimates(self) -> DataFrame:
         """Each film's exact `row_count` and its estimated number of distinct raters."""
@@ -91,11 +129,11 @@ class RaterSketches(UploadTarget):
                 F.hll_sketch_agg("user_id", SKETCH_BITS).alias("raters"),
             )
         )
-        both = step.before("rater_sketches", added).unionByName(added)
+        both = step.take_out("rater_sketches", ratings.select("movie_id"), added).unionByName(added)
         merged = both.groupBy("movie_id").agg(
             F.sum("row_count").alias("row_count"), F.hll_union_agg("raters").alias("raters")
         )
-        step.write("rater_sketches", merged)
+        step.append("rater_sketches", merged)
 
 
 def append_rating_uploads(
@@ -114,7 +152,7 @@ def upsert_latest_ratings(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Merge the landed uploads into each user's latest rating of each film; return those."""
-    return _backfilled(LatestRatings(spark, target), data_dir).tables.read("latest_ratings")
+    return _backfilled(LatestRatings(spark, target), data_dir).latest()
 
 
 def approx_raters_per_film(

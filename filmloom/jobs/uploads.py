@@ -1,7 +1,7 @@
 """What all tables have in common that start from a first load and then take in uploads."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from itertools import batched
 from math import ceil
@@ -11,45 +11,49 @@ from pyspark.sql import functions as F
 
 from filmloom.errors import UploadOrderError
 from filmloom.session import scratch_folder
-from filmloom.sources.ledger import Layout, LedgeredTables, Step
+from filmloom.sources.stores import ParquetStore, Step
 
 
 class UploadTarget(ABC):
     """Stored tables that take in each upload exactly once, whatever is retried or sent again.
 
-    A subclass names its tables and says how one step changes them. The first load is a step like
-    any other, whose rows have a null `upload_no`.
+    A subclass says how one step changes its tables, and keeps its notes under its `NAME`. The first
+    load is a step like any other, whose rows have a null `upload_no`.
     """
 
-    TABLES: Mapping[str, Layout]
+    NAME: str
     ORDER_MATTERS = False
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         """Open the tables under `root`, or start new ones in a scratch folder."""
-        root = root or scratch_folder(spark, "uploads")
-        self.tables = LedgeredTables(spark, root, self.TABLES)
+        self.tables = ParquetStore(spark, root or scratch_folder(spark, "uploads"))
 
     def load(self, *sources: DataFrame) -> None:
         """Build the tables from the first load, unless that has been done."""
-        if not self.tables.steps:
-            no_upload = F.lit(None).cast("bigint").alias("upload_no")
-            with self.tables.step([None]) as step:
-                self._take_in(step, *(source.select(no_upload, "*") for source in sources))
+        with self.tables.step() as step:
+            if self.NAME not in step.notes:
+                step.notes[self.NAME] = {}
+                self._load(step, *sources)
 
     def apply(self, *uploads: DataFrame) -> list[int]:
         """Take in, as one step, those of the offered uploads that are new; return their numbers.
 
         An upload must be offered whole: once its number is in the ledger, it is never read again.
         """
-        if not self.tables.steps:
+        with self.tables.step() as step:
+            return self.apply_in(step, *uploads)
+
+    def apply_in(self, step: Step, *uploads: DataFrame) -> list[int]:
+        """The same as part of a step that also changes other tables under the same root."""
+        if self.NAME not in step.notes:
             raise UploadOrderError("uploads need a first load to be applied to")
-        applied = self.tables.applied.keys() - {None}
-        pending = [number for number in upload_numbers(uploads) if number not in applied]
+        applied = step.notes[self.NAME].setdefault("uploads", [])
+        pending = sorted(set(upload_numbers(uploads)) - set(applied))
         if self.ORDER_MATTERS and pending and applied and pending[0] < max(applied):
             raise UploadOrderError(f"upload {pending[0]} comes after upload {max(applied)}")
         if pending:
-            with self.tables.step(pending) as step:
-                self._take_in(step, *_only(uploads, pending))
+            applied += pending
+            self._take_in(step, *_only(uploads, pending))
         return pending
 
     def backfill(
@@ -66,9 +70,13 @@ class UploadTarget(ABC):
             if self.apply(*_only(uploads, numbers[-1:])):
                 raise RuntimeError(f"upload {numbers[-1]} was taken in twice")
 
+    def _load(self, step: Step, *sources: DataFrame) -> None:
+        no_upload = F.lit(None).cast("bigint").alias("upload_no")
+        self._take_in(step, *(source.select(no_upload, "*") for source in sources))
+
     @abstractmethod
     def _take_in(self, step: Step, *rows: DataFrame) -> None:
-        """Write every table as it is to be once these rows, one frame per source, are in."""
+        """Change the tables so that these rows, one frame per source, are in."""
 
 
 def upload_numbers(uploads: Sequence[DataFrame]) -> list[int]:

@@ -110,6 +110,17 @@ def salted_join(
     return join_on_keys(spread, copies, [*on, SALT], how, null_safe).drop(SALT)
 
 
+def salted_both_ways(
+    left: DataFrame, right: DataFrame, on: str, *, spread_by: tuple[str, str]
+) -> DataFrame:
+    """An inner join in which either side may have hot keys, or both the same one."""
+    of_left, of_right = Salting.measure(left, on), Salting.measure(right, on)
+    left = of_left.spread(left, spread_by[0]).withColumnRenamed(SALT, "_left_salt")
+    right = of_left.replicate(right).withColumnRenamed(SALT, "_left_salt")
+    left, right = of_right.replicate(left), of_right.spread(right, spread_by[1])
+    return left.join(right, [on, "_left_salt", SALT]).drop("_left_salt", SALT)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -5,11 +5,11 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.functions.casts import field_problem, null_if_missing, read_as
+from filmloom.functions.casts import field_problem, is_missing, null_if_missing, read_as
 from filmloom.functions.cells import flatten_list, is_filled
 from filmloom.functions.dates import calendar_date, extract_date
 from filmloom.functions.durations import total_minutes
-from filmloom.functions.generators import struct_of
+from filmloom.functions.generators import evaluated_once, struct_of
 from filmloom.functions.money import dollars, extract_money
 from filmloom.functions.names import column
 
@@ -48,16 +48,20 @@ def cast_lenient(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def cast_strict(df: DataFrame, types: Mapping[str, str], source: Column) -> DataFrame:
     """Give text columns their types. A missing field becomes null.
 
-    A field that Spark cannot cast fails the query, naming its column and `source`.
+    An unreadable field fails the query, naming its column and `source`, whichever of the typed
+    columns the query uses.
     """
-    typed = {}
-    for name, kind in types.items():
-        text = null_if_missing(column(name))
-        message = F.format_string(f"%s: column {name} holds '%s', which is no {kind}", source, text)
-        typed[name] = F.coalesce(
-            text.try_cast(kind), F.when(F.isnotnull(text), F.raise_error(message))
-        )
-    return df.withColumns(typed)
+    typed = struct_of({name: read_as(column(name), kind) for name, kind in types.items()})
+    values = {name: F.col("_typed")[name] for name in types}
+
+    def fault(name: str) -> Column:
+        message = f"%s: column {name} holds '%s', which is no {types[name]}"
+        is_unreadable = F.isnull(values[name]) & ~is_missing(column(name))
+        return F.when(is_unreadable, F.raise_error(F.format_string(message, source, column(name))))
+
+    is_sound = F.isnull(F.coalesce(*map(fault, types)))
+    checked = {name: F.when(is_sound, value) for name, value in values.items()}
+    return df.withColumn("_typed", evaluated_once(typed)).withColumns(checked).drop("_typed")
 
 
 def type_failures(types: Mapping[str, str], required: Collection[str] = ()) -> Column:

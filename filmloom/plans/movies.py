@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from filmloom.operators.aggregates import dedupe_keep_first
 from filmloom.operators.columns import fill_nulls, fill_sentinel, select_columns
 from filmloom.operators.filters import drop_where
-from filmloom.operators.joins import Salting, join_inner_suffixed, join_left_lookup
+from filmloom.operators.joins import Salting, join_inner_suffixed, join_left_lookup, salted_join
 from filmloom.operators.normalize import null_missing
 from filmloom.plans.catalog import clean_catalog
 from filmloom.plans.infoboxes import FIELDS, clean_infoboxes
@@ -116,11 +116,24 @@ def clean_and_match(
         records.sparkSession,
         lambda: clean_infoboxes(records, fields),
         lambda: clean_catalog(catalog_rows),
-        lambda: Salting.measure(null_missing(catalog_rows, ["imdb_id"]), "imdb_id"),
+        lambda: imdb_salting(catalog_rows),
     )
     return match_sources(films, catalog, salting)
 
 
+def waiting_rows(films: DataFrame, catalog: DataFrame, salting: Salting) -> DataFrame:
+    """The catalogue rows for which `match_sources` finds no film."""
+    return salted_join(
+        catalog,
+        films,
+        ["imdb_id"],
+        "left_anti",
+        spread_by="row_no",
+        salting=salting,
+        null_safe=True,
+    )
+
+
 def has_date_conflict() -> Column:
     """Whether a pair joins a recent infobox to a much older catalogue film."""
     return (F.col("release_date_wiki") > RECENT_AFTER) & (F.col("release_date_kaggle") < OLD_BEFORE)
@@ -147,6 +160,11 @@ def reconcile_movies(pairs: DataFrame) -> DataFrame:
     return select_columns(reconcile(pairs), MOVIE_COLUMNS)
 
 
+def imdb_salting(catalog_rows: DataFrame) -> Salting:
+    """The hot values of `imdb_id`, from the one raw column."""
+    return Salting.measure(null_missing(catalog_rows, ["imdb_id"]), "imdb_id")
+
+
 def id_salting(catalog_rows: DataFrame) -> Salting:
     """The hot values of `kaggle_id`, from the one raw column rather than from the matched pairs."""
     ids = catalog_rows.select(F.col("id").try_cast("bigint").alias("kaggle_id"))

@@ -1,10 +1,11 @@
 """The Spark session and the shared scratch space that jobs cut their lineage in."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # A row's place in its stored file. It tells repeated rows apart, and is the same in every attempt.
@@ -70,7 +73,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def lasting_partitions(spark: SparkSession) -> int:
-    """The number of partitions for stream state, buckets and caches, which Spark never merges.
+    """The number of partitions for buckets and caches, which Spark never merges.
 
     On a single machine, more of them than cores would only add overhead.
     """
@@ -80,23 +83,29 @@ def lasting_partitions(spark: SparkSession) -> int:
 
 def qualified(spark: SparkSession, location: str) -> str:
     """A path with its file system spelled out, so that every process takes it to mean the same."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.makeQualified(path).toString()
 
 
-def has_data(spark: SparkSession, folder: str) -> bool:
-    """Whether `folder` holds anything besides the hidden files that a failed write leaves."""
-    file_system, path = _locate(spark, folder)
-    return file_system.exists(path) and any(
-        not entry.getPath().getName().startswith(("_", "."))
-        for entry in file_system.listStatus(path)
-    )
+def has_data(spark: SparkSession, location: str) -> bool:
+    """Whether a path holds anything besides the hidden files that a failed write leaves."""
+    return next(visible_names(spark, location), None) is not None
+
+
+def visible_names(spark: SparkSession, location: str) -> Iterator[str]:
+    """The names in a folder that Spark does not hide, as they are listed. None if it is missing."""
+    file_system, path = locate(spark, location)
+    if file_system.exists(path):
+        listing = file_system.listStatusIterator(path)
+        while listing.hasNext():
+            if not (name := listing.next().getPath().getName()).startswith(("_", ".")):
+                yield name
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach. It lasts until the application ends."""
     folder = f"{_shared_root(spark)}/filmloom-{purpose}-{uuid.uuid4().hex}"
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
@@ -104,7 +113,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
     """Save a small file where every executor can reach it, and return its path."""
-    file_system, path = _locate(spark, f"{scratch_folder(spark, 'file')}/{name}")
+    file_system, path = locate(spark, f"{scratch_folder(spark, 'file')}/{name}")
     with closing(file_system.create(path)) as stream:
         stream.write(content)
     return path.toString()
@@ -116,10 +125,25 @@ def materialize(df: DataFrame) -> DataFrame:
     The table outlives any executor. Unlike a checkpoint, it also lets later plans prune columns
     and choose joins by its real size.
     """
-    spark = df.sparkSession
-    folder = scratch_folder(spark, "stage")
-    df.write.parquet(folder, mode="append")
-    return spark.read.schema(df.schema).parquet(folder)
+    return _stored(df, scratch_folder(df.sparkSession, "stage"))
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` whose scratch tables are removed at the end of the block.
+
+    Work that repeats for as long as the application runs, like a stream's batches, needs this.
+    """
+    with ExitStack() as made:
+
+        def hold(df: DataFrame) -> DataFrame:
+            folder = scratch_folder(df.sparkSession, "held")
+            file_system, path = locate(df.sparkSession, folder)
+            made.callback(file_system.cancelDeleteOnExit, path)
+            made.callback(file_system.delete, path, True)
+            return _stored(df, folder)
+
+        yield hold
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -129,6 +153,11 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder, mode="append")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
@@ -136,9 +165,11 @@ def _shared_root(spark: SparkSession) -> str:
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="filmloom-"))
         root = spark.sparkContext.getCheckpointDir()
+        logger.info("%s is not set; this local session uses %s", CHECKPOINT_DIR, root)
     return qualified(spark, root)
 
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+def locate(spark: SparkSession, location: str) -> tuple:
+    """Hadoop's file system and path for a location."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -7,41 +7,39 @@ just long enough to be written or resolved; dropping the entry leaves the files
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-
-from filmloom.session import lasting_partitions
-
-# The number of buckets travels in the metadata of the first key column.
-_BUCKETS = "buckets"
-
-
-def bucket_count(table: DataFrame, keys: Sequence[str]) -> int:
-    """The number of buckets that a table has or, if it is not stored yet, is going to have."""
-    return table.schema[keys[0]].metadata.get(_BUCKETS) or lasting_partitions(table.sparkSession)
-
-
-def write_buckets(df: DataFrame, folder: str, keys: Sequence[str], count: int) -> None:
-    """Replace the folder's rows. If `df` is partitioned like the buckets, each gets one file."""
-    df = df.withMetadata(keys[0], {_BUCKETS: count})
-    # A bucketed write of no rows leaves no file to take the schema from.
-    df.limit(0).write.parquet(f"{folder}/schema", mode="overwrite")
-    with _catalog_entry(df.sparkSession) as name:
-        writer = df.write.bucketBy(count, *keys)
-        writer.saveAsTable(name, "parquet", mode="overwrite", path=f"{folder}/rows")
-
-
-def read_buckets(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
-    """A scan of what `write_buckets` stored that knows how its rows are partitioned."""
-    shape = spark.read.parquet(f"{folder}/schema")
-    with _catalog_entry(spark) as name:
-        spark.sql(
-            f"CREATE TABLE {name} ({shape.schema.toDDL()}) USING parquet"
-            f" CLUSTERED BY ({', '.join(keys)}) INTO {bucket_count(shape, keys)} BUCKETS"
-            " LOCATION :rows",
-            {"rows": f"{folder}/rows"},
-        )
-        return spark.table(name).withMetadata(keys[0], shape.schema[keys[0]].metadata)
+from pyspark.sql.types import StructType
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """The keys of a table's buckets and their number, which must stay the same for its life."""
+
+    keys: Sequence[str]
+    count: int
+
+    def deal(self, df: DataFrame) -> DataFrame:
+        """Shuffle rows so that each lies with its bucket."""
+        return df.repartition(self.count, *self.keys)
+
+    def write(self, df: DataFrame, folder: str) -> None:
+        """Write a new folder with one sorted run for each bucket that has rows."""
+        with _catalog_entry(df.sparkSession) as name:
+            writer = self.deal(df).write.bucketBy(self.count, *self.keys).sortBy(*self.keys)
+            writer.saveAsTable(name, "parquet", path=folder)
+
+    def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+        """A scan of any number of such runs that knows how its rows are partitioned."""
+        with _catalog_entry(spark) as name:
+            spark.sql(
+                f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet"
+                f" CLUSTERED BY ({', '.join(self.keys)}) INTO {self.count} BUCKETS"
+                " LOCATION :folder",
+                {"folder": folder},
+            )
+            return spark.table(name)
 
 
 @contextmanager

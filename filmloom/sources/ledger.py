@@ -1,118 +1,106 @@
-"""Parquet tables that take in numbered inputs, such as uploads or stream batches, exactly once.
+"""Switching a folder's tables to newly written files together, and remembering what is in them.
 
-Each step writes to folders that readers do not look at yet, and then adds its entry to a small
-ledger table. A run that stops before that entry has changed nothing; the next one writes the same
-folders again. There must be one writer at a time.
+A step writes below `_staged`, where no reader looks. One rename then makes its entry the pending
+one, and from there on the step counts: its files are moved into the tables, and should that stop
+halfway, the next writer finishes it. What a step supersedes is kept below `_replaced`, which
+nothing reads. There must be one writer at a time.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from filmloom.session import small_frame
-from filmloom.sources.buckets import bucket_count, read_buckets, write_buckets
-from filmloom.sources.stores import ParquetStore
-
-HELD_ROWS = "held_rows"
-LEDGER = "ledger"
-LEDGER_SCHEMA = "step bigint, input_no bigint, row_count bigint"
-
-# A replaced table rotates through this many folders, so that a running reader keeps its files.
-VERSIONS_KEPT = 3
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Whether a step adds rows to a table or writes it anew, and the keys of any buckets."""
-
-    appended: bool
-    bucket_by: tuple[str, ...] = ()
-
-
-APPENDED = Layout(appended=True)
-REPLACED = Layout(appended=False)
-
-
-class LedgeredTables:
-    """Tables under one root that move forward together. Every step writes every one of them."""
-
-    def __init__(self, spark: SparkSession, root: str, layouts: Mapping[str, Layout]):
-        self.spark = spark
-        self.store = ParquetStore(spark, root)
-        self.layouts = layouts
-        self._entries = []
-        if self.store.exists(LEDGER):
-            self._entries = sorted(map(tuple, self.store.read(LEDGER, LEDGER_SCHEMA).collect()))
-
-    @property
-    def steps(self) -> int:
-        """The number of completed steps."""
-        return max((step + 1 for step, _, _ in self._entries), default=0)
-
-    @property
-    def applied(self) -> dict[int | None, int | None]:
-        """The inputs taken in so far, in order, each with the number of rows noted for it."""
-        return {input_no: row_count for _, input_no, row_count in self._entries}
-
-    def read(self, table: str) -> DataFrame:
-        """The table as of the last completed step."""
-        if not self.steps:
-            raise FileNotFoundError(f"nothing has been loaded into {self.store.root}")
-        layout = self.layouts[table]
-        steps = range(self.steps) if layout.appended else [self.steps - 1]
-        folders = [self.store.folder(self.part(table, step)) for step in steps]
-        if layout.bucket_by:
-            return read_buckets(self.spark, *folders, layout.bucket_by)
-        return self.spark.read.parquet(*folders)
-
-    def part(self, table: str, step: int) -> str:
-        """The folder, below the root, in which a step writes a table."""
-        if self.layouts[table].appended:
-            return f"{table}/step-{step}"
-        return f"{table}/version-{step % VERSIONS_KEPT}"
-
-    @contextmanager
-    def step(self, input_nos: Iterable[int | None]) -> Iterator["Step"]:
-        """Take in these inputs. Nothing written in the block counts unless it ends normally."""
-        step = Step(self, input_nos)
-        yield step
-        if step.written != self.layouts.keys():
-            raise ValueError(f"a step must write all of the tables {', '.join(self.layouts)}")
-        entries = [(step.number, input_no, rows) for input_no, rows in step.row_counts.items()]
-        # A single file appears whole or not at all.
-        entry_file = small_frame(self.spark, entries, LEDGER_SCHEMA).coalesce(1)
-        entry_file.write.parquet(self.store.folder(LEDGER), mode="append")
-        self._entries += entries
-
-
-class Step:
-    """The writes of one step. Numbers put in `row_counts`, by input, are kept in the ledger."""
-
-    def __init__(self, tables: LedgeredTables, input_nos: Iterable[int | None]):
-        self._tables = tables
-        self.number = tables.steps
-        self.row_counts: dict[int | None, int | None] = dict.fromkeys(input_nos)
-        self.written: set[str] = set()
-
-    def before(self, table: str, like: DataFrame) -> DataFrame:
-        """The table as this step found it; before the first step, no rows shaped `like` these."""
-        return self._tables.read(table) if self.number else like.where(F.lit(False))
-
-    def write(self, table: str, df: DataFrame) -> DataFrame:
-        """Write this step's rows of a table, and return a scan of them."""
-        store, part = self._tables.store, self._tables.part(table, self.number)
-        if keys := self._tables.layouts[table].bucket_by:
-            write_buckets(df, store.folder(part), keys, bucket_count(self.before(table, df), keys))
-        else:
-            store.replace(part, df)
-        self.written.add(table)
-        return store.read(part, df.schema)
-
-    def hold(self, rows: DataFrame) -> DataFrame:
-        """Compute the step's input once, into a folder that the next step uses again."""
-        store = self._tables.store
-        store.replace(HELD_ROWS, rows)
-        return store.read(HELD_ROWS, rows.schema)
+import json
+import uuid
+import zlib
+from collections.abc import Iterator
+from contextlib import closing
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import SparkSession
+
+from filmloom.session import locate, visible_names
+
+# A step names the files that it supersedes by a short hash, so that the list has a fixed bound.
+FILE_SLOTS = 1 << 20
+
+_LAST, _PENDING = "_ledger.json", "_pending.json"
+
+
+@dataclass
+class Entry:
+    """One step: what it does to which tables, and the `notes` that jobs keep from step to step."""
+
+    number: int = 0
+    notes: dict = field(default_factory=dict)
+    attempt: str = field(default_factory=lambda: uuid.uuid4().hex)
+    replaced: list[str] = field(default_factory=list)
+    extended: list[str] = field(default_factory=list)
+    superseded_slots: dict[str, list[int]] = field(default_factory=dict)
+
+    def staged(self, name: str) -> str:
+        """Where, below the root, the step writes a table."""
+        return f"_staged/{self.attempt}/{name}"
+
+
+class Ledger:
+    """The last completed step of the tables under `root`. It does not grow with their history."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root = spark, root
+        self._files, _ = locate(spark, root)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+    def notes(self) -> dict:
+        """The notes of the last step that counts. Asking changes nothing."""
+        return (self._read(_PENDING) or self._read(_LAST) or Entry()).notes
+
+    def next_entry(self) -> Entry:
+        """An empty entry for the step after the last, which is first finished if it is pending."""
+        if pending := self._read(_PENDING):
+            self._switch(pending)
+        last = self._read(_LAST)
+        return Entry(last.number + 1, last.notes) if last else Entry()
+
+    def commit(self, entry: Entry) -> None:
+        """Make a step count, once all its files are written."""
+        with closing(self._files.create(self._path(entry.staged(_PENDING)))) as stream:
+            stream.write(json.dumps(asdict(entry)).encode())
+        self._move(entry.staged(_PENDING), _PENDING)
+        self._switch(entry)
+
+    def _switch(self, entry: Entry) -> None:
+        """Each move is made only if it is still to be made, so this can be run again."""
+        kept, prefix = f"_replaced/step-{entry.number}", f"step-{entry.number}-"
+        for table in entry.replaced:
+            if self._exists(entry.staged(table)):
+                self._move(table, f"{kept}/{table}")
+                self._move(entry.staged(table), table)
+        for table, listed in entry.superseded_slots.items():
+            slots = set(listed)
+            for name in self._data_files(table):
+                if zlib.crc32(name.encode()) % FILE_SLOTS in slots and not name.startswith(prefix):
+                    self._move(f"{table}/{name}", f"{kept}/{table}/{name}")
+        for table in entry.extended:
+            for name in self._data_files(entry.staged(table)):
+                self._move(f"{entry.staged(table)}/{name}", f"{table}/{prefix}{name}")
+        self._move(entry.staged(""), f"{kept}/_staged")
+        self._move(_LAST, f"{kept}/{_LAST}")
+        self._move(_PENDING, _LAST)
+
+    def _move(self, source: str, target: str) -> None:
+        if self._exists(source):
+            self._files.mkdirs(self._path(target).getParent())
+            if not self._files.rename(self._path(source), self._path(target)):
+                raise OSError(f"could not move {source} to {target} in {self._root}")
+
+    def _data_files(self, folder: str) -> Iterator[str]:
+        return visible_names(self._spark, f"{self._root}/{folder}")
+
+    def _read(self, name: str) -> Entry | None:
+        if not self._exists(name):
+            return None
+        with closing(self._files.open(self._path(name))) as stream:
+            return Entry(**json.loads(stream.readAllBytes()))
+
+    def _exists(self, name: str) -> bool:
+        return self._files.exists(self._path(name))
+
+    def _path(self, name: str):
+        return self._new_path(f"{self._root}/{name}")

@@ -1,188 +1,215 @@
-"""Targets for result tables. Both kinds replace, create, append and read in the same way."""
+"""Targets for result tables, which change in steps: all of a step's writes take effect, or none."""
 
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
+from pyspark.sql.types import StructType
 
 from filmloom.errors import SchemaError, TableExistsError, TableWriteError
-from filmloom.functions.names import quote
-from filmloom.session import has_data, in_parallel, is_local, qualified
+from filmloom.operators.joins import lookup_join
+from filmloom.session import STORED_ROW, has_data, in_parallel, qualified, temporary_tables
+from filmloom.sources.buckets import Buckets
+from filmloom.sources.ledger import FILE_SLOTS, Entry, Ledger
 
-MAX_BATCH_ROWS = 1_000_000
+# Unless the session bounds the rows of a file, it holds so many values at most. That bounds what
+# the change of one row makes a step write again.
+VALUES_PER_FILE = 8_000_000
 
-_SPARK_FAILURES = (PySparkException, Py4JJavaError)
+SMALL_FILE_BYTES = 1 << 20
 
+SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
-class ParquetStore:
-    """A folder with one Parquet folder per table."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = qualified(spark, root)
+class Store(ABC):
+    """What folders and databases have in common."""
 
-    def folder(self, table: str) -> str:
-        """Where the table lies."""
-        return f"{self.root}/{table}"
+    spark: SparkSession
 
+    @abstractmethod
     def exists(self, table: str) -> bool:
-        """Whether the table was written. What a failed first write leaves does not count."""
-        return has_data(self.spark, self.folder(table))
+        """Whether the table was written."""
 
-    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        """The stored rows. Giving their `schema` saves the job that would look it up."""
-        return self.spark.read.load(self.folder(table), "parquet", schema)
+    @abstractmethod
+    def read(self, table: str) -> DataFrame:
+        """The stored rows."""
+
+    @abstractmethod
+    def step(self) -> AbstractContextManager:
+        """A block in which each table can be given one `replace` or `append`.
+
+        The rows are written beside the tables, which change only if the block ends normally. Both
+        methods return a scan of the written rows, for use within the block.
+        """
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Write the table anew; no earlier row or column remains."""
-        self._write(table, df, "overwrite")
+        self.replace_all({table: df})
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables at the same time."""
-        in_parallel(self.spark, *(partial(self.replace, *table) for table in tables.items()))
+        """Replace several tables. If one write fails, all stay as they were."""
+        with self.step() as step:
+            in_parallel(self.spark, *(partial(step.replace, *table) for table in tables.items()))
 
     def create(self, table: str, df: DataFrame) -> None:
         """Write a new table, or refuse if it exists."""
-        if self.exists(table):
-            raise TableExistsError(f"table {table} already exists in {self.root}")
-        self._write(table, df, "append")
+        with self.step() as step:
+            self.refuse_existing(table)
+            step.replace(table, df)
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows, creating the table if needed. Other columns than the stored are refused."""
-        if self.exists(table):
-            require_same_columns(df, self.read(table), table)
-        self._write(table, df, "append")
-
-    def _write(self, table: str, df: DataFrame, mode: str) -> None:
-        try:
-            df.write.parquet(self.folder(table), mode=mode)
-        except _SPARK_FAILURES as failure:
-            raise TableWriteError(f"could not write table {table}") from failure
+        with self.step() as step:
+            step.append(table, df)
 
+    def refuse_existing(self, table: str) -> None:
+        """Fail if a table that must be created once is there."""
+        if self.exists(table):
+            raise TableExistsError(f"table {table} already exists")
 
-class JdbcStore:
-    """An SQL database. Nested columns are stored as JSON text, which every database can hold.
 
-    `properties` go to the JDBC connection: `user`, `password` and so on.
-    """
+class ParquetStore(Store):
+    """A folder with one plain Parquet folder per table, which any reader can open by its name."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        properties: Mapping[str, str] | None = None,
-        batch_rows: int = 10_000,
-        max_connections: int = 16,
-    ):
-        if not 0 < batch_rows <= MAX_BATCH_ROWS:
-            raise ValueError(f"batch_rows must lie between 1 and {MAX_BATCH_ROWS}")
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._url = url
-        self._options = {
-            **(properties or {}),
-            "url": url,
-            "batchsize": batch_rows,
-            "fetchsize": batch_rows,
-            "numPartitions": max_connections,
-        }
-
-    def exists(self, table: str) -> bool:
-        """Whether the table can be queried. If the database is out of reach, a write says so."""
-        try:
-            self.read(table)
-        except _SPARK_FAILURES:
-            return False
-        return True
-
-    def read(
-        self, table: str, list_columns: Sequence[str] = (), split_by: str | None = None
-    ) -> DataFrame:
-        """The stored rows, with lists of strings restored, fetched in ranges of `split_by`."""
-        reader = self.spark.read.format("jdbc").options(**self._options, dbtable=table)
-        if split_by:
-            dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url)
-            key = dialect.quoteIdentifier(split_by)
-            low, high = self._ask(f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}")
-            reader.options(partitionColumn=split_by, lowerBound=low or 0, upperBound=high or 0)
-        lists = {name: F.from_json(quote(name), "array<string>") for name in list_columns}
-        return reader.load().withColumns(lists)
-
-    def replace(self, table: str, df: DataFrame) -> None:
-        """Drop, recreate and fill the table; once more if a repeated task has doubled some rows."""
-        rows = df.count()
-        self._write(table, df, "overwrite")
-        if self._count(table) != rows:
-            self._write(table, df, "overwrite")
-            self._verify(table, rows)
-
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables, one after the other to keep within the connection limit."""
-        for table, df in tables.items():
-            self.replace(table, df)
-
-    def create(self, table: str, df: DataFrame) -> None:
-        """Create and fill a new table, or refuse if it exists."""
-        self._write(table, df, "errorifexists")
-        self._verify(table, df.count())
-
-    def append(self, table: str, df: DataFrame) -> None:
-        """Add rows, creating the table if needed."""
-        rows_before = self._count(table) if self.exists(table) else 0
-        self._write(table, df, "append")
-        self._verify(table, rows_before + df.count())
-
-    def _write(self, table: str, df: DataFrame, mode: str) -> None:
-        as_json = {
-            field.name: F.to_json(quote(field.name))
-            for field in df.schema
-            if isinstance(field.dataType, ArrayType | MapType | StructType | VariantType)
-        }
-        writer = df.withColumns(as_json).write.format("jdbc").options(**self._options)
-        try:
-            writer.save(dbtable=table, mode=mode)
-        except _SPARK_FAILURES as failure:
-            if mode == "errorifexists" and isinstance(failure, AnalysisException):
-                raise TableExistsError(f"table {table} already exists") from failure
-            raise TableWriteError(f"could not write table {table}") from failure
+        self.root = qualified(spark, root)
+        self._ledger = Ledger(spark, self.root)
 
-    def _ask(self, query: str) -> Row:
-        return self.spark.read.format("jdbc").load(**self._options, query=query).first()
+    def folder(self, table: str) -> str:
+        """Where the table lies."""
+        return f"{self.root}/{table}"
 
-    def _count(self, table: str) -> int:
-        return self._ask(f"SELECT COUNT(*) AS n FROM {table}")[0]
+    def exists(self, table: str) -> bool:
+        return has_data(self.spark, self.folder(table))
 
-    def _verify(self, table: str, expected: int) -> None:
-        """A task that loses its executor just after committing runs again and doubles its rows."""
-        if (stored := self._count(table)) != expected:
-            raise TableWriteError(f"table {table} holds {stored} rows instead of {expected}")
+    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
+        """The stored rows. Giving their `schema` saves the job that would look it up."""
+        return self.spark.read.load(self.folder(table), "parquet", schema)
 
+    def notes(self) -> dict:
+        """What the steps so far have noted."""
+        return self._ledger.notes()
+
+    @contextmanager
+    def step(self) -> Iterator["Step"]:
+        entry = self._ledger.next_entry()
+        with temporary_tables() as hold:
+            yield Step(self, entry, hold)
+        if unrevised := entry.superseded_slots.keys() - entry.extended:
+            raise ValueError(f"rows were taken out of {', '.join(unrevised)} and not put back")
+        if entry.replaced or entry.extended:
+            self._ledger.commit(entry)
+
+    def write_files(self, table: str, df: DataFrame, folder: str, buckets: Buckets | None) -> None:
+        """Write rows for a table to a new folder."""
+        bound = int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile"))
+        with naming_failures(table):
+            if buckets:
+                buckets.write(df, folder)
+            else:
+                rows_per_file = bound or VALUES_PER_FILE // len(df.columns)
+                df.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+
+
+class Step:
+    """The writes of one step to a `ParquetStore`.
+
+    Whatever a job puts in `notes` is kept if, and only if, the writes are. `hold` computes a frame
+    once, into a scratch table that lasts as long as the step.
+    """
 
-Store = ParquetStore | JdbcStore
+    def __init__(self, store: ParquetStore, entry: Entry, hold: Callable[[DataFrame], DataFrame]):
+        self._store, self._entry = store, entry
+        self.notes, self.hold = entry.notes, hold
+
+    def before(self, table: str, like: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+        """The table as this step found it or, if there is none, no rows shaped `like` these."""
+        if not self._store.exists(table):
+            return like.where(F.lit(False))
+        if buckets:
+            return buckets.read(like.sparkSession, self._store.folder(table), like.schema)
+        return self._store.read(table)
+
+    def look_up(self, table: str, keys: DataFrame, like: DataFrame) -> DataFrame:
+        """The rows `before` the step that have one of these keys, and rarely a few more.
+
+        A null key matches a null key. Unless the keys are very many, the table is not shuffled.
+        """
+        stored = self.before(table, like)
+        return self._with_keys(stored, keys) if self._store.exists(table) else stored
+
+    def take_out(self, table: str, keys: DataFrame, like: DataFrame) -> DataFrame:
+        """All rows of the files that hold one of these keys, for the step to revise and `append`.
+
+        Those files leave the table with the step, and the others are not written again.
+        """
+        stored = self.before(table, like)
+        if not self._store.exists(table):
+            return stored
+        return self._supersede(table, stored, self._with_keys(stored, keys, _slot()))
+
+    def merge_small_files(self, table: str) -> None:
+        """Write the rows of a table's small files again, in fewer."""
+        stored = self._store.read(table)
+        small = stored.where(F.col("_metadata.file_size") < SMALL_FILE_BYTES).select(_slot())
+        self.append(table, self._supersede(table, stored, small).hint("rebalance"))
+
+    def replace(self, table: str, df: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+        """Write the table anew."""
+        return self._stage(table, df, buckets, self._entry.replaced)
+
+    def append(self, table: str, df: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+        """Add rows to the table."""
+        if self._store.exists(table):
+            require_same_columns(df, self._store.read(table), table)
+        return self._stage(table, df, buckets, self._entry.extended)
+
+    def _stage(self, table: str, df: DataFrame, buckets: Buckets | None, done: list) -> DataFrame:
+        staged = self._entry.staged(table)
+        self._store.write_files(table, df, self._store.folder(staged), buckets)
+        done.append(table)
+        return self._store.read(staged, df.schema)
+
+    def _with_keys(self, stored: DataFrame, keys: DataFrame, *also: Column) -> DataFrame:
+        key_hash = F.xxhash64(*keys.columns).alias("_key")
+        wanted = self.hold(keys.select(key_hash).distinct())
+        rows = stored.select("*", *also, key_hash, F.col(STORED_ROW).alias("_row"))
+        found = lookup_join(rows, wanted, ["_key"], "left_semi", spread_by="_row")
+        return found.drop("_key", "_row")
+
+    def _supersede(self, table: str, stored: DataFrame, chosen: DataFrame) -> DataFrame:
+        slots = chosen.select("_slot").distinct().toArrow()["_slot"].to_pylist()
+        if not slots:
+            return stored.where(F.lit(False))
+        self._entry.superseded_slots[table] = slots
+        return stored.select("*", _slot()).where(f"_slot IN ({str(slots)[1:-1]})").drop("_slot")
+
+
+def appending_step() -> Column:
+    """The number, from 0, of the step that appended a stored row."""
+    return F.regexp_extract("_metadata.file_name", r"^step-(\d+)-", 1).try_cast("bigint")
 
 
 @contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[JdbcStore]:
-    """A new in-memory Derby database, as shipped with Spark, for the length of a block.
-
-    Only tasks in the session's own process can see it, so it serves local mode alone.
-    """
-    if not is_local(spark):
-        raise RuntimeError("executors cannot reach an embedded database; pass a JdbcStore")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+def naming_failures(table: str) -> Iterator[None]:
+    """Turn a failure of Spark into one that names the table being written."""
     try:
-        yield JdbcStore(spark, f"{url};create=true")
-    finally:
-        # Derby drops a database on a connection like this, and then refuses the connection.
-        JdbcStore(spark, f"{url};drop=true").exists("any_table")
+        yield
+    except SPARK_FAILURES as failure:
+        raise TableWriteError(f"could not write table {table}") from failure
 
 
 def require_same_columns(df: DataFrame, stored: DataFrame, table: str) -> None:
     """Fail unless `df` has exactly the names and types of the stored table, in any order."""
     if sorted(df.dtypes) != sorted(stored.dtypes):
         raise SchemaError(f"table {table} has the columns {stored.dtypes}, not {df.dtypes}")
+
+
+def _slot() -> Column:
+    return (F.crc32("_metadata.file_name") % FILE_SLOTS).alias("_slot")

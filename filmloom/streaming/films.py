@@ -1,15 +1,18 @@
 """Streams of infobox records and catalogue rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmloom.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros
+from filmloom.operators.joins import salted_both_ways
 from filmloom.operators.records import parse_records
 from filmloom.plans.catalog import clean_catalog
 from filmloom.plans.infoboxes import FREE_TEXT_FIELDS, clean_infoboxes, film_records
 from filmloom.plans.uploads import with_received_at
-from filmloom.sources.ledger import APPENDED, Step
+from filmloom.sources.stores import Step
 from filmloom.streaming.target import StreamTarget
 
 MATCH_WITHIN_DAYS = 45
@@ -18,85 +21,77 @@ MATCH_WITHIN_DAYS = 45
 class NewFilms(StreamTarget):
     """`new_films`: each film that the first load lacks, cleaned from its first streamed record."""
 
-    TABLES = {"new_films": APPENDED}
+    NAME = "new_films"
+    MERGED_TABLES = ("new_films", "known_ids")
 
     def start(self, uploads: DataFrame, first_load: DataFrame) -> StreamingQuery:
         """Follow a stream of uploaded records, which arrive by `upload_no`, then `record_no`.
 
         The ids of `first_load` are stored before the first batch, so no restart parses it again.
         """
-        if not self.tables.steps:
+        if not self.tables.exists("known_ids"):
             loaded = film_records(parse_records(first_load))
-            self.tables.store.replace("first_load_ids", loaded.select("imdb_id").distinct())
+            self.tables.replace("known_ids", loaded.select("imdb_id").distinct())
         return self._start(uploads)
 
     def _take_in(self, step: Step, batch: DataFrame) -> None:
         order, fields = ["upload_no", "record_no"], ["title", *FREE_TEXT_FIELDS]
         films = clean_infoboxes(parse_records(batch), fields, order, prune=False)
-        offered = films.dropna(subset="imdb_id").select("imdb_id", *order, *fields)
-        streamed = step.before("new_films", offered).select("imdb_id")
-        known = streamed.union(self.tables.store.read("first_load_ids"))
-        step.write("new_films", offered.join(known, "imdb_id", "left_anti"))
+        offered = step.hold(films.dropna(subset="imdb_id").select("imdb_id", *order, *fields))
+        ids = offered.select("imdb_id")
+        new = offered.join(step.look_up("known_ids", ids, ids), "imdb_id", "left_anti")
+        step.append("known_ids", step.append("new_films", new).select("imdb_id"))
 
 
 class MatchedUploads(StreamTarget):
-    """`matched_pairs`: infobox records and catalogue rows of one film that come within 45 days."""
+    """`matched_pairs`: infobox records and catalogue rows of one film that come within 45 days.
+
+    Both kinds wait for later partners in `arrivals`. Those of an upload that is not logged have no
+    time there, and pair with nothing.
+    """
+
+    NAME = "matched_pairs"
+    MERGED_TABLES = ("matched_pairs", "arrivals")
 
-    TABLES = {"matched_pairs": APPENDED}
+    _read_log: Callable[[], DataFrame]
 
     def start(
-        self, records: DataFrame, rows: DataFrame, upload_log: DataFrame, spread: int = 4
+        self, records: DataFrame, rows: DataFrame, read_log: Callable[[], DataFrame]
     ) -> StreamingQuery:
-        """Join two streams that each arrive in order of receipt. Unlogged uploads are skipped.
-
-        A stream cannot be measured ahead, so every id is laid out on a `spread` by `spread` grid:
-        a record takes one line, a row one column, and they meet in exactly one square. That costs
-        `spread` copies of the state, and must stay the same for the life of the checkpoint.
-        """
+        """Join two streams, in any order. `read_log` gives each batch the current upload log."""
+        self._read_log = read_log
         films = film_records(parse_records(records)).select("upload_no", "imdb_id", "record_no")
-        listings = clean_catalog(rows).select("upload_no", "imdb_id", "row_no", "id", "title")
-        films = _on_grid(films, "record_no", "line", "column", spread)
-        listings = _on_grid(listings, "row_no", "column", "line", spread)
-        left, right = _timed(films, upload_log).alias("l"), _timed(listings, upload_log).alias("r")
-
-        keys = ("imdb_id", "line", "column")
-        same_square = [F.col(f"l.{key}") == F.col(f"r.{key}") for key in keys]
-        # This range lets Spark drop old state. Its days are the session zone's, hence the margin.
-        margin = F.expr(f"INTERVAL {MATCH_WITHIN_DAYS + 1} DAYS")
-        in_range = F.col("r.time").between(F.col("l.time") - margin, F.col("l.time") + margin)
-        gap = F.abs(F.col("l.micros") - F.col("r.micros"))
-        pairs = (
-            left.join(right, [*same_square, in_range])
-            .where(gap <= MATCH_WITHIN_DAYS * SECONDS_PER_DAY * MICROS_PER_SECOND)
-            .select(
-                "record_no",
-                "row_no",
-                "l.imdb_id",
-                F.col("id").alias("kaggle_id"),
-                "title",
-                F.greatest("l.received_at", "r.received_at").alias("matched_at"),
-            )
+        listings = clean_catalog(rows).select(
+            "upload_no", "imdb_id", "row_no", F.col("id").alias("kaggle_id"), "title"
         )
-        return self._start(pairs)
+        both = films.unionByName(listings, allowMissingColumns=True)
+        return self._start(both.dropna(subset="imdb_id"))
 
     def _take_in(self, step: Step, batch: DataFrame) -> None:
-        step.write("matched_pairs", batch)
-
-
-def _on_grid(rows: DataFrame, number: str, own_axis: str, other_axis: str, size: int) -> DataFrame:
-    return (
-        rows.where(F.isnotnull("imdb_id"))
-        .withColumn(own_axis, F.pmod(F.hash(number), F.lit(size)))
-        .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
+        stamped = with_received_at(batch, self._read_log())
+        micros = epoch_micros(F.col("received_at"))
+        new = step.append("arrivals", stamped.withColumn("micros", micros))
+        first, last = new.agg(F.min("micros"), F.max("micros")).first()
+        reach = MATCH_WITHIN_DAYS * SECONDS_PER_DAY * MICROS_PER_SECOND
+        # Files are written in order of arrival, so this range lets the scan skip the older ones.
+        in_reach = F.col("micros").between((first or 0) - reach, (last or 0) + reach)
+        waiting = step.hold(step.look_up("arrivals", new.select("imdb_id"), new).where(in_reach))
+        pairs = _pairs(new, new.unionByName(waiting)).unionByName(_pairs(waiting, new))
+        step.append("matched_pairs", pairs.where(F.col("gap") <= reach).drop("gap"))
+
+
+def _pairs(with_records: DataFrame, with_rows: DataFrame) -> DataFrame:
+    """The records of one frame with the rows of another. Only ids measured as hot are spread."""
+    films = with_records.dropna(subset=["record_no", "micros"]).select(
+        "imdb_id", "record_no", F.struct("received_at", "micros").alias("crawled")
     )
-
-
-def _timed(rows: DataFrame, upload_log: DataFrame) -> DataFrame:
-    # The delay keeps the rest of an upload from being late when it spans several batches.
-    return (
-        with_received_at(rows, upload_log)
-        .where(F.isnotnull("received_at"))
-        .withColumn("micros", epoch_micros(F.col("received_at")))
-        .withColumn("time", F.timestamp_micros("micros"))
-        .withWatermark("time", "1 day")
+    listings = with_rows.dropna(subset=["row_no", "micros"]).drop("record_no")
+    return salted_both_ways(films, listings, "imdb_id", spread_by=("record_no", "row_no")).select(
+        "record_no",
+        "row_no",
+        "imdb_id",
+        "kaggle_id",
+        "title",
+        F.greatest("crawled.received_at", "received_at").alias("matched_at"),
+        F.abs(F.col("crawled.micros") - F.col("micros")).alias("gap"),
     )

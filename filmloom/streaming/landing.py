@@ -33,36 +33,36 @@ class Landing:
         return read_table(self.spark, self.data_dir, table)
 
 
-def rating_counts(source: Landing, root: str) -> list[StreamingQuery]:
+def rating_counts(source: Landing, root: str) -> StreamingQuery:
     """Keep each film's count per rating value current."""
     catalog = clean_catalog(source.landed("film_catalog"))
     job = RunningCounts(source.spark, root)
-    return [job.start(source.arriving("film_ratings"), catalog)]
+    return job.start(source.arriving("film_ratings"), catalog)
 
 
-def distinct_ratings(source: Landing, root: str) -> list[StreamingQuery]:
+def distinct_ratings(source: Landing, root: str) -> StreamingQuery:
     """Store the uploaded ratings that are no copy of an earlier one."""
     job = UnseenRatings(source.spark, root)
-    return [job.start(source.arriving("rating_uploads"), source.landed("film_ratings"))]
+    return job.start(source.arriving("rating_uploads"), source.landed("film_ratings"))
 
 
-def weekly_ratings(source: Landing, root: str) -> list[StreamingQuery]:
+def weekly_ratings(source: Landing, root: str) -> StreamingQuery:
     """Keep weekly figures per film, setting very late ratings aside."""
     job = WeeklyRatings(source.spark, root)
-    return job.start(source.arriving("rating_uploads"), source.landed("upload_log"))
+    return job.start(source.arriving("rating_uploads"), lambda: source.landed("upload_log"))
 
 
-def new_films(source: Landing, root: str) -> list[StreamingQuery]:
+def new_films(source: Landing, root: str) -> StreamingQuery:
     """Store each film when it is first seen."""
     job = NewFilms(source.spark, root)
-    return [job.start(source.arriving("infobox_uploads"), source.landed("infoboxes"))]
+    return job.start(source.arriving("infobox_uploads"), source.landed("infoboxes"))
 
 
-def matched_uploads(source: Landing, root: str) -> list[StreamingQuery]:
+def matched_uploads(source: Landing, root: str) -> StreamingQuery:
     """Pair infobox records and catalogue rows, whichever comes first."""
     streams = source.arriving("infobox_uploads"), source.arriving("catalog_uploads")
     job = MatchedUploads(source.spark, root)
-    return [job.start(*streams, source.landed("upload_log"))]
+    return job.start(*streams, lambda: source.landed("upload_log"))
 
 
 STREAMS = (rating_counts, distinct_ratings, weekly_ratings, new_films, matched_uploads)

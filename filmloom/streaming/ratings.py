@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmloom.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros
-from filmloom.operators.aggregates import dedupe_keep_first, upsert
-from filmloom.operators.columns import rename_columns
+from filmloom.operators.aggregates import dedupe_keep_first
+from filmloom.operators.joins import join_on_keys
 from filmloom.plans.ratings import count_by_value, is_on_scale
 from filmloom.plans.uploads import with_received_at
-from filmloom.sources.csv_files import CSV_DIALECT
-from filmloom.sources.ledger import APPENDED, REPLACED, Step
-from filmloom.sources.tables import RATING_COLUMNS, RATING_HEADER, RATING_TYPES
+from filmloom.session import lasting_partitions
+from filmloom.sources.buckets import Buckets
+from filmloom.sources.rating_files import scan_ratings
+from filmloom.sources.stores import Step
+from filmloom.sources.tables import RATING_COLUMNS
 from filmloom.streaming.target import UNTIL_CAUGHT_UP, StreamTarget
 
 logger = logging.getLogger(__name__)
@@ -23,8 +25,6 @@ logger = logging.getLogger(__name__)
 # About the length of a line in a ratings file. Spark sizes a batch in bytes of whole files.
 BYTES_PER_RATING = 27
 
-SHORT_HASH_BITS = 22
-
 LATE_AFTER_DAYS = 90
 
 
@@ -44,7 +44,7 @@ def log_progress(progress: Progress) -> None:
 class RatingsLoader(StreamTarget):
     """`ratings_raw`: a folder of ratings CSV files, copied row for row, batch by batch."""
 
-    TABLES = {"ratings_raw": APPENDED}
+    NAME = "ratings_loader"
 
     def __init__(
         self,
@@ -57,117 +57,125 @@ class RatingsLoader(StreamTarget):
         self.on_progress = on_progress
 
     def start(self, folder: str, batch_rows: int = 1_000_000) -> StreamingQuery:
-        """Load the files not loaded yet. A wrong header or a malformed row stops the load."""
-        schema = ", ".join(f"{name} {RATING_TYPES[ours]}" for name, ours in RATING_HEADER.items())
-        reader = self.tables.spark.readStream.options(
-            **CSV_DIALECT, mode="FAILFAST", maxBytesPerTrigger=batch_rows * BYTES_PER_RATING
-        )
-        return self._start(rename_columns(reader.csv(folder, schema), RATING_HEADER))
+        """Load the files not loaded yet. A differing header or a faulty record stops the load."""
+        spark = self.tables.spark
+        reader = spark.readStream.option("maxBytesPerTrigger", batch_rows * BYTES_PER_RATING)
+        return self._start(scan_ratings(spark, folder, stream=reader))
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
         super()._store(batch, batch_no)
-        loaded = self.tables.applied
-        self.on_progress(Progress(batch_no, loaded[batch_no], sum(loaded.values())))
+        self.on_progress(Progress(**self.tables.notes()[self.NAME]))
 
     def _take_in(self, step: Step, batch: DataFrame) -> None:
-        (batch_no,) = step.row_counts
-        step.row_counts[batch_no] = step.write("ratings_raw", batch).count()
+        notes, rows = step.notes[self.NAME], step.append("ratings_raw", batch).count()
+        notes.update(batch_rows=rows, total_rows=notes.get("total_rows", 0) + rows)
 
 
 class RunningCounts(StreamTarget):
-    """`rating_counts`: each film's count per rating value so far, with its catalogue title."""
+    """`rating_counts`: each film's count per rating value so far, with its catalogue title.
+
+    A batch writes again only the files that hold one of its films.
+    """
 
-    TABLES = {"rating_counts": REPLACED}
+    NAME = "rating_counts"
+    MERGED_TABLES = ("rating_counts",)
 
     def start(self, ratings: DataFrame, catalog: DataFrame) -> StreamingQuery:
-        """Count a stream of ratings, none of which is too late. The state is a number per count.
+        """Count a stream of ratings, none of which is too late.
 
         The titles are taken from the cleaned `catalog` once, so they stay the same across restarts.
         """
-        store = self.tables.store
-        if not self.tables.steps:
+        if not self.tables.exists("titles"):
             listed = catalog.select(F.col("id").alias("movie_id"), "row_no", "title")
-            store.replace("titles", dedupe_keep_first(listed, ["movie_id"], ["row_no"]))
-        titles = store.read("titles").drop("row_no")
-        return self._start(count_by_value(ratings).join(titles, "movie_id", "left"), "update")
+            first = dedupe_keep_first(listed, ["movie_id"], ["row_no"])
+            self.tables.replace("titles", first.drop("row_no"))
+        return self._start(ratings)
 
     def _take_in(self, step: Step, batch: DataFrame) -> None:
-        changes = step.hold(batch)
-        stored = step.before("rating_counts", changes)
-        step.write("rating_counts", upsert(stored, changes, ["movie_id", "rating"]))
+        counts = step.hold(count_by_value(batch))
+        films = counts.select("movie_id")
+        added = counts.join(step.look_up("titles", films, counts), "movie_id", "left")
+        both = added.unionByName(step.take_out("rating_counts", films, added))
+        total = F.sum("rating_count").alias("rating_count")
+        merged = both.groupBy("movie_id", "rating", "title").agg(total)
+        step.append("rating_counts", merged.select(*added.columns))
 
 
 class UnseenRatings(StreamTarget):
     """`new_ratings`: each streamed rating once, unless the history has it already.
 
-    A copy may come however late, so no watermark could bound a deduplication state. What has been
-    seen is looked up in the stored tables instead.
+    A copy may come however late, so all that has been seen is kept in `seen_ratings`, in buckets by
+    a hash of the row. A batch is shuffled to the buckets, which are only read and added to.
     """
 
-    TABLES = {"new_ratings": APPENDED}
+    NAME = "new_ratings"
+    MERGED_TABLES = ("new_ratings",)
 
-    _history: DataFrame
+    def start(
+        self, uploads: DataFrame, history: DataFrame, buckets: int | None = None
+    ) -> StreamingQuery:
+        """Load a stream of uploaded ratings, which arrive in the order of their `upload_no`.
 
-    def start(self, uploads: DataFrame, history: DataFrame) -> StreamingQuery:
-        """Load a stream of uploaded ratings, which arrive in the order of their `upload_no`."""
-        self._history = history.select(*RATING_COLUMNS)
+        The first start stores the `history` in so many `buckets`, by default one per shuffle task.
+        """
+        with self.tables.step() as step:
+            if "seen_ratings" not in step.notes:
+                step.notes["seen_ratings"] = buckets or lasting_partitions(history.sparkSession)
+                step.replace("seen_ratings", _keyed(history), _seen_buckets(step))
         return self._start(uploads)
 
     def _take_in(self, step: Step, batch: DataFrame) -> None:
-        offered = batch.select(*RATING_COLUMNS, F.col("upload_no").alias("first_upload_no"))
-        seen = self._history.union(step.before("new_ratings", offered).select(*RATING_COLUMNS))
-        # Only rows that share a short hash with the batch can be its copies. There are at most
-        # 2^22 such hashes, so they can always go to the tasks that scan the history.
-        short_hash = F.shiftrightunsigned(F.hash(*RATING_COLUMNS), 32 - SHORT_HASH_BITS)
-        in_batch = F.broadcast(offered.select(short_hash.alias("short_hash")).distinct())
-        suspects = seen.join(in_batch, short_hash == F.col("short_hash"), "left_semi")
-        unseen = (
-            offered.unionByName(suspects, allowMissingColumns=True)
-            .groupBy(*RATING_COLUMNS)
-            .agg(
-                F.min("first_upload_no").alias("first_upload_no"),
-                F.bool_and(F.isnotnull("first_upload_no")).alias("is_new"),
-            )
-        )
-        step.write("new_ratings", unseen.where("is_new").drop("is_new"))
+        first_upload_no = F.min("upload_no").alias("first_upload_no")
+        offered = step.hold(batch.groupBy(*RATING_COLUMNS).agg(first_upload_no))
+        buckets, keyed = _seen_buckets(step), _keyed(offered)
+        # The buckets stream past a hash table of the batch, so they need no sorting either.
+        keys = buckets.deal(keyed.select("key")).hint("shuffle_hash")
+        suspects = step.before("seen_ratings", keyed, buckets).join(keys, "key", "left_semi")
+        unseen = join_on_keys(offered, suspects, RATING_COLUMNS, "left_anti", null_safe=True)
+        step.append("seen_ratings", _keyed(step.append("new_ratings", unseen)), buckets)
+
+
+def _keyed(ratings: DataFrame) -> DataFrame:
+    distinct = ratings.select(*RATING_COLUMNS).distinct()
+    return distinct.withColumn("key", F.xxhash64(*RATING_COLUMNS))
+
+
+def _seen_buckets(step: Step) -> Buckets:
+    return Buckets(["key"], step.notes["seen_ratings"])
 
 
 class WeeklyRatings(StreamTarget):
-    """Count and mean per film and UTC week of rating, from Monday on.
+    """`weekly_ratings`: count, sum and mean per film and UTC week of rating, from Monday on.
 
-    A batch rewrites only the `open_weeks`. Those too old for any further rating move on to
-    `closed_weeks`, and are never written again.
+    The rows that count in no week go to `set_aside`, with the `reason`. Weeks are written in their
+    order, so the files of weeks that are too old for any further rating are never written again.
     """
 
-    TABLES = {"open_weeks": REPLACED, "closed_weeks": APPENDED}
-
-    def start(self, uploads: DataFrame, upload_log: DataFrame) -> list[StreamingQuery]:
-        """Start the weekly figures and the table `set_aside` on a stream in order of receipt."""
-        judged = with_reason_to_set_aside(with_received_at(uploads, upload_log))
-        set_aside = (
-            judged.where(F.isnotnull("reason"))
-            .writeStream.trigger(**self.trigger)
-            .option("checkpointLocation", f"{self.root}/set_aside_checkpoint")
-            .start(f"{self.root}/set_aside", "parquet")
-        )
-        return [self._start(weekly_figures(judged.where(F.isnull("reason"))), "update"), set_aside]
+    NAME = "weekly_ratings"
+    MERGED_TABLES = ("set_aside",)
 
-    def weeks(self) -> DataFrame:
-        """The figures of all weeks so far, the newest included."""
-        return self.tables.read("closed_weeks").unionByName(self.tables.read("open_weeks"))
+    _read_log: Callable[[], DataFrame]
 
-    def set_aside(self) -> DataFrame:
-        """The rows that count in no week, with the `reason`."""
-        return self.tables.store.read("set_aside")
+    def start(self, uploads: DataFrame, read_log: Callable[[], DataFrame]) -> StreamingQuery:
+        """Follow a stream of uploaded ratings. `read_log` gives each batch the upload log anew."""
+        self._read_log = read_log
+        return self._start(uploads)
 
     def _take_in(self, step: Step, batch: DataFrame) -> None:
-        changes = step.hold(batch)
-        weeks = upsert(step.before("open_weeks", changes), changes, ["movie_id", "week_start"])
-        newest = changes.agg(F.max("week_start")).first()[0]
-        days_since_end = F.datediff(F.lit(newest), "week_start") - 7
-        is_closed = (days_since_end > LATE_AFTER_DAYS).eqNullSafe(True)
-        step.write("closed_weeks", weeks.where(is_closed))
-        step.write("open_weeks", weeks.where(~is_closed))
+        judged = with_reason_to_set_aside(with_received_at(batch, self._read_log()))
+        step.append("set_aside", judged.where(F.isnotnull("reason")))
+
+        day = F.date_from_unix_date(F.floor(F.col("rated_epoch") / SECONDS_PER_DAY).cast("int"))
+        counted = judged.where(F.isnull("reason")).select(
+            "movie_id",
+            F.date_sub(day, F.weekday(day)).alias("week_start"),
+            F.lit(1).alias("rating_count"),
+            F.col("rating").alias("rating_sum"),
+        )
+        added = step.hold(_per_week(counted))
+        stale = step.take_out("weekly_ratings", added.select("movie_id", "week_start"), added)
+        weeks = _per_week(added.unionByName(stale)).orderBy("week_start", "movie_id")
+        step.append("weekly_ratings", weeks)
 
 
 def with_reason_to_set_aside(ratings: DataFrame) -> DataFrame:
@@ -184,20 +192,8 @@ def with_reason_to_set_aside(ratings: DataFrame) -> DataFrame:
     return ratings.withColumn("reason", reason)
 
 
-def weekly_figures(ratings: DataFrame) -> DataFrame:
-    """Count and mean per film and week, for ratings that have no reason to be set aside.
-
-    None of these is older than the lateness limit before any earlier one, so the watermark drops
-    no row. It only frees the state of weeks that can no longer change.
-    """
-    # Windows are counted from 1970-01-01 UTC, a Thursday.
-    week = F.window("rated_at", "7 days", startTime="4 days")
-    first_day = (F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int")
-    return (
-        ratings.withColumn("rated_at", F.timestamp_seconds("rated_epoch"))
-        .withWatermark("rated_at", f"{LATE_AFTER_DAYS + 1} days")
-        .groupBy("movie_id", week)
-        .agg(F.count("*").alias("rating_count"), F.avg("rating").alias("mean_rating"))
-        .withColumn("week_start", F.date_from_unix_date(first_day))
-        .select("movie_id", "week_start", "rating_count", "mean_rating")
+def _per_week(parts: DataFrame) -> DataFrame:
+    count, total = F.sum("rating_count"), F.sum("rating_sum")
+    return parts.groupBy("movie_id", "week_start").agg(
+        count.alias("rating_count"), total.alias("rating_sum"), (total / count).alias("mean_rating")
     )

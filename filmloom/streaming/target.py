@@ -6,56 +6,59 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from filmloom.session import lasting_partitions, temporary_settings
-from filmloom.sources.ledger import Layout, LedgeredTables, Step
+from filmloom.sources.stores import ParquetStore, Step
 from filmloom.sources.tables import table_schema
 
 # Work through what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
+# A backlog is worked through in batches of about this size, or of one file if that is larger.
+BATCH_BYTES = 1 << 30
+
+# Every batch leaves a file or more in each table. The small ones are merged after so many batches.
+BATCHES_PER_MERGE = 100
+
 
 def read_stream(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that land in a folder, oldest first, with the schema of a landed table."""
     reader = spark.readStream.schema(table_schema(table))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 class StreamTarget(ABC):
     """Tables fed by one stream. The stream's checkpoint lies beside them, under the same root.
 
-    After a stop Spark offers the last batch again. The ledger knows whether it was stored.
+    The tables are all the state that a stream has, so no row is ever too late for it. After a stop
+    Spark offers the last batch again; the ledger, which notes its number under `NAME`, knows
+    whether it was stored.
     """
 
-    TABLES: Mapping[str, Layout]
+    NAME: str
+    MERGED_TABLES: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, root: str, trigger: Mapping = UNTIL_CAUGHT_UP):
-        self.tables = LedgeredTables(spark, root, self.TABLES)
-        self.root = self.tables.store.root
+        self.tables = ParquetStore(spark, root)
         self.trigger = trigger
 
-    def _start(self, stream: DataFrame, output_mode: str = "append") -> StreamingQuery:
-        writer = stream.writeStream.outputMode(output_mode).trigger(**self.trigger)
-        writer = writer.foreachBatch(self._store)
-        settings = {
-            "spark.sql.shuffle.partitions": lasting_partitions(stream.sparkSession),
-            # No result waits for a watermark, so a batch without data would only rewrite tables.
-            "spark.sql.streaming.noDataMicroBatches.enabled": False,
-        }
-        with temporary_settings(stream.sparkSession, settings):
-            return writer.start(checkpointLocation=f"{self.root}/checkpoint")
+    def _start(self, stream: DataFrame) -> StreamingQuery:
+        writer = stream.writeStream.trigger(**self.trigger).foreachBatch(self._store)
+        return writer.start(checkpointLocation=self.tables.folder(f"_checkpoints/{self.NAME}"))
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
-        if batch_no in self.tables.applied:
-            # A stateful stream moves its state forward only as the batch is read.
-            batch.write.format("noop").mode("append").save()
-            return
-        with self.tables.step([batch_no]) as step:
-            self._take_in(step, batch)
+        with self.tables.step() as step:
+            notes = step.notes.setdefault(self.NAME, {"batch_no": -1})
+            if batch_no < notes["batch_no"]:
+                raise RuntimeError(f"the checkpoint of {self.NAME} is older than its tables")
+            if batch_no > notes["batch_no"]:
+                notes["batch_no"] = batch_no
+                self._take_in(step, batch)
+        if (batch_no + 1) % BATCHES_PER_MERGE == 0:
+            with self.tables.step() as step:
+                for table in self.MERGED_TABLES:
+                    step.merge_small_files(table)
 
     @abstractmethod
     def _take_in(self, step: Step, batch: DataFrame) -> None:
-        """Write every table as it is to be once this batch is in."""
+        """Change the tables so that this batch is in."""

@@ -1,13 +1,16 @@
 """Reading untrusted folders of files, and refreshing the tables from them."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from filmloom.jobs import delivery
 from filmloom.plans.ratings import half_step_view
-from filmloom.sources.csv_files import read_csv_delivery
+from filmloom.session import small_frame
+from filmloom.sources import json_files, large_files
+from filmloom.sources.csv_files import check_headers, read_csv_delivery
 from filmloom.sources.json_files import read_json_delivery
 from filmloom.sources.stores import ParquetStore
 from filmloom.sources.tables import CATALOG_COLUMNS
@@ -68,40 +71,64 @@ def test_malformed_ratings_are_kept_with_their_text(tmp_path, target):
     ]
 
 
-@pytest.fixture
-def small_splits(settings, without_broadcasts):
-    settings({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"})
+@pytest.fixture(params=[1500, 10**8])
+def any_splits(request, settings, without_broadcasts):
+    settings({"spark.sql.files.maxPartitionBytes": request.param})
+    settings({"spark.sql.files.openCostInBytes": "0"})
 
 
-def test_large_json_files_read_in_splits_give_the_same_elements(spark, tmp_path, small_splits):
+def test_json_elements_do_not_depend_on_the_splits(spark, tmp_path, any_splits, monkeypatch):
+    monkeypatch.setattr(json_files, "STRETCH_BYTES", 400)
     tricky = {"a": '{"x": [', "b": "\\", "c": [{"d": {"e": '}\\"]{'}}, {}], "{": "{{"}
     valid = json.dumps(["{", 1, tricky, [tricky], None, {}, {}, "last"] * 40, indent=1)
     # These broken files are made up so that their quotes and brackets still balance.
     broken = ["[{} {}]", "[1{}]", "[{},]", "[,{}]", "[{}][{}]", "[{]}", '[{"a": 1}, {"b"}]']
-    texts = [*INFOBOX, valid, *broken]
-    read = read_json_delivery(spark, plain.save_files(tmp_path / "in", texts), whole_file_bytes=1)
+    broken += ['[{"title": "A"}],"next":2', '{"films": [{}]}', "[{}],{}", "[{}] {}", "[{}],[]"]
+    spanning = json.dumps([{"cast": [{"name": "{" * 50}] * 100}, 1, {}])
+    texts = [*INFOBOX, valid, spanning, *broken]
+    read = read_json_delivery(spark, plain.save_files(tmp_path / "in", texts))
     found = [(*row[:3], json.loads(row.text)) for row in by_place(read.records).collect()]
     found = [(*row[:3], row[3] if row[2] == "ok" else None) for row in found]
     found += [(row.file, 0, row.reason, None) for row in by_place(read.rejected_files).collect()]
     assert sorted(found, key=lambda row: row[:2]) == per_file(plain.infobox_elements, texts)
 
 
-def test_large_csv_files_read_in_splits_give_the_same_records(spark, tmp_path, small_splits):
-    many_lines = CATALOG[7] + '1,"' + "a line\r\n\n" * 400 + '",3\r\n\r\n5" tall\nlast'
-    texts = [*CATALOG, many_lines]
-    folder = plain.save_files(tmp_path / "in", texts)
-    split = read_csv_delivery(spark, folder, CATALOG_COLUMNS, whole_file_bytes=300)
+def test_csv_records_do_not_depend_on_the_splits(spark, tmp_path, any_splits):
+    # The broken quoting is made up: one and two stray quotes, a last record that is cut off, and
+    # random text. One quoted field holds more line breaks than a split does.
+    plain_records, draw = "1,plain\n" * 200, random.Random(1)
+    bodies = [
+        '1,"' + "a line\r\n\n" * 400 + '",3\r\n\r\n5" tall\nlast',
+        f'1,The 12"\n{plain_records}',
+        f'1,The 12",x\n{plain_records}2,The 7"\n{plain_records}',
+        f'{plain_records}1,"cut ""o\nff',
+        "".join(draw.choices(['"', '"', ",", "\n", "\r\n", "text", '""'], k=3000)) + "end",
+    ]
+    texts = [*CATALOG, *(CATALOG[7] + body for body in bodies)]
+    split = read_csv_delivery(spark, plain.save_files(tmp_path / "in", texts), CATALOG_COLUMNS)
     assert_same_rows(
         by_place(split.records.drop("text")).collect(), per_file(plain.csv_records, texts)
     )
     assert rows_of(by_place(split.rejected_files), "file") == [(4,), (5,), (8,), (9,)]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1, 1000])
-def test_a_byte_order_mark_is_no_part_of_the_header(spark, tmp_path, whole_file_bytes):
-    folder = plain.save_files(tmp_path / "in", ["\N{ZERO WIDTH NO-BREAK SPACE}a,b\n1,2\n"])
-    records = read_csv_delivery(spark, folder, ["a", "b"], whole_file_bytes).records
+def test_a_record_too_long_for_a_task_is_reported_as_that(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 100)
+    folder = plain.save_files(tmp_path / "csv", ['a\n1\n"never closed' + "\n2" * 100, "a\n3"])
+    read = read_csv_delivery(spark, folder, ["a"])
+    assert rows_of(read.records, "a") == [("3",)]
+    assert rows_of(read.rejected_files, "reason") == [("has no end to record 2",)]
+    read = read_json_delivery(spark, plain.save_files(tmp_path / "json", [json.dumps(["x" * 200])]))
+    assert rows_of(read.rejected_files, "reason") == [("endless_element",)]
+
+
+def test_a_byte_order_mark_is_no_part_of_the_header(spark, tmp_path):
+    text = '\N{ZERO WIDTH NO-BREAK SPACE}"a",b\n1,2\n'
+    folder = plain.save_files(tmp_path / "in", [text])
+    records = read_csv_delivery(spark, folder, ["a", "b"]).records
     assert rows_of(records, "a", "b") == [("1", "2")]
+    checked = check_headers(small_frame(spark, [[text]], "file_text string"), ["a", "b"])
+    assert rows_of(checked) == [([], [], True, False)]
 
 
 def test_a_delivery_refreshes_the_tables_and_accounts_for_every_row(tmp_path, target):

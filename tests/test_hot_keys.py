@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmloom.operators.components import connected_components
-from filmloom.operators.joins import Salting, join_inner_suffixed, join_on_keys, salted_join
+from filmloom.operators.joins import (
+    Salting,
+    join_inner_suffixed,
+    join_on_keys,
+    salted_both_ways,
+    salted_join,
+)
 from filmloom.operators.ordering import exact_quantiles, with_rank
 from filmloom.operators.similarity import LARGE_SET, similar_texts
 from filmloom.session import small_frame
@@ -47,6 +53,15 @@ def test_no_task_of_a_salted_join_gets_the_hot_key_whole(spark, hot_key):
     assert max(row["count"] for row in per_task.collect()) < ROWS / 4
 
 
+def test_a_key_that_is_hot_on_both_sides_pairs_each_two_rows_once(spark):
+    left, right = (
+        spark.range(700).select(F.greatest("id", F.lit(599)).alias("key"), F.col("id").alias(name))
+        for name in ("a", "b")
+    )
+    pairs = salted_both_ways(left, right, "key", spread_by=("a", "b"))
+    assert pairs.agg(F.count("*"), F.count_distinct("a", "b")).first() == (360_100, 360_100)
+
+
 def test_even_keys_are_not_salted(spark):
     assert not Salting.measure(spark.range(ROWS), "id").pieces
 

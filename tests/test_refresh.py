@@ -3,6 +3,8 @@
 import csv
 import json
 import uuid
+from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,11 +13,12 @@ from filmloom import cli
 from filmloom.audits.sources import catalog_type_failures
 from filmloom.errors import SchemaError, TableExistsError, TableWriteError
 from filmloom.jobs.first_load import first_load
-from filmloom.jobs.refresh import Sources, refresh_film_tables
+from filmloom.jobs.refresh import RESULT_TABLES, Sources, refresh_film_tables
 from filmloom.plans.movies import MOVIE_COLUMNS
 from filmloom.session import small_frame
+from filmloom.sources.database import DatabaseStep, JdbcStore
 from filmloom.sources.json_files import scan_json_records
-from filmloom.sources.stores import JdbcStore, ParquetStore
+from filmloom.sources.stores import ParquetStore, Step
 from filmloom.sources.tables import CATALOG_COLUMNS
 from tests.support import infobox, listing, rows_of
 
@@ -79,19 +82,58 @@ def test_a_refresh_leaves_nothing_of_earlier_tables(spark, paths, target):
     assert rows_of(quarantine, "id", "reason") == [("3", "budget unreadable")]
 
 
-def test_a_rerun_after_a_stop_between_two_writes_completes_the_tables(paths, folder, monkeypatch):
-    def replace_until_ratings(table, df):
-        if table == "ratings":
-            raise TableWriteError("the disk is full")
-        ParquetStore.replace(folder, table, df)
+@pytest.fixture
+def failing_at(monkeypatch):
+    """A block in which the job must fail, because writing the named table does."""
 
-    with monkeypatch.context() as patch, pytest.raises(TableWriteError):
-        patch.setattr(folder, "replace", replace_until_ratings)
-        refresh_film_tables(*paths, folder)
-    assert folder.exists("movies") and not folder.exists("ratings")
+    @contextmanager
+    def block(failing_table):
+        with monkeypatch.context() as patch, pytest.raises(TableWriteError, match="disk is full"):
+            for kind in (Step, DatabaseStep):
+
+                def stage_or_fail(step, table, *args, stage=kind._stage, **options):
+                    if table == failing_table:
+                        raise TableWriteError("the disk is full")
+                    return stage(step, table, *args, **options)
+
+                patch.setattr(kind, "_stage", stage_or_fail)
+            yield
+
+    return block
+
+
+def test_a_failed_write_leaves_the_old_tables_for_a_rerun(spark, paths, target, failing_at):
+    target.replace_all(dict.fromkeys(RESULT_TABLES, spark.range(3)))
+    with failing_at("ratings"):
+        refresh_film_tables(*paths, target)
+    assert {target.read(name).count() for name in RESULT_TABLES} == {3}
+
+    refresh_film_tables(*paths, target)
+    assert {target.read(name).count() for name in RESULT_TABLES} == {2}
+
+
+def test_uploads_continue_a_refresh_and_its_raw_ratings(spark, tmp_path, paths, folder, failing_at):
+    def stored(table, *columns):
+        return rows_of(spark.read.parquet(f"{tmp_path}/target/{table}"), *columns)
 
     refresh_film_tables(*paths, folder)
-    assert {folder.read(name).count() for name in ("movies", "ratings", "movies_w_ratings")} == {2}
+    cli.main(["load-ratings-file", f"--ratings={paths[2]}", f"--target={folder.root}"])
+    header, row = ",".join(CATALOG_COLUMNS), listing(9, genres="", production_companies="")
+    Path(paths[0]).write_text(f"[{infobox(9)}]")
+    Path(paths[1]).write_text(header + "\n" + ",".join(text or "" for text in row.values()))
+    Path(paths[2]).write_text("userId,movieId,rating,timestamp\n7,1,4.0,5\n")
+    sources = [f"--{name}={path}" for name, path in zip(("infoboxes", "catalog", "ratings"), paths)]
+    command = ["add-upload", f"--target={folder.root}", "--upload-no=1"]
+
+    with failing_at("ratings_raw"):
+        cli.main([*command, *sources])
+    assert stored("movies_w_ratings", "kaggle_id", "`rating_4.0`") == [(1, 2), (2, 0)]
+    cli.main([*command, *sources])
+    cli.main([*command, sources[2]])
+    assert stored("movies", "kaggle_id") == [(1,), (2,), (9,)]
+    assert stored("ratings") == [(1, None, 0, 3), (9, 1, None, None)]
+    assert [row[-3:] for row in stored("movies_w_ratings")] == [(0, 0, 3), (0, 0, 0), (1, 0, 0)]
+    assert len(stored("ratings_raw")) == 5
 
 
 # The broken sources are made up for the test.
@@ -147,6 +189,17 @@ def test_the_first_load_drops_false_matches_and_refuses_to_run_twice(spark, path
     ]
 
 
+def test_a_first_load_that_failed_can_be_run_again(spark, paths, target):
+    Path(paths[2]).write_text(RATINGS + "1,1,four,5\n")
+    with pytest.raises(TableWriteError, match="ratings_raw"):
+        first_load(Sources.from_files(spark, *paths), target)
+    assert not target.exists("movies")
+
+    Path(paths[2]).write_text(RATINGS)
+    first_load(Sources.from_files(spark, *paths), target)
+    assert [target.read(name).count() for name in ("movies", "ratings_raw")] == [1, 4]
+
+
 def test_create_refuses_and_append_adds(spark, target):
     target.append("numbers", spark.range(1))
     target.append("numbers", spark.range(2))
@@ -165,17 +218,18 @@ def test_a_database_round_trip_changes_nothing(spark, database):
 
 
 def test_rows_doubled_by_a_repeated_task_do_not_stay(spark, database, monkeypatch):
-    attempts = []
-
-    def write_doubled_at_first(table, df, mode):
-        attempts.append(table)
-        JdbcStore._write(database, table, df if attempts.count(table) > 1 else df.union(df), mode)
-
-    monkeypatch.setattr(database, "_write", write_doubled_at_first)
-    database.replace("replaced", spark.range(3))
-    assert database.read("replaced").count() == 3
-    with pytest.raises(TableWriteError, match="created holds 6 rows instead of 3"):
-        database.create("created", spark.range(3))
+    doubled = iter([True, False, True, True])
+
+    def write(table, df):
+        JdbcStore._write(database, table, df.union(df) if next(doubled) else df)
+
+    monkeypatch.setattr(database, "_write", write)
+    database.replace("numbers", spark.range(3))
+    with pytest.raises(TableWriteError, match="numbers would hold 6 rows instead of 3"):
+        database.append("numbers", spark.range(3))
+    assert database.read("numbers").count() == 3
+    own_tables = database.read("SYS.SYSTABLES").where("TABLETYPE = 'T'")
+    assert rows_of(own_tables, "TABLENAME") == [("NUMBERS",)]
 
 
 def test_a_failed_database_write_names_the_table(spark):

@@ -1,7 +1,10 @@
 """Streams give one result however their input is cut into batches, and wherever they stop."""
 
 import os
+import re
+from contextlib import ExitStack
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +12,8 @@ from pyspark.errors import StreamingQueryException
 
 from filmloom import cli
 from filmloom.plans.catalog import clean_catalog
+from filmloom.sources.stores import Step
+from filmloom.streaming import landing, target
 from filmloom.streaming.films import MatchedUploads, NewFilms
 from filmloom.streaming.ratings import RatingsLoader, RunningCounts, UnseenRatings, WeeklyRatings
 from filmloom.streaming.target import StreamTarget, read_stream
@@ -18,6 +23,7 @@ from tests.support import (
     listing,
     numbered_records,
     numbered_rows,
+    physical_plan,
     rating_rows,
     rows_of,
     table,
@@ -27,7 +33,7 @@ DAY = 86_400
 
 
 @pytest.fixture(autouse=True)
-def few_state_stores(settings, without_broadcasts):
+def few_shuffle_tasks(settings, without_broadcasts):
     settings({"spark.sql.shuffle.partitions": "2"})
 
 
@@ -46,7 +52,7 @@ def stream(spark, tmp_path):
             file = tmp_path / name / f"{place}.parquet"
             pq.write_table(arrow_table(name, rows), file)
             os.utime(file, (1000 + place, 1000 + place))
-        return read_stream(spark, str(tmp_path / name), name, files_per_batch=1)
+        return read_stream(spark, str(tmp_path / name), name, batch_bytes=1)
 
     return land
 
@@ -81,7 +87,7 @@ def run_with_stops(monkeypatch):
 
 def upload_log(spark, received):
     rows = [{"upload_no": no, "received_at": at} for no, at in received.items()]
-    return table(spark, "upload_log", rows)
+    return lambda: table(spark, "upload_log", rows)
 
 
 def test_the_loader_stores_each_row_as_often_as_it_came(spark, tmp_path, root, run_with_stops):
@@ -106,13 +112,15 @@ def test_the_loader_stores_each_row_as_often_as_it_came(spark, tmp_path, root, r
 def test_the_loader_stops_at_a_file_with_another_header(spark, tmp_path, root):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("movieId,userId,rating,timestamp\n1,2,3.0,4\n")
+    (tmp_path / "in" / "b.csv").write_text("userId,movieId,rating,timestamp\n1,2,3.0,4\n")
     loader = RatingsLoader(spark, root)
     with pytest.raises(StreamingQueryException):
         loader.start(str(tmp_path / "in")).awaitTermination()
-    assert not loader.tables.steps
+    assert not loader.tables.exists("ratings_raw")
 
 
-def test_running_counts(spark, root, stream, run_with_stops):
+def test_running_counts(spark, root, stream, run_with_stops, monkeypatch):
+    monkeypatch.setattr(target, "BATCHES_PER_MERGE", 3)
     ratings = stream(
         "film_ratings",
         rating_rows([(1, 1, 4.0, 900), (None, 2, 3.25, 0), (1, None, 4.0, 0)]),
@@ -127,6 +135,7 @@ def test_running_counts(spark, root, stream, run_with_stops):
         (2, 3.25, 0, None),
         (3, 1.0, 1, None),
     ]
+    assert len(job.tables.read("rating_counts").inputFiles()) == 1
 
 
 def test_copies_are_dropped_however_late_they_come(spark, root, stream, run_with_stops):
@@ -149,7 +158,24 @@ def test_copies_are_dropped_however_late_they_come(spark, root, stream, run_with
     ]
 
 
-def test_weeks_take_late_ratings_up_to_the_limit(spark, root, stream):
+def test_a_batch_neither_shuffles_nor_rewrites_the_seen_ratings(spark, root, stream, monkeypatch):
+    append, plans, written = Step.append, {}, {}
+
+    def note_and_append(step, name, df, *args):
+        plans[name], rows = physical_plan(df), append(step, name, df, *args)
+        written[name] = rows.count()
+        return rows
+
+    monkeypatch.setattr(Step, "append", note_and_append)
+    history = table(spark, "film_ratings", rating_rows([(no, 1, 4.0, 5) for no in range(1000)]))
+    batch = rating_rows([(no, 1, 4.0, 5) for no in range(995, 1005)], upload_no=1)
+    UnseenRatings(spark, root).start(stream("rating_uploads", batch), history, 3).awaitTermination()
+    assert written == {"new_ratings": 5, "seen_ratings": 5}
+    above_history = re.search(r"(?s)ShuffledHashJoin.*?FileScan[^\n]*", plans["new_ratings"])[0]
+    assert "Bucketed: true" in above_history and not re.search("Exchange|Sort", above_history)
+
+
+def test_weeks_take_late_ratings_up_to_the_limit(spark, root, stream, run_with_stops):
     received = {1: datetime(2024, 4, 1, 2), 2: datetime(2024, 4, 1, 2), 3: datetime(2024, 6, 30, 2)}
     monday = int(received[1].replace(tzinfo=UTC).timestamp())
     uploads = stream(
@@ -161,18 +187,15 @@ def test_weeks_take_late_ratings_up_to_the_limit(spark, root, stream):
         rating_rows([(1, 1, 3.0, None)], upload_no=3) + rating_rows([(1, 1, 3.0, 0)], upload_no=9),
         rating_rows([(1, 1, 3.0, monday)], upload_no=3),
     )
-    job = WeeklyRatings(spark, root)
-    for query in job.start(uploads, upload_log(spark, received)):
-        query.awaitTermination()
-    assert rows_of(job.weeks()) == [
+    log = upload_log(spark, received)
+    job = run_with_stops(lambda: WeeklyRatings(spark, root), lambda j: j.start(uploads, log))
+    assert rows_of(job.tables.read("weekly_ratings").drop("rating_sum")) == [
         (1, date(2024, 1, 1), 1, 2.0),
         (1, date(2024, 3, 25), 1, 1.0),
         (1, date(2024, 4, 1), 3, 4.0),
         (1, date(2024, 6, 24), 1, 3.0),
     ]
-    closed = rows_of(job.tables.read("closed_weeks"), "week_start")
-    assert closed == [(date(2024, 1, 1),)]
-    assert [reason for (reason,) in rows_of(job.set_aside(), "reason")] == [
+    assert [reason for (reason,) in rows_of(job.tables.read("set_aside"), "reason")] == [
         "no_film",
         "no_time",
         "not_on_scale",
@@ -229,6 +252,42 @@ def test_uploads_pair_within_45_days_in_either_direction(spark, root, stream, ru
     ]
 
 
+def test_an_upload_that_is_logged_while_the_streams_run_counts(spark, tmp_path):
+    source = landing.Landing(spark, str(tmp_path), str(tmp_path))
+    running = {"processingTime": "100 milliseconds"}
+
+    def land(upload_no):
+        received = datetime(2024, 4, upload_no)
+        rated = int(received.replace(tzinfo=UTC).timestamp())
+        contents = {
+            "upload_log.parquet": [{"received_at": received}],
+            "rating_uploads": rating_rows([(1, 1, 4.0, rated)]),
+            "infobox_uploads": [{"record_no": upload_no, "record_json": infobox(upload_no)}],
+            "catalog_uploads": [listing(upload_no) | {"row_no": upload_no}],
+        }
+        for folder, (row,) in contents.items():
+            (tmp_path / folder).mkdir(exist_ok=True)
+            rows = arrow_table(folder.removesuffix(".parquet"), [row | {"upload_no": upload_no}])
+            pq.write_table(rows, tmp_path / "arriving")
+            (tmp_path / "arriving").rename(tmp_path / folder / f"{upload_no}.parquet")
+
+    land(1)
+    weekly = WeeklyRatings(spark, f"{tmp_path}/weekly", running)
+    matched = MatchedUploads(spark, f"{tmp_path}/matched", running)
+    ratings, *films = map(source.arriving, ("rating_uploads", "infobox_uploads", "catalog_uploads"))
+    log = partial(source.landed, "upload_log")
+    with ExitStack() as stops:
+        queries = [weekly.start(ratings, log), matched.start(*films, log)]
+        for query in queries:
+            stops.callback(query.stop)
+            query.processAllAvailable()
+        land(2)
+        for query in queries:
+            query.processAllAvailable()
+    assert rows_of(weekly.tables.read("weekly_ratings"), "rating_count") == [(2,)]
+    assert rows_of(matched.tables.read("matched_pairs"), "record_no", "row_no") == [(1, 1), (2, 2)]
+
+
 def test_the_command_line_works_through_what_has_arrived(spark, tmp_path, root, stream, empty_dir):
     stream("infobox_uploads", numbered_records([infobox(1)], upload_no=1))
     folders = [f"--landing={tmp_path}", f"--data={empty_dir}", f"--target={root}"]

@@ -1,5 +1,8 @@
 """Tables that take in uploads exactly once."""
 
+from functools import partial
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +12,8 @@ from filmloom.jobs.incremental import FilmTables, incremental_refresh
 from filmloom.jobs.rating_uploads import LatestRatings, RatingCounts, RawRatings
 from filmloom.jobs.refresh import Sources
 from filmloom.operators.records import parse_records
-from filmloom.sources.ledger import APPENDED, REPLACED, VERSIONS_KEPT, LedgeredTables, Step
+from filmloom.sources.ledger import Ledger
+from filmloom.sources.stores import ParquetStore
 from filmloom.sources.tables import read_table
 from filmloom.statements import statement
 from tests.support import (
@@ -27,53 +31,79 @@ from tests.support import (
 RATINGS = ("film_ratings", "rating_uploads")
 CATALOG = ("film_catalog", "catalog_uploads")
 
-LAYOUTS = {"log": APPENDED, "state": REPLACED}
+TABLES = ("log", "state", "revised")
 
 
 def upload(uploads, number):
     return uploads.where(F.col("upload_no") == number)
 
 
+def take_in(store, number, stop=False):
+    """A step that appends to one table, replaces another, and revises the one row of a third."""
+    row = store.spark.range(number, number + 1, numPartitions=1)
+    with store.step() as step:
+        step.notes["taken"] = [*step.notes.get("taken", []), number]
+        step.append("log", row)
+        step.replace("state", row)
+        stale = step.take_out("revised", store.spark.range(100), row)
+        step.append("revised", stale.union(row).agg(F.sum("id").alias("id")))
+        if stop:
+            raise InterruptedError
+
+
+def stored(store):
+    return store.notes()["taken"], *([row[0] for row in rows_of(store.read(n))] for n in TABLES)
+
+
 def test_a_step_that_stops_halfway_changes_nothing(spark, tmp_path):
-    def take_in(number, stop=False):
-        with LedgeredTables(spark, str(tmp_path), LAYOUTS).step([number]) as step:
-            for name in LAYOUTS:
-                step.write(name, spark.range(number, number + 1))
-            if stop:
-                raise InterruptedError
-
-    def stored():
-        tables = LedgeredTables(spark, str(tmp_path), LAYOUTS)
-        return list(tables.applied), *([row[0] for row in rows_of(tables.read(n))] for n in LAYOUTS)
-
-    take_in(1)
+    store = ParquetStore(spark, str(tmp_path))
+    take_in(store, 1)
     with pytest.raises(InterruptedError):
-        take_in(9, stop=True)
-    assert stored() == ([1], [1], [1])
+        take_in(store, 9, stop=True)
+    assert stored(store) == ([1], [1], [1], [1])
+
+    for number in (2, 3):
+        take_in(store, number)
+    assert stored(store) == ([1, 2, 3], [1, 2, 3], [3], [6])
+
+
+def test_a_switch_is_finished_however_often_it_stops(spark, tmp_path, monkeypatch):
+    store, move, stopped_at = ParquetStore(spark, str(tmp_path)), Ledger._move, set()
+    take_in(store, 1)
 
-    for number in (2, 3, 4, 5):
-        take_in(number)
-    assert stored() == ([1, 2, 3, 4, 5], [1, 2, 3, 4, 5], [5])
-    assert len(list((tmp_path / "state").iterdir())) == VERSIONS_KEPT
+    def move_and_stop_once(ledger, source, target):
+        move(ledger, source, target)
+        if source not in stopped_at:
+            stopped_at.add(source)
+            raise InterruptedError
+
+    monkeypatch.setattr(Ledger, "_move", move_and_stop_once)
+    with pytest.raises(InterruptedError):
+        take_in(store, 2)
+    while (tmp_path / "_pending.json").exists():
+        with pytest.raises(InterruptedError), store.step():
+            pass
+    assert len(stopped_at) > 7 and stored(store) == ([1, 2], [1, 2], [2], [3])
 
 
-def test_a_step_must_write_every_table(spark, tmp_path):
-    tables = LedgeredTables(spark, str(tmp_path), LAYOUTS)
-    with pytest.raises(ValueError, match="log, state"), tables.step([1]) as step:
-        step.write("log", spark.range(1))
-    assert not tables.steps
+def test_rows_that_are_taken_out_must_be_put_back(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path))
+    store.replace("numbers", spark.range(3))
+    with pytest.raises(ValueError, match="numbers"), store.step() as step:
+        step.take_out("numbers", spark.range(1), spark.range(0))
+    assert store.read("numbers").count() == 3
 
 
 @pytest.mark.parametrize(
-    ("kind", "sources", "stored", "result"),
+    ("kind", "sources", "result"),
     [
-        (RatingCounts, RATINGS, "rating_counts", "merge_rating_counts"),
-        (LatestRatings, RATINGS, "latest_ratings", "upsert_latest_ratings"),
-        (CurrentCatalog, CATALOG, "catalog", "upsert_catalog"),
+        (RatingCounts, RATINGS, "merge_rating_counts"),
+        (partial(LatestRatings, steps_per_compaction=3), RATINGS, "upsert_latest_ratings"),
+        (CurrentCatalog, CATALOG, "upsert_catalog"),
     ],
 )
 def test_offering_a_growing_uploads_table_applies_each_upload_once(
-    spark, odd_dir, tmp_path, kind, sources, stored, result
+    spark, odd_dir, tmp_path, kind, sources, result
 ):
     first_load, uploads = (read_table(spark, odd_dir, name) for name in sources)
     applied = []
@@ -82,19 +112,20 @@ def test_offering_a_growing_uploads_table_applies_each_upload_once(
         target.load(first_load)
         applied.append(target.apply(uploads.where(F.col("upload_no") <= last)))
     assert applied == [[1], [], [2], [3, 4, 5], [6, 7]]
-    assert_matches_sql(target.tables.read(stored), statement(result), odd_dir)
+    rows = target.latest() if isinstance(target, LatestRatings) else target.tables.read(target.NAME)
+    assert_matches_sql(rows, statement(result), odd_dir)
 
 
 def test_the_film_tables_resume_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
-    write = Step.write
+    write = ParquetStore.write_files
 
-    def write_until_last_table(step, table, df):
-        if step.number == 1 and table == "movies_w_ratings":
+    def write_until_last_table(store, table, *args):
+        if store.exists(table) and table == "movies_w_ratings":
             raise InterruptedError
-        return write(step, table, df)
+        write(store, table, *args)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Step, "write", write_until_last_table)
+        patch.setattr(ParquetStore, "write_files", write_until_last_table)
         incremental_refresh(spark, odd_dir, str(tmp_path))
     resumed = incremental_refresh(spark, odd_dir, str(tmp_path))
     assert_matches_sql(resumed, statement("incremental_refresh"), odd_dir)
@@ -154,21 +185,40 @@ def test_ratings_with_other_columns_are_refused(spark, odd_dir):
 
 
 def test_a_relative_target_is_not_left_for_the_catalog_to_resolve(spark):
-    assert LatestRatings(spark, "somewhere").tables.store.root.startswith("file:/")
+    assert LatestRatings(spark, "somewhere").tables.root.startswith("file:/")
 
 
-def test_merging_latest_ratings_shuffles_only_the_upload(spark, odd_dir, settings, monkeypatch):
-    target, plans, write = LatestRatings(spark), [], Step.write
+def test_latest_ratings_are_never_shuffled_and_only_added_to(spark, odd_dir, tmp_path, settings):
+    target = LatestRatings(spark, str(tmp_path), buckets=5)
     target.load(read_table(spark, odd_dir, "film_ratings"))
+    loaded = set(tmp_path.glob("rating_versions/*.parquet"))
+    settings({"spark.sql.shuffle.partitions": "3"})
+    target.apply(table(spark, "rating_uploads", rating_rows([(1, 1, 4.0, 5)] * 2, upload_no=1)))
 
-    def write_and_note_plan(step, table, df):
-        plans.append(physical_plan(df))
-        return write(step, table, df)
+    (added,) = set(tmp_path.glob("rating_versions/*.parquet")) ^ loaded
+    assert len(loaded) == 5 and pq.read_metadata(added).num_rows == 1
+    plan = physical_plan(target.latest())
+    assert "Exchange" not in plan and "Bucketed: true" in plan
 
-    settings({"spark.sql.shuffle.partitions": "3"})
-    monkeypatch.setattr(Step, "write", write_and_note_plan)
-    for number in (1, 2):
-        target.apply(upload(read_table(spark, odd_dir, "rating_uploads"), number))
-    for plan in plans:
-        above_stored_scan = plan[: plan.index("FileScan")]
-        assert "Exchange" not in above_stored_scan and "Bucketed: true" in plan
+
+def test_a_small_upload_writes_a_few_files_however_large_the_tables(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": "20"})
+    numbers, films = range(1, 301), FilmTables(spark, str(tmp_path))
+    films.load(
+        parse_records(table(spark, "infoboxes", numbered_records([*map(infobox, numbers[:200])]))),
+        table(spark, "film_catalog", numbered_rows(list(map(listing, numbers)))),
+        table(spark, "film_ratings", rating_rows([(1, no, 4.0, 5) for no in numbers])),
+    )
+    late_infobox = numbered_records([infobox(250)], upload_no=1)
+    films.apply(
+        parse_records(table(spark, "infobox_uploads", late_infobox)),
+        table(spark, "catalog_uploads", []),
+        table(spark, "rating_uploads", rating_rows([(2, 7, 4.0, 5)] * 9, upload_no=1)),
+    )
+    for name in ("movies", "ratings", "movies_w_ratings", "infobox_films", "waiting_rows"):
+        written = sum(pq.read_metadata(f).num_rows for f in tmp_path.glob(f"{name}/step-1-*"))
+        assert 0 < written <= 21, name
+    counts = dict(rows_of(films.tables.read("movies_w_ratings"), "kaggle_id", "`rating_4.0`"))
+    assert counts == dict.fromkeys(numbers[:200], 1) | {7: 10, 250: 1}
+    sizes = [films.tables.read(name).count() for name in ("movies_w_ratings", "waiting_rows")]
+    assert sizes == [201, 99]
