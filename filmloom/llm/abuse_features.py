@@ -76,7 +76,10 @@ class PlainWords:
 def dense_features(
     texts: pa.Array, lexicon: Lexicon, editions: np.ndarray
 ) -> dict[str, np.ndarray]:
-    """Each feature of each text by name. `editions` picks each text's row of lexicon weights."""
+    """Each feature of each text by name. `editions` picks each text's row of lexicon weights.
+
+    All are rates per word, so that no text is toxic for its length.
+    """
     plain = PlainWords.of(texts)
     words, terms = plain.words, plain.terms()
     text_of = np.repeat(np.arange(len(texts)), words.counts)
@@ -87,7 +90,7 @@ def dense_features(
         return totals / np.maximum(words.counts, 1)
 
     is_insult, is_you = (np.isin(terms[0], _hashes(listed)) for listed in (INSULTS, SECOND_PERSON))
-    features = {"log_words": np.log1p(words.counts), "listed_insults": rate(is_insult)}
+    features = {"listed_insults": rate(is_insult)}
     for size, hashes in zip(STEM_BYTES, terms, strict=True):
         entries, weights = lexicon.terms.get_indexer(hashes), np.zeros(len(hashes))
         found = np.flatnonzero(entries >= 0)

@@ -30,6 +30,9 @@ LEXICON_FOLDS = 5
 # The log-likelihood ratios from which a term enters the lexicon, and has its full weight there.
 LIKELY, SURE = 4.0, 12.0
 
+# Keeps out common words, for which even a slight excess of toxic texts is strong evidence.
+MIN_LIFT = 0.25
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -129,13 +132,15 @@ def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
 def _evidence(toxic: Column, texts: Column, base_rate: float) -> Column:
     """The log-likelihood ratio that the texts with a term are toxic more often than others.
 
-    It is 0 unless at least two of them are toxic, and their share lies halfway to certainty.
+    It is 0 unless at least two of them are toxic, and their share closes `MIN_LIFT` of the gap to
+    1.
     """
     clean = texts - toxic
     ratio = toxic * F.log(toxic / (texts * base_rate)) + F.when(
         clean > 0, clean * F.log(clean / (texts * (1 - base_rate)))
     ).otherwise(0)
-    return F.when((toxic > 1) & (2 * toxic >= texts * (1 + base_rate)), ratio).otherwise(0.0)
+    least_share = base_rate + MIN_LIFT * (1 - base_rate)
+    return F.when((toxic > 1) & (toxic >= texts * least_share), ratio).otherwise(0.0)
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:

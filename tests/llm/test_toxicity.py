@@ -23,7 +23,6 @@ def features(*texts: str | None) -> list[dict]:
     """The features that are not 0, with an empty learned lexicon."""
     empty = Lexicon(pd.Index([], dtype=np.int64), np.zeros((1, 0)))
     found = dense_features(pa.array(texts, pa.string()), empty, np.zeros(len(texts), int))
-    del found["log_words"]
     return [{name: v[no] for name, v in found.items() if v[no]} for no in range(len(texts))]
 
 
