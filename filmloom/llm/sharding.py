@@ -44,11 +44,18 @@ class Shards:
         return unpacked(rows.withColumn("slot", slot), "shard", "slot")
 
     def _rows(self, files: DataFrame) -> DataFrame:
-        """The rows of some files. Those of a shard are named by a range of paths, not singly."""
+        """The rows of some files, and no other file is opened.
+
+        Resharding keeps a shard's first files and takes its last, so a range of paths names them.
+        """
         spans = files.groupBy("folder", "shard").agg(F.min("file"), F.max("file")).collect()
-        rows = self._scan({span.folder for span in spans})
-        ranges = constant([span[2:] for span in spans], "array<array<string>>")
-        return rows.where(F.exists(ranges, lambda paths: F.col("file").between(paths[0], paths[1])))
+        by_shard = [[] for _ in range(len(spans) + 1)]
+        for span in spans:
+            by_shard[span.shard % len(by_shard)].append(span[2:])
+        place = F.pmod(_shard_of_file(), F.lit(len(by_shard)))
+        ranges = F.get(constant(by_shard, "array<array<array<string>>>"), place)
+        is_named = F.exists(ranges, lambda paths: F.col("file").between(paths[0], paths[1]))
+        return self._scan({span.folder for span in spans}).where(is_named)
 
     def _scan(self, folders: set[str]) -> DataFrame:
         empty = f"{self.folder}/schema"
@@ -155,7 +162,7 @@ def _publish(rows: DataFrame, folder: str, untouched: DataFrame | None = None) -
         shards._scan({data})
         .groupBy("file", "file_id")
         .agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
-        .withColumn("shard", F.regexp_extract("file", r"shard=(-?\d+)/[^/]+$", 1).cast("int"))
+        .withColumn("shard", _shard_of_file())
         .withColumns({"folder": F.lit(data), "first_slot": F.lit(None).cast("bigint")})
     )
     if untouched is not None:
@@ -167,3 +174,7 @@ def _publish(rows: DataFrame, folder: str, untouched: DataFrame | None = None) -
     }
     files.withColumns(before).write.parquet(f"{shards.folder}/manifest")
     return shards
+
+
+def _shard_of_file() -> Column:
+    return F.regexp_extract("file", r"shard=(-?\d+)/[^/]+$", 1).try_cast("int")

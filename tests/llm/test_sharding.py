@@ -59,6 +59,15 @@ def test_only_the_surplus_moves_and_only_its_files_are_rewritten(spark, tmp_path
     assert_gapless(again)
 
 
+def test_files_that_lose_no_row_are_not_even_opened(spark, tmp_path):
+    docs = documents(spark, ["same text"] * 8).coalesce(1)
+    old = write_shards(docs, (F.col("doc_id") >= 6).cast("int"), f"{tmp_path}/old")
+    # This damage is made up: it would fail any task that opened the file.
+    (untouched,) = tmp_path.glob("old/data/shard=1/*.parquet")
+    untouched.write_bytes(b"no Parquet")
+    assert reshard(old, 2, f"{tmp_path}/new").sizes() == {0: 40, 1: 40}
+
+
 def test_odd_rows_and_all_their_columns_survive(spark, tmp_path, as_if_large):
     old = write_shards(odd_documents(spark), F.col("doc_id") % 2, f"{tmp_path}/old shards")
     rows = reshard(old, 3, f"{tmp_path}/new").read().collect()
