@@ -41,19 +41,20 @@ def weighted_fingerprints(
         *(column(name).alias(key) for key, name in keys.items()),
         F.unhex(F.sha2(or_empty("text"), 256)).alias("text_sha256"),
         F.inline(F.array(_bag_of_words("text"))),
-    )
+    ).withColumn("task", F.spark_partition_id())
+    # Repeats of a row are counted task by task, so that no group outgrows a partition.
+    same_row = [*keys, "text_sha256", "task"]
     run_start = F.coalesce(F.get("run_ends", F.col("place") - 1), F.lit(0))
     weight = F.col("run_end") - run_start
     terms = bags.select("*", F.posexplode_outer("run_ends").alias("place", "run_end")).select(
-        *keys,
-        "text_sha256",
+        *same_row,
         "place",
         F.element_at("terms", F.col("run_end")).alias("term"),
         F.log(weight).alias("log_weight"),
         (_HOPELESS * weight.cast("double") / F.size("terms")).alias("hopeless"),
     )
     least = F.array(*(F.expr(f"min({_log_a(sample)})") for sample in range(samples)))
-    sampled = terms.groupBy(*keys, "text_sha256").agg(
+    sampled = terms.groupBy(*same_row).agg(
         F.count_if(F.col("place") == 0).alias("copies"), least.alias("least")
     )
     digits = F.transform("least", lambda log_a, no: _hex_digits(F.xxhash64(no, log_a)))
