@@ -5,13 +5,16 @@ all that the stage before it kept. All but the last return rows of `docs` with e
 is. An empty table passes through all stages.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.llm.near_duplicates import drop_near_duplicates
+from filmloom.llm.packing import assemble_sequences
 from filmloom.llm.quality import drop_low_quality
 from filmloom.llm.queries import pack_with_checksums, read_corpus, toxicity_model
 from filmloom.llm.toxicity import drop_toxic
-from filmloom.session import materialize
+from filmloom.session import build_session, materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,3 +51,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of landed tables, and write the sequences to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True)
+    parser.add_argument("--output", required=True)
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
