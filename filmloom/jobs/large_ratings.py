@@ -54,6 +54,8 @@ def load_ratings_file(
     done = target.notes().get(name, {"bytes": status.getLen(), "chunks": 0, "rows": 0})
     if done["bytes"] != status.getLen():
         raise ValueError(f"{path} has changed since {done['rows']} of its rows were loaded")
+    if done.get("complete"):
+        return
 
     rows, row_count = _numbered(scan_ratings(spark, path, source_position().alias("place")))
     starts = range(done["rows"], row_count, chunk_rows)
@@ -70,13 +72,13 @@ def load_ratings_file(
         end = min(first + chunk_rows, row_count)
         with target.step() as step:
             step.append("ratings_raw", reader.parquet(f"{dealt}/start={first}"))
-            step.notes[name] = done | {"chunks": number, "rows": end}
+            step.notes[name] = done | {"chunks": number, "rows": end, "complete": end == row_count}
         on_chunk(Chunk(number, first + 1, end, time.monotonic() - started))
 
 
 def _numbered(ratings: DataFrame) -> tuple[DataFrame, int]:
     """The rows with their `row_no` in the file, from 0, and their number. They are not sorted."""
-    rows = ratings.select("place.*", *RATING_COLUMNS)
+    rows = materialize(ratings.select("place.*", *RATING_COLUMNS))
     splits = rows.groupBy(*SPLIT).agg(F.count("*").alias("rows"), F.min("turn").alias("first_turn"))
     shift = F.sum("rows").over(through_file()) - F.col("rows") - F.col("first_turn")
     shifts = materialize(splits.select("split_start", "rows", shift.alias("shift")))
