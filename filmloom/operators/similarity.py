@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.generators import evaluated_once
 from filmloom.functions.text import jaccard, trigrams
 from filmloom.operators.columns import prefix_columns
-from filmloom.operators.joins import salted_join
+from filmloom.operators.joins import Salting, salted_join
 from filmloom.session import materialize
 
 # Sets above this size would have too many pairs, so they meet each other on single trigrams.
@@ -37,9 +37,11 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
         .withColumns({"id": F.monotonically_increasing_id(), "grams": trigrams(F.col("text"))})
     )
     signatures = _signatures(materialize(_rarest_trigrams(texts, threshold)), threshold)
-    candidates = _candidates(signatures, threshold)
-    for side in ("left", "right"):
-        candidates = candidates.join(_side(texts, side, "id", "text", "grams"), f"{side}_id")
+    candidates = pairs = materialize(_candidates(signatures, threshold))
+    for side, other in (("left", "right"), ("right", "left")):
+        own, key = _side(texts, side, "id", "text", "grams"), f"{side}_id"
+        salting = Salting.measure(pairs, key)
+        candidates = salted_join(candidates, own, [key], spread_by=f"{other}_id", salting=salting)
     similarity = jaccard(F.col("left_grams"), F.col("right_grams"))
     return candidates.select(
         "left_text", "right_text", evaluated_once(similarity).alias("similarity")

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The log has one row of 16 bytes per upload. Up to this many it is sent to every task.
-BROADCAST_UPLOADS = 100_000
+from filmloom.operators.joins import lookup_join
 
 
 def with_received_at(rows: DataFrame, upload_log: DataFrame) -> DataFrame:
     """Add `received_at` by `upload_no`; null for the first load or an upload that is not logged."""
     log = upload_log.select("upload_no", "received_at")
-    if log.count() <= BROADCAST_UPLOADS:
-        log = F.broadcast(log)
-    return rows.join(log, "upload_no", "left")
+    return lookup_join(rows, log, ["upload_no"], "left", spread_by=F.struct(*rows.columns))

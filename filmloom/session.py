@@ -39,19 +39,6 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change settings for the length of a block. A stream started in it keeps its own copy."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list:
     """Run independent pieces of work side by side, so that none leaves the cluster waiting.
 

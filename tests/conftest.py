@@ -3,7 +3,7 @@ from contextlib import ExitStack
 
 import pytest
 
-from filmloom.session import build_session, temporary_settings
+from filmloom.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
@@ -49,8 +49,14 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    with ExitStack() as changes:
-        yield lambda values: changes.enter_context(temporary_settings(spark, values))
+    with ExitStack() as undo:
+
+        def change(values):
+            for name, value in values.items():
+                undo.callback(spark.conf.set, name, spark.conf.get(name))
+                spark.conf.set(name, value)
+
+        yield change
 
 
 @pytest.fixture

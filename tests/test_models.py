@@ -1,6 +1,7 @@
 """Estimates and learned results, against brute force or held-out truth."""
 
 import random
+from datetime import UTC, datetime
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from filmloom.models import offsets, recommend
 from filmloom.models.false_matches import detect_false_matches
 from filmloom.models.key_synonyms import suggest_key_synonyms
 from filmloom.models.revenue import estimate_revenue, estimate_unknown_revenue
+from filmloom.plans.catalog import genre_names
 from filmloom.plans.queries import read_catalog
 from filmloom.session import small_frame
 from filmloom.statements import statement
@@ -109,6 +111,19 @@ def test_recommendations_equal_scoring_every_user_against_every_film(spark):
     assert_same_rows(chosen.drop("genre_liking").collect(), expected)
 
 
+def test_most_viewers_with_tastes_get_personal_lists_and_later_like_them(spark, sample_dir):
+    club = offsets.usable_ratings(spark.read.parquet(f"{sample_dir}/club_ratings.parquet"))
+    is_earlier = F.col("rated_epoch") < datetime(2024, 1, 1, tzinfo=UTC).timestamp()
+    films = read_catalog(spark, sample_dir).dropna(subset="id").dropDuplicates(["id"])
+    shelved = films.select(F.col("id").alias("movie_id"), genre_names().alias("genres"))
+    chosen = recommend.recommend(club.where(is_earlier), shelved).toPandas()
+    lists = chosen.groupby("user_id").movie_id.agg(frozenset)
+    assert lists.value_counts(normalize=True).max() < 1 / 3
+
+    later = club.where(~is_earlier).toPandas()
+    assert later.merge(chosen).rating.mean() > later.rating.mean() + 0.4
+
+
 def test_every_user_gets_ten_reconciled_films_that_they_have_not_rated(spark, sample_dir):
     ratings = pd.read_parquet(f"{sample_dir}/film_ratings.parquet")
     chosen = recommend.recommend_films(spark, sample_dir).toPandas()
