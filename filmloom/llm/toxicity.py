@@ -8,7 +8,6 @@ trusted on new texts.
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,6 +29,9 @@ LEXICON_FOLDS = 5
 # The log-likelihood ratios from which a term enters the lexicon, and has its full weight there.
 LIKELY, SURE = 4.0, 12.0
 
+# Several forms of a stem in one text say more than one does, but no one text may decide.
+MAX_FORMS = 6
+
 # Keeps out common words, for which even a slight excess of toxic texts is strong evidence.
 MIN_LIFT = 0.25
 
@@ -101,7 +103,7 @@ def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
     folded = sample.withColumn("fold", F.octet_length("text") % LEXICON_FOLDS)
     counts = [
         F.array(*(F.count_if((fold == no) & test) for no in folds), F.lit(0)).alias(name)
-        for name, test in (("toxic", F.col("toxic")), ("texts", F.lit(True)))
+        for name, test in (("toxic", F.col("toxic")), ("total", F.lit(True)))
     ]
     all_toxic, all_texts = map(sum, folded.agg(*counts).first())
     base_rate = (all_toxic + 1) / (all_texts + 2)
@@ -110,9 +112,9 @@ def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
         return F.transform(name, lambda own: sum(F.col(name)[no] for no in folds) - own)
 
     ratios = F.zip_with(
-        without_fold("toxic"), without_fold("texts"), lambda a, n: _evidence(a, n, base_rate)
+        without_fold("toxic"), without_fold("total"), lambda a, n: _evidence(a, n, base_rate)
     )
-    terms = folded.withColumn("terms", per_slice(_distinct_terms, "text", "array<bigint>"))
+    terms = folded.withColumn("terms", per_slice(_mentions, "text", "array<bigint>"))
     chosen = (
         terms.select("fold", "toxic", F.explode("terms").alias("term"))
         .groupBy("term")
@@ -129,25 +131,30 @@ def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
     return Lexicon(pd.Index(chosen["term"].to_numpy()), weights)
 
 
-def _evidence(toxic: Column, texts: Column, base_rate: float) -> Column:
-    """The log-likelihood ratio that the texts with a term are toxic more often than others.
+def _evidence(toxic: Column, total: Column, base_rate: float) -> Column:
+    """The log-likelihood ratio that more of a term's mentions are in toxic texts than by chance.
 
     It is 0 unless at least two of them are toxic, and their share closes `MIN_LIFT` of the gap to
     1.
     """
-    clean = texts - toxic
-    ratio = toxic * F.log(toxic / (texts * base_rate)) + F.when(
-        clean > 0, clean * F.log(clean / (texts * (1 - base_rate)))
+    clean = total - toxic
+    ratio = toxic * F.log(toxic / (total * base_rate)) + F.when(
+        clean > 0, clean * F.log(clean / (total * (1 - base_rate)))
     ).otherwise(0)
     least_share = base_rate + MIN_LIFT * (1 - base_rate)
-    return F.when((toxic > 1) & (toxic >= texts * least_share), ratio).otherwise(0.0)
+    return F.when((toxic > 1) & (toxic >= total * least_share), ratio).otherwise(0.0)
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
+def _mentions(texts: pa.Array) -> pa.Array:
+    """Each text's distinct words, and each stem once for every one of its forms there."""
     plain = PlainWords.of(texts)
-    terms = np.column_stack(plain.terms())
-    distinct = [pd.unique(terms[start:end].ravel()) for start, end in pairwise(plain.words.bounds)]
-    return pa.array(distinct, pa.list_(pa.int64()))
+    mentions = []
+    for terms in np.split(np.column_stack(plain.terms()), plain.words.bounds[1:-1]):
+        _, distinct_words = np.unique(terms[:, 0], return_index=True)
+        ordered = np.sort(terms[distinct_words], axis=None)
+        first, later = ordered[:MAX_FORMS], ordered[MAX_FORMS:]
+        mentions.append(np.append(first, later[later != ordered[:-MAX_FORMS]]))
+    return pa.array(mentions, pa.list_(pa.int64()))
 
 
 def _training_features(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
