@@ -26,7 +26,7 @@ from filmloom.llm.tasks import SLICE_BYTES, per_partition
 from filmloom.llm.warc_records import Archive, Record, format_head, gzip_member, split_head
 from filmloom.llm.words import or_empty
 from filmloom.operators.joins import lookup_join
-from filmloom.session import has_data, materialize, qualified
+from filmloom.session import has_data, materialize, qualified, shuffle_partitions
 
 RECORD_SCHEMA = (
     "file string, offset bigint, record_type string, url string, page_id bigint, "
@@ -34,6 +34,9 @@ RECORD_SCHEMA = (
     "headers map<string, string>"
 )
 
+# Within these bounds, archives are by default cut into one range for each shuffle task.
+MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 256 << 10, 64 << 20
+
 # The standard's name for a revisit that stands for a payload with the same digest.
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -69,7 +72,7 @@ def write_warc(
     return materialize(per_partition(records, write, "file string, records bigint"))
 
 
-def read_warc(spark: SparkSession, folder: str, split_bytes: int = 32 << 20) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, split_bytes: int | None = None) -> DataFrame:
     """Every record of the .warc.gz files in `folder`, in `RECORD_SCHEMA`. No index is needed.
 
     Each task looks for gzip's magic bytes in its range of a file, validates each candidate by
@@ -83,6 +86,9 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 32 << 20) ->
     if not has_data(spark, folder):
         return spark.createDataFrame([], RECORD_SCHEMA)
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz")
+    if not split_bytes:
+        total = files.agg(F.sum("length")).first()[0] or 0
+        split_bytes = min(max(total // shuffle_partitions(spark), MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
     ranges = files.select("path", "length", F.explode(starts).alias("start"))
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
