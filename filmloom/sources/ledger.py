@@ -15,6 +15,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
+from filmloom.errors import TableWriteError
 from filmloom.session import locate, visible_names
 
 # A step names the files that it supersedes by a short hash, so that the list has a fixed bound.
@@ -59,7 +60,9 @@ class Ledger:
         return Entry(last.number + 1, last.notes) if last else Entry()
 
     def commit(self, entry: Entry) -> None:
-        """Make a step count, once all its files are written."""
+        """Make a step count, once all its files are written, unless another came in between."""
+        if self.next_entry().number != entry.number:
+            raise TableWriteError(f"another job changed {self._root} during this step")
         with closing(self._files.create(self._path(entry.staged(_PENDING)))) as stream:
             stream.write(json.dumps(asdict(entry)).encode())
         self._move(entry.staged(_PENDING), _PENDING)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from filmloom.errors import SchemaError, UploadOrderError
+from filmloom.errors import SchemaError, TableWriteError, UploadOrderError
 from filmloom.jobs.catalog_uploads import CurrentCatalog
 from filmloom.jobs.incremental import FilmTables, incremental_refresh
 from filmloom.jobs.rating_uploads import LatestRatings, RatingCounts, RawRatings
@@ -86,6 +86,14 @@ def test_a_switch_is_finished_however_often_it_stops(spark, tmp_path, monkeypatc
     assert len(stopped_at) > 7 and stored(store) == ([1, 2], [1, 2], [2], [3])
 
 
+def test_a_step_that_another_writer_overtook_is_refused(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path))
+    with pytest.raises(TableWriteError, match="another job"), store.step() as step:
+        step.append("numbers", spark.range(5))
+        store.append("numbers", spark.range(3))
+    assert store.read("numbers").count() == 3
+
+
 def test_rows_that_are_taken_out_must_be_put_back(spark, tmp_path):
     store = ParquetStore(spark, str(tmp_path))
     store.replace("numbers", spark.range(3))
