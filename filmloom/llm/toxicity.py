@@ -6,6 +6,7 @@ measured with the edition that has not seen it, so that the trees learn how far
 trusted on new texts.
 """
 
+import zlib
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,8 +23,7 @@ from filmloom.llm.tasks import per_slice
 from filmloom.llm.words import or_empty
 from filmloom.session import materialize
 
-# A text's fold is its length in bytes modulo this, so that copies share it. The edition with this
-# number has seen all folds.
+# A text's fold is its checksum modulo this. The edition with this number has seen all folds.
 LEXICON_FOLDS = 5
 
 # The log-likelihood ratios from which a term enters the lexicon, and has its full weight there.
@@ -100,7 +100,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
 
 def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
     fold, folds = F.col("fold"), range(LEXICON_FOLDS)
-    folded = sample.withColumn("fold", F.octet_length("text") % LEXICON_FOLDS)
+    folded = sample.withColumn("fold", F.crc32("text") % LEXICON_FOLDS)
     counts = [
         F.array(*(F.count_if((fold == no) & test) for no in folds), F.lit(0)).alias(name)
         for name, test in (("toxic", F.col("toxic")), ("total", F.lit(True)))
@@ -158,7 +158,7 @@ def _mentions(texts: pa.Array) -> pa.Array:
 
 
 def _training_features(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
-    editions = pc.binary_length(texts).to_numpy() % LEXICON_FOLDS
+    editions = np.array([zlib.crc32(text.encode()) for text in texts.to_pylist()]) % LEXICON_FOLDS
     return pa.array(list(_matrix(texts, lexicon, editions)))
 
 
