@@ -116,9 +116,9 @@ def _linked_nodes(
         .withColumns({"home": F.array_max("buckets").dropFields("bucket"), "class": F.col("node")})
     )
     candidates = _in_blocks(candidates, block_shingles)
-    wanted = candidates.select(*_ROW, "node")
+    keyed, wanted = docs.select("text", *_row_keys()), candidates.select(*_ROW, "node")
     texts = materialize(
-        lookup_join(docs.select("text", *_row_keys()), wanted, _ROW, spread_by="text_hash")
+        lookup_join(keyed, wanted, _ROW, spread_by=F.spark_partition_id())
         .select("node", "text")
         .dropDuplicates(["node"])
     )

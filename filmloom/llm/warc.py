@@ -66,7 +66,7 @@ def write_warc(
         .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    records = lookup_join(rows, originals, ["digest"], "left", spread_by=F.struct("page_id", "url"))
+    records = lookup_join(rows, originals, ["digest"], "left", spread_by=F.spark_partition_id())
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archive, folder=qualified(spark, folder), date=stamp)
     return materialize(per_partition(records, write, "file string, records bigint"))
