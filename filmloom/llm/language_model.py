@@ -3,7 +3,7 @@
     P(word | context) = P(class | context) * (count of the word + 1) / (mass of its class)
 
 The first factor is `maxent.ClassTree`. The counts are exact and cover every word: the frequent
-words, whose number is bounded, travel with the tasks, and all others are joined from a table. Words
+words, whose number is bounded, are broadcast, and all others are joined from a table. Words
 are known by a 64-bit hash.
 """
 
@@ -16,6 +16,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,9 @@ _TOKENS_PER_COUNT = 4 << 20
 # Weight changes are summed in this many blocks, so that no one task receives them all.
 _BLOCKS = 1024
 
+# A task sends a change for every row of weights, so it should learn from this many tokens per row.
+_TOKENS_PER_ROW = 4
+
 # Each AdaGrad sum starts here, which keeps a row that is seen once from taking a full step.
 _FIRST_SQUARES = 8.0
 
@@ -69,7 +73,7 @@ class FrequentWords:
 class LanguageModel:
     """A trained model. `total_mass` is all counts plus one per word, and one for the unknown."""
 
-    frequent: FrequentWords
+    frequent: Broadcast[FrequentWords]
     rare_counts: DataFrame
     tree: ClassTree
     train_tokens: int
@@ -106,11 +110,13 @@ def train_language_model(
             words_left, rare_up_to = words_left - words, band
 
     head = counts.where(magnitude > rare_up_to).toArrow()
-    frequent = FrequentWords.binned(head["word"].to_numpy(), head["count"].to_numpy(), total_mass)
-    tree = ClassTree.untrained(frequent.class_mass, hash_bits)
+    binned = FrequentWords.binned(head["word"].to_numpy(), head["count"].to_numpy(), total_mass)
+    frequent = docs.sparkSession.sparkContext.broadcast(binned)
+    tree = ClassTree.untrained(binned.class_mass, hash_bits)
+    learners = 1 + train_tokens // (max(updates, 1) * _TOKENS_PER_ROW << hash_bits)
     for update in range(updates):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(updates)) == update)
-        tree = _updated(tree, frequent, part, rate / math.sqrt(1 + update))
+        tree = _updated(tree, frequent, part.coalesce(learners), rate / math.sqrt(1 + update))
     rare_counts = counts.where(magnitude <= rare_up_to)
     return LanguageModel(frequent, rare_counts, tree, train_tokens, total_mass)
 
@@ -126,8 +132,9 @@ def score_texts(
     A null or empty text is the end token alone. Repeated rows are repeated in the result, an empty
     table gives none, and results replace kept columns of their names.
     """
+    frequent, tree = model.frequent, model.tree
     sums = per_slice(
-        partial(_score, frequent=model.frequent, tree=model.tree),
+        lambda texts: _score(texts, frequent.value, tree),
         "text",
         "n_tokens bigint, log_counts double, log_classes double, others array<bigint>",
     )
@@ -167,7 +174,7 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield counted(held)
 
 
-def _updated(tree: ClassTree, frequent: FrequentWords, texts: DataFrame, rate: float) -> ClassTree:
+def _updated(tree: ClassTree, frequent: Broadcast, texts: DataFrame, rate: float) -> ClassTree:
     schema = "block bigint, tokens bigint, change binary"
     changes = per_partition(texts, partial(_learn, tree=tree, frequent=frequent, rate=rate), schema)
     weights = tree.weights.copy()
@@ -177,12 +184,13 @@ def _updated(tree: ClassTree, frequent: FrequentWords, texts: DataFrame, rate: f
 
 
 def _learn(
-    batches: Iterable[pa.RecordBatch], tree: ClassTree, frequent: FrequentWords, rate: float
+    batches: Iterable[pa.RecordBatch], tree: ClassTree, frequent: Broadcast, rate: float
 ) -> Iterator[pa.RecordBatch]:
     own, seen = replace(tree, weights=tree.weights.copy()), 0
     squares = np.full(len(own.weights), _FIRST_SQUARES, np.float32)
     for tokens in map(Tokens.of, text_slices(batches)):
-        own.learn(tokens.features(), frequent.classes[frequent.places(tokens)], squares, rate)
+        classes = frequent.value.classes[frequent.value.places(tokens)]
+        own.learn(tokens.features(), classes, squares, rate)
         seen += len(tokens.hashes)
     if seen:
         change = (own.weights - tree.weights).astype(np.float16).reshape(-1).view(np.uint8)

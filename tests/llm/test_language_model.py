@@ -64,7 +64,7 @@ def test_a_step_follows_the_gradient_of_the_log_likelihood():
 def test_odd_rows_are_counted_exactly_however_few_words_are_frequent(spark, without_broadcasts):
     training = [None, "One ONE one", prose(1), prose(1), prose(5), "w1 w4 été"]
     model = train_language_model(documents(spark, training), updates=0, max_frequent_words=70)
-    assert 0 < len(model.frequent.index) <= 70 and not model.rare_counts.isEmpty()
+    assert 0 < len(model.frequent.value.index) <= 70 and not model.rare_counts.isEmpty()
     scores = score_texts(odd_documents(spark), model, keep=("doc_id", "row_no", "score"))
     assert scores.columns == ["doc_id", "row_no", "n_tokens", "n_known", "base_score", "score"]
     rows, unigram = scores.collect(), unigram_scorer(training)
