@@ -32,6 +32,7 @@ _CHILDREN = _PREFIXES % BRANCHES
 _NODE_HASHES = mix(_NODES.astype(np.uint64) + 1).astype(np.uint32)
 
 _ONES = np.ones(BRANCHES, np.float32)
+_WHOLE_ROW = np.dtype((np.void, _ONES.nbytes))
 
 
 @dataclass(frozen=True)
@@ -93,16 +94,11 @@ class ClassTree:
         for rows, odds, right in self._batches(features, classes):
             errors = odds / (odds @ _ONES)[:, None]
             errors.reshape(-1)[right] -= 1
-            uses = np.sort((rows.astype(np.int64) << 32 | np.arange(len(errors))).reshape(-1))
-            last_uses = np.flatnonzero(np.diff(uses >> 32, append=-1))
-            # Seen as complex numbers, two columns are summed in each step.
-            running = errors.take(uses & 0xFFFFFFFF, axis=0).view(np.complex64).cumsum(axis=0)
-            gradients = running.view(np.float32).take(last_uses, axis=0)
-            gradients[1:] -= gradients[:-1]
-            used = uses[last_uses] >> 32
-            squares[used] += np.square(gradients) @ _ONES
-            gradients *= (rate / np.sqrt(squares[used]))[:, None]
-            self.weights[used] = self.weights.take(used, axis=0) - gradients
+            used, gradients = _sum_by_row(rows, errors)
+            squares[used] += np.einsum("ij,ij->i", gradients, gradients)
+            gradients *= (-rate / np.sqrt(squares[used]))[:, None]
+            gradients += self.weights.take(used, axis=0)
+            self.weights.view(_WHOLE_ROW).put(used, gradients.view(_WHOLE_ROW))
 
     def _batches(
         self, features: np.ndarray, classes: np.ndarray
@@ -117,3 +113,19 @@ class ClassTree:
                 logits += self.weights.take(of_feature, axis=0)
             right = BRANCHES * np.arange(len(logits)) + _CHILDREN.take(some, axis=0).ravel()
             yield rows, np.exp(logits, out=logits), right
+
+
+def _sum_by_row(rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct weight rows, and for each the sum of the errors that it had a part in."""
+    uses = np.sort((rows.astype(np.int64) << 32 | np.arange(len(errors))).reshape(-1))
+    used, places = uses >> 32, uses & 0xFFFFFFFF
+    is_last = np.append(used[1:] != used[:-1], True)
+    sums = errors.take(places[is_last], axis=0)
+    # Most rows are used once. The earlier uses of the others are added from running totals.
+    earlier = errors.take(places[~is_last], axis=0)
+    np.cumsum(pairs := earlier.view(np.complex64), axis=0, out=pairs)
+    earlier_so_far = np.flatnonzero(is_last) - np.arange(len(sums))
+    repeated = np.flatnonzero(np.diff(earlier_so_far, prepend=0))
+    totals = earlier.take(earlier_so_far[repeated] - 1, axis=0)
+    sums[repeated] += np.diff(totals, axis=0, prepend=np.float32(0))
+    return used[is_last], sums
