@@ -43,11 +43,13 @@ _STRICT_JSON = {
 def parse_json(df: DataFrame, col: str, type_name: str, out: str) -> DataFrame:
     """Replace JSON text by its map or array: null unless the whole text is JSON of that type."""
     # Spark stops reading after the first value. The mark shows that exactly one came before it.
-    mark = f'["{_MARK}"]' if type_name.startswith("array") else f'{{"{_MARK}":0}}'
+    is_list = type_name.startswith("array")
+    mark = f'["{_MARK}"]' if is_list else f'{{"{_MARK}":0}}'
     wrapped = F.concat(F.lit(f'{{"{_MARK}":['), col, F.lit(f",{mark}]}}"))
     parsed = F.from_json(wrapped, f"{_MARK} array<{type_name}>, fault string", _STRICT_JSON)
     value, following = (F.get(f"_json.{_MARK}", place) for place in (0, 1))
-    is_valid = following.cast("string").contains(_MARK) & F.isnull("_json.fault")
+    first_text = F.get(following if is_list else F.map_keys(following), 0).cast("string")
+    is_valid = (first_text == _MARK) & F.isnull("_json.fault")
     return df.withColumn("_json", evaluated_once(parsed)).select(
         *(quote(name) for name in df.columns if name != col),
         F.when(is_valid, value).alias(out),
