@@ -94,8 +94,12 @@ def _bag_of_words(text: str) -> Column:
 def _log_a(sample: int) -> str:
     """ln a of a term in one sample, or null if it cannot be the least.
 
-    Two uniforms whose product is p give the gamma variate -ln p. Since t + 1 - b is at most
-    ln w / r + 1, a is at least c exp(-r) / w, and c is at least 1 - exp(-c).
+    Two uniforms whose product is p give the gamma variate -ln p. Logarithms are the main cost, so
+    two lower bounds on a that need none come first. Both use that c is at least 1 - exp(-c).
+
+    - Since t + 1 - b is at most ln w / r + 1, a is at least c exp(-r) / w.
+    - Most terms have w = 1, and so t = 0. With s = exp(r / 4), a is then c / (s ^ (1 - b)) ^ 4, and
+      s ^ (1 - b) is at most 1 + (1 - b) (s - 1).
     """
 
     def uniforms(draw: int) -> list[str]:
@@ -105,8 +109,13 @@ def _log_a(sample: int) -> str:
 
     exp_minus_r, exp_minus_c = (" * ".join(uniforms(draw)) for draw in (0, 1))
     r, c, b = f"(-ln({exp_minus_r}))", f"(-ln({exp_minus_c}))", uniforms(2)[0]
-    log_a = f"ln({c}) - {r} * (floor(log_weight / {r} + {b}) - {b} + 1)"
-    return f"IF({exp_minus_r} * (1 - {exp_minus_c}) < hopeless, float({log_a}), NULL)"
+    s = f"1 / sqrt(sqrt({exp_minus_r}))"
+    return f"""float(CASE
+        WHEN {exp_minus_r} * (1 - {exp_minus_c}) > hopeless THEN NULL
+        WHEN log_weight > 0 THEN ln({c}) - {r} * (floor(log_weight / {r} + {b}) - {b} + 1)
+        WHEN sqrt(sqrt((1 - {exp_minus_c}) / hopeless)) > 1 + (1 - {b}) * ({s} - 1) THEN NULL
+        ELSE ln({c}) - {r} * (1 - {b})
+    END)"""
 
 
 def _hex_digits(hashed: Column) -> Column:
