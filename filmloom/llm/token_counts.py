@@ -51,7 +51,8 @@ def count_tokens(
         counted = per_slice(
             lambda some: _counter(tokenizer)(some), "content", "bigint", ENCODING_SLICE_BYTES
         )
-        entries = _missed_texts(texts, misses, miss_count).select(
+        are_few = miss_count <= min(joins.BROADCAST_ROWS, rows.count() / 2)
+        entries = _missed_texts(texts, misses, are_few).select(
             "content_digest", counted.alias("n_tokens"), F.lit(version).alias("tokenizer_digest")
         )
         entries.write.parquet(cache, mode="append", partitionBy="tokenizer_digest")
@@ -68,10 +69,13 @@ def _stored(spark: SparkSession, cache: str, version: str) -> DataFrame:
     return entries.where(F.col("tokenizer_digest") == version).drop("tokenizer_digest")
 
 
-def _missed_texts(texts: DataFrame, misses: DataFrame, miss_count: int) -> DataFrame:
-    """One text for each miss. Copies are dropped within each task before any text is shuffled."""
+def _missed_texts(texts: DataFrame, misses: DataFrame, are_few: bool) -> DataFrame:
+    """One text for each miss. Copies are dropped within each task before any text is shuffled.
+
+    A few misses are broadcast, so that the texts of the hits are not shuffled at all.
+    """
     key = ["content_digest"]
-    if miss_count <= joins.BROADCAST_ROWS:
+    if are_few:
         return texts.join(F.broadcast(misses), key, "left_semi").dropDuplicates(key)
     return texts.dropDuplicates(key).join(misses, key, "left_semi")
 

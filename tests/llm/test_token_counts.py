@@ -28,7 +28,7 @@ def test_odd_rows_are_counted_as_by_the_library(spark, tokenizer, library_ids, c
     assert_same_rows(counts.collect(), expected)
 
 
-def test_only_distinct_misses_are_added(spark, tokenizer, cache, as_if_large):
+def test_only_distinct_misses_are_added(spark, tokenizer, cache, without_broadcasts):
     entries = []
     for texts in (["a b", "a b", None, ""], ["a b", "a b c", "a b c"], ["a b c"]):
         counts = count_tokens(documents(spark, texts), tokenizer, cache)
