@@ -5,6 +5,7 @@ that lose rows; its manifest points to the others where they lie. The old set st
 new one exists once its manifest does.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -121,15 +122,12 @@ def _routes(
     sizes: dict[int, int], capacities: Sequence[int], costs: np.ndarray | None
 ) -> list[tuple[int, int, int, int]]:
     """The flow as ranges of each old shard's bytes, beginning with the range that stays."""
-    shards = np.array(sorted(sizes), int)
-    moves = shards[:, None] != np.arange(len(capacities))
-    costs = moves.astype(int) if costs is None else np.asarray(costs)[shards]
-    flow = cheapest_flow([sizes[shard] for shard in shards], capacities, costs)
-    routes = []
-    for shard, amounts in zip(shards.tolist(), flow.tolist(), strict=True):
-        given = 0
-        for target in sorted(np.flatnonzero(amounts).tolist(), key=shard.__ne__):
-            routes.append((shard, target, given, given := given + amounts[target]))
+    flow = cheapest_flow(sizes, capacities, costs)
+    routes, given = [], Counter()
+    for shard, target in sorted(flow, key=lambda route: (route[0] != route[1], route)):
+        from_byte = given[shard]
+        given[shard] += flow[shard, target]
+        routes.append((shard, target, from_byte, given[shard]))
     return routes
 
 

@@ -1,51 +1,131 @@
 """Minimum-cost flow between old and new shards. Its size is that of the shard counts alone."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict, deque
+from collections.abc import Hashable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
+Route = tuple[int, int]
 
-def cheapest_flow(sizes: Sequence[int], capacities: Sequence[int], costs: np.ndarray) -> np.ndarray:
-    """How much of each size goes to each capacity, at the least total cost.
 
-    `costs[i, j]` is the whole, non-negative cost of a unit from i to j. Flow is sent along one
-    cheapest path after another, and a path may take back flow that was sent before.
+def cheapest_flow(
+    sizes: Mapping[int, int], capacities: Sequence[int], costs: np.ndarray | None = None
+) -> dict[Route, int]:
+    """How much each old shard hands to each new one, at the least total cost.
+
+    `costs[old, new]` is the whole, non-negative cost of a unit. By default a unit is free if it
+    keeps its shard number, and else costs 1. Then all moves pass through one hub, so that the
+    network grows with the sum of the shard counts and not with their product.
     """
-    left, room = np.array(sizes, np.int64), np.array(capacities, np.int64)
-    if left.sum() > room.sum():
-        raise ValueError(f"capacities of {room.sum()} in all cannot hold {left.sum()}")
-    flow = np.zeros(costs.shape, np.int64)
-    free = [[step] for step in zip(*np.nonzero(costs == 0), strict=True)]
-    while left.any():
-        path = free.pop() if free else _cheapest_path(flow, left, room, costs)
-        ahead, back = path[::2], path[1::2]
-        source, sink = path[-1][0], path[0][1]
-        amount = min(left[source], room[sink], *(flow[step] for step in back))
-        left[source] -= amount
-        room[sink] -= amount
-        for step in path:
-            flow[step] += amount if step in ahead else -amount
-    return flow
-
-
-def _cheapest_path(
-    flow: np.ndarray, left: np.ndarray, room: np.ndarray, costs: np.ndarray
-) -> list[tuple[int, int]]:
-    """Bellman-Ford on the residual graph. The steps run from the sink back to the source."""
-    to_old, to_new = np.where(left > 0, 0.0, np.inf), np.full(len(room), np.inf)
-    before_old, before_new = np.full(len(left), -1), np.full(len(room), -1)
-
-    def relax(offers: np.ndarray, distance: np.ndarray, before: np.ndarray) -> bool:
-        better = offers.min(axis=0) < distance
-        distance[better], before[better] = offers.min(axis=0)[better], offers.argmin(axis=0)[better]
-        return better.any()
-
-    undo_costs = np.where(flow > 0, -costs, np.inf).T
-    while relax(to_old[:, None] + costs, to_new, before_new):
-        relax(to_new[:, None] + undo_costs, to_old, before_old)
-
-    new = np.where(room > 0, to_new, np.inf).argmin()
-    path = [(before_new[new], new)]
-    while (new := before_old[old := path[-1][0]]) >= 0:
-        path += [(old, new), (before_new[new], new)]
-    return path
+    if (total := sum(sizes.values())) > sum(capacities):
+        raise ValueError(f"capacities of {sum(capacities)} in all cannot hold {total}")
+    network, targets = Network(), range(len(capacities))
+    for old in sorted(sizes):
+        network.add("source", ("old", old), sizes[old])
+    for new in targets:
+        network.add(("new", new), "sink", capacities[new])
+    if costs is None:
+        prices = {(old, old): 0 for old in sizes if old in targets}
+        to_hub = {old: network.add(("old", old), "hub", total, cost=1) for old in sorted(sizes)}
+        from_hub = {new: network.add("hub", ("new", new), total) for new in targets}
+    else:
+        prices = {(old, new): costs[old][new] for old in sorted(sizes) for new in targets}
+        to_hub = from_hub = {}
+    direct = {
+        (old, new): network.add(("old", old), ("new", new), total, cost)
+        for (old, new), cost in prices.items()
+    }
+    network.saturate("source", "sink")
+    flow = {route: arc.flow for route, arc in direct.items() if arc.flow}
+    return flow | dict(_through_hub(to_hub, from_hub))
+
+
+@dataclass(eq=False, slots=True)
+class Arc:
+    """An arc of the residual network. Sending along its `reverse` takes flow back."""
+
+    head: Hashable
+    room: int
+    cost: int
+    reverse: "Arc | None" = None
+
+    @property
+    def flow(self) -> int:
+        """What has been sent along the arc."""
+        return self.reverse.room
+
+
+class Network:
+    """A flow network, solved by successive blocking flows along the cheapest paths."""
+
+    def __init__(self):
+        self._leaving: dict[Hashable, list[Arc]] = defaultdict(list)
+
+    def add(self, tail: Hashable, head: Hashable, capacity: int, cost: int = 0) -> Arc:
+        """A new arc without flow."""
+        arc = Arc(head, int(capacity), int(cost))
+        arc.reverse = Arc(tail, 0, -arc.cost, arc)
+        self._leaving[tail].append(arc)
+        self._leaving[head].append(arc.reverse)
+        return arc
+
+    def saturate(self, source: Hashable, sink: Hashable) -> None:
+        """Send the greatest flow, at the least cost."""
+        while sink in (onward := self._cheapest_arcs(source)):
+            path = []
+            while onward[source]:
+                node = path[-1].head if path else source
+                if node == sink:
+                    amount = min(arc.room for arc in path)
+                    for arc in path:
+                        arc.room -= amount
+                        arc.reverse.room += amount
+                    path = []
+                elif not onward[node]:
+                    onward[path.pop().reverse.head].pop()
+                elif onward[node][-1].room:
+                    path.append(onward[node][-1])
+                else:
+                    onward[node].pop()
+
+    def _cheapest_arcs(self, source: Hashable) -> dict[Hashable, list[Arc]]:
+        """For each node in reach, the arcs that continue a cheapest path, by Bellman-Ford.
+
+        Of equally cheap paths only the shortest count, so these arcs form no cycle.
+        """
+        distance, queue = {source: (0, 0)}, deque([source])
+
+        def offers(node: Hashable) -> Iterator[tuple[Arc, tuple[int, int]]]:
+            cost, steps = distance[node]
+            return ((arc, (cost + arc.cost, steps + 1)) for arc in self._leaving[node] if arc.room)
+
+        waiting = {source}
+        while queue:
+            waiting.remove(node := queue.popleft())
+            for arc, offer in offers(node):
+                if offer < distance.get(arc.head, (math.inf, 0)):
+                    distance[arc.head] = offer
+                    if arc.head not in waiting:
+                        waiting.add(arc.head)
+                        queue.append(arc.head)
+        return {
+            node: [arc for arc, offer in offers(node) if offer == distance[arc.head]]
+            for node in distance
+        }
+
+
+def _through_hub(
+    to_hub: Mapping[int, Arc], from_hub: Mapping[int, Arc]
+) -> Iterator[tuple[Route, int]]:
+    """Pair what enters the hub with what leaves it, in fewer transfers than there are shards."""
+    takers = [(new, arc.flow) for new, arc in from_hub.items() if arc.flow]
+    for old, arc in to_hub.items():
+        left = arc.flow
+        while left:
+            new, wanted = takers.pop()
+            yield (old, new), (amount := min(left, wanted))
+            left -= amount
+            if wanted > amount:
+                takers.append((new, wanted - amount))

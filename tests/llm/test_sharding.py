@@ -26,15 +26,32 @@ def test_no_assignment_is_cheaper_than_the_flow(seed):
     units, places = draw.integers(3, size=5), draw.integers(4, size=6)
     sizes, capacities = np.bincount(units, minlength=3), np.bincount(places, minlength=4)
     costs = draw.integers(9, size=(3, 4))
-    flow = cheapest_flow(sizes, capacities, costs)
+    flow = np.zeros_like(costs)
+    for route, amount in cheapest_flow(dict(enumerate(sizes)), capacities, costs).items():
+        flow[route] = amount
     assert flow.min() >= 0
     assert all(flow.sum(axis=1) == sizes) and all(flow.sum(axis=0) <= capacities)
     assert (flow * costs).sum() == costs[units, list(permutations(places, 5))].sum(axis=1).min()
 
 
+@pytest.mark.parametrize(("old_count", "new_count"), [(1, 9), (9, 1), (7, 7), (20_000, 30_000)])
+def test_by_default_just_what_does_not_fit_its_own_shard_moves(old_count, new_count):
+    draw = np.random.default_rng(old_count)
+    sizes = dict(enumerate(draw.integers(10**10, size=old_count).tolist(), start=-1))
+    capacities = draw.multinomial(sum(sizes.values()) + 5, [1 / new_count] * new_count).tolist()
+    flow = cheapest_flow(sizes, capacities)
+    given, taken, room = Counter(), Counter(), Counter(dict(enumerate(capacities)))
+    for (old, new), amount in flow.items():
+        given[old] += amount
+        taken[new] += amount
+    assert given == Counter(sizes) and taken <= room
+    moves = [amount for (old, new), amount in flow.items() if old != new]
+    assert sum(moves) == (given - room).total() and len(moves) < old_count + new_count
+
+
 def test_too_small_capacities_are_refused():
     with pytest.raises(ValueError, match="cannot hold 9"):
-        cheapest_flow([4, 5], [8], np.ones((2, 1), int))
+        cheapest_flow({0: 4, 1: 5}, [8], np.ones((2, 1), int))
 
 
 def test_only_the_surplus_moves_and_only_its_files_are_rewritten(spark, tmp_path, settings):
