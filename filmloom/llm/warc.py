@@ -23,7 +23,14 @@ from pyspark.sql.types import StructType
 
 from filmloom.errors import TableExistsError
 from filmloom.llm.tasks import SLICE_BYTES, per_partition
-from filmloom.llm.warc_records import Archive, Record, format_head, gzip_member, split_head
+from filmloom.llm.warc_records import (
+    Archive,
+    Record,
+    format_head,
+    gzip_member,
+    split_head,
+    whole_number,
+)
 from filmloom.llm.words import or_empty
 from filmloom.operators.joins import lookup_join
 from filmloom.session import has_data, materialize, qualified, shuffle_partitions
@@ -81,14 +88,17 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int | None = None)
 
     `payload` is the body of an HTTP message, or else the whole block. It is null for a revisit,
     whose `payload_bytes` and `payload_digest` (bare hex, as its header states it) describe the
-    payload that it stands for. A missing header gives null, and an empty folder no rows.
+    payload that it stands for. A missing header or an unreadable number gives null, and an empty
+    folder no rows.
     """
     if not has_data(spark, folder):
         return spark.createDataFrame([], RECORD_SCHEMA)
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz")
+    tasks = shuffle_partitions(spark)
+    # Spark sizes these tasks by the files' content, of which the listing reads nothing.
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz").coalesce(tasks)
     if not split_bytes:
         total = files.agg(F.sum("length")).first()[0] or 0
-        split_bytes = min(max(total // shuffle_partitions(spark), MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
+        split_bytes = min(max(total // tasks, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
     ranges = files.select("path", "length", F.explode(starts).alias("start"))
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
@@ -160,13 +170,13 @@ def _fields(record: Record) -> dict:
     is_http = headers.get("content-type", "").startswith("application/http")
     http_headers, payload = split_head(record.block) if is_http else ({}, record.block)
     is_revisit = headers["warc-type"] == "revisit"
-    stated_bytes = _number(http_headers.get("content-length"))
+    stated_bytes = whole_number(http_headers.get("content-length"))
     return {
         "offset": record.start,
         "record_type": headers["warc-type"],
         "url": headers.get("warc-target-uri"),
-        "page_id": _number(headers.get("page-id")),
-        "refers_to": _number(headers.get("refers-to-page-id")),
+        "page_id": whole_number(headers.get("page-id")),
+        "refers_to": whole_number(headers.get("refers-to-page-id")),
         "payload_bytes": stated_bytes if is_revisit else len(payload),
         "payload_digest": _bare_hex(headers.get("warc-payload-digest", "")),
         "payload": None if is_revisit else payload,
@@ -174,10 +184,6 @@ def _fields(record: Record) -> dict:
     }
 
 
-def _number(text: str | None) -> int | None:
-    return int(text) if text and re.fullmatch(r"-?[0-9]{1,19}", text) else None
-
-
 def _bare_hex(labelled: str) -> str | None:
     """SHA-1 is written in base 32 by custom, and other digests in hex."""
     value = labelled.partition(":")[2].upper()

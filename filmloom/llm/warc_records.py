@@ -1,12 +1,14 @@
 """WARC records as gzip members: making one, and finding those that begin in a byte range."""
 
 import gzip
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 # The two identifying bytes of gzip, and the number of its only method.
 GZIP_MAGIC = b"\x1f\x8b\x08"
+VERSION_PREFIX = b"WARC/"
 BLANK_LINE = b"\r\n\r\n"
 
 # Deflate copies at most this many bytes of a payload into the file unchanged and in one run.
@@ -40,6 +42,12 @@ def split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     return {name.lower(): value.strip() for name, _, value in fields}, body
 
 
+def whole_number(text: str | None) -> int | None:
+    """The number that a header states. None if it is no whole number that fits 64 bits."""
+    is_whole = text and re.fullmatch(r"-?[0-9]{1,19}", text)
+    return int(text) if is_whole and -(2**63) <= int(text) < 2**63 else None
+
+
 def gzip_member(headers: Mapping[str, object], block: bytes) -> bytes:
     """One record, compressed by itself."""
     head = format_head("WARC/1.1", {**headers, "Content-Length": len(block)})
@@ -86,19 +94,33 @@ class Archive:
         return offset >= enough
 
     def _record_at(self, start: int) -> Record | None:
-        """The record at `start`, if its checksum, version line and stated length are all right."""
+        """The record at `start`, if its checksum, version line and stated length are all right.
+
+        A member is given up as soon as it shows that it is none, so a compressed file in a payload
+        is never inflated, and a record never much beyond the length that it states.
+        """
         self._stream.seek(start)
-        inflater, parts = zlib.decompressobj(wbits=31), []
+        inflater, content = zlib.decompressobj(wbits=31), bytearray()
+
+        def inflate_more() -> bool:
+            chunk = b"" if inflater.eof else self._stream.read(_READ_BYTES)
+            content.extend(inflater.decompress(chunk))
+            return bool(chunk)
+
         try:
-            while not inflater.eof and (chunk := self._stream.read(_READ_BYTES)):
-                parts.append(inflater.decompress(chunk))
+            while BLANK_LINE not in content and inflate_more():
+                if not VERSION_PREFIX.startswith(content[: len(VERSION_PREFIX)]):
+                    return None
+            block_start = content.find(BLANK_LINE) + len(BLANK_LINE)
+            headers, _ = split_head(content[:block_start])
+            length = whole_number(headers.get("content-length"))
+            if "warc-type" not in headers or length is None:
+                return None
+            while len(content) <= block_start + length + len(BLANK_LINE) and inflate_more():
+                pass
         except zlib.error:
             return None
-        content = b"".join(parts)
-        if not (inflater.eof and content.startswith(b"WARC/")):
-            return None
-        headers, body = split_head(content)
-        block = body.removesuffix(BLANK_LINE)
-        if "warc-type" not in headers or headers.get("content-length") != str(len(block)):
+        block = bytes(memoryview(content)[block_start:]).removesuffix(BLANK_LINE)
+        if not inflater.eof or len(block) != length:
             return None
         return Record(start, self._stream.tell() - len(inflater.unused_data), headers, block)

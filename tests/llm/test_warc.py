@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 
 import pytest
 
@@ -50,6 +51,29 @@ def test_damage_fails_the_read_wherever_the_ranges_are_cut(step):
             blocks_in_ranges(damaged, step)
 
 
+@pytest.mark.parametrize(
+    "head", [b"no record", b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 5\r\n\r\n"]
+)
+def test_a_compressed_file_in_a_payload_is_not_inflated(head):
+    # This payload is made up: it would inflate to 60 MB.
+    blocks = [gzip.compress(head + bytes(60 << 20), 9), b"after"]
+    content = b"".join(member(block, 0) for block in blocks)
+    tracemalloc.start()
+    try:
+        assert blocks_in_ranges(content, 16) == blocks
+        assert tracemalloc.get_traced_memory()[1] < 25 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_numbers_beyond_64_bits_are_null(spark, tmp_path):
+    # These headers are made up, as a careless server might send them.
+    headers = {"WARC-Type": "revisit", "Content-Type": "application/http", "Page-ID": 2**63}
+    http_head = b"HTTP/1.1 200 OK\r\nContent-Length: 9999999999999999999\r\n\r\n"
+    (tmp_path / "crawl.warc.gz").write_bytes(gzip_member(headers, http_head))
+    assert rows_of(read_warc(spark, str(tmp_path)), "page_id", "payload_bytes") == [(None, None)]
+
+
 def test_odd_pages_make_the_round_trip(spark, tmp_path, as_if_large):
     large, small, long = "é" * 500, "x" * 999, random.Random(2).randbytes(30_000).hex()
     rows = [
