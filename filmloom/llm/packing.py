@@ -26,13 +26,18 @@ def pack_documents(
     end_id: int = 0,
     filler_share: float = 0.25,
     pieces_per_group: int = 4096,
+    max_padding: float = 0.03,
 ) -> DataFrame:
     """Cut documents into pieces, and place each piece in a sequence of at most `capacity` tokens.
 
-    A document is the ids of its whole `text`, then `end_id`. One that fits a sequence stays whole.
-    A longer one fills sequences of its own, and its rest is cut into fillers of at most
-    `filler_share` of a sequence, which let the others come out even. All short pieces are dealt
-    into groups of about `pieces_per_group`, each partitioned by Karmarkar-Karp differencing.
+    A document is the ids of its whole `text`, then `end_id`. One that is longer than a sequence
+    fills sequences of its own, and its rest is cut into fillers of at most `filler_share` of a
+    sequence, which let the others come out even. All short pieces are dealt into groups of about
+    `pieces_per_group`, each partitioned by Karmarkar-Karp differencing.
+
+    A document that fits a sequence stays whole, unless its group would then be padded by more than
+    the share `max_padding` and one sequence. Many copies of a text just over half a sequence do
+    that. The group's longest pieces are then cut, finer and finer until it meets the bound.
 
     Returns `PIECE_COLUMNS`. `start` counts the document's ids before the piece, `offset` those of
     its sequence, and `ids` are packed as by `bpe.encode`. Sequence ids are unique, not consecutive.
@@ -58,8 +63,11 @@ def pack_documents(
     is_full = F.col("length") == capacity
     alone = {"sequence_id": F.col("piece_no"), "offset": F.lit(0).cast("bigint")}
     short = pieces.where(~is_full)
-    places = materialize(_places(short, capacity, pieces_per_group))
-    placed = lookup_join(short, places, ["piece_no"], spread_by="piece_no")
+    places = materialize(_places(short, capacity, pieces_per_group, max_padding))
+    skip, width = F.col("skip"), ID_TYPE.itemsize
+    ids = F.substring("ids", skip * width + 1, F.col("length") * width)
+    placed = lookup_join(short.drop("length"), places, ["piece_no"], spread_by="piece_no")
+    placed = placed.withColumns({"start": F.col("start") + skip, "ids": ids}).drop("skip")
     return pieces.where(is_full).withColumns(alone).unionByName(placed).select(*PIECE_COLUMNS)
 
 
@@ -100,26 +108,41 @@ def _cut(
     return pa.ListArray.from_arrays(bounds_of(counts), pieces)
 
 
-def _places(short: DataFrame, capacity: int, pieces_per_group: int) -> DataFrame:
-    """The sequence and offset of each short piece. Only lengths are shuffled, not ids."""
+def _places(
+    short: DataFrame, capacity: int, pieces_per_group: int, max_padding: float
+) -> DataFrame:
+    """The sequence and offset of each part of each short piece. Only lengths are shuffled."""
     groups = max(math.ceil(short.count() / pieces_per_group), 1)
     group = F.pmod(F.xxhash64("piece_no"), F.lit(groups)).alias("group")
     return per_group(
         short.select(group, "doc_id", "length", "piece_no"),
         ["group"],
-        partial(_place_group, capacity=capacity),
-        "piece_no bigint, sequence_id bigint, offset bigint",
+        partial(_place_group, capacity=capacity, max_padding=max_padding),
+        "piece_no bigint, skip bigint, length bigint, sequence_id bigint, offset bigint",
     )
 
 
-def _place_group(pieces: pa.Table, capacity: int) -> pa.Table:
-    """A sequence is named after its first piece."""
+def _place_group(pieces: pa.Table, capacity: int, max_padding: float) -> pa.Table:
+    """There are never more sequences than pieces, so each can take a piece's number as its id."""
     pieces = pieces.sort_by([("doc_id", "ascending"), ("piece_no", "ascending")])
-    numbers, lengths = pieces["piece_no"].to_numpy(), pieces["length"].to_numpy()
-    windows = fill_windows(lengths.tolist(), capacity)
+    numbers, whole = pieces["piece_no"].to_numpy(), pieces["length"].to_numpy()
+    for halvings in range(capacity.bit_length()):
+        longest = capacity >> halvings
+        counts = -(-whole // longest)
+        skips = places_within(counts) * longest
+        lengths = np.minimum(np.repeat(whole, counts) - skips, longest)
+        windows = fill_windows(lengths.tolist(), capacity)
+        is_tight = (len(windows) - 1) * capacity * (1 - max_padding) <= whole.sum()
+        if is_tight and len(windows) <= len(numbers):
+            break
     order, sizes = np.concatenate(windows), [len(window) for window in windows]
-    first = np.repeat(bounds_of(sizes)[:-1], sizes)
-    numbers, before = numbers[order], bounds_of(lengths[order])[:-1]
+    before = bounds_of(lengths[order])[:-1]
     return pa.table(
-        {"piece_no": numbers, "sequence_id": numbers[first], "offset": before - before[first]}
+        {
+            "piece_no": np.repeat(numbers, counts)[order],
+            "skip": skips[order],
+            "length": lengths[order],
+            "sequence_id": np.repeat(numbers[: len(windows)], sizes),
+            "offset": before - np.repeat(before[bounds_of(sizes)[:-1]], sizes),
+        }
     )

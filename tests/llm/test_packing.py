@@ -79,6 +79,20 @@ def test_odd_rows_are_cut_only_where_they_must_be(spark, tokenizer, library_ids,
     assert max(sequence_lengths(pieces)) == 64
 
 
+@pytest.mark.parametrize("n_tokens", [33, 45, 61])
+def test_copies_that_would_leave_sequences_half_empty_are_cut(
+    spark, tokenizer, library_ids, n_tokens
+):
+    text = "".join(f" {no}" for no in range(n_tokens - 1))
+    ids = [*library_ids(text), 0]
+    pieces = pack_documents(documents(spark, [text] * 300), tokenizer, 64).collect()
+    by_document = gapless(pieces, "doc_id", "start").values()
+    assert [b"".join(piece.ids for piece in own) for own in by_document] == [packed(ids)] * 300
+    lengths = sequence_lengths(pieces)
+    assert len(ids) == n_tokens and max(lengths) <= 64
+    assert sum(lengths) >= 0.97 * 64 * (len(lengths) - 1)
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, tokenizer):
     pieces = pack_documents(documents(spark, [" a" * 11, " a" * 5, ""]), tokenizer, 8, 0, 0.5)
     assert rows_of(assemble_sequences(pieces, 8, pad_id=7), "n_tokens", "offsets", "ids") == [
