@@ -1,32 +1,42 @@
 """Multiway partitioning by largest differencing (Karmarkar and Karp, 1982)."""
 
 import heapq
+import math
 from bisect import bisect_left
 from collections.abc import Sequence
 from functools import cache
 
+# The number of windows is searched in steps of this share of its lower bound, and of one at least.
+STEP_SHARE = 0.004
 
-def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
+
+def fill_windows(
+    lengths: Sequence[int], capacity: int, most: int | None = None
+) -> list[list[int]] | None:
     """Deal items into near-equal windows of at most `capacity`, as lists of the items' places.
 
-    The number of windows starts at its lower bound and rises, in growing steps, for as long as a
-    window exceeds the capacity. The last step is then narrowed by bisection.
+    The number of windows starts at its lower bound and rises, in growing strides, for as long as a
+    window exceeds the capacity. The last stride is then narrowed by bisection. Gives None, after a
+    single attempt, if `most` windows do not suffice.
     """
     if not lengths:
         return []
     if max(lengths) > capacity:
         raise ValueError(f"an item of {max(lengths)} fits no window of {capacity}")
+    over_half = sum(2 * length > capacity for length in lengths)
+    least, most = max(-(-sum(lengths) // capacity), over_half, 1), most or len(lengths)
+    counts = [*range(least, most, math.ceil(least * STEP_SHARE)), most]
     attempt = cache(lambda count: partition(lengths, count))
 
     def fits(count: int) -> bool:
-        return max(load for load, _ in attempt(count)) <= capacity
+        return count >= least and max(load for load, _ in attempt(count)) <= capacity
 
-    over_half = sum(2 * length > capacity for length in lengths)
-    low = high = max(-(-sum(lengths) // capacity), over_half, 1)
-    while not fits(high):
-        low, high = high + 1, high + 2 * (high - low + 1)
-    count = low + bisect_left(range(low, high), True, key=fits)
-    return [items for _, items in attempt(count)]
+    if not fits(most):
+        return None
+    low = high = 0
+    while not fits(counts[high]):
+        low, high = high + 1, min(2 * high + 2, len(counts) - 1)
+    return [items for _, items in attempt(counts[bisect_left(counts, True, low, high, key=fits)])]
 
 
 def partition(lengths: Sequence[int], count: int) -> list[tuple[int, list[int]]]:

@@ -126,14 +126,14 @@ def _place_group(pieces: pa.Table, capacity: int, max_padding: float) -> pa.Tabl
     """There are never more sequences than pieces, so each can take a piece's number as its id."""
     pieces = pieces.sort_by([("doc_id", "ascending"), ("piece_no", "ascending")])
     numbers, whole = pieces["piece_no"].to_numpy(), pieces["length"].to_numpy()
+    least_fill = max(capacity * (1 - max_padding), 1)
+    most = min(int(whole.sum() / least_fill) + 1, len(numbers))
     for halvings in range(capacity.bit_length()):
         longest = capacity >> halvings
         counts = -(-whole // longest)
         skips = places_within(counts) * longest
         lengths = np.minimum(np.repeat(whole, counts) - skips, longest)
-        windows = fill_windows(lengths.tolist(), capacity)
-        is_tight = (len(windows) - 1) * capacity * (1 - max_padding) <= whole.sum()
-        if is_tight and len(windows) <= len(numbers):
+        if windows := fill_windows(lengths.tolist(), capacity, most):
             break
     order, sizes = np.concatenate(windows), [len(window) for window in windows]
     before = bounds_of(lengths[order])[:-1]

@@ -64,6 +64,8 @@ def test_windows_hold_every_item_once_within_the_capacity(lengths):
 def test_the_window_count_rises_while_the_capacity_is_exceeded():
     assert len(fill_windows([5] * 6, 10)) == 3
     assert len(fill_windows([4] * 50, 10)) == 25
+    assert len(fill_windows([4] * 50, 10, most=25)) == 25
+    assert fill_windows([4] * 50, 10, most=24) is None
     with pytest.raises(ValueError, match="fits no window"):
         fill_windows([11], 10)
 
