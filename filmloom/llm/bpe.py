@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding, with the results of the tokenizers library.
 
 Both are column functions that need no shuffle, so rows, their repeats and their other columns stay
-as they are. A task merges each distinct piece of a slice of texts only once.
+as they are. A task merges each distinct piece of a slice of texts only once, and remembers the ids
+of the pieces that it met last.
 """
 
 import json
@@ -27,6 +28,9 @@ ID_TYPE = np.dtype("<u4")
 # In a larger slice more pieces are repeats.
 ENCODING_SLICE_BYTES = 2 << 20
 
+# The pieces that a process remembers are this long in all.
+REMEMBERED_BYTES = 2 << 20
+
 # The vocabulary writes these bytes as themselves, and the others as U+0100 and up.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -113,6 +117,7 @@ class ByteBpe:
         texts = {no: token.translate(as_byte).encode("latin-1") for token, no in ids.items()}
         texts |= {no: token for token, no in special.items()}
         self._texts = pa.array([texts.get(no, b"") for no in range(max(texts) + 2)], "large_binary")
+        self._remembered = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between the texts."""
@@ -120,7 +125,7 @@ class ByteBpe:
         found = (self._special.finditer(data, *span) for span in pairwise(text_bounds.tolist()))
         cuts = pretoken_bounds(data, text_bounds, [hit.span() for hits in found for hit in hits])
         pieces = cut_bytes(data, cuts).dictionary_encode()
-        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        ids = self._recall_or_encode(pieces.dictionary).take(pieces.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -130,6 +135,24 @@ class ByteBpe:
         texts = cut_bytes(data, ends[bounds]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
+    def _recall_or_encode(self, pieces: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct pieces. These then displace the pieces that were met longest ago."""
+        known, known_ids = self._remembered
+        places = pc.index_in(known, pieces).fill_null(-1).to_numpy()
+        sources = np.full(len(pieces), -1)
+        sources[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(sources < 0)
+        sources[new] = len(known) + np.arange(len(new))
+        new_pieces = pieces.take(new)
+        known = pa.concat_arrays([known, new_pieces])
+        known_ids = pa.concat_arrays([known_ids, self._encode_pieces(new_pieces)])
+
+        latest_first = np.concatenate([sources, np.flatnonzero(places < 0)])
+        sizes = pc.binary_length(known).to_numpy()[latest_first]
+        kept = latest_first[np.cumsum(sizes) <= REMEMBERED_BYTES]
+        self._remembered = known.take(kept), known_ids.take(kept)
+        return known_ids.take(sources)
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.LargeListArray:
         data, bounds = flat_bytes(pieces)
         symbols, lengths = self._byte_ids[data], np.diff(bounds)

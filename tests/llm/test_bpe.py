@@ -42,6 +42,16 @@ def test_trees_and_forests_take_the_leftmost_pair_of_the_lowest_rank():
     assert [piece[piece != GONE].tolist() for piece in pieces] == expected
 
 
+def test_ids_stay_the_same_while_pieces_are_remembered_and_forgotten(
+    tokenizer, library_ids, monkeypatch
+):
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 40)
+    model, draw = bpe.ByteBpe(tokenizer), np.random.default_rng(2)
+    for size in draw.integers(30, size=200):
+        text = "".join(draw.choice([*FRAGMENTS, "x" * 50], size))
+        assert model.encode(pa.array([text]))[0].tolist() == library_ids(text)
+
+
 @settings(deadline=None, max_examples=150)
 @given(st.lists(TEXTS, min_size=1))
 def test_any_texts_encode_as_in_the_library_and_come_back(tokenizer, library_ids, texts):
