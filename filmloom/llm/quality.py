@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.llm.carry import carrying, unpacked
+from filmloom.llm.carry import CARRIED, carrying, unpacked
 from filmloom.llm.words import WORD, bind, or_empty, words_of
 from filmloom.operators.joins import salted_join
 from filmloom.session import STORED_ROW, materialize
@@ -63,14 +63,7 @@ def judge_documents(
     table gives none, and results replace kept columns of their names.
     """
     rules = rules or Rules()
-    text = or_empty("text")
-    host = F.col(host) if isinstance(host, str) else host
-    measured = materialize(
-        carrying(docs, keep, host=host, text_hash=F.xxhash64(text), measures=measure(text))
-        .select("*", F.inline(F.array("measures")))
-        .drop("measures")
-        .withColumn("failed_rules", rules.failed())
-    )
+    measured = materialize(_measured(docs, host, keep, rules))
     verdicts = materialize(host_verdicts(measured, rules.max_host_failure_rate))
     blocked = F.coalesce("host_blocked", F.lit(False))
     judged = salted_join(measured, verdicts, ["host"], "left", spread_by=STORED_ROW).withColumns(
@@ -82,10 +75,23 @@ def judge_documents(
 def drop_low_quality(
     docs: DataFrame, host: Column | str = "source", rules: Rules | None = None
 ) -> DataFrame:
-    """The rows that `judge_documents` keeps, with all their columns as they are."""
-    host = F.col(host) if isinstance(host, str) else host
-    rows = docs.select(F.struct("*").alias("row"), host.alias("host"), "text")
-    return judge_documents(rows, "host", ("row",), rules).where("kept").select("row.*")
+    """The rows that `judge_documents` keeps, with all their columns as they are.
+
+    Only the rows that pass the rules are stored until the hosts are judged, and they meet only the
+    blocked hosts. So no text is shuffled while those are few enough for Spark to broadcast.
+    """
+    rules = rules or Rules()
+    rows = docs.select(F.struct("*"), host, "text").toDF("row", "host", "text")
+    passes = F.size("failed_rules") == 0
+    measured = materialize(
+        _measured(rows, "host", ("row",), rules).select(
+            F.when(passes, F.col(CARRIED)["row"]).alias("row"), "host", "text_hash", "failed_rules"
+        )
+    )
+    verdicts = host_verdicts(measured, rules.max_host_failure_rate)
+    blocked = materialize(verdicts.where("host_blocked").select("host"))
+    kept = salted_join(measured.where(passes), blocked, ["host"], "left_anti", spread_by=STORED_ROW)
+    return kept.select("row.*")
 
 
 def host_verdicts(measured: DataFrame, max_failure_rate: float) -> DataFrame:
@@ -155,6 +161,19 @@ def measure(text: Column) -> Column:
     return bind(filled_lines, lambda lines: bind(words_of(text), partial(counts, lines=lines)))
 
 
+def _measured(
+    docs: DataFrame, host: Column | str, keep: tuple[str, ...], rules: Rules
+) -> DataFrame:
+    text = or_empty("text")
+    host = F.col(host) if isinstance(host, str) else host
+    return (
+        carrying(docs, keep, host=host, text_hash=F.xxhash64(text), measures=measure(text))
+        .select("*", F.inline(F.array("measures")))
+        .drop("measures")
+        .withColumn("failed_rules", rules.failed())
+    )
+
+
 def _windows(words: Column) -> Column:
     """A 64-bit hash of each window."""
     starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)

@@ -15,7 +15,7 @@ from filmloom.llm.queries import quality_verdicts
 from filmloom.session import small_frame
 from filmloom.statements import statement
 from tests.llm.support import assert_matches_corpus_sql, documents, odd_documents, prose
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 NO_HOST = "CAST(NULL AS string)"
 
@@ -74,6 +74,14 @@ def test_only_a_host_that_surely_serves_junk_loses_its_good_pages(spark):
     assert found["spam.example"][2] == 0 and found["fine0.example"][2] == 27
     assert 0.2 < found["unlucky.example"][1] < 0.5 and found["unlucky.example"][2] == 1
     assert found[None] == [False, None, 1]
+    assert rows_of(drop_low_quality(docs, "site"), "site") == rows_of(judged.where("kept"), "site")
+
+
+def test_no_text_is_shuffled_even_if_the_hosts_are_too_many_to_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "8kb"})
+    source = F.md5(F.col("id").cast("string")).alias("source")
+    kept = drop_low_quality(spark.range(2000).select(source, F.lit(numbered(20)).alias("text")))
+    assert "Exchange hashpartitioning" not in physical_plan(kept) and kept.count() == 2000
 
 
 def test_the_prior_is_recovered_from_hosts_drawn_by_it(spark):
