@@ -1,12 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, in slices of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from threading import Lock
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -14,30 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.session import scratch_file
+from filmloom.session import ship_package
 
 # Working arrays take some tens of bytes for each byte of text, so a batch is cut down to this.
 SLICE_BYTES = 1 << 20
 
-_PACKAGE = Path(__file__).parents[1]
-_shipped_to = WeakSet()
-_shipping = Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send this library to the executors once, so that it need not be installed there.
-
-    A library that was itself submitted as an archive is there already.
-    """
-    with _shipping:
-        if spark.sparkContext in _shipped_to or not _PACKAGE.is_dir():
-            return
-        with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
-            for source in _PACKAGE.rglob("*.py"):
-                archive.write(source, source.relative_to(_PACKAGE.parent))
-        spark.sparkContext.addPyFile(scratch_file(spark, "filmloom.zip", content.getvalue()))
-        _shipped_to.add(spark.sparkContext)
-
 
 def per_slice(
     function: Callable[[pa.Array], pa.Array],
