@@ -4,20 +4,25 @@ A film's appeal to a user is its offset, plus the user's best liking for one of
 stand on shelves, one per genre and one for all, ordered by offset. A user's order on a shelf is the
 shelf's own, so their best films are among the first unrated ones on the shelves they like. That
 finds the exact top without scoring every user against every film.
+
+Nearly all users find those films in the heads of the shelves, which are few enough to be sent to
+the users' tasks. Only the candidates of the avid rest are shuffled, to meet the whole shelves.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmloom.models.offsets import PREDICTING, Offsets, clip_to_scale, fit_offsets, usable_ratings
 from filmloom.operators.aggregates import top_per_group
-from filmloom.operators.joins import salted_join
+from filmloom.operators.joins import SALT, Salting, lookup_join, salted_join
 from filmloom.operators.ordering import with_rank
 from filmloom.plans.catalog import genre_names
 from filmloom.plans.movies import distinct_films
 from filmloom.plans.queries import match_sources
 from filmloom.plans.ratings import is_on_scale
-from filmloom.session import materialize
+from filmloom.session import materialize, shuffle_partitions
 from filmloom.sources.tables import read_table
 
 # No genre has an empty name.
@@ -34,6 +39,12 @@ _BLOCK = 1024
 # The head of a shelf is this many films longer than the list that is asked for.
 _HEAD = 20
 
+# The positions that a user has rated in a head are the bits of one number, up to this position.
+_MARKED = 63
+
+# A task is given about this many ratings or candidates at most, so that it need not spill them.
+_TASK_ROWS = 1_000_000
+
 
 def recommend(ratings: DataFrame, films: DataFrame, n: int = 10) -> DataFrame:
     """For each user, `n` of `films` (`movie_id`, `genres` as a list) with a `predicted_rating`.
@@ -42,21 +53,13 @@ def recommend(ratings: DataFrame, films: DataFrame, n: int = 10) -> DataFrame:
     """
     model = fit_offsets(usable_ratings(ratings), PREDICTING)
     shelves = _shelves(films, model)
-    rated = materialize(
-        ratings.where(F.isnotnull("user_id"))
-        .groupBy("user_id", "movie_id")
-        .agg(F.avg(F.when(is_on_scale(), F.col("rating"))).alias("rating"))
-    )
-    wanted = _positions(materialize(_liked_shelves(rated, shelves, model, n)))
-    candidates = (
-        salted_join(wanted, shelves, ["shelf", "position"], spread_by="user_id")
-        .groupBy("user_id", "movie_id")
-        .agg(*(F.max(name).alias(name) for name in ("genre_liking", "film_offset", "user_offset")))
-        .join(rated, ["user_id", "movie_id"], "left_anti")
-    )
-    appeal = F.col("film_offset") + F.col("genre_liking")
+    ratings = ratings.where(F.isnotnull("user_id"))
+    liked = materialize(_liked_shelves(ratings, shelves, model, n))
+    in_heads = _unrated_in_heads(liked.where(~F.col("is_avid")), shelves, n)
+    anywhere = _unrated_anywhere(liked.where("is_avid"), shelves, ratings)
     predicted = clip_to_scale(model.expected("film_offset", "genre_liking", "user_offset"))
-    return top_per_group(candidates, ["user_id"], [appeal.desc(), "movie_id"], n).select(
+    chosen = _best(in_heads, n).union(_best(anywhere, n))
+    return chosen.select(
         "user_id", "place", "movie_id", predicted.alias("predicted_rating"), "genre_liking"
     )
 
@@ -81,37 +84,84 @@ def _shelves(films: DataFrame, model: Offsets) -> DataFrame:
     return materialize(with_rank(placed, ["shelf"], best_first, "position"))
 
 
-def _liked_shelves(rated: DataFrame, shelves: DataFrame, model: Offsets, n: int) -> DataFrame:
+def _liked_shelves(ratings: DataFrame, shelves: DataFrame, model: Offsets, n: int) -> DataFrame:
     """For each user, the shelf of all films and those they have a liking for.
 
     Down to its `depth`, a shelf that is long enough has `n` films that the user has not rated.
+    `marks` has a bit for each rated position in the head. A user `is_avid` if a depth lies beyond.
     """
-    places = shelves.groupBy("movie_id", "film_offset").agg(
-        F.collect_list(F.struct("shelf", "position")).alias("places")
+    in_head = F.when(F.col("position") <= _HEAD + n, F.col("position").cast("int"))
+    place = F.struct("shelf", in_head.alias("position"))
+    places = (
+        shelves.dropna(subset="shelf")
+        .groupBy("movie_id", "film_offset")
+        .agg(F.sort_array(F.collect_list(place)).alias("places"))
     )
-    on_shelves = salted_join(rated, places, ["movie_id"], "left", spread_by="user_id").select(
-        "user_id",
-        (F.col("rating") - model.expected("film_offset")).alias("above_expected"),
-        F.inline_outer("places"),
+    rated = ratings.groupBy("user_id", "movie_id").agg(
+        F.avg(F.when(is_on_scale(), F.col("rating"))).alias("rating")
+    )
+    by_film, by_user = (Salting.measure(ratings, key) for key in ("movie_id", "user_id"))
+    placed = salted_join(rated, places, ["movie_id"], "left", spread_by="user_id", salting=by_film)
+    above_expected = F.col("rating") - model.expected("film_offset")
+    # A rating goes to its user's task as one row, and only there becomes a row for each shelf.
+    keys = ["user_id", SALT] if by_user.pieces else ["user_id"]
+    on_shelves = (
+        by_user.spread(placed, by="movie_id")
+        .select(*keys, above_expected.alias("above_expected"), "places")
+        .repartition(_tasks(ratings.sparkSession, by_user.row_count), *keys)
+        .select("user_id", "above_expected", F.inline_outer("places"))
     )
     # Few users have rated much of a shelf's head, and then nothing below it matters.
-    seen_in_head = F.count_if(F.col("position") <= _HEAD + n)
-    seen = F.when(seen_in_head <= _HEAD, seen_in_head).otherwise(F.count("position"))
+    seen_in_head = F.count("position")
+    seen = F.when(seen_in_head <= _HEAD, seen_in_head).otherwise(F.count("shelf"))
+    mark = F.when(F.col("position") <= _MARKED, F.expr("shiftleft(1L, position)")).otherwise(0)
     shelf = F.coalesce("shelf", F.lit(ALL_FILMS)).alias("shelf")
     tallies = on_shelves.groupBy("user_id", shelf).agg(
         (seen + n).alias("depth"),
+        F.bit_or(mark).alias("marks"),
         F.count("above_expected").alias("films"),
         F.sum("above_expected").alias("above_expected"),
     )
     is_genre, films = F.col("shelf") != ALL_FILMS, F.col("films")
     liking = (F.col("above_expected") - films * F.col("user_offset")) / (films + LIKING_SHRINKAGE)
+    deepest = F.max("depth").over(Window.partitionBy("user_id"))
     return (
         tallies.where(~is_genre | (films >= MIN_FILMS_FOR_LIKING))
         .join(model.users, "user_id", "left")
         .withColumn("genre_liking", F.when(is_genre, liking).otherwise(0.0))
         .where(~is_genre | (F.col("genre_liking") > 0))
         .drop("films", "above_expected")
+        .withColumn("is_avid", deepest > min(_HEAD + n, _MARKED))
+    )
+
+
+def _unrated_in_heads(liked: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
+    """The candidates of users who are not avid, made in the task that will choose among them."""
+    heads = shelves.where(F.col("position") <= _HEAD + n)
+    by_user = liked.repartition(_tasks(liked.sparkSession, liked.count() * n), "user_id")
+    unrated = _positions(by_user).where(F.getbit("marks", F.col("position").cast("int")) == 0)
+    return lookup_join(unrated, heads, ["shelf", "position"], spread_by="user_id")
+
+
+def _unrated_anywhere(liked: DataFrame, shelves: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The candidates of any users, however far down the shelves they lie."""
+    users, pairs = liked.select("user_id").distinct(), ratings.select("user_id", "movie_id")
+    rated = lookup_join(pairs, users, ["user_id"], "left_semi", spread_by="movie_id").distinct()
+    listed = salted_join(_positions(liked), shelves, ["shelf", "position"], spread_by="user_id")
+    return listed.join(rated, ["user_id", "movie_id"], "left_anti")
+
+
+def _best(candidates: DataFrame, n: int) -> DataFrame:
+    """Each user's `n` films of the most appeal. A film may be a candidate from several shelves."""
+    films = candidates.groupBy("user_id", "movie_id").agg(
+        *(F.max(name).alias(name) for name in ("genre_liking", "film_offset", "user_offset"))
     )
+    appeal = F.col("film_offset") + F.col("genre_liking")
+    return top_per_group(films, ["user_id"], [appeal.desc(), "movie_id"], n)
+
+
+def _tasks(spark: SparkSession, rows: int) -> int:
+    return max(ceil(rows / _TASK_ROWS), shuffle_partitions(spark))
 
 
 def _positions(liked: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from filmloom.models import offsets
+from filmloom.models import offsets, recommend
 from tests.support import assert_same_rows, rating_rows, table
 from tests.task_metrics import stages_of
 from tests.test_models import fit_plainly
@@ -44,3 +44,29 @@ def test_offsets_are_exact_for_a_user_who_is_spread_over_many_blocks(spark):
     model = offsets.fit_offsets(table(spark, "film_ratings", rows), fit, block_rows=300)
     assert_same_rows(model.films.collect(), films.items())
     assert_same_rows(model.users.collect(), users.items())
+
+
+def test_the_candidates_of_ordinary_users_are_not_shuffled(spark):
+    ratings = spread_ratings(spark, rows=5000, users=5000, films=50)
+    films = spark.range(50).select(F.col("id").alias("movie_id"), F.lit(["A"]).alias("genres"))
+    chosen = []
+
+    def choose():
+        chosen.extend(recommend.recommend(ratings, films).collect())
+
+    assert shuffled_rows(spark, choose) < len(chosen) == 50_000
+
+
+def test_long_lists_leave_out_rated_films_at_every_depth(spark):
+    pairs = [(user, film) for user in range(120) for film in range(user)]
+    rows = rating_rows([(user, film, 5 - film / 30, 0) for user, film in pairs])
+    _, offset, _ = fit_plainly(pd.DataFrame(rows), offsets.PREDICTING)
+    best_first = offset.sort_values(ascending=False).index.tolist()
+    expected = [
+        (user, place, film)
+        for user in range(1, 120)
+        for place, film in enumerate([film for film in best_first if film >= user][:55], 1)
+    ]
+    films = spark.range(119).selectExpr("id AS movie_id", "array()::array<string> AS genres")
+    chosen = recommend.recommend(table(spark, "film_ratings", rows), films, n=55)
+    assert_same_rows(chosen.select("user_id", "place", "movie_id").collect(), expected)
