@@ -18,7 +18,7 @@ from filmloom.sources.buckets import Buckets
 from filmloom.sources.rating_files import scan_ratings
 from filmloom.sources.stores import Step
 from filmloom.sources.tables import RATING_COLUMNS
-from filmloom.streaming.target import UNTIL_CAUGHT_UP, StreamTarget
+from filmloom.streaming.target import UNTIL_CAUGHT_UP, StreamTarget, in_small_splits
 
 logger = logging.getLogger(__name__)
 
@@ -58,9 +58,12 @@ class RatingsLoader(StreamTarget):
 
     def start(self, folder: str, batch_rows: int = 1_000_000) -> StreamingQuery:
         """Load the files not loaded yet. A differing header or a faulty record stops the load."""
-        spark = self.tables.spark
-        reader = spark.readStream.option("maxBytesPerTrigger", batch_rows * BYTES_PER_RATING)
-        return self._start(scan_ratings(spark, folder, stream=reader))
+
+        def open_stream(spark: SparkSession) -> DataFrame:
+            reader = spark.readStream.option("maxBytesPerTrigger", batch_rows * BYTES_PER_RATING)
+            return scan_ratings(spark, folder, stream=reader)
+
+        return self._start(in_small_splits(self.tables.spark, open_stream))
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
         super()._store(batch, batch_no)

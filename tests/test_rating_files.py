@@ -2,10 +2,13 @@
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import functions as F
 
+from filmloom.errors import SchemaError
 from filmloom.jobs.delivery import read_rating_delivery
 from filmloom.jobs.large_ratings import load_ratings_file
 from filmloom.jobs.refresh import Sources
+from filmloom.sources import csv_files
 from filmloom.sources.stores import ParquetStore, appending_step
 from filmloom.sources.tables import RATING_COLUMNS
 from filmloom.streaming.ratings import RatingsLoader
@@ -50,6 +53,40 @@ def test_every_load_reads_the_same_values(spark, tmp_path):
         assert_same_rows(rows_of(ratings, *RATING_COLUMNS), GOOD.values())
 
 
+def test_bare_numbers_are_typed_without_splitting_their_record(spark, tmp_path, monkeypatch):
+    most = 10**18 - 1
+    plain = {"3.25,a b,007,-2,5": (-2, 7, 3.25, 5), f"4,,{most},-0,-{most}": (0, most, 4.0, -most)}
+    header = "rating,note,movieId,userId,timestamp\n"
+    folder = save_files(tmp_path / "in", [header + "\n".join(plain)])
+    delivered = read_rating_delivery(spark, folder).records
+
+    def refuse_to_split(text):
+        return F.when(F.isnotnull(text), F.raise_error("split")).cast("array<string>")
+
+    monkeypatch.setattr(csv_files, "csv_fields", refuse_to_split)
+    for ratings in (refreshed(spark, folder), delivered):
+        assert sorted(rows_of(ratings, *RATING_COLUMNS)) == sorted(plain.values())
+
+
+def test_an_append_checks_its_columns_without_opening_the_whole_table(spark, tmp_path, monkeypatch):
+    target, rows, opened = ParquetStore(spark, str(tmp_path)), spark.range(8), []
+    target.append("numbers", rows)
+    read = target.read
+    monkeypatch.setattr(target, "read", lambda *args: opened.append(args[0]) or read(*args))
+    target.append("numbers", rows)
+    with pytest.raises(SchemaError, match="numbers"):
+        target.append("numbers", rows.toDF("other"))
+    assert "numbers" not in opened and read("numbers").count() == 16
+
+
+def test_a_batch_of_few_megabytes_is_loaded_by_several_tasks(spark, tmp_path):
+    folder = save_files(tmp_path / "in", [HEADER + "123456789,123456789,4.0,1234567890\n" * 90_000])
+    before = spark.conf.getAll
+    stored = loaded(spark, folder)
+    assert len(stored.inputFiles()) >= min(3, spark.sparkContext.defaultParallelism)
+    assert stored.count() == 90_000 and spark.conf.getAll == before
+
+
 def test_a_delivery_sets_faulty_records_aside(spark, tmp_path):
     records = read_rating_delivery(spark, save_files(tmp_path / "in", [HEADER + "\n".join(FAULTY)]))
     assert dict(rows_of(records.records, "text", "verdict")) == FAULTY
