@@ -14,4 +14,6 @@ def stages_of(spark, work):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    return [store.lastStageAttempt(stage) for stage in {no for job in jobs for no in job.stageIds}]
+    stages = {no for job in jobs for no in job.stageIds}
+    # In a long session Spark soon forgets the stages that it skipped, which did no work.
+    return [store.lastStageAttempt(no) for no in stages if tracker.getStageInfo(no)]
