@@ -42,7 +42,7 @@ def in_small_splits(
     opens them, and hands the stream over as a view. The settings of `spark` stay as they are.
     """
     opener, view = spark.newSession(), f"stream_{uuid.uuid4().hex}"
-    for name, value in (SMALLEST_SPLIT | spark.conf.getAll).items():
+    for name, value in (spark.conf.getAll | SMALLEST_SPLIT).items():
         # Settings of the whole application are refused, and hold for every session anyway.
         with suppress(AnalysisException):
             opener.conf.set(name, value)
