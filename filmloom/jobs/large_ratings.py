@@ -2,19 +2,19 @@
 
 import logging
 import time
+from bisect import bisect_right
 from collections.abc import Callable
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.joins import lookup_join
-from filmloom.session import locate, materialize, scratch_folder
+from filmloom.session import locate, scratch_folder
 from filmloom.sources.files import source_position
-from filmloom.sources.large_files import SPLIT, through_file
 from filmloom.sources.rating_files import scan_ratings
 from filmloom.sources.stores import ParquetStore
-from filmloom.sources.tables import RATING_COLUMNS, table_schema
+from filmloom.sources.tables import RATING_COLUMNS
 
 logger = logging.getLogger(__name__)
 
@@ -57,31 +57,55 @@ def load_ratings_file(
     if done.get("complete"):
         return
 
-    rows, row_count = _numbered(scan_ratings(spark, path, source_position().alias("place")))
-    starts = range(done["rows"], row_count, chunk_rows)
-    if not starts:
-        return
-    # One pass deals all remaining rows to their chunks, so that no chunk reads the file again.
-    dealt = scratch_folder(spark, "chunks")
-    start = F.col("row_no") - (F.col("row_no") - starts[0]) % chunk_rows
-    remaining = rows.withColumn("start", start).where(F.col("row_no") >= starts[0])
-    remaining.select("start", *RATING_COLUMNS).write.parquet(dealt, "append", partitionBy="start")
-
-    reader = spark.read.schema(table_schema("film_ratings"))
-    for number, first in enumerate(starts, done["chunks"] + 1):
+    ratings = scan_ratings(spark, path, source_position().alias("place"))
+    parsed = _ParsedFile(ratings, chunk_rows)
+    row_count = parsed.row_count
+    for number, first in enumerate(range(done["rows"], row_count, chunk_rows), done["chunks"] + 1):
         end = min(first + chunk_rows, row_count)
         with target.step() as step:
-            step.append("ratings_raw", reader.parquet(f"{dealt}/start={first}"))
+            step.append("ratings_raw", parsed.rows(first, end))
             step.notes[name] = done | {"chunks": number, "rows": end, "complete": end == row_count}
         on_chunk(Chunk(number, first + 1, end, time.monotonic() - started))
 
 
-def _numbered(ratings: DataFrame) -> tuple[DataFrame, int]:
-    """The rows with their `row_no` in the file, from 0, and their number. They are not sorted."""
-    rows = materialize(ratings.select("place.*", *RATING_COLUMNS))
-    splits = rows.groupBy(*SPLIT).agg(F.count("*").alias("rows"), F.min("turn").alias("first_turn"))
-    shift = F.sum("rows").over(through_file()) - F.col("rows") - F.col("first_turn")
-    shifts = materialize(splits.select("split_start", "rows", shift.alias("shift")))
-    placed = lookup_join(rows, shifts, ["split_start"], spread_by="turn")
-    row_count = shifts.agg(F.sum("rows")).first()[0] or 0
-    return placed.withColumn("row_no", F.col("turn") + F.col("shift")), row_count
+class _ParsedFile:
+    """The typed ratings of one file, in scratch files from which any range of rows can be read.
+
+    Tasks write the rows as they read them, without a sort or a shuffle, so that their memory does
+    not depend on the size of the file or of its splits. A piece is what one scratch file holds of
+    one split; only its name, place and length are collected.
+    """
+
+    def __init__(self, ratings: DataFrame, rows_per_file: int):
+        self._spark = ratings.sparkSession
+        self._folder = scratch_folder(self._spark, "chunks")
+        placed = ratings.select("place.split_start", "place.turn", *RATING_COLUMNS)
+        self._schema = placed.schema
+        placed.write.option("maxRecordsPerFile", rows_per_file).parquet(self._folder, "append")
+        pieces = (
+            self._read(self._folder)
+            .groupBy("split_start", F.col("_metadata.file_name").alias("name"))
+            .agg(F.min("turn").alias("first_turn"), F.count("*").alias("rows"))
+            .collect()
+        )
+        self._pieces = sorted(pieces, key=lambda piece: (piece.split_start, piece.first_turn))
+        *self._starts, self.row_count = accumulate((one.rows for one in self._pieces), initial=0)
+
+    def rows(self, first: int, end: int) -> DataFrame:
+        """The rows from `first` to before `end`, counted from 0. Only their files are opened."""
+        low, high = (bisect_right(self._starts, row) - 1 for row in (first, end - 1))
+        head, tail = self._pieces[low], self._pieces[high]
+        first_turn = head.first_turn + first - self._starts[low]
+        end_turn = tail.first_turn + end - self._starts[high]
+        files = {f"{self._folder}/{piece.name}" for piece in self._pieces[low : high + 1]}
+        split, turn = F.col("split_start"), F.col("turn")
+        return (
+            self._read(*sorted(files))
+            .where(split.between(head.split_start, tail.split_start))
+            .where((split > head.split_start) | (turn >= first_turn))
+            .where((split < tail.split_start) | (turn < end_turn))
+            .select(*RATING_COLUMNS)
+        )
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*paths)

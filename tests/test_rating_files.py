@@ -14,6 +14,7 @@ from filmloom.sources.tables import RATING_COLUMNS
 from filmloom.streaming.ratings import RatingsLoader
 from tests.plain_readers import save_files
 from tests.support import assert_same_rows, rows_of
+from tests.task_metrics import stages_of
 
 HEADER = '\N{ZERO WIDTH NO-BREAK SPACE}"movieId",userId,rating,timestamp\r\n'
 
@@ -128,3 +129,24 @@ def test_a_large_file_resumes_after_its_last_finished_chunk(spark, tmp_path, set
     file.write_text(HEADER)
     with pytest.raises(ValueError, match="has changed since 100"):
         load_ratings_file(str(file), target)
+
+
+def test_the_tasks_that_write_a_large_file_do_not_hold_its_rows(spark, tmp_path):
+    file, target = tmp_path / "ratings.csv", ParquetStore(spark, f"{tmp_path}/target")
+    file.write_text(HEADER + "".join(f"{no},7,4.0,0\n" for no in range(3000)))
+    stages = stages_of(spark, lambda: load_ratings_file(str(file), target, 1000))
+    writing = [stage for stage in stages if stage.outputRecords()]
+    assert {stage.peakExecutionMemory() for stage in writing} == {0}
+    assert sum(stage.outputRecords() for stage in writing) == 2 * 3000
+    assert target.read("ratings_raw").count() == 3000
+
+
+def test_chunks_are_exact_when_one_task_reads_several_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    session.conf.set("spark.sql.files.maxPartitionNum", "2")
+    file, target = tmp_path / "ratings.csv", ParquetStore(session, f"{tmp_path}/target")
+    file.write_text(HEADER + "".join(f"{no},,4.0,0\n" + "\n" * (no % 3) for no in range(100)))
+    load_ratings_file(str(file), target, 33)
+    stored = target.read("ratings_raw").select("movie_id", "user_id", appending_step())
+    assert_same_rows(stored.collect(), [(no, None, no // 33) for no in range(100)])
